@@ -1,11 +1 @@
-SELECT *
-FROM (SELECT shop_id, item_id, 'cnt_' || replace(sale_month, '-', '_') AS name, units FROM history)
-PIVOT (sum(units) FOR name IN (
-    'cnt_2013_01', 'cnt_2013_02', 'cnt_2013_03', 'cnt_2013_04', 'cnt_2013_05', 'cnt_2013_06', 'cnt_2013_07',
-    'cnt_2013_08', 'cnt_2013_09', 'cnt_2013_10', 'cnt_2013_11', 'cnt_2013_12', 'cnt_2014_01', 'cnt_2014_02',
-    'cnt_2014_03', 'cnt_2014_04', 'cnt_2014_05', 'cnt_2014_06', 'cnt_2014_07', 'cnt_2014_08', 'cnt_2014_09',
-    'cnt_2014_10', 'cnt_2014_11', 'cnt_2014_12', 'cnt_2015_01', 'cnt_2015_02', 'cnt_2015_03', 'cnt_2015_04',
-    'cnt_2015_05', 'cnt_2015_06', 'cnt_2015_07', 'cnt_2015_08', 'cnt_2015_09', 'cnt_2015_10'
-))
-ORDER BY shop_id, item_id
-LIMIT 5
+SELECT shop_id, item_id, COLUMNS('^cnt_') FROM wide_history ORDER BY shop_id, item_id LIMIT 5

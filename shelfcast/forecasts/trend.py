@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, prediction_column
-from shelfcast.config import DEFAULTS, Settings
+from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import RetailData, open_data
 from shelfcast.execution import scratch_folder
 from shelfcast.functions.dates import in_months
@@ -29,12 +31,14 @@ def trend_ahead(months: range) -> Column:
     return total(F.col("item_cnt_day") * (6 * position - 2 * n - 4), in_months(months)) / (n * n - n)
 
 
+def window_trends(calendar: Calendar, windows: Sequence[int]) -> list[Column]:
+    """Aggregates over lines: each window's prediction for the month after ``calendar``, from the months its model sees."""
+    return [F.round(trend_ahead(calendar.trailing(window - 1)), 6).alias(prediction_column(window)) for window in windows]
+
+
 def trend_predictions(data: RetailData) -> DataFrame:
-    """Every request with ``is_cold`` and one unclipped prediction per window, from the months its model would see."""
-    trends = [
-        F.round(trend_ahead(data.calendar.trailing(window - 1)), 6).alias(prediction_column(window))
-        for window in data.settings.windows
-    ]
+    """Every request with ``is_cold`` and one unclipped prediction per window."""
+    trends = window_trends(data.calendar, data.settings.windows)
     return fill_missing(attach_history(data.requests, data.clean.groupBy(PAIR).agg(*trends)))
 
 

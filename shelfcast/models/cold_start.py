@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR
+from shelfcast.columns import PAIR, PAIR_MONTH
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import RetailData, open_data
 from shelfcast.execution import materialize, scratch_folder
@@ -50,22 +50,23 @@ def cold_pairs(series: DataFrame, requests: DataFrame, items: DataFrame, months:
     return cold.fillna(0, FEATURES)
 
 
-def forecast_cold_pairs(data: RetailData, out_dir: str) -> DataFrame:
-    """Store the coming month's forecast for cold requests, and return the same model's test on the last month.
+def expected_units(earlier: DataFrame) -> Column:
+    """A Poisson regression fitted on stored cold pairs. Its effects multiply, as a busy shop and a popular item do."""
+    if earlier.where("actual > 0").isEmpty():
+        return F.lit(0.0)
+    estimator = GeneralizedLinearRegression(family="poisson", labelCol="actual", regParam=1e-3, tol=1e-3)
+    with fitting_rows(earlier, PAIR_MONTH) as rows:
+        model = estimator.fit(assemble(rows, FEATURES))
+    return F.exp(weighted_sum(FEATURES, model.coefficients.toArray(), model.intercept))
+
 
-    The model is a Poisson regression, fitted on the months just before the last. Its effects multiply, as a
-    busy shop and a popular item do.
-    """
+def forecast_cold_pairs(data: RetailData, out_dir: str) -> DataFrame:
+    """Learn from the months just before the last, store the coming month's forecast and return the last month's."""
     calendar, cap = data.calendar, data.settings.cap
     series = materialize(unit_series(data.clean, PAIR, calendar.months))
     months = range(calendar.last - LEARNING_MONTHS, calendar.n_months + 1)
     cold = materialize(cold_pairs(series, data.requests, data.items, months, cap))
-
-    estimator = GeneralizedLinearRegression(family="poisson", labelCol="actual", regParam=1e-3, tol=1e-3)
-    with fitting_rows(cold.where(F.col("month_num") < calendar.last), ["month_num", *PAIR]) as earlier:
-        model = estimator.fit(assemble(earlier, FEATURES))
-    log_rate = weighted_sum(FEATURES, model.coefficients.toArray(), model.intercept)
-    scored = cold.withColumn("forecast", clip(F.exp(log_rate), cap))
+    scored = cold.withColumn("forecast", clip(expected_units(cold.where(F.col("month_num") < calendar.last)), cap))
 
     coming = data.requests.join(scored.where(F.col("month_num") == calendar.n_months), PAIR)
     StoredTable(data.spark, out_dir).replace(

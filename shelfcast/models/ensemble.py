@@ -17,7 +17,7 @@ from shelfcast.features.tables import history_features
 from shelfcast.models.boosting import BoostedModel, fit_best_round, saved_nodes
 from shelfcast.models.inputs import fitting_rows
 from shelfcast.operators import frames
-from shelfcast.operators.rules import apply_rules, mean_prediction
+from shelfcast.operators.rules import add_residuals, apply_rules
 from shelfcast.sources import filesystem
 
 
@@ -36,16 +36,8 @@ class Ensemble:
 
     def residuals(self, frame: DataFrame) -> DataFrame:
         """Each labelled pair with its codes, the windows' predictions, their mean and its ``residual``."""
-        mean = mean_prediction(self.settings.windows)
-        return self.predict(frame).select(
-            *PAIR,
-            *CODES,
-            "split_name",
-            "label",
-            *map(prediction_column, self.models),
-            mean.alias("prediction"),
-            (mean - F.col("label")).alias("residual"),
-        )
+        scored = self.predict(frame).select(*PAIR, *CODES, "split_name", "label", *map(prediction_column, self.models))
+        return add_residuals(scored, self.settings.windows)
 
     def scoring_frame(self, request_features: DataFrame) -> DataFrame:
         return frames.scoring_frame(request_features, self.settings.calendar, max(self.models))
@@ -97,8 +89,6 @@ def fit_models(frame: DataFrame, feature_sets: list[list[str]], settings: Settin
     """One model per feature set, fitted at the same time on one cached copy of a stored, split frame."""
     with fitting_rows(frame) as rows:
         train, validation = frames.split_rows(rows, frames.TRAIN), frames.split_rows(rows, frames.VALIDATION)
-        if train.isEmpty():
-            raise ValueError("there are no pairs to train on")
         fits = [partial(fit_best_round, train, validation, features, settings.boosting) for features in feature_sets]
         return side_by_side(frame.sparkSession, fits)
 

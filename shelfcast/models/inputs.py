@@ -32,6 +32,8 @@ def assemble(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 def fitting_rows(frame: DataFrame, keys: Sequence[str] = PAIR) -> AbstractContextManager[DataFrame]:
     """Cache a stored frame in an even layout that follows from its ``keys``, so that seeded fits repeat."""
     n_rows = frame.count()
+    if not n_rows:
+        raise ValueError("there are no rows to fit a model on")
     cores = frame.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS))
     return cached(frame.repartition(n_tasks, *keys).sortWithinPartitions(*keys))

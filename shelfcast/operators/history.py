@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,19 @@ def selling(lines: DataFrame) -> DataFrame:
     return lines.where("item_cnt_day > 0")
 
 
-def month_value(measure: str, month: int) -> str:
+def _month_value(measure: str, month: int) -> str:
     """SQL for the aggregate that picks one month's ``measure``, 0 if the month has none."""
     return f"coalesce(max({measure}) FILTER (WHERE month_num = {month}), 0D)"
 
 
+def month_cells(measure: str, months: range, name: Callable[[int], str]) -> list[Column]:
+    """Aggregates: the ``measure`` of each of ``months`` as a column of its own, with 0 for gaps."""
+    return [F.expr(f"{_month_value(measure, month)} AS {name(month)}") for month in months]
+
+
 def month_array(measure: str, months: range) -> Column:
     """Aggregate: the ``measure`` of each of ``months`` as an array, with 0 for gaps."""
-    return F.expr(f"array({', '.join(month_value(measure, month) for month in months)})")
+    return F.expr(f"array({', '.join(_month_value(measure, month) for month in months)})")
 
 
 def across_months(monthly: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -74,9 +80,9 @@ def pivot_history(monthly: DataFrame, calendar: Calendar, months: range, *more:
     The columns follow from the calendar, so a month without any sales is a column of zeros. Filtered
     aggregates stay inside whole-stage code generation, which ``DataFrame.pivot`` leaves.
     """
-    values = [month_value(measure, month) for measure in ("item_cnt_month", "log_price") for month in months]
-    cells = [F.expr(f"{value} AS {name}") for value, name in zip(values, month_columns(calendar, months), strict=True)]
-    return across_months(monthly, PAIR, *cells, *more)
+    units = month_cells("item_cnt_month", months, partial(units_column, calendar))
+    prices = month_cells("log_price", months, partial(price_column, calendar))
+    return across_months(monthly, PAIR, *units, *prices, *more)
 
 
 def attach_history(requests: DataFrame, history: DataFrame) -> DataFrame:

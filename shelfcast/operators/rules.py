@@ -1,10 +1,10 @@
-"""The business rules that turn the windows' predictions into the published forecast."""
+"""Combining the windows' predictions, and the business rules that turn them into the published forecast."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, prediction_column
@@ -14,9 +14,10 @@ from shelfcast.functions.numbers import clip, floor_at_zero
 FORECAST = "item_cnt_month"
 
 
-def mean_prediction(windows: Sequence[int]) -> Column:
-    """The equal-weight mean of the windows' predictions."""
-    return sum(F.col(prediction_column(window)) for window in windows) / len(windows)
+def add_residuals(scored: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Add the plain mean of the windows' unclipped predictions as ``prediction``, and its excess over ``label``."""
+    mean = sum(F.col(prediction_column(window)) for window in windows) / len(windows)
+    return scored.withColumns({"prediction": mean, "residual": mean - F.col("label")})
 
 
 def clip_predictions(scored: DataFrame, settings: Settings) -> DataFrame:

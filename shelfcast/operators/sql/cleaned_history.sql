@@ -69,6 +69,38 @@ shop_codes AS (
         FROM shop_words LEFT JOIN name_aliases ON alias_kind = 'city' AND raw_name = word
     )
 ),
+wide_history AS (
+    SELECT *
+    FROM (
+        SELECT shop_id, item_id,
+               unnest(['cnt_', 'price_']) || replace(sale_month, '-', '_') AS name, unnest([units, log_price]) AS amount
+        FROM history
+    )
+    PIVOT (sum(amount) FOR name IN (
+        'cnt_2013_01', 'cnt_2013_02', 'cnt_2013_03', 'cnt_2013_04', 'cnt_2013_05', 'cnt_2013_06', 'cnt_2013_07',
+        'cnt_2013_08', 'cnt_2013_09', 'cnt_2013_10', 'cnt_2013_11', 'cnt_2013_12', 'cnt_2014_01', 'cnt_2014_02',
+        'cnt_2014_03', 'cnt_2014_04', 'cnt_2014_05', 'cnt_2014_06', 'cnt_2014_07', 'cnt_2014_08', 'cnt_2014_09',
+        'cnt_2014_10', 'cnt_2014_11', 'cnt_2014_12', 'cnt_2015_01', 'cnt_2015_02', 'cnt_2015_03', 'cnt_2015_04',
+        'cnt_2015_05', 'cnt_2015_06', 'cnt_2015_07', 'cnt_2015_08', 'cnt_2015_09', 'cnt_2015_10', 'price_2013_01',
+        'price_2013_02', 'price_2013_03', 'price_2013_04', 'price_2013_05', 'price_2013_06', 'price_2013_07',
+        'price_2013_08', 'price_2013_09', 'price_2013_10', 'price_2013_11', 'price_2013_12', 'price_2014_01',
+        'price_2014_02', 'price_2014_03', 'price_2014_04', 'price_2014_05', 'price_2014_06', 'price_2014_07',
+        'price_2014_08', 'price_2014_09', 'price_2014_10', 'price_2014_11', 'price_2014_12', 'price_2015_01',
+        'price_2015_02', 'price_2015_03', 'price_2015_04', 'price_2015_05', 'price_2015_06', 'price_2015_07',
+        'price_2015_08', 'price_2015_09', 'price_2015_10'
+    ))
+),
+history_features AS (
+    SELECT wide_history.*, item_category_common, item_category_code, city_code
+    FROM wide_history LEFT JOIN item_codes USING (item_id) LEFT JOIN shop_codes USING (shop_id)
+),
+request_features AS (
+    SELECT * EXCLUDE (category_group, city)
+    FROM requests
+    LEFT JOIN wide_history USING (shop_id, item_id)
+    LEFT JOIN item_codes USING (item_id)
+    LEFT JOIN shop_codes USING (shop_id)
+),
 trends AS (
     SELECT request_id, shop_id, item_id, is_cold,
            coalesce(round(regr_intercept(units, month_num - 34) FILTER (month_num >= 1), 6), 0) AS pred_34,

@@ -1,13 +1,3 @@
-SELECT *
-FROM (
-    SELECT shop_id, item_id, is_new,
-           unnest(['cnt_', 'price_']) || replace(sale_month, '-', '_') AS name, unnest([units, log_price]) AS amount
-    FROM history
-    JOIN (SELECT shop_id, item_id, min(month_num) = 33 AS is_new FROM clean GROUP BY ALL) USING (shop_id, item_id)
-)
-PIVOT (sum(amount) FOR name IN (
-    'cnt_2014_11', 'cnt_2014_12', 'cnt_2015_01', 'cnt_2015_02', 'cnt_2015_03', 'cnt_2015_04', 'cnt_2015_05',
-    'cnt_2015_06', 'cnt_2015_07', 'cnt_2015_08', 'cnt_2015_09', 'cnt_2015_10', 'price_2014_11', 'price_2014_12',
-    'price_2015_01', 'price_2015_02', 'price_2015_03', 'price_2015_04', 'price_2015_05', 'price_2015_06',
-    'price_2015_07', 'price_2015_08', 'price_2015_09', 'price_2015_10'
-))
+SELECT shop_id, item_id, is_new, COLUMNS('_2014_1[12]$|_2015_')
+FROM wide_history
+JOIN (SELECT shop_id, item_id, min(month_num) = 33 AS is_new FROM clean GROUP BY ALL) USING (shop_id, item_id)
