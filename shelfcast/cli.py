@@ -25,6 +25,7 @@ FEED_JOBS = {
     "weekly-demand": tables.follow_weekly_demand,
     "cap-alerts": monitors.follow_cap_alerts,
     "cold-requests": monitors.follow_cold_requests,
+    "forecast-error": monitors.follow_standing_error,
     "lateness": monitors.follow_lateness,
 }
 

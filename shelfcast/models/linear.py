@@ -1,18 +1,15 @@
 """Least-squares models: readable benchmarks for the trees, and price elasticities.
 
-Spark reduces each group's rows to their means and covariances. Only those few numbers reach Python, so a
-group may hold any share of the data.
+An ordinary aggregation reduces each group to its means and covariances, and the model is solved from that
+one row. A group may therefore hold any share of the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import open_data
@@ -24,36 +21,46 @@ CATEGORY_LAGS = 3
 CATEGORY_PENALTY = 1.0
 NEGLIGIBLE = 1e-9
 
+# A feature counts as a combination of others once they explain all but this share of its variance.
+COLLINEAR_BELOW = 1e-11
+
+
+def _eliminate(matrix: Column, k: Column) -> Column:
+    """One Gauss-Jordan step on column ``k``. A feature that the earlier ones already explain gets a row of zeros."""
+    pivot = matrix[k][k]
+    scale = F.when(pivot > COLLINEAR_BELOW * F.col("system")[k][k], 1 / pivot).otherwise(0.0)
+
+    def reduced(row: Column, i: Column) -> Column:
+        return F.zip_with(row, matrix[k], lambda x, p: F.when(i == k, p * scale).otherwise(x - row[k] * p * scale))
+
+    return F.transform(matrix, reduced)
+
 
 def fit_least_squares(frame: DataFrame, features: list[str], by: Sequence[str] = (), penalty: float = 0) -> DataFrame:
     """Regress ``label`` on ``features`` in each group: ``n_rows``, ``intercept``, ``weights`` and ``mse``.
 
-    ``penalty`` times the squared weights is added to the sum of squared errors. Where several models fit
-    equally well, the one with the smallest weights is returned.
+    ``penalty`` times the squared weights is added to the sum of squared errors. Eliminating the features from
+    the covariance matrix leaves the weights in the label's column, and below them the penalised mean error.
     """
-    names = [*features, "label"]
-    covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in names for b in names)
+    names, n = [*features, "label"], len(features)
+
+    def cell(a: str, b: str) -> str:
+        ridge = f" + {float(penalty)}D / greatest(count(*), 1)" if a == b != "label" else ""
+        return f"covar_pop({min(a, b)}, {max(a, b)}){ridge}"
+
+    matrix = ", ".join(f"array({', '.join(cell(a, b) for b in names)})" for a in names)
     moments = frame.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.array(*map(F.avg, names)).alias("means"),
-        F.expr(f"array({covariances})").alias("covariances"),
+        F.count("*").alias("n_rows"), *[F.avg(name).alias(name) for name in names], F.expr(f"array({matrix}) AS system")
+    )
+    solved = F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), "system", _eliminate)
+    weights = [F.col("solution")[k] for k in range(n)]
+    return moments.where("n_rows > 0").withColumn("solution", F.transform(solved, lambda row: row[n])).select(
+        *by,
+        "n_rows",
+        (F.col("label") - sum(w * F.col(name) for w, name in zip(weights, features, strict=True))).alias("intercept"),
+        F.array(*weights).alias("weights"),
+        F.greatest(F.col("solution")[n] - penalty * sum(w * w for w in weights) / F.col("n_rows"), F.lit(0.0)).alias("mse"),
     )
-
-    def solve(group: pd.Series) -> tuple:
-        means, covariance = group["means"], group["covariances"].reshape(len(names), len(names))
-        system = covariance[:-1, :-1] + np.eye(len(features)) * penalty / group["n_rows"]
-        weights = np.linalg.lstsq(system, covariance[:-1, -1], rcond=None if penalty else 1e-12)[0]
-        error = np.append(weights, -1)
-        return means[-1] - weights @ means[:-1], weights, max(error @ covariance @ error, 0.0)
-
-    def solve_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in batches:
-            fits = pd.DataFrame([solve(group) for _, group in groups.iterrows()], columns=["intercept", "weights", "mse"])
-            yield groups[[*by, "n_rows"]].join(fits)
-
-    kept = moments.select(*by, "n_rows").schema
-    schema = kept.add("intercept", "double").add("weights", ArrayType(DoubleType())).add("mse", "double")
-    return moments.where("n_rows > 0").mapInPandas(solve_all, schema)
 
 
 def within_item_elasticities(clean: DataFrame, items: DataFrame) -> DataFrame:

@@ -95,6 +95,14 @@ def follow_forecast_error(feed: Feed, forecast: DataFrame, month: int, folder: s
     return errors.read()
 
 
+def follow_standing_error(feed: Feed, folder: str) -> DataFrame:
+    """:func:`follow_forecast_error` for the last month, forecast as the capped mean of the five months before it."""
+    data, month = feed.data, feed.data.calendar.last
+    earlier = data.clean.where(in_months(range(month - STANDING_MONTHS, month)))
+    forecast = clip(total("item_cnt_day") / STANDING_MONTHS, data.settings.cap)
+    return follow_forecast_error(feed, earlier.groupBy(PAIR).agg(forecast.alias("forecast")), month, folder)
+
+
 def follow_lateness(feed: Feed, folder: str) -> DataFrame:
     """Keep, per day of receipt and shop, how many deliveries came and how long after the sale. Repeats count."""
     received_day = F.col("received_at").cast("date")
@@ -124,11 +132,8 @@ def stream_cold_start_watch(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def stream_forecast_error(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each shop's error in the last month, with the capped mean of the five months before it as the forecast."""
-    data, month = open_data(spark, data_dir, settings), settings.calendar.last
-    earlier = data.clean.where(in_months(range(month - STANDING_MONTHS, month)))
-    forecast = earlier.groupBy(PAIR).agg(clip(total("item_cnt_day") / STANDING_MONTHS, settings.cap).alias("forecast"))
-    return follow_forecast_error(Feed(data), forecast, month, scratch_folder(spark, "forecast-error"))
+    """Each shop's error of a standing forecast for the last month, after the whole feed has arrived."""
+    return follow_standing_error(Feed(open_data(spark, data_dir, settings)), scratch_folder(spark, "forecast-error"))
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
