@@ -16,7 +16,7 @@ from shelfcast.operators import cleaning, dimensions
 from shelfcast.operators.history import monthly_totals, pivot_history
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import read_csv, write_csv
-from shelfcast.sources.schemas import HAND_KEPT, RAW_INPUTS, SCHEMAS
+from shelfcast.sources.schemas import HAND_KEPT, RAW_INPUTS, SCHEMAS, check_schema
 
 
 def derived(plan: Callable[[RetailData], DataFrame]) -> cached_property:
@@ -40,23 +40,32 @@ class RetailData:
     folder: str | None = None
     settings: Settings = DEFAULTS
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    csv_sources: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
+        """Where the folder keeps a table."""
         if self.folder is None:
             raise LookupError(f"table {name} was not given, and there is no folder to read it from")
         return f"{self.folder}/{name}.parquet"
 
+    def stored_at(self, name: str) -> str | None:
+        """The file or folder that an input table is read from; none if it was given as a frame or is absent."""
+        if name in self.given:
+            return self.csv_sources.get(name)
+        return self.path(name) if self.folder and filesystem.exists(self.spark, self.path(name)) else None
+
     def table(self, name: str) -> DataFrame:
         """An input table in its declared schema. A hand-kept list that does not exist is empty."""
         if name in self.given:
             return self.given[name]
-        if name in HAND_KEPT and not (self.folder and filesystem.exists(self.spark, self.path(name))):
+        if name in HAND_KEPT and not self.stored_at(name):
             return small_frame(self.spark, [], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def with_tables(self, **tables: DataFrame) -> RetailData:
         """The same data with some tables swapped."""
-        return replace(self, given={**self.given, **tables})
+        sources = {name: path for name, path in self.csv_sources.items() if name not in tables}
+        return replace(self, given={**self.given, **tables}, csv_sources=sources)
 
     @property
     def calendar(self) -> Calendar:
@@ -125,6 +134,16 @@ def open_data(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -
     return RetailData(spark, str(folder).rstrip("/"), settings)
 
 
+def check_schemas(data: RetailData) -> None:
+    """Raise ``SchemaError`` if an input lacks a declared column or holds it in another type."""
+
+    def check(name: str) -> None:
+        table = data.given[name] if name in data.given else data.spark.read.parquet(data.path(name))
+        check_schema(name, table.schema)
+
+    side_by_side(data.spark, [partial(check, name) for name in RAW_INPUTS])
+
+
 def csv_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """The tables that ``folder`` holds as ``<name>.csv``, each a file or a folder of parts."""
     present = set(filesystem.child_names(spark, folder))
@@ -139,7 +158,8 @@ def with_csv_tables(data: RetailData, paths: Mapping[str, str], split_files: boo
     """
     by_line = ("daily_sales", "forecast_requests") if split_files else ()
     reads = [partial(read_csv, data.spark, path, SCHEMAS[name], name not in by_line) for name, path in paths.items()]
-    return data.with_tables(**dict(zip(paths, side_by_side(data.spark, reads), strict=True)))
+    tables = dict(zip(paths, side_by_side(data.spark, reads), strict=True))
+    return replace(data, given={**data.given, **tables}, csv_sources={**data.csv_sources, **paths})
 
 
 def export_csv(data: RetailData, folder: str, names: Sequence[str] = RAW_INPUTS) -> dict[str, str]:

@@ -26,7 +26,7 @@ Result = TypeVar("Result")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share, as ``spark.checkpoint.dir`` names it.
+    """The folder that all executors share, as ``spark.checkpoint.dir`` names it. Checkpoints go there too.
 
     Only a single-machine session may leave that setting out; it then gets a temporary folder.
     """

@@ -4,7 +4,8 @@ WITH frame_rows AS (
     UNION ALL
     SELECT 'scoring', 34, shop_id, item_id FROM forecast_requests
 ),
-frames AS (SELECT window_months, unnest(['training', 'scoring']) AS frame_name FROM unnest([34, 12, 6]) w(window_months))
+frames AS (SELECT window_months, unnest(['training', 'scoring']) AS frame_name
+      FROM unnest([34, 12, 6]) w(window_months))
 SELECT window_months, frame_name, count(shop_id) AS n_rows, 5 + 2 * (window_months - 1) AS n_features,
        count(shop_id) FILTER (NOT sold) AS n_idle
 FROM (

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT * FROM history LEFT JOIN item_catalog USING (item_id) LEFT JOIN shop_codes USING (shop_id) WHERE month_num = 33
+    SELECT * FROM history LEFT JOIN item_catalog USING (item_id) LEFT JOIN shop_codes USING (shop_id)
+    WHERE month_num = 33
 )
 SELECT request_id,
        (SELECT avg(units) FROM placed p WHERE p.item_id = r.item_id) AS item_mean,

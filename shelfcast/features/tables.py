@@ -20,8 +20,8 @@ def history_features(data: RetailData) -> DataFrame:
 
     Optional features are taken as of the month before the last, so that they do not give the label away.
     """
-    calendar = data.calendar.before(data.calendar.last)
-    return attach_optional_features(data.with_codes(data.history), data.clean, calendar, data.settings.optional_features)
+    coded, calendar = data.with_codes(data.history), data.calendar.before(data.calendar.last)
+    return attach_optional_features(coded, data.clean, calendar, data.settings.optional_features)
 
 
 def request_features(data: RetailData, history: DataFrame) -> DataFrame:

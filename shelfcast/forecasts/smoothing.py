@@ -21,27 +21,23 @@ STEADY_BELOW = 0.49
 
 
 def smooth_exponentially(series: DataFrame, calendar: Calendar) -> DataFrame:
-    """Smooth each pair from its first month on, with the smallest of ``ALPHAS`` that has the least one-step error."""
-    first, n_months = F.col("first_month"), calendar.n_months - F.col("first_month")
-    rows = series.select(
-        *PAIR,
-        n_months.alias("n_months"),
-        F.get("units", first).alias("start"),
-        F.slice("units", first + 2, calendar.n_months).alias("later"),
-    )
-
-    def fit(alpha):
-        def step(state, value):
-            error = value - state["level"]
-            return F.struct((state["level"] + alpha * error).alias("level"), (state["sse"] + error * error).alias("sse"))
+    """Smooth each pair from its first month on, with the smallest of ``ALPHAS`` that has the least one-step error.
 
-        return F.aggregate("later", F.struct(F.col("start").alias("level"), F.lit(0.0).alias("sse")), step)
-
-    fitted = rows.withColumn("fits", F.transform(F.lit(ALPHAS), fit)).withColumn("least", F.array_min("fits.sse"))
-    good_enough = F.col("least") + TIE_TOLERANCE * (1 + F.col("least"))
-    choice = F.array_position(F.transform("fits.sse", lambda sse: sse <= good_enough), True).cast("int") - 1
-    return fitted.withColumn("choice", choice).select(
-        *PAIR, "n_months", F.get(F.lit(ALPHAS), "choice").alias("alpha"), F.get("fits.level", "choice").alias("forecast")
+    Each month is a projection of its own. Spark compiles these into one loop body, whereas it would
+    interpret a fold over the array.
+    """
+    trials = series.selectExpr("*", "units[first_month] AS level", "0D AS sse")
+    trials = trials.withColumn("alpha", F.explode(F.lit(ALPHAS)))
+    for month in calendar.months[1:]:
+        error = f"if(first_month < {month}, units[{month}] - level, 0D)"
+        trials = trials.selectExpr(
+            *series.columns, "alpha", f"level + alpha * {error} AS level", f"sse + {error} * {error} AS sse"
+        )
+    judged = trials.drop("units").withColumn("least", F.min("sse").over(Window.partitionBy(PAIR)))
+    return judged.where(F.col("sse") <= F.col("least") + TIE_TOLERANCE * (1 + F.col("least"))).groupBy(PAIR).agg(
+        (calendar.n_months - F.min("first_month")).alias("n_months"),
+        F.min("alpha").alias("alpha"),
+        F.min_by("level", "alpha").alias("forecast"),
     )
 
 

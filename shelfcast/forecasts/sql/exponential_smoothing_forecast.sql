@@ -1,5 +1,6 @@
 WITH RECURSIVE smoothed AS (
-    SELECT shop_id, item_id, month_num, 1 AS n_months, unnest(range(1, 10)) / 10 AS alpha, units AS forecast, 0::DOUBLE AS sse
+    SELECT shop_id, item_id, month_num, 1 AS n_months, unnest(range(1, 10)) / 10 AS alpha, units AS forecast,
+           0::DOUBLE AS sse
     FROM (SELECT * FROM monthly QUALIFY month_num = min(month_num) OVER (PARTITION BY shop_id, item_id))
     UNION ALL
     SELECT h.shop_id, h.item_id, h.month_num, n_months + 1, alpha,

@@ -3,7 +3,8 @@ sums AS (
     SELECT request_id,
            (SELECT coalesce(sum(units), 0) FROM recent WHERE item_id = r.item_id) AS of_item,
            (SELECT coalesce(sum(units), 0) FROM recent WHERE item_category_id = i.item_category_id) AS of_category,
-           (SELECT coalesce(sum(units), 0) FROM recent WHERE item_category_id = i.item_category_id AND shop_id = r.shop_id)
+           (SELECT coalesce(sum(units), 0)
+                 FROM recent WHERE item_category_id = i.item_category_id AND shop_id = r.shop_id)
                AS of_shelf,
            (SELECT coalesce(sum(units), 0) FROM recent WHERE shop_id = r.shop_id) AS of_shop,
            (SELECT sum(units) FROM recent) AS of_chain

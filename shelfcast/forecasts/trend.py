@@ -32,8 +32,10 @@ def trend_ahead(months: range) -> Column:
 
 
 def window_trends(calendar: Calendar, windows: Sequence[int]) -> list[Column]:
-    """Aggregates over lines: each window's prediction for the month after ``calendar``, from the months its model sees."""
-    return [F.round(trend_ahead(calendar.trailing(window - 1)), 6).alias(prediction_column(window)) for window in windows]
+    """Aggregates over lines: each window's prediction for the month after ``calendar``."""
+    return [
+        F.round(trend_ahead(calendar.trailing(window - 1)), 6).alias(prediction_column(window)) for window in windows
+    ]
 
 
 def trend_predictions(data: RetailData) -> DataFrame:

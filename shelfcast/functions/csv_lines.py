@@ -24,22 +24,23 @@ def strip_line(line: Column) -> Column:
     return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
 
 
-def parse_line(line: Column, schema: StructType) -> Column:
-    """The line as a struct of ``schema``, or null if it is malformed.
+def split_line(line: Column, schema: StructType) -> Column:
+    """The array of the line's fields, unquoted and untrimmed, with null for each empty one.
 
-    Nothing is trimmed, and an empty field is null, quoted or not. A line is malformed if it has the wrong
-    number of fields, a stray quote, a number that does not fit its column or an empty required field.
+    It is null for a line with the wrong number of fields, a stray quote, or text where a number belongs.
     """
-    pattern = r"\A" + ",".join(f"({_field_pattern(field.dataType)})" for field in schema) + r"\z"
-    values, checks = [], [line.rlike(pattern)]
-    for position, field in enumerate(schema, start=1):
-        text = _unquote(F.regexp_extract(line, pattern, position))
-        value = F.nullif(text, F.lit("")) if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)
+    pattern = r"\A" + ",".join(f"(?:{_field_pattern(field.dataType)})" for field in schema) + r"\z"
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({TEXT_FIELD}),"))
+    return F.when(line.rlike(pattern), F.transform(fields, _unquote))
+
+
+def typed_fields(fields: Column, schema: StructType) -> Column:
+    """Split fields as a struct of ``schema``; null if a number does not fit its column or a required field is empty."""
+    values, checks = [], [fields.isNotNull()]
+    for position, field in enumerate(schema):
+        value = fields[position].try_cast(field.dataType)
         values.append(value.alias(field.name))
-        if not field.nullable:
-            checks.append(value.isNotNull())
-        elif isinstance(field.dataType, IntegralType):
-            checks.append(value.isNotNull() | (text == ""))
+        checks.append(value.isNotNull() | (fields[position].isNull() & F.lit(field.nullable)))
     return F.when(reduce(and_, checks), F.struct(*values))
 
 
@@ -51,4 +52,5 @@ def _field_pattern(data_type: DataType) -> str:
 
 
 def _unquote(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

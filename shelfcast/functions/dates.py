@@ -12,7 +12,7 @@ SALE_DATE_PATTERN = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
 
 def parse_sale_date(text: Column) -> Column:
     """The date written as day.month.year and nothing else; null for other text and impossible dates."""
-    iso = F.array_join(F.reverse(F.split(text, r"\.")), "-")
+    iso = F.concat_ws("-", *[F.substring_index(F.substring_index(text, ".", part), ".", -1) for part in (3, 2, 1)])
     return F.when(text.rlike(SALE_DATE_PATTERN), iso.try_cast("date"))
 
 

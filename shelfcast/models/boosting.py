@@ -73,17 +73,20 @@ def later_tree_weight(boosting: Boosting) -> float:
 
 
 def fit_all_rounds(train: DataFrame, features: Sequence[str], boosting: Boosting) -> BoostedModel:
-    """Fit ``label`` for the full number of rounds, without looking at other rows."""
-    return BoostedModel(_grow(assemble(train, features), boosting, boosting.max_rounds), list(features), [])
+    """Fit ``label`` on assembled ``features`` for the full number of rounds, without looking at other rows."""
+    return BoostedModel(_grow(train, boosting, boosting.max_rounds), list(features), [])
 
 
-def fit_best_round(train: DataFrame, validation: DataFrame, features: Sequence[str], boosting: Boosting) -> BoostedModel:
-    """Fit ``label`` until validation stops improving, and keep the model as of its best round.
+def fit_best_round(
+    train: DataFrame, validation: DataFrame, features: Sequence[str], boosting: Boosting
+) -> BoostedModel:
+    """Fit ``label`` on assembled ``features`` until validation stops improving, and keep the best round's model.
 
     Spark's own early stopping gives up at the first setback, and a fit cannot be resumed. So the number of
     rounds is doubled until patience runs out within it. Without validation rows the training error decides.
     """
-    train, validation = assemble(train, features), assemble(train if validation.isEmpty() else validation, features)
+    if validation.isEmpty():
+        validation = train
     budget = min(4 * boosting.patience, boosting.max_rounds)
     while True:
         trees = _grow(train, boosting, budget)

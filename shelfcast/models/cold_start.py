@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,26 +26,29 @@ FEATURES = [f"{group}_{measure}" for group in NEIGHBOURS for measure in MEASURES
 
 def neighbour_activity(known: DataFrame, group: str) -> DataFrame:
     """How a group's pairs sold in the month before ``month_num``, and how old the group is, as logs."""
-    before, age = F.expr("units[month_num - 1]"), F.col("month_num") - F.col("first_month")
+    before, age = F.col("units_before"), F.col("month_num") - F.col("first_month")
     values = [F.lit(1), total(before), F.count_if(before > 0), F.count_if(age == 1), F.max(age)]
     named = [F.log1p(value).alias(f"{group}_{measure}") for measure, value in zip(MEASURES, values, strict=True)]
     return known.groupBy("month_num", *NEIGHBOURS[group]).agg(*named)
 
 
-def cold_pairs(series: DataFrame, requests: DataFrame, items: DataFrame, months: Sequence[int], cap: float) -> DataFrame:
+def cold_pairs(data: RetailData, months: range) -> DataFrame:
     """For each of ``months``, the requested pairs with no line before it, their features and their capped units."""
+    series = materialize(unit_series(data.clean, PAIR, range(months.start - 1, months.stop)))
 
     def in_each_month(pairs: DataFrame) -> DataFrame:
-        return attach_category_or_unknown(pairs, items).withColumn("month_num", F.explode(F.lit(list(months))))
+        month = F.posexplode(F.lit(list(months))).alias("position", "month_num")
+        return attach_category_or_unknown(pairs, data.items).select("*", month).withColumns({
+            "units_before": F.expr("units[position]"),
+            "actual": clip(F.expr("units[position + 1]"), data.settings.cap),
+        })
 
     known = in_each_month(series).where("first_month < month_num")
-    requested = in_each_month(requests.select(PAIR).distinct().join(series, PAIR, "left"))
-    cold = requested.where("first_month IS NULL OR first_month >= month_num").select(
-        "month_num", *PAIR, "item_category_id", clip(F.get("units", "month_num"), cap).alias("actual")
-    )
+    requested = in_each_month(data.requests.select(PAIR).distinct().join(series, PAIR, "left"))
+    cold = requested.where("first_month IS NULL OR first_month >= month_num")
     for group, keys in NEIGHBOURS.items():
         cold = cold.join(neighbour_activity(known, group), ["month_num", *keys], "left")
-    return cold.fillna(0, FEATURES)
+    return cold.select(*PAIR_MONTH, "actual", *FEATURES).fillna(0)
 
 
 def expected_units(earlier: DataFrame) -> Column:
@@ -63,9 +64,7 @@ def expected_units(earlier: DataFrame) -> Column:
 def forecast_cold_pairs(data: RetailData, out_dir: str) -> DataFrame:
     """Learn from the months just before the last, store the coming month's forecast and return the last month's."""
     calendar, cap = data.calendar, data.settings.cap
-    series = materialize(unit_series(data.clean, PAIR, calendar.months))
-    months = range(calendar.last - LEARNING_MONTHS, calendar.n_months + 1)
-    cold = materialize(cold_pairs(series, data.requests, data.items, months, cap))
+    cold = materialize(cold_pairs(data, range(calendar.last - LEARNING_MONTHS, calendar.n_months + 1)))
     scored = cold.withColumn("forecast", clip(expected_units(cold.where(F.col("month_num") < calendar.last)), cap))
 
     coming = data.requests.join(scored.where(F.col("month_num") == calendar.n_months), PAIR)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.columns import CODES, PAIR, prediction_column
 from shelfcast.config import DEFAULTS, Settings
@@ -15,7 +15,7 @@ from shelfcast.dataset import RetailData
 from shelfcast.execution import materialize, side_by_side
 from shelfcast.features.tables import history_features
 from shelfcast.models.boosting import BoostedModel, fit_best_round, saved_nodes
-from shelfcast.models.inputs import fitting_rows
+from shelfcast.models.inputs import assemble_sparse, fitting_rows
 from shelfcast.operators import frames
 from shelfcast.operators.rules import add_residuals, apply_rules
 from shelfcast.sources import filesystem
@@ -85,12 +85,21 @@ def stored_learning_frame(data: RetailData) -> DataFrame:
     return materialize(learning_frame(history_features(data), data.excluded, data.settings))
 
 
-def fit_models(frame: DataFrame, feature_sets: list[list[str]], settings: Settings) -> list[BoostedModel]:
+def fit_models(
+    frame: DataFrame, feature_sets: list[list[str]], settings: Settings, keys: Sequence[str] = PAIR
+) -> list[BoostedModel]:
     """One model per feature set, fitted at the same time on one cached copy of a stored, split frame."""
-    with fitting_rows(frame) as rows:
-        train, validation = frames.split_rows(rows, frames.TRAIN), frames.split_rows(rows, frames.VALIDATION)
-        fits = [partial(fit_best_round, train, validation, features, settings.boosting) for features in feature_sets]
-        return side_by_side(frame.sparkSession, fits)
+    vectors = {f"features_{number}": features for number, features in enumerate(feature_sets)}
+    for name, features in vectors.items():
+        frame = assemble_sparse(frame, features, name)
+
+    def fit(rows: DataFrame, name: str) -> BoostedModel:
+        own = rows.selectExpr("split_name", "label", f"{name} AS features")
+        train, validation = frames.split_rows(own, frames.TRAIN), frames.split_rows(own, frames.VALIDATION)
+        return fit_best_round(train, validation, vectors[name], settings.boosting)
+
+    with fitting_rows(frame.select(*keys, "split_name", "label", *vectors), keys) as rows:
+        return side_by_side(frame.sparkSession, [partial(fit, rows, name) for name in vectors])
 
 
 def fit_ensemble(frame: DataFrame, settings: Settings) -> Ensemble:

@@ -6,31 +6,45 @@ import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
-from shelfcast.execution import cached
+from shelfcast.execution import cached, shared_root
 
 # A fit runs hundreds of short Spark jobs, so tasks should be neither tiny nor too large to cache.
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 1_000_000
 
 
-def assemble(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector column ``features``. A missing code is 0, in training just as in the scoring frames.
+def _numbers(features: Sequence[str]) -> list[str]:
+    """SQL for each feature as a double. A missing code is 0, in training just as in the scoring frames.
 
     Prices are cut to single precision: their last bits depend on the order in which a mean was summed,
     and would otherwise move the trees' split points from one run to the next.
     """
     values = [f"float({name})" if "price" in name else name for name in features]
-    array = ", ".join(f"coalesce(double({value}), 0D)" for value in values)
-    return frame.withColumn("features", array_to_vector(F.expr(f"array({array})")))
+    return [f"coalesce(double({value}), 0D)" for value in values]
+
+
+def assemble(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the dense vector column ``features``, the quickest form to score."""
+    return frame.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_numbers(features))})")))
+
+
+def assemble_sparse(frame: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
+    """Add the same vector without its zeros. Most lags are 0, and a fit checks each stored value on every pass."""
+    slots = {f"slot_{position}": value for position, value in enumerate(_numbers(features))}
+    filled = frame.selectExpr("*", *[f"{value} AS {name}" for name, value in slots.items()])
+    return VectorAssembler(inputCols=list(slots), outputCol=output).transform(filled).drop(*slots)
 
 
 def fitting_rows(frame: DataFrame, keys: Sequence[str] = PAIR) -> AbstractContextManager[DataFrame]:
     """Cache a stored frame in an even layout that follows from its ``keys``, so that seeded fits repeat."""
+    # Long fits cut their lineage with checkpoints, which Spark takes only once it knows the shared folder.
+    shared_root(frame.sparkSession)
     n_rows = frame.count()
     if not n_rows:
         raise ValueError("there are no rows to fit a model on")

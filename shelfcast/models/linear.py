@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, Settings
@@ -54,12 +54,13 @@ def fit_least_squares(frame: DataFrame, features: list[str], by: Sequence[str] =
     )
     solved = F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), "system", _eliminate)
     weights = [F.col("solution")[k] for k in range(n)]
+    mse = F.col("solution")[n] - penalty * sum(w * w for w in weights) / F.col("n_rows")
     return moments.where("n_rows > 0").withColumn("solution", F.transform(solved, lambda row: row[n])).select(
         *by,
         "n_rows",
         (F.col("label") - sum(w * F.col(name) for w, name in zip(weights, features, strict=True))).alias("intercept"),
         F.array(*weights).alias("weights"),
-        F.greatest(F.col("solution")[n] - penalty * sum(w * w for w in weights) / F.col("n_rows"), F.lit(0.0)).alias("mse"),
+        F.greatest(mse, F.lit(0.0)).alias("mse"),
     )
 
 

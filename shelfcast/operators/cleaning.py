@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import Calendar, Limits, Settings
-from shelfcast.functions.dates import month_number, parse_sale_date
+from shelfcast.functions.dates import parse_sale_date
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.calendar import date_spellings, label_months
 from shelfcast.sources.schemas import SALES
@@ -84,31 +84,35 @@ def settle(accepted: DataFrame) -> DataFrame:
     return zero_returns(drop_copies(accepted))
 
 
-def clean_sales(sales: DataFrame, settings: Settings) -> DataFrame:
-    """The cleaned lines that all histories are built from."""
-    return settle(accepted_lines(sales, settings))
-
-
 def daily_table(clean: DataFrame, calendar: Calendar) -> DataFrame:
     """Cleaned lines in the layout in which they are published."""
     return label_months(clean.select("sale_day", "month_num", *SALES.names[1:]), calendar)
 
 
-def rejection_reason(settings: Settings) -> Column:
-    """The first rule that a NaN-free raw line breaks; null for exactly the lines that are accepted."""
-    month = month_number(parse_sale_date(F.col("sale_date")), settings.calendar)
-    return (
-        F.when(F.col("shop_id").isNull() | F.col("item_id").isNull(), "null_key")
-        .when(month.isNull(), "bad_date")
-        .when(~month.between(0, settings.calendar.last), "outside_calendar")
-        .when(F.col("item_price") > settings.limits.max_price, "price_outlier")
-        .when(F.col("item_cnt_day") > settings.limits.max_quantity, "quantity_outlier")
+def read_dates(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """Keep every line and add ``sale_day``, null for a bad date, and ``month_num``, null outside the calendar.
+
+    Only the few texts that are not among the calendar's spellings have to be parsed.
+    """
+    spellings = date_spellings(sales.sparkSession, calendar).drop("date_style")
+    dated = sales.join(F.broadcast(spellings), "sale_date", "left")
+    return dated.withColumn("sale_day", F.coalesce("sale_day", parse_sale_date(F.col("sale_date"))))
+
+
+def judge_lines(sales: DataFrame, settings: Settings) -> DataFrame:
+    """Add the first rule that each NaN-free raw line breaks as ``reason``; null for the lines that are accepted."""
+    reason = (
+        F.when(F.isnull("shop_id") | F.isnull("item_id"), "null_key")
+        .when(F.isnull("month_num"), F.when(F.isnull("sale_day"), "bad_date").otherwise("outside_calendar"))
+        .when(~_within("item_price", settings.limits.max_price), "price_outlier")
+        .when(~_within("item_cnt_day", settings.limits.max_quantity), "quantity_outlier")
     )
+    return read_dates(sales, settings.calendar).select(*sales.columns, reason.alias("reason"))
 
 
 def rejected_lines(sales: DataFrame, settings: Settings) -> DataFrame:
     """The distinct raw lines that cleaning drops, each with its ``reason``."""
-    return drop_copies(nan_as_null(sales).withColumn("reason", rejection_reason(settings)).where("reason IS NOT NULL"))
+    return drop_copies(judge_lines(nan_as_null(sales), settings).where("reason IS NOT NULL"))
 
 
 def merge_arrivals(known: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataFrame:

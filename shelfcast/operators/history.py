@@ -86,8 +86,11 @@ def pivot_history(monthly: DataFrame, calendar: Calendar, months: range, *more:
 
 
 def attach_history(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Every request with its pair's row of ``history``. Pairs without one are ``is_cold`` and get nulls."""
-    joined = requests.join(history.withColumn("has_history", F.lit(True)), PAIR, "left")
+    """Every request with its pair's row of ``history``. Pairs without one are ``is_cold`` and get nulls.
+
+    The history is never broadcast: being mostly zeros, its files are tiny compared with its size in memory.
+    """
+    joined = requests.join(history.withColumn("has_history", F.lit(True)).hint("merge"), PAIR, "left")
     values = [name for name in history.columns if name not in PAIR]
     return joined.selectExpr(*requests.columns, "has_history IS NULL AS is_cold", *values)
 

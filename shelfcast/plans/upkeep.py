@@ -71,7 +71,7 @@ class RollingHistory:
         self._save(pivot_history(monthly, calendar, calendar.trailing(self.n_months), is_new), calendar)
 
     def close_month(self, clean: DataFrame, calendar: Calendar) -> None:
-        """Add the last month of ``calendar`` from its lines alone, and drop the oldest. A closed month stays as it is."""
+        """Add the last month of ``calendar`` from its lines alone and drop the oldest, unless that is done."""
         ends_on, month = self.table.properties()["ends_on"], calendar.last
         if ends_on >= calendar.label(month):
             return

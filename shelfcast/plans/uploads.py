@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.dataset import open_data
 from shelfcast.execution import materialize, scratch_folder, side_by_side, union_all
-from shelfcast.functions.csv_lines import parse_line, strip_line
+from shelfcast.functions.csv_lines import split_line, strip_line, typed_fields
 from shelfcast.sources.csv_files import header_name
 from shelfcast.sources.schemas import SALES, SCHEMAS
 from shelfcast.sources.stored import StoredTable
@@ -20,12 +20,17 @@ CATALOG_FILE = StructType([SCHEMAS["item_catalog"][name] for name in ("item_name
 
 
 def parse_uploads(uploads: DataFrame, kind: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The good lines of one kind of file, typed, and its malformed ones as sent. Headers and empty lines are skipped."""
+    """The good lines of one kind of file, typed, and its malformed ones as sent, without headers and empty lines."""
     header = ",".join(map(header_name, schema.names))
-    lines = uploads.where(F.col("file_kind") == kind).withColumn("line", strip_line(F.col("line_text")))
-    parsed = lines.where(~F.col("line").isin("", header)).withColumn("fields", parse_line(F.col("line"), schema))
-    stored = materialize(parsed.selectExpr("line_id", "file_name", "fields", "if(fields IS NULL, line_text, NULL) line_text"))
-    return stored.where("line_text IS NULL").select("line_id", "fields.*"), stored.drop("fields").dropna()
+    parsed = materialize(
+        uploads.where(F.col("file_kind") == kind)
+        .withColumn("line", strip_line(F.col("line_text")))
+        .where(~F.col("line").isin("", header))
+        .withColumn("fields", split_line(F.col("line"), schema))
+        .withColumn("record", typed_fields(F.col("fields"), schema))
+        .selectExpr("line_id", "file_name", "record", "if(record IS NULL, line_text, NULL) AS line_text")
+    )
+    return parsed.where("line_text IS NULL").select("line_id", "record.*"), parsed.drop("record").dropna()
 
 
 def load_sales(uploads: DataFrame, out_dir: str) -> DataFrame:
@@ -44,7 +49,6 @@ class CatalogStore:
     """The stored item catalog. Each item remembers the line that last set it, so an old file cannot undo a newer."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.items = StoredTable(spark, f"{folder}/items", ["item_id"])
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", ["line_id"])
 
@@ -59,7 +63,8 @@ class CatalogStore:
         values = F.struct("item_name", "item_category_id")
         before = self.items.read().select("item_id", values.alias("old_values"), F.col("line_id").alias("old_line"))
         newer = latest.join(before, "item_id", "left").where("old_line IS NULL OR line_id > old_line")
-        side_by_side(self.spark, [partial(self.items.upsert, newer), partial(self.quarantine.insert_missing, malformed)])
+        self.quarantine.insert_missing(malformed)
+        self.items.upsert(newer)
 
         old = F.col("old_values")
         change = F.when(old.isNull(), "inserted").when(old == values, "unchanged").otherwise("updated")

@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
 from shelfcast.config import DEFAULTS, Calendar, Settings
-from shelfcast.dataset import RetailData, open_data
-from shelfcast.execution import scratch_folder, side_by_side, union_all
-from shelfcast.functions.dates import month_number, parse_sale_date
+from shelfcast.dataset import RetailData, check_schemas, open_data
+from shelfcast.execution import scratch_folder, union_all
 from shelfcast.functions.numbers import total
-from shelfcast.operators.cleaning import nan_as_null
-from shelfcast.sources.schemas import RAW_INPUTS, check_schema
+from shelfcast.operators.cleaning import nan_as_null, read_dates
 from shelfcast.sources.stored import StoredTable
 
 
-def check_schemas(data: RetailData) -> None:
-    """Raise ``SchemaError`` if an input lacks a declared column or holds it in another type."""
-
-    def check(name: str) -> None:
-        table = data.given[name] if name in data.given else data.spark.read.parquet(data.path(name))
-        check_schema(name, table.schema)
-
-    side_by_side(data.spark, [partial(check, name) for name in RAW_INPUTS])
-
-
 def _flag_unknown(frame: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Set ``flag`` where ``key`` has a value that ``dimension`` lacks."""
     joined = frame.join(dimension.select(key, F.lit(False).alias(flag)), key, "left")
@@ -43,19 +29,17 @@ def _report(table_name: str, groups: DataFrame, failures: dict[str, Column]) ->
 
 def sales_checks(sales: DataFrame, shops: DataFrame, items: DataFrame, calendar: Calendar) -> DataFrame:
     """All checks of the sales log in one pass. Rows are counted per item before the catalog is joined."""
-    month = F.col("month_num")
-    inside = month.between(0, calendar.last)
     conditions = {
-        "bad_date": month.isNull(),
-        "outside_calendar": ~inside,
-        "block_mismatch": inside & (month != F.col("date_block_num")),
+        "bad_date": F.isnull("sale_day"),
+        "outside_calendar": F.isnull("month_num") & F.isnotnull("sale_day"),
+        "block_mismatch": F.col("month_num") != F.col("date_block_num"),
         "null_key": F.isnull("shop_id") | F.isnull("item_id"),
         "unknown_shop": F.col("unknown_shop"),
         "missing_price": F.isnull("item_price"),
         "missing_quantity": F.isnull("item_cnt_day"),
         "price_not_positive": F.col("item_price") <= 0,
     }
-    lines = nan_as_null(sales).withColumn("month_num", month_number(parse_sale_date(F.col("sale_date")), calendar))
+    lines = read_dates(nan_as_null(sales), calendar)
     per_item = _flag_unknown(lines, shops, "shop_id", "unknown_shop").groupBy("item_id").agg(
         F.count("*").alias("n_rows"), *[F.count_if(failed).alias(name) for name, failed in conditions.items()]
     )

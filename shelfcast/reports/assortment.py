@@ -44,7 +44,8 @@ def trailing_assortments(sketches: DataFrame, calendar: Calendar, windows: Seque
 
 def assortment_overlaps(lines: DataFrame) -> DataFrame:
     """The Jaccard overlap of every two shops. After one pass over the lines, the work depends on the shops alone."""
-    sketches = materialize(selling(lines).groupBy("shop_id").agg(F.theta_sketch_agg("item_id", THETA_BITS).alias("items")))
+    sketch = F.theta_sketch_agg("item_id", THETA_BITS).alias("items")
+    sketches = materialize(selling(lines).groupBy("shop_id").agg(sketch))
     both = grid(sketches.toDF("shop_a", "items_a"), sketches.toDF("shop_b", "items_b"), "cell").where("shop_a < shop_b")
     shared = F.theta_sketch_estimate(F.theta_intersection("items_a", "items_b"))
     either = F.theta_sketch_estimate(F.theta_union("items_a", "items_b", THETA_BITS))

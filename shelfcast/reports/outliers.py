@@ -37,9 +37,9 @@ def value_tails(sales: DataFrame, items: DataFrame, limits: Limits) -> DataFrame
     """Per category, the upper quantiles of raw prices and quantities, and how many exceed the limits."""
     measures = [F.col("item_price").alias("price"), F.col("item_cnt_day").alias("quantity")]
     values = nan_as_null(sales).unpivot("item_id", measures, "measure", "value").where("value IS NOT NULL")
-    per_item = values.groupBy("item_id", "measure", "value").count()
+    per_item = attach_category_or_unknown(values.groupBy("item_id", "measure", "value").count(), items)
     group = ["item_category_id", "measure"]
-    counts = attach_category_or_unknown(per_item, items).groupBy(*group, "value").agg(F.sum("count").alias("occurrences"))
+    counts = per_item.groupBy(*group, "value").agg(F.sum("count").alias("occurrences"))
     limit = F.when(F.col("measure") == "price", limits.max_price).otherwise(limits.max_quantity)
     return rank_values(counts, group, "value").groupBy(group).agg(
         F.sum("occurrences").alias("n_values"),

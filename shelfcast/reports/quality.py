@@ -10,7 +10,7 @@ from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import open_data
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import label_months, month_axis
-from shelfcast.operators.cleaning import count_copies, rejection_reason
+from shelfcast.operators.cleaning import count_copies, judge_lines
 from shelfcast.operators.dimensions import attach_category_or_unknown
 from shelfcast.operators.history import monthly_totals
 
@@ -20,8 +20,8 @@ OUTCOMES = ("null_key", "bad_date", "outside_calendar", "price_outlier", "quanti
 def outcomes_per_shop(sales: DataFrame, settings: Settings) -> DataFrame:
     """Every raw line of a shop counted once: as a surplus copy, by the rule that drops it, or as kept."""
     kept = F.when(F.col("item_cnt_day") < 0, "zeroed").otherwise("unchanged")
-    outcome = F.coalesce(rejection_reason(settings), kept).alias("outcome")
-    counts = count_copies(sales).groupBy("shop_id", outcome).agg(
+    outcome = F.coalesce("reason", kept).alias("outcome")
+    counts = judge_lines(count_copies(sales), settings).groupBy("shop_id", outcome).agg(
         F.sum("occurrences").alias("n_raw"), F.count("*").alias("n_distinct")
     )
     return counts.groupBy("shop_id").agg(

@@ -46,7 +46,8 @@ def best_sellers(pair_months: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("units"), "item_id"))
     best = pair_months.withColumn("item_rank", rank).where(F.col("item_rank") <= count)
     totals = pair_months.groupBy(keys).agg(F.sum("units").alias("shop_units"))
-    return best.join(totals, keys).selectExpr(*keys, "item_rank", "item_id", "units", "units / shop_units AS unit_share")
+    share = (F.col("units") / F.col("shop_units")).alias("unit_share")
+    return best.join(totals, keys).select(*keys, "item_rank", "item_id", "units", share)
 
 
 def pareto_classes(item_units: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ SELECT item_category_id, measure, len(sorted) AS n_values, n_over_limit,
        sorted[ceil(n_values * 0.99::DOUBLE)::BIGINT] AS p99,
        sorted[ceil(n_values * 0.999::DOUBLE)::BIGINT] AS p999
 FROM (
-    SELECT item_category_id, measure, list(amount ORDER BY amount) AS sorted, count(*) FILTER (amount > bound) AS n_over_limit
+    SELECT item_category_id, measure, list(amount ORDER BY amount) AS sorted,
+           count(*) FILTER (amount > bound) AS n_over_limit
     FROM (
         SELECT coalesce(item_category_id, -1) AS item_category_id, unnest(['price', 'quantity']) AS measure,
                unnest([item_price, item_cnt_day]) AS amount, unnest([100000, 1500]) AS bound

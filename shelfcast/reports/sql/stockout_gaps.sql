@@ -1,6 +1,7 @@
 WITH item_days AS (SELECT item_id, sale_day, sum(quantity) AS units FROM clean WHERE quantity > 0 GROUP BY ALL),
 gaps AS (
-    SELECT item_id, sale_day + 1 AS gap_start, lead(sale_day) OVER (PARTITION BY item_id ORDER BY sale_day) - 1 AS gap_end,
+    SELECT item_id, sale_day + 1 AS gap_start,
+           lead(sale_day) OVER (PARTITION BY item_id ORDER BY sale_day) - 1 AS gap_end,
            (gap_end - gap_start + 1)::INT AS gap_days
     FROM item_days
 )

@@ -11,6 +11,9 @@ SHARED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot shop or item in a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most jobs begin with the same cleaning stages. Keep their compiled code from one job to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression takes longer than many of the plans run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,5 +27,7 @@ def get_session(local_cores: int | None = None, config: dict[str, str] | None =
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": "512k",
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "6g",
         }
     return SparkSession.builder.appName("shelfcast").config(map=values | (config or {})).getOrCreate()

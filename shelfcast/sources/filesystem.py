@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -58,16 +56,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def fingerprint(spark: SparkSession, files: list[str]) -> str:
-    """A digest of the names, sizes and change times of ``files``."""
-    digest = hashlib.sha256()
-    for path in sorted(files):
-        system, location = _locate(spark, unquote(path))
-        status = system.getFileStatus(location)
-        digest.update(f"{path} {status.getLen()} {status.getModificationTime()};".encode())
-    return digest.hexdigest()
-
-
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name inside ``parent``. That folder alone is removed when the application ends."""
     path = f"{parent}/interim-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from tests.odd_chain import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    return get_session(8, {"spark.driver.memory": "4g", "spark.log.level": "ERROR"})
+    return get_session(8, {"spark.log.level": "ERROR"})
 
 
 @pytest.fixture(scope="session")

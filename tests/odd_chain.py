@@ -15,7 +15,7 @@ SHOPS = [
     (1, '!Орск ТЦ "Заря", 5'),
     (2, 'Орск ТЦ "Заря"'),
     (3, "  ОРСК\tтц заря 5"),
-    (4, "Ярск Центр"),
+    (4, "Ярск\u00a0Центр"),
     (5, "   "),
     (6, ""),
     (7, "\U0001d400 wide\nsecond line"),
@@ -58,7 +58,7 @@ BAD_DATES = [
 ]
 
 SALES_UPLOAD = [
-    "﻿date,date_block_num,shop_id,item_id,item_price,item_cnt_day\r",
+    "\ufeffdate,date_block_num,shop_id,item_id,item_price,item_cnt_day\r",
     "",
     "\r",
     "01.02.2013,1,2,3,4.5,1.0",
@@ -67,7 +67,7 @@ SALES_UPLOAD = [
     '"a, ""b""",,"",007,,',
     '"""",-0,-9223372036854775808,9223372036854775807,0.0,00.10',
     ",,,,,",
-    "﻿﻿x,1,2,3,4,5",
+    "\ufeff\ufeffx,1,2,3,4,5",
     "back\\,1,2,3,4,5",
     '"' + 'x""' * 20000 + '",1,2,3,4,5',
     "x,1,2,3,4,5\r\r",
@@ -91,7 +91,7 @@ SALES_UPLOAD = [
 ]
 
 CATALOG_UPLOAD = [
-    "﻿item_name,item_id,item_category_id",
+    "\ufeffitem_name,item_id,item_category_id",
     '"Тень, часть 2",1,1\r',
     "Changed,2,2",
     "ТЕНЬ  часть-2!,2,2",

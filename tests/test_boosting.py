@@ -15,7 +15,7 @@ from shelfcast.models import boosting
 from shelfcast.models.evaluation import large_error_report
 from shelfcast.models.explanation import model_credits
 from shelfcast.models.importance import gain_report, permutation_report, with_donors
-from shelfcast.models.inputs import fitting_rows
+from shelfcast.models.inputs import assemble_sparse, fitting_rows
 from tests.building import rows_of
 
 FEATURES = ["strong", "weak", "constant"]
@@ -23,7 +23,7 @@ UNSAMPLED = Boosting(max_leaves=4, learning_rate=0.4, max_rounds=8, feature_frac
 
 
 def planted(spark, start: int, stop: int):
-    return spark.range(start, stop, numPartitions=2).selectExpr(
+    rows = spark.range(start, stop, numPartitions=2).selectExpr(
         "id % 7 AS shop_id",
         "id AS item_id",
         "double(pmod(xxhash64(id, 1), 21)) AS strong",
@@ -31,6 +31,7 @@ def planted(spark, start: int, stop: int):
         "1 AS constant",
         "strong + coalesce(weak, 0) AS label",
     )
+    return assemble_sparse(rows, FEATURES)
 
 
 def rmse(model: boosting.BoostedModel, rows) -> float:
@@ -93,7 +94,8 @@ def test_the_curve_is_that_of_boosting_by_hand(model, by_hand, train, validation
 def test_credits_are_those_of_boosting_by_hand(spark, model, by_hand, train, tmp_path):
     _, credits = by_hand
     model.save(spark, str(tmp_path))
-    nodes, requests = boosting.saved_nodes(spark, str(tmp_path), FEATURES), train.withColumnRenamed("item_id", "request_id")
+    nodes = boosting.saved_nodes(spark, str(tmp_path), FEATURES)
+    requests = train.withColumnRenamed("item_id", "request_id")
     found = model_credits(model, nodes, requests, Settings(boosting=UNSAMPLED)).toPandas()
     table = found.pivot_table("contribution", "request_id", "factor", "sum", fill_value=0)
     predicted = credits.sum(axis=1)

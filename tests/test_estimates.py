@@ -44,13 +44,15 @@ def data_dir(request) -> str:
 
 def test_a_fifth_of_the_pairs_validate_overall_and_in_every_shop(spark, medium_dir):
     pairs = train_validation_split(spark, medium_dir).toPandas().sort_values(PAIR, ignore_index=True)
-    pd.testing.assert_frame_equal(pairs[PAIR], select(medium_dir, "SELECT DISTINCT shop_id, item_id FROM learnable ORDER BY ALL"))
+    expected = select(medium_dir, "SELECT DISTINCT shop_id, item_id FROM learnable ORDER BY ALL")
+    pd.testing.assert_frame_equal(pairs[PAIR], expected)
     for group in [pairs, *(shop for _, shop in pairs.groupby("shop_id") if len(shop) >= 100)]:
         assert (group.split_name == "validation").mean() == pytest.approx(0.2, abs=2 / len(group) ** 0.5)
 
 
 def test_trend_errors_are_those_of_its_residuals(spark, odd_dir):
-    pairs = run_sql(odd_dir, statements()["residuals"]).to_pandas().merge(train_validation_split(spark, odd_dir).toPandas())
+    splits = train_validation_split(spark, odd_dir).toPandas()
+    pairs = run_sql(odd_dir, statements()["residuals"]).to_pandas().merge(splits)
     mean_label = pairs[pairs.split_name == "train"].label.mean()
     report = mean_squared_error(spark, odd_dir).collect()
     assert len(report) == 8
@@ -76,14 +78,15 @@ def test_least_squares_copes_with_constant_and_repeated_features(spark):
 
 
 def test_category_models_are_ridge_solutions(spark, data_dir):
-    categories = select(data_dir, "SELECT item_id, item_category_id FROM item_catalog WHERE item_category_id IS NOT NULL")
+    categories = select(data_dir, "SELECT item_id, item_category_id FROM item_catalog").dropna()
     groups = run_sql(data_dir, statements()["training_frame"]).to_pandas().merge(categories).groupby("item_category_id")
     found = {row[0]: row[1:] for row in category_lag_models(spark, data_dir).collect()}
     assert found.keys() == groups.groups.keys()
     for category, pairs in groups:
         x = np.c_[np.ones(len(pairs)), pairs[["cnt_lag_1", "cnt_lag_2", "cnt_lag_3"]]]
         terms = np.linalg.solve(x.T @ x + np.diag([0, 1, 1, 1]), x.T @ pairs.label)
-        assert found[category] == pytest.approx((len(pairs), *terms, ((x @ terms - pairs.label) ** 2).mean()), 1e-7, 1e-8)
+        mse = ((x @ terms - pairs.label) ** 2).mean()
+        assert found[category] == pytest.approx((len(pairs), *terms, mse), rel=1e-7, abs=1e-8)
 
 
 def test_effects_solve_the_full_ridge_system(spark, data_dir):

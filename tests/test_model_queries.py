@@ -9,7 +9,17 @@ import pytest
 from shelfcast import QUICK
 from shelfcast.columns import PAIR
 from shelfcast.features.windows import train_validation_split
-from shelfcast.models import blending, cold_start, evaluation, experiments, explanation, importance, uncertainty
+from shelfcast.forecasts import smoothing
+from shelfcast.models import (
+    backtests,
+    blending,
+    cold_start,
+    evaluation,
+    experiments,
+    explanation,
+    importance,
+    uncertainty,
+)
 from shelfcast.operators.frames import feature_names
 from shelfcast.plans.end_to_end import run_forecast_end_to_end
 from shelfcast.plans.forecast import forecast_next_month, rescore_with_saved_models
@@ -48,15 +58,21 @@ def forecast(spark, medium_dir) -> pd.DataFrame:
     return in_order(forecast_next_month(spark, medium_dir), "request_id")
 
 
+@pytest.fixture(scope="module")
+def backtest(spark, medium_dir) -> pd.DataFrame:
+    return in_order(backtests.rolling_backtest(spark, medium_dir), ["target_month", *PAIR])
+
+
 @pytest.fixture(scope="module")
 def without_last_month(medium_dir, tmp_path_factory) -> str:
-    earlier = run_sql(medium_dir, "SELECT * FROM daily_sales WHERE sale_date NOT LIKE '%.10.2015' ORDER BY hash(item_id)")
+    earlier = run_sql(medium_dir, "FROM daily_sales WHERE sale_date NOT LIKE '%.10.2015' ORDER BY hash(item_id)")
     return write_tables(tmp_path_factory.mktemp("earlier"), **read_tables(medium_dir) | {"daily_sales": earlier})
 
 
 def test_residuals_cover_every_pair_that_is_not_excluded(spark, medium_dir, residuals):
     labels = select(medium_dir, "SELECT shop_id, item_id, units AS label FROM learnable WHERE month_num = 33")
-    pd.testing.assert_frame_equal(residuals.iloc[:, :4], in_order(train_validation_split(spark, medium_dir), PAIR).merge(labels))
+    splits = in_order(train_validation_split(spark, medium_dir), PAIR)
+    pd.testing.assert_frame_equal(residuals.iloc[:, :4], splits.merge(labels))
     np.testing.assert_allclose(residuals.residual, residuals[PREDICTIONS].mean(axis=1) - residuals.label, atol=1e-12)
 
 
@@ -88,6 +104,12 @@ def test_large_errors_are_the_large_residuals(spark, medium_dir, residuals):
     pd.testing.assert_frame_equal(found, expected[found.columns])
 
 
+def test_the_histogram_counts_every_residual(spark, medium_dir, residuals):
+    found = in_order(evaluation.residual_histogram(spark, medium_dir), ["split_name", "residual_units"])
+    bins = (residuals.residual**2).groupby([residuals.split_name, residuals.residual.round()])
+    np.testing.assert_allclose(found[["n_pairs", "squared_error"]], bins.agg(["size", "sum"]))
+
+
 def test_segments_break_the_validation_error_down(spark, medium_dir, residuals):
     codes = "SELECT shop_id, item_id, city_code AS city, item_category_common AS category_group FROM history_features"
     coded = residuals.merge(select(medium_dir, codes).fillna(-1))
@@ -192,9 +214,8 @@ def test_optional_features_are_tried_against_the_same_base_model(spark, medium_d
     assert (report.validation_mse < report.baseline_mse).all()
 
 
-def test_backtests_beat_zero_and_never_see_their_month(spark, medium_dir, without_last_month):
-    keys = ["target_month", *PAIR]
-    found, blind = (in_order(experiments.rolling_backtest(spark, folder), keys) for folder in (medium_dir, without_last_month))
+def test_backtests_beat_zero_and_never_see_their_month(spark, medium_dir, backtest, without_last_month):
+    blind = in_order(backtests.rolling_backtest(spark, without_last_month), ["target_month", *PAIR])
     actuals = select(
         medium_dir,
         """
@@ -203,12 +224,35 @@ def test_backtests_beat_zero_and_never_see_their_month(spark, medium_dir, withou
         ORDER BY ALL
         """,
     )
-    pd.testing.assert_frame_equal(found.drop(columns="forecast"), actuals)
-    pd.testing.assert_frame_equal(found.drop(columns="actual"), blind.drop(columns="actual"))
-    for _, month in found.groupby("target_month"):
+    pd.testing.assert_frame_equal(backtest.drop(columns="forecast"), actuals)
+    pd.testing.assert_frame_equal(backtest.drop(columns="actual"), blind.drop(columns="actual"))
+    for _, month in backtest.groupby("target_month"):
         assert mse(month.forecast, month.actual.clip(0, 20)) < 0.8 * mse(0, month.actual.clip(0, 20))
 
 
+def test_methods_are_compared_on_their_own_forecasts(spark, medium_dir, backtest):
+    scores = backtests.compare_forecast_methods(spark, medium_dir).toPandas().set_index(["method_name", "pattern_name"])
+    past = QUICK.updated({"calendar": {"n_months": 33}})
+    last_month = backtest[backtest.target_month == "2015-10"]
+    pairs = smoothing.demand_pattern_classes(spark, medium_dir, past).toPandas().merge(last_month[[*PAIR, "actual"]])
+    methods = {
+        "trees": last_month,
+        "smoothing": smoothing.exponential_smoothing_forecast(spark, medium_dir, past).toPandas(),
+        "croston": smoothing.intermittent_demand_forecast(spark, medium_dir, past).toPandas(),
+    }
+    for method, forecasts in methods.items():
+        for pattern, rows in pairs.merge(forecasts[[*PAIR, "forecast"]]).groupby("pattern_name"):
+            assert scores.mse[method, pattern] == pytest.approx(mse(rows.forecast.clip(0, 20), rows.actual.clip(0, 20)))
+    assert (scores.method_rank == scores.groupby("pattern_name").mse.rank()).all()
+
+
+def test_every_choice_of_labels_beats_a_constant_on_the_same_pairs(spark, medium_dir):
+    trial = backtests.label_choice_trial(spark, medium_dir).toPandas()
+    recent = select(medium_dir, "FROM learnable WHERE n_rows > 0 AND month_num BETWEEN 28 AND 32").drop_duplicates(PAIR)
+    assert list(trial.n_pairs) == [len(recent)] * 4 and trial.mse.is_unique
+    assert (trial.mse < trial.baseline_mse).all()
+
+
 def test_sale_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
     found = in_order(uncertainty.sale_probability(spark, medium_dir), PAIR)
     known = select(medium_dir, KNOWN_BEFORE_LAST_MONTH)
@@ -234,7 +278,8 @@ def test_quantiles_cover_their_share_and_beat_a_constant(spark, medium_dir):
 
 
 def test_cold_start_forecast_tells_sellers_apart_without_seeing_their_month(spark, medium_dir, without_last_month):
-    found, blind = (in_order(cold_start.cold_start_forecast(spark, folder), PAIR) for folder in (medium_dir, without_last_month))
+    found = in_order(cold_start.cold_start_forecast(spark, medium_dir), PAIR)
+    blind = in_order(cold_start.cold_start_forecast(spark, without_last_month), PAIR)
     actuals = select(
         medium_dir,
         """

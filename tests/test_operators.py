@@ -78,18 +78,24 @@ def test_trailing_blanks_keep_category_groups_apart(spark):
         item_catalog=[(10 + category, None, category) for category in (1, 2, 3, 4, 404)],
         name_aliases=[("category", "PC ", "Gear"), ("category", "Fees", "Fees "), ("city", "Gear ", "Fees ")],
     )
-    assert rows_of(data.item_codes) == [(11, "Gear", 1, 3), (12, "Gear ", 2, 2), (13, "Fees ", 0, 0), (14, "Fees ", 0, 1)]
+    assert rows_of(data.item_codes) == [
+        (11, "Gear", 1, 3),
+        (12, "Gear ", 2, 2),
+        (13, "Fees ", 0, 0),
+        (14, "Fees ", 0, 1),
+    ]
 
 
 def test_a_city_is_the_first_word_in_lower_case(spark):
-    shops = [(1, "!Орск ТЦ"), (2, " ОРСК Центр"), (3, "Новый Град"), (4, "\t")]
+    shops = [(1, "!Орск ТЦ"), (2, " ОРСК\u00a0Центр"), (3, "Новый Град"), (4, "\t")]
     data = data_of(spark, shops=shops, name_aliases=[("city", "!орск", "орск")])
     assert rows_of(data.shop_codes) == [(1, "орск", 1), (2, "орск", 1), (3, "новый", 0), (4, None, None)]
 
 
 def test_scoring_slides_the_window_one_month_forward(spark):
     lines = [sale(month, 1, 1, month + 1.0) for month in range(34)] + [sale(5, 2, 2, 9999.0), sale(5, 3, 3, -1.0)]
-    data = data_of(spark, daily_sales=lines, forecast_requests=[(7, 1, 1), (8, 2, 2), (9, 3, 3)], excluded_pairs=[(3, 3)])
+    requests = [(7, 1, 1), (8, 2, 2), (9, 3, 3)]
+    data = data_of(spark, daily_sales=lines, forecast_requests=requests, excluded_pairs=[(3, 3)])
     lags = [f"cnt_lag_{lag}" for lag in range(1, 6)]
     training = frames.training_frame(history_features(data), data.excluded, data.calendar, 6)
     scoring = frames.scoring_frame(request_features(data, data.history), data.calendar, 6)
@@ -165,5 +171,6 @@ class TestRanking:
 
     def test_grid_cells_are_numbered_row_by_row(self, spark):
         shops, items = [9, 2, 5], range(40, 10, -1)
-        cells = ranking.grid(small_frame(spark, zip(shops), "shop int"), small_frame(spark, zip(items), "item int"), "n")
+        down, across = small_frame(spark, zip(shops), "shop int"), small_frame(spark, zip(items), "item int")
+        cells = ranking.grid(down, across, "n")
         assert rows_of(cells) == [(n, *cell) for n, cell in enumerate(sorted(product(shops, items)))]

@@ -21,8 +21,9 @@ def test_csv_keeps_quotes_commas_blanks_and_line_breaks(spark, tmp_path):
 
 
 def test_csv_columns_are_found_by_header(spark, tmp_path):
-    (tmp_path / "catalog").write_text("﻿item_category_id,note,item_id\r\n3,x,7\r\n,y,8\r\n")
-    assert rows_of(read_csv(spark, f"{tmp_path}/catalog", SCHEMAS["item_catalog"], True)) == [(7, None, 3), (8, None, None)]
+    (tmp_path / "catalog").write_text("\ufeffitem_category_id,note,item_id\r\n3,x,7\r\n,y,8\r\n")
+    items = read_csv(spark, f"{tmp_path}/catalog", SCHEMAS["item_catalog"], multi_line=True)
+    assert rows_of(items) == [(7, None, 3), (8, None, None)]
 
 
 def test_a_missing_csv_column_is_an_error(spark, tmp_path):
