@@ -14,6 +14,7 @@ from shelfcast.execution import side_by_side, small_frame
 from shelfcast.functions.dates import in_months
 from shelfcast.operators import cleaning, dimensions
 from shelfcast.operators.history import monthly_totals, pivot_history
+from shelfcast.session import PLAN_DEFAULTS, fill_in_options
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.schemas import HAND_KEPT, RAW_INPUTS, SCHEMAS, check_schema
@@ -130,7 +131,8 @@ class RetailData:
 
 
 def open_data(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> RetailData:
-    """The Parquet tables in ``folder``."""
+    """The Parquet tables in ``folder``. Tuning options that the session leaves unset get ``PLAN_DEFAULTS``."""
+    fill_in_options(spark, PLAN_DEFAULTS)
     return RetailData(spark, str(folder).rstrip("/"), settings)
 
 

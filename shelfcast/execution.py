@@ -13,14 +13,12 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import filesystem
 
 MAX_CONCURRENT_JOBS = 8
-MAX_BROADCAST_ROWS = 1_000_000
 
 Result = TypeVar("Result")
 
@@ -72,9 +70,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a narrow frame whose counted size allows it; otherwise leave it to a shuffle join."""
-    return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
+def over_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread few but costly rows by ``keys``. Judging by their bytes, Spark would give them all to one task."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -14,7 +14,7 @@ from shelfcast.execution import materialize
 from shelfcast.functions.dates import in_months, month_label
 from shelfcast.functions.numbers import total
 from shelfcast.operators.dimensions import attach_category, attach_shop_codes
-from shelfcast.operators.history import monthly_totals
+from shelfcast.operators.history import attach_history, monthly_totals
 
 DEMAND_SPANS = (3, 6, 12, 34)
 VOLATILITY_SPAN = 12
@@ -71,7 +71,7 @@ def last_known_prices(requests: DataFrame, clean: DataFrame, calendar: Calendar)
     source = F.when(F.isnotnull("pair_price"), "pair").when(F.isnotnull("item_price"), "item").otherwise("none")
     price = F.coalesce("pair_price", "item_price")
     return (
-        requests.join(of_pair, PAIR, "left")
+        attach_history(requests, of_pair)
         .join(of_item, "item_id", "left")
         .withColumn("month_num", F.coalesce("pair_month", "item_month"))
         .select(
@@ -87,7 +87,7 @@ def last_known_prices(requests: DataFrame, clean: DataFrame, calendar: Calendar)
 def recent_demand_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Level, volatility and recency of each requested pair's demand; zeros for pairs without history."""
     data = open_data(spark, data_dir, settings)
-    features = data.requests.join(recent_demand(data.clean, data.calendar), PAIR, "left").drop(*PAIR)
+    features = attach_history(data.requests, recent_demand(data.clean, data.calendar)).drop(*PAIR, "is_cold")
     return features.fillna(0, [name for name in features.columns if name != "days_since_sale"])
 
 

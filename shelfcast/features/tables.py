@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import PAIR, units_column
+from shelfcast.columns import CODES, ITEM_FIRST, PAIR, units_column
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import RetailData, open_data
 from shelfcast.features.optional import attach_optional_features
@@ -24,11 +24,19 @@ def history_features(data: RetailData) -> DataFrame:
     return attach_optional_features(coded, data.clean, calendar, data.settings.optional_features)
 
 
-def request_features(data: RetailData, history: DataFrame) -> DataFrame:
-    """What the models score: each request, its pair's months from ``history`` and its codes, cold or not."""
-    months = history.selectExpr(*PAIR, *month_columns(data.calendar, data.calendar.months))
-    coded = data.with_codes(attach_history(data.requests, months))
-    return attach_optional_features(coded, data.clean, data.calendar, data.settings.optional_features)
+def request_features(data: RetailData, history: DataFrame | None = None) -> DataFrame:
+    """What the models score: each request, its pair's months and its codes, cold or not.
+
+    The months come from a stored ``history`` if there is one. Otherwise only the requested pairs are pivoted.
+    The codes are looked up first, while the rows are narrow.
+    """
+    calendar, months = data.calendar, month_columns(data.calendar, data.calendar.months)
+    if history is None:
+        requested = data.monthly.join(data.requests.select(PAIR).distinct(), ITEM_FIRST, "semi")
+        history = pivot_history(requested, calendar, calendar.months)
+    joined = attach_history(data.with_codes(data.requests), history.selectExpr(*PAIR, *months))
+    features = joined.selectExpr(*data.requests.columns, "is_cold", *months, *CODES)
+    return attach_optional_features(features, data.clean, calendar, data.settings.optional_features)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR, PAIR_MONTH
+from shelfcast.columns import ITEM_FIRST, PAIR, PAIR_MONTH
 from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import open_data
 from shelfcast.operators.history import selling, unit_series, units_by
 
-ALPHAS = [tenths / 10 for tenths in range(1, 10)]
+ALPHAS = np.arange(1, 10) / 10
 TIE_TOLERANCE = 1e-9
 
 CROSTON_ALPHA = 0.1
@@ -20,25 +24,34 @@ FREQUENT_BELOW = 1.32
 STEADY_BELOW = 0.49
 
 
-def smooth_exponentially(series: DataFrame, calendar: Calendar) -> DataFrame:
+def smooth_exponentially(series: DataFrame) -> DataFrame:
     """Smooth each pair from its first month on, with the smallest of ``ALPHAS`` that has the least one-step error.
 
-    Each month is a projection of its own. Spark compiles these into one loop body, whereas it would
-    interpret a fold over the array.
+    Spark would interpret this recursion step by step. NumPy takes a whole batch of pairs, and all weights,
+    through one month at a time.
     """
-    trials = series.selectExpr("*", "units[first_month] AS level", "0D AS sse")
-    trials = trials.withColumn("alpha", F.explode(F.lit(ALPHAS)))
-    for month in calendar.months[1:]:
-        error = f"if(first_month < {month}, units[{month}] - level, 0D)"
-        trials = trials.selectExpr(
-            *series.columns, "alpha", f"level + alpha * {error} AS level", f"sse + {error} * {error} AS sse"
-        )
-    judged = trials.drop("units").withColumn("least", F.min("sse").over(Window.partitionBy(PAIR)))
-    return judged.where(F.col("sse") <= F.col("least") + TIE_TOLERANCE * (1 + F.col("least"))).groupBy(PAIR).agg(
-        (calendar.n_months - F.min("first_month")).alias("n_months"),
-        F.min("alpha").alias("alpha"),
-        F.min_by("level", "alpha").alias("forecast"),
-    )
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            units = batch["units"].flatten().to_numpy().reshape(len(batch), -1)
+            pairs, first_month = np.arange(len(batch)), batch["first_month"].to_numpy()
+            start = units[pairs, first_month]
+            level = np.tile(start, (len(ALPHAS), 1))
+            squared_errors = np.zeros_like(level)
+            for month, sold in enumerate(units.T):
+                error = np.where(month > first_month, sold, start) - level
+                squared_errors += error * error
+                level += ALPHAS[:, None] * error
+            least = squared_errors.min(axis=0)
+            best = (squared_errors <= least + TIE_TOLERANCE * (1 + least)).argmax(axis=0)
+            yield pa.record_batch({
+                **{key: batch[key] for key in PAIR},
+                "n_months": units.shape[1] - first_month,
+                "alpha": ALPHAS[best],
+                "forecast": level[best, pairs],
+            })
+
+    return series.mapInArrow(smooth, "shop_id long, item_id long, n_months int, alpha double, forecast double")
 
 
 def demands(clean: DataFrame) -> DataFrame:
@@ -52,9 +65,10 @@ def croston(pair_demands: DataFrame, alpha: float) -> DataFrame:
     The recursion is written out as a weighted sum: a demand weighs ``alpha``, the first one 1, and every
     later demand shrinks that weight by ``1 - alpha``.
     """
-    in_time = Window.partitionBy(PAIR).orderBy("month_num")
+    in_time = Window.partitionBy(ITEM_FIRST).orderBy("month_num")
+    whole_life = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gap = F.col("month_num") - F.lag("month_num").over(in_time)
-    n_later = F.count("*").over(Window.partitionBy(PAIR)) - F.row_number().over(in_time)
+    n_later = F.count("*").over(whole_life) - F.row_number().over(in_time)
     spaced = pair_demands.withColumns({"gap": gap, "n_later": n_later})
     weight = F.when(F.isnull("gap"), 1.0).otherwise(alpha) * F.pow(F.lit(1 - alpha), "n_later")
     smoothed = spaced.groupBy(PAIR).agg(
@@ -80,7 +94,7 @@ def classify_demand(pair_demands: DataFrame, calendar: Calendar) -> DataFrame:
 def exponential_smoothing_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next month's units of every pair by exponential smoothing, with a weight chosen for that pair."""
     data = open_data(spark, data_dir, settings)
-    return smooth_exponentially(unit_series(data.clean, PAIR, data.calendar.months), data.calendar)
+    return smooth_exponentially(unit_series(data.clean, PAIR, data.calendar.months))
 
 
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

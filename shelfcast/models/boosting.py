@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import Boosting
-from shelfcast.models.inputs import assemble
+from shelfcast.models.inputs import assemble, pick_features
 from shelfcast.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+# The column in which a model finds its own part of the assembled features.
+INPUTS = "model_inputs"
+
+CHECKPOINT_EVERY = 25
+
 
 class RoundError(NamedTuple):
     train_rmse: float
@@ -40,9 +45,13 @@ class BoostedModel:
         return self.trees.getNumTrees
 
     def predict(self, frame: DataFrame, output: str = "prediction", leaves: str = "") -> DataFrame:
+        """:meth:`score` a frame that has a column per feature."""
+        return self.score(assemble(frame, self.features), output, leaves).drop("features")
+
+    def score(self, assembled: DataFrame, output: str = "prediction", leaves: str = "") -> DataFrame:
         """Add the prediction as ``output`` and, if named, the array of ``leaves`` that the row ends in."""
-        columns = {self.trees.predictionCol: output, self.trees.leafCol: leaves}
-        scored = self.trees.transform(assemble(frame, self.features), columns).drop("features")
+        columns = {self.trees.featuresCol: INPUTS, self.trees.predictionCol: output, self.trees.leafCol: leaves}
+        scored = self.trees.transform(pick_features(assembled, self.features, INPUTS), columns).drop(INPUTS)
         return scored.withColumn(leaves, vector_to_array(F.col(leaves)).cast("array<int>")) if leaves else scored
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -74,7 +83,8 @@ def later_tree_weight(boosting: Boosting) -> float:
 
 def fit_all_rounds(train: DataFrame, features: Sequence[str], boosting: Boosting) -> BoostedModel:
     """Fit ``label`` on assembled ``features`` for the full number of rounds, without looking at other rows."""
-    return BoostedModel(_grow(train, boosting, boosting.max_rounds), list(features), [])
+    trees = _grow(pick_features(train, features, INPUTS), boosting, boosting.max_rounds)
+    return BoostedModel(trees, list(features), [])
 
 
 def fit_best_round(
@@ -85,8 +95,8 @@ def fit_best_round(
     Spark's own early stopping gives up at the first setback, and a fit cannot be resumed. So the number of
     rounds is doubled until patience runs out within it. Without validation rows the training error decides.
     """
-    if validation.isEmpty():
-        validation = train
+    train = pick_features(train, features, INPUTS)
+    validation = train if validation.isEmpty() else pick_features(validation, features, INPUTS)
     budget = min(4 * boosting.patience, boosting.max_rounds)
     while True:
         trees = _grow(train, boosting, budget)
@@ -104,6 +114,7 @@ def fit_best_round(
 
 def _grow(train: DataFrame, boosting: Boosting, n_rounds: int) -> GBTRegressionModel:
     return GBTRegressor(
+        featuresCol=INPUTS,
         lossType="squared",
         maxIter=n_rounds,
         maxDepth=boosting.max_depth,
@@ -112,6 +123,7 @@ def _grow(train: DataFrame, boosting: Boosting, n_rounds: int) -> GBTRegressionM
         stepSize=later_tree_weight(boosting),
         subsamplingRate=boosting.row_fraction,
         featureSubsetStrategy=str(float(boosting.feature_fraction)),
+        checkpointInterval=CHECKPOINT_EVERY,
         seed=boosting.seed,
     ).fit(train)
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import CODES, PAIR, prediction_column
-from shelfcast.config import DEFAULTS, Settings
+from shelfcast.config import DEFAULTS, Boosting, Settings
 from shelfcast.dataset import RetailData
-from shelfcast.execution import materialize, side_by_side
+from shelfcast.execution import side_by_side
 from shelfcast.features.tables import history_features
 from shelfcast.models.boosting import BoostedModel, fit_best_round, saved_nodes
-from shelfcast.models.inputs import assemble_sparse, fitting_rows
+from shelfcast.models.inputs import assemble, assemble_sparse, fitting_rows
 from shelfcast.operators import frames
 from shelfcast.operators.rules import add_residuals, apply_rules
 from shelfcast.sources import filesystem
@@ -28,23 +29,25 @@ class Ensemble:
     models: dict[int, BoostedModel]
     settings: Settings
 
-    def predict(self, frame: DataFrame) -> DataFrame:
-        """Add every window's unclipped prediction to a frame of the longest window. No join is needed."""
-        for window, model in self.models.items():
-            frame = model.predict(frame, prediction_column(window))
-        return frame
+    @property
+    def features(self) -> list[str]:
+        """The longest window's features, among which are those of all others."""
+        return self.models[max(self.models)].features
 
-    def residuals(self, frame: DataFrame) -> DataFrame:
-        """Each labelled pair with its codes, the windows' predictions, their mean and its ``residual``."""
-        scored = self.predict(frame).select(*PAIR, *CODES, "split_name", "label", *map(prediction_column, self.models))
-        return add_residuals(scored, self.settings.windows)
+    def score(self, assembled: DataFrame) -> DataFrame:
+        """Swap the assembled features for every window's unclipped prediction. No join is needed."""
+        for window, model in self.models.items():
+            assembled = model.score(assembled, prediction_column(window))
+        return assembled.drop("features")
 
-    def scoring_frame(self, request_features: DataFrame) -> DataFrame:
-        return frames.scoring_frame(request_features, self.settings.calendar, max(self.models))
+    def scoring_rows(self, request_features: DataFrame) -> DataFrame:
+        """Each request with ``is_cold`` and its assembled features for the coming month."""
+        frame = frames.scoring_frame(request_features, self.settings.calendar, max(self.models))
+        return assemble(frame, self.features).select("request_id", *PAIR, "is_cold", "features")
 
     def forecast(self, request_features: DataFrame, overrides: DataFrame) -> DataFrame:
         """Each request's predictions for the coming month, and its forecast after the business rules."""
-        return apply_rules(self.predict(self.scoring_frame(request_features)), overrides, self.settings)
+        return apply_rules(self.score(self.scoring_rows(request_features)), overrides, self.settings)
 
     def save(self, spark: SparkSession, path: str) -> None:
         saves = [partial(model.save, spark, _model_path(path, window)) for window, model in self.models.items()]
@@ -80,29 +83,49 @@ def learning_frame(history: DataFrame, excluded: DataFrame, settings: Settings)
     return frames.assign_split(frame, settings.split)
 
 
-def stored_learning_frame(data: RetailData) -> DataFrame:
-    """The :func:`learning_frame` of raw tables, computed once for the many passes of a fit."""
-    return materialize(learning_frame(history_features(data), data.excluded, data.settings))
+def learning_frame_of(data: RetailData) -> DataFrame:
+    """The :func:`learning_frame` of raw tables."""
+    return learning_frame(history_features(data), data.excluded, data.settings)
 
 
-def fit_models(
-    frame: DataFrame, feature_sets: list[list[str]], settings: Settings, keys: Sequence[str] = PAIR
-) -> list[BoostedModel]:
-    """One model per feature set, fitted at the same time on one cached copy of a stored, split frame."""
-    vectors = {f"features_{number}": features for number, features in enumerate(feature_sets)}
-    for name, features in vectors.items():
-        frame = assemble_sparse(frame, features, name)
+def learning_rows(
+    frame: DataFrame, features: Sequence[str], keys: Sequence[str] = PAIR
+) -> AbstractContextManager[DataFrame]:
+    """Cache a split frame's keys, codes, labels and assembled ``features`` for the many passes of a fit."""
+    rows = assemble_sparse(frame, features).select(*keys, *CODES, "split_name", "label", "features")
+    return fitting_rows(rows, keys)
 
-    def fit(rows: DataFrame, name: str) -> BoostedModel:
-        own = rows.selectExpr("split_name", "label", f"{name} AS features")
-        train, validation = frames.split_rows(own, frames.TRAIN), frames.split_rows(own, frames.VALIDATION)
-        return fit_best_round(train, validation, vectors[name], settings.boosting)
 
-    with fitting_rows(frame.select(*keys, "split_name", "label", *vectors), keys) as rows:
-        return side_by_side(frame.sparkSession, [partial(fit, rows, name) for name in vectors])
+def fit_models(rows: DataFrame, feature_sets: Sequence[Sequence[str]], boosting: Boosting) -> list[BoostedModel]:
+    """One model per feature set, fitted at the same time on the same :func:`learning_rows`."""
+    train, validation = frames.split_rows(rows, frames.TRAIN), frames.split_rows(rows, frames.VALIDATION)
+    fits = [partial(fit_best_round, train, validation, features, boosting) for features in feature_sets]
+    return side_by_side(rows.sparkSession, fits)
 
 
-def fit_ensemble(frame: DataFrame, settings: Settings) -> Ensemble:
-    """Fit every window's model on the training pairs of a stored :func:`learning_frame`."""
+def fit_model(
+    frame: DataFrame, features: Sequence[str], boosting: Boosting, keys: Sequence[str] = PAIR
+) -> BoostedModel:
+    """A single model, fitted on the training rows of a split frame."""
+    with learning_rows(frame, features, keys) as rows:
+        return fit_models(rows, [features], boosting)[0]
+
+
+@contextmanager
+def fitted_ensemble(frame: DataFrame, settings: Settings) -> Iterator[tuple[Ensemble, DataFrame]]:
+    """Fit every window's model on the training pairs of a :func:`learning_frame`, and yield it with its residuals.
+
+    These are the pairs of both splits with their codes, the windows' predictions, their mean and its
+    ``residual``. Inside the block they come from the rows that the fit has cached.
+    """
     feature_sets = [frames.feature_names(window, settings.optional_features) for window in settings.windows]
-    return Ensemble(dict(zip(settings.windows, fit_models(frame, feature_sets, settings), strict=True)), settings)
+    with learning_rows(frame, max(feature_sets, key=len)) as rows:
+        models = fit_models(rows, feature_sets, settings.boosting)
+        ensemble = Ensemble(dict(zip(settings.windows, models, strict=True)), settings)
+        yield ensemble, add_residuals(ensemble.score(rows), settings.windows)
+
+
+def fit_ensemble(frame: DataFrame, settings: Settings) -> Ensemble:
+    """The :func:`fitted_ensemble` alone."""
+    with fitted_ensemble(frame, settings) as (ensemble, _):
+        return ensemble

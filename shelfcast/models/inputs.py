@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,35 +19,59 @@ MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 1_000_000
 
 
-def _numbers(features: Sequence[str]) -> list[str]:
-    """SQL for each feature as a double. A missing code is 0, in training just as in the scoring frames.
+def _as_number(feature: str) -> str:
+    """SQL for a feature as a double. A missing code is 0, in training just as in the scoring frames.
 
     Prices are cut to single precision: their last bits depend on the order in which a mean was summed,
-    and would otherwise move the trees' split points from one run to the next.
+    and would otherwise move the trees' split points from one run to the next. A garbled month number can
+    make the newness infinite, which no estimator accepts.
     """
-    values = [f"float({name})" if "price" in name else name for name in features]
-    return [f"coalesce(double({value}), 0D)" for value in values]
+    if "price" in feature:
+        feature = f"float({feature})"
+    elif feature == "newness":
+        feature = "least(newness, 1e300)"
+    return f"coalesce(double({feature}), 0D)"
 
 
 def assemble(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the dense vector column ``features``, the quickest form to score."""
-    return frame.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_numbers(features))})")))
+    """Add the dense vector column ``features``, which carries the names of its entries as ML attributes."""
+    attributes = [{"idx": position, "name": name} for position, name in enumerate(features)]
+    vector = array_to_vector(F.expr(f"array({', '.join(map(_as_number, features))})"))
+    return frame.withColumn("features", vector).withMetadata(
+        "features", {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(features)}}
+    )
 
 
-def assemble_sparse(frame: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
-    """Add the same vector without its zeros. Most lags are 0, and a fit checks each stored value on every pass."""
-    slots = {f"slot_{position}": value for position, value in enumerate(_numbers(features))}
-    filled = frame.selectExpr("*", *[f"{value} AS {name}" for name, value in slots.items()])
-    return VectorAssembler(inputCols=list(slots), outputCol=output).transform(filled).drop(*slots)
+def assemble_sparse(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the same vector without its zeros. Most lags are 0, and a fit checks each stored value on every pass.
+
+    ``VectorAssembler`` is several times faster on one vector than on the 70 columns that it is made of.
+    """
+    dense = assemble(frame, features).withColumnRenamed("features", "dense")
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense)
+    return sparse.withMetadata("features", dense.schema["dense"].metadata).drop("dense")
+
+
+def pick_features(assembled: DataFrame, features: Sequence[str], output: str) -> DataFrame:
+    """Add the vector ``output`` with only the named entries, so that one assembled frame serves several models."""
+    attributes = assembled.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]
+    if [attribute["name"] for attribute in attributes] == list(features):
+        return assembled.withColumn(output, F.col("features"))
+    return VectorSlicer(inputCol="features", outputCol=output, names=list(features)).transform(assembled)
 
 
-def fitting_rows(frame: DataFrame, keys: Sequence[str] = PAIR) -> AbstractContextManager[DataFrame]:
-    """Cache a stored frame in an even layout that follows from its ``keys``, so that seeded fits repeat."""
+@contextmanager
+def fitting_rows(frame: DataFrame, keys: Sequence[str] = PAIR) -> Iterator[DataFrame]:
+    """Compute ``frame`` once and cache it in an even layout that follows from its ``keys``, so seeded fits repeat."""
     # Long fits cut their lineage with checkpoints, which Spark takes only once it knows the shared folder.
     shared_root(frame.sparkSession)
-    n_rows = frame.count()
-    if not n_rows:
-        raise ValueError("there are no rows to fit a model on")
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS))
-    return cached(frame.repartition(n_tasks, *keys).sortWithinPartitions(*keys))
+    with ExitStack() as stack:
+        with cached(frame):
+            n_rows = frame.count()
+            if not n_rows:
+                raise ValueError("there are no rows to fit a model on")
+            n_tasks = max(min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS))
+            rows = stack.enter_context(cached(frame.repartition(n_tasks, *keys).sortWithinPartitions(*keys)))
+            rows.count()
+        yield rows

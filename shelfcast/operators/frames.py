@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CODES, PAIR, price_column, units_column
 from shelfcast.config import Calendar, Split
 from shelfcast.functions.numbers import stable_draw
-from shelfcast.operators.history import month_columns
+from shelfcast.operators.history import month_columns, unpivot_series
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -84,10 +84,6 @@ def split_rows(frame: DataFrame, split_name: str) -> DataFrame:
 
 def unpivot_lags(frame: DataFrame, window: int) -> DataFrame:
     """A row per lag, with ``lag_months``, ``cnt_lag`` and ``price_lag`` where the lag columns stood."""
-    cells = ", ".join(
-        f"struct({lag} AS lag_months, cnt_lag_{lag} AS cnt_lag, price_lag_{lag} AS price_lag)"
-        for lag in range(1, window)
-    )
-    names, lags = frame.columns, lag_names(window)
-    leading, trailing = names[: names.index(lags[0])], names[names.index(lags[-1]) + 1 :]
-    return frame.selectExpr(f"{window} AS window_months", *leading, f"inline(array({cells}))", *trailing)
+    series = {name: [f"{name}_{lag}" for lag in range(1, window)] for name in ("cnt_lag", "price_lag")}
+    long = unpivot_series(frame, "lag_months", series).withColumn("lag_months", F.col("lag_months") + 1)
+    return long.select(F.lit(window).alias("window_months"), "*")

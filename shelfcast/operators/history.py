@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, PAIR_MONTH, price_column, units_column
 from shelfcast.config import Calendar
-from shelfcast.functions.dates import month_label
 from shelfcast.functions.numbers import log_price, total
+from shelfcast.operators.calendar import label_months
 
 
 def monthly_totals(clean: DataFrame, *more: Column) -> DataFrame:
@@ -54,9 +54,10 @@ def across_months(monthly: DataFrame, keys: Sequence[str], *aggregates: Column)
     """Fold rows that are unique per ``keys`` and month into one row per ``keys``.
 
     The narrow rows are shuffled first and widened afterwards: partial aggregation would send a full-width
-    row for nearly each of them. A key has at most one row per month, so this shuffle cannot be skewed.
+    row for nearly each of them. Pairs are shuffled by their item alone, so that the wide rows meet the
+    catalog without moving again. However much it sells, an item has at most one row per shop and month.
     """
-    return monthly.repartition(*keys).groupBy(*keys).agg(*aggregates)
+    return monthly.repartition(*(["item_id"] if list(keys) == PAIR else keys)).groupBy(*keys).agg(*aggregates)
 
 
 def unit_series(clean: DataFrame, keys: Sequence[str], months: range) -> DataFrame:
@@ -77,8 +78,8 @@ def month_columns(calendar: Calendar, months: range) -> list[str]:
 def pivot_history(monthly: DataFrame, calendar: Calendar, months: range, *more: Column) -> DataFrame:
     """One row per pair with a quantity and a log price column for each of ``months``; gaps are 0.
 
-    The columns follow from the calendar, so a month without any sales is a column of zeros. Filtered
-    aggregates stay inside whole-stage code generation, which ``DataFrame.pivot`` leaves.
+    The columns follow from the calendar, so a month without any sales is a column of zeros. Unlike with
+    ``DataFrame.pivot``, the months that a query does not read are never computed.
     """
     units = month_cells("item_cnt_month", months, partial(units_column, calendar))
     prices = month_cells("log_price", months, partial(price_column, calendar))
@@ -89,20 +90,34 @@ def attach_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Every request with its pair's row of ``history``. Pairs without one are ``is_cold`` and get nulls.
 
     The history is never broadcast: being mostly zeros, its files are tiny compared with its size in memory.
+    Joining on the pair's hash as well makes the sort cheap and gives the history a shuffle of its own, without
+    which Spark could not split the partition of a pair that is requested very often.
     """
-    joined = requests.join(history.withColumn("has_history", F.lit(True)).hint("merge"), PAIR, "left")
+    asked, known = (frame.withColumn("pair_hash", F.xxhash64(*PAIR)) for frame in (requests, history))
+    joined = asked.join(known.withColumn("has_history", F.lit(True)).hint("merge"), ["pair_hash", *PAIR], "left")
     values = [name for name in history.columns if name not in PAIR]
     return joined.selectExpr(*requests.columns, "has_history IS NULL AS is_cold", *values)
 
 
+def unpivot_series(wide: DataFrame, position: str, series: dict[str, list[str]]) -> DataFrame:
+    """Turn each named series of columns into one column, with a row for each ``position`` in them, from 0.
+
+    The new columns stand where the first of the old ones stood.
+    """
+    spread = {column for columns in series.values() for column in columns}
+    kept = [name for name in wide.columns if name not in spread]
+    start = min(map(wide.columns.index, spread))
+    packed = wide.selectExpr(*kept, *[f"array({', '.join(columns)}) AS {name}" for name, columns in series.items()])
+    positions = F.explode(F.lit(list(range(min(map(len, series.values()))))))
+    return packed.withColumn(position, positions).selectExpr(
+        *kept[:start], position, *[f"{name}[{position}] AS {name}" for name in series], *kept[start:]
+    )
+
+
 def unpivot_history(wide: DataFrame, calendar: Calendar) -> DataFrame:
     """A row per month, with ``sale_month``, ``item_cnt_month`` and ``log_price`` where the month columns stood."""
-    cells = ", ".join(
-        f"struct({month} AS month_num, {units_column(calendar, month)} AS item_cnt_month,"
-        f" {price_column(calendar, month)} AS log_price)"
-        for month in calendar.months
-    )
-    names, spread = wide.columns, month_columns(calendar, calendar.months)
-    leading, trailing = names[: names.index(spread[0])], names[names.index(spread[-1]) + 1 :]
-    long = wide.selectExpr(*leading, *trailing, f"inline(array({cells}))")
-    return long.select(*leading, month_label(calendar).alias("sale_month"), "item_cnt_month", "log_price", *trailing)
+    series = {
+        "item_cnt_month": [units_column(calendar, month) for month in calendar.months],
+        "log_price": [price_column(calendar, month) for month in calendar.months],
+    }
+    return label_months(unpivot_series(wide, "month_num", series), calendar)

@@ -7,11 +7,12 @@ ordered slices of even size. Each slice is summed on its own and then shifted by
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.execution import materialize
+from shelfcast.execution import materialize, side_by_side
 
 
 def running_totals(
@@ -51,12 +52,18 @@ def grid(rows: DataFrame, columns: DataFrame, name: str) -> DataFrame:
     column, which must be unique. The cell numbers are generated evenly over all tasks and look their two
     sides up by position, so the work is that of the output and neither side has to fit in memory.
     """
-    down = number_rows(rows, rows.columns[:1], "grid_row")
-    across = number_rows(columns, columns.columns[:1], "grid_column")
-    width = columns.count()
-    cells = rows.sparkSession.range(rows.count() * width)
+    spark = rows.sparkSession
+
+    def numbered(side: DataFrame, position: str) -> tuple[DataFrame, int]:
+        stored = materialize(number_rows(side, side.columns[:1], position))
+        return stored, stored.count()
+
+    sides = [partial(numbered, rows, "grid_row"), partial(numbered, columns, "grid_column")]
+    (down, height), (across, width) = side_by_side(spark, sides)
+    cells = spark.range(height * width)
     cells = cells.selectExpr(f"id AS {name}", f"id div {width} AS grid_row", f"id % {width} AS grid_column")
-    return cells.join(down, "grid_row").join(across, "grid_column").select(name, *rows.columns, *columns.columns)
+    filled = cells.join(down, "grid_row", "left").join(across, "grid_column", "left")
+    return filled.select(name, *rows.columns, *columns.columns)
 
 
 def rank_values(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:

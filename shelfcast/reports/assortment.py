@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import open_data
-from shelfcast.execution import materialize, save_table, scratch_folder
+from shelfcast.execution import materialize, over_all_cores, save_table, scratch_folder
 from shelfcast.operators.calendar import label_months
 from shelfcast.operators.history import selling
 from shelfcast.operators.ranking import grid
@@ -37,8 +37,8 @@ def trailing_assortments(sketches: DataFrame, calendar: Calendar, windows: Seque
         str(window): F.hll_sketch_estimate(F.hll_union_agg("sketch").over(in_time.rowsBetween(1 - window, 0)))
         for window in windows
     }
-    wide = every_month.join(sketches, ["shop_id", "month_num"], "left").withColumns(estimates)
-    long = wide.unpivot(["shop_id", "month_num"], list(estimates), "window_months", "n_items")
+    gapless = over_all_cores(every_month.join(sketches, ["shop_id", "month_num"], "left"), "shop_id")
+    long = gapless.withColumns(estimates).unpivot(["shop_id", "month_num"], list(estimates), "window_months", "n_items")
     return long.where("n_items > 0").withColumn("window_months", F.col("window_months").cast("int"))
 
 
@@ -46,7 +46,10 @@ def assortment_overlaps(lines: DataFrame) -> DataFrame:
     """The Jaccard overlap of every two shops. After one pass over the lines, the work depends on the shops alone."""
     sketch = F.theta_sketch_agg("item_id", THETA_BITS).alias("items")
     sketches = materialize(selling(lines).groupBy("shop_id").agg(sketch))
-    both = grid(sketches.toDF("shop_a", "items_a"), sketches.toDF("shop_b", "items_b"), "cell").where("shop_a < shop_b")
+    shops = sketches.select("shop_id")
+    both = over_all_cores(grid(shops.toDF("shop_a"), shops.toDF("shop_b"), "cell").where("shop_a < shop_b"), "cell")
+    for side in "ab":
+        both = both.join(sketches.toDF(f"shop_{side}", f"items_{side}"), f"shop_{side}", "left")
     shared = F.theta_sketch_estimate(F.theta_intersection("items_a", "items_b"))
     either = F.theta_sketch_estimate(F.theta_union("items_a", "items_b", THETA_BITS))
     return both.select("shop_a", "shop_b", F.least(shared / either, F.lit(1.0)).alias("overlap"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR
+from shelfcast.columns import ITEM_FIRST
 from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import open_data
 from shelfcast.functions.numbers import total
@@ -35,7 +35,7 @@ def activity_per_month(clean: DataFrame, calendar: Calendar) -> DataFrame:
     """Lines, distinct days, shops, items and pairs, first-time pairs and units of every month, empty or not."""
     # A month's days fit into the bits of one integer, so they need no distinct count of their own.
     monthly = monthly_totals(clean, F.expr("bit_or(shiftleft(1L, day(sale_day))) AS days"))
-    is_first = F.col("month_num") == F.min("month_num").over(Window.partitionBy(PAIR))
+    is_first = F.col("month_num") == F.min("month_num").over(Window.partitionBy(ITEM_FIRST))
     activity = monthly.withColumn("is_first", is_first).groupBy("month_num").agg(
         F.sum("n_rows").alias("n_rows"),
         F.bit_count(F.bit_or("days")).cast("long").alias("n_days"),

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CODES, PAIR_MONTH, UNKNOWN
+from shelfcast.columns import PAIR_MONTH, UNKNOWN
 from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import open_data
-from shelfcast.execution import materialize
+from shelfcast.execution import materialize, union_all
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import label_months
-from shelfcast.operators.history import across_months, month_array, monthly_totals, selling, units_by
+from shelfcast.operators.dimensions import attach_item_codes, attach_shop_codes
+from shelfcast.operators.history import across_months, month_array, selling, units_by
 from shelfcast.operators.ranking import running_totals
 
 GROUP = "item_category_common"
 ROLLUP_AXES = {"month": "month_num", "city": "city_code", "group": GROUP}
-ROLLUP_GRAINS = (("month", "city", "group"), ("month", "city"), ("month", "group"), ("month",), ())
 
 TOP_ITEMS = 10
 
@@ -24,17 +24,36 @@ ABC_MONTHS = 12
 ABC_PERCENTS = {"A": 80, "B": 95}
 
 
-def roll_up(monthly: DataFrame) -> DataFrame:
-    """Lines, distinct items, units and revenue of coded monthly rows at each of ``ROLLUP_GRAINS``."""
-    sets = [[ROLLUP_AXES[axis] for axis in grain] for grain in ROLLUP_GRAINS]
-    axes = F.concat_ws("_", *[F.when(F.isnotnull(column), axis) for axis, column in ROLLUP_AXES.items()])
-    totals = monthly.fillna(UNKNOWN, CODES).groupingSets(sets, *ROLLUP_AXES.values()).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.sum("item_cnt_month").alias("units"),
-        F.sum("revenue").alias("revenue"),
+def subtotals(cells: DataFrame, item_codes: DataFrame, grains: list[tuple[str, ...]], n_items: Column) -> DataFrame:
+    """The sums of items' ``cells`` at each of ``grains``, which name some of the ``ROLLUP_AXES``."""
+    axes = {axis: ROLLUP_AXES[axis] for axis in grains[0]}
+    sets = [[axes[axis] for axis in grain] for grain in grains]
+    totals = attach_item_codes(cells, item_codes).fillna({GROUP: UNKNOWN}).groupingSets(sets, *axes.values())
+    name = F.concat_ws("_", *[F.when(F.grouping(column) == 0, axis) for axis, column in axes.items()])
+    return totals.agg(F.when(name == "", "total").otherwise(name).alias("grain"), n_items.alias("n_items"), *_sums())
+
+
+def _sums() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in ("n_rows", "units", "revenue")]
+
+
+def roll_up(clean: DataFrame, item_codes: DataFrame, shop_codes: DataFrame) -> DataFrame:
+    """Lines, distinct items, units and revenue by month, city and category group, with subtotals.
+
+    Within a month and city every cell is another item, so counting them is enough. Only the grains across
+    cities need a distinct count, and they start from the far fewer cells per month and item.
+    """
+    lines = attach_shop_codes(clean, shop_codes).fillna({"city_code": UNKNOWN})
+    local = lines.groupBy("month_num", "city_code", "item_id").agg(
+        F.count("*").alias("n_rows"),
+        total("item_cnt_day").alias("units"),
+        total(F.col("item_price") * F.col("item_cnt_day")).alias("revenue"),
     )
-    return totals.select(F.when(axes == "", "total").otherwise(axes).alias("grain"), "*")
+    chain_wide = local.groupBy("month_num", "item_id").agg(*_sums())
+    return union_all([
+        subtotals(local, item_codes, [("month", "city", "group"), ("month", "city")], F.count("*")),
+        subtotals(chain_wide, item_codes, [("month", "group"), ("month",), ()], F.count_distinct("item_id")),
+    ]).select("grain", *ROLLUP_AXES.values(), "n_rows", "n_items", "units", "revenue")
 
 
 def best_sellers(pair_months: DataFrame, count: int) -> DataFrame:
@@ -81,8 +100,7 @@ def ratios_to_trend(group_months: DataFrame, calendar: Calendar) -> DataFrame:
 def sales_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units, revenue and assortment by month, city and category group, with subtotals."""
     data = open_data(spark, data_dir, settings)
-    monthly = monthly_totals(data.clean, total(F.col("item_price") * F.col("item_cnt_day")).alias("revenue"))
-    return label_months(roll_up(data.with_codes(monthly)), data.calendar)
+    return label_months(roll_up(data.clean, data.item_codes, data.shop_codes), data.calendar)
 
 
 def top_items_per_shop(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

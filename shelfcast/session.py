@@ -4,30 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-SHARED_CONFIG = {
+# SQL options that the plans count on. They change how a plan runs, never what it returns.
+PLAN_DEFAULTS = {
+    # Split the partition of a hot shop, item or pair in a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fused into one method, a join or projection as wide as a feature table is too large for the JVM to compile,
+    # and runs at a third of the speed. The pivot, a few columns narrower, still gains from being fused.
+    "spark.sql.codegen.maxFields": "72",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most plans begin with the same cleaning stages. Under one class name they are compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A sales line takes about four bytes in Parquet, so a file of a few megabytes is already worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+# Options that can only be chosen when the application starts, or that belong to whoever starts it.
+APPLICATION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split the partition of a hot shop or item in a join even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Most jobs begin with the same cleaning stages. Keep their compiled code from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression takes longer than many of the plans run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def fill_in_options(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Set those of ``defaults`` that the session leaves unset, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def get_session(local_cores: int | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """The session of ``spark-submit``, or with ``local_cores`` one on this machine, sized for small files."""
-    values = dict(SHARED_CONFIG)
+    """The session of ``spark-submit``, or with ``local_cores`` one on this machine."""
+    values = dict(APPLICATION_CONFIG)
     if local_cores:
         values |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.files.openCostInBytes": "512k",
             "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
         }
-    return SparkSession.builder.appName("shelfcast").config(map=values | (config or {})).getOrCreate()
+    spark = SparkSession.builder.appName("shelfcast").config(map=values | (config or {})).getOrCreate()
+    fill_in_options(spark, PLAN_DEFAULTS)
+    return spark

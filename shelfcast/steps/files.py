@@ -24,7 +24,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_csv_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The request feature table as it is read back from CSV, the nulls of cold pairs included."""
     data, path = open_data(spark, data_dir, settings), scratch_folder(spark, "features")
-    features = request_features(data, data.history)
+    features = request_features(data)
     write_csv(features, path)
     return read_csv(spark, path, features.schema)
 

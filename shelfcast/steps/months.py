@@ -81,16 +81,16 @@ def newness_weight(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def build_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both finished feature tables, one above the other. History rows have no ``request_id``."""
     data = open_data(spark, data_dir, settings)
-    return request_features(data, data.history).unionByName(history_features(data), allowMissingColumns=True)
+    return request_features(data).unionByName(history_features(data), allowMissingColumns=True)
 
 
 def fill_missing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The request feature table with 0 for every missing month and code."""
     data = open_data(spark, data_dir, settings)
-    return frames.fill_missing(request_features(data, data.history))
+    return frames.fill_missing(request_features(data))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The first five rows of the request feature table."""
     data = open_data(spark, data_dir, settings)
-    return request_features(data, data.history).orderBy("request_id").limit(PREVIEW_ROWS)
+    return request_features(data).orderBy("request_id").limit(PREVIEW_ROWS)

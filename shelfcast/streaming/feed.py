@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.dataset import RetailData
 from shelfcast.execution import cached, small_frame
 from shelfcast.operators.cleaning import accepted_lines
+from shelfcast.session import fill_in_options
 from shelfcast.sources import filesystem
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.stored import StoredTable
@@ -102,9 +103,7 @@ class Feed:
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset options for a moment. A streaming query keeps a copy of those it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = fill_in_options(spark, defaults)
     try:
         yield
     finally:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from shelfcast import Boosting, Settings
 from shelfcast.execution import small_frame
 from shelfcast.models import boosting
+from shelfcast.models.ensemble import Ensemble
 from shelfcast.models.evaluation import large_error_report
-from shelfcast.models.explanation import model_credits
+from shelfcast.models.explanation import explain
 from shelfcast.models.importance import gain_report, permutation_report, with_donors
 from shelfcast.models.inputs import assemble_sparse, fitting_rows
 from tests.building import rows_of
@@ -95,8 +96,8 @@ def test_credits_are_those_of_boosting_by_hand(spark, model, by_hand, train, tmp
     _, credits = by_hand
     model.save(spark, str(tmp_path))
     nodes = boosting.saved_nodes(spark, str(tmp_path), FEATURES)
-    requests = train.withColumnRenamed("item_id", "request_id")
-    found = model_credits(model, nodes, requests, Settings(boosting=UNSAMPLED)).toPandas()
+    requests = train.selectExpr("*", "item_id AS request_id", "false AS is_cold")
+    found = explain(Ensemble({6: model}, Settings(boosting=UNSAMPLED)), {6: nodes}, requests).toPandas()
     table = found.pivot_table("contribution", "request_id", "factor", "sum", fill_value=0)
     predicted = credits.sum(axis=1)
     expected = credits.drop(columns="constant").assign(clip=predicted.clip(0, 20) - predicted)
@@ -147,5 +148,5 @@ def test_large_errors_count_whole_units(spark):
 
 
 def test_fitting_on_nothing_is_refused(train):
-    with pytest.raises(ValueError, match="no rows"):
-        fitting_rows(train.where("false"))
+    with pytest.raises(ValueError, match="no rows"), fitting_rows(train.where("false")):
+        pass

@@ -9,6 +9,7 @@ import pytest
 from shelfcast import DEFAULTS, RetailData, open_data
 from shelfcast.features.optional import first_blocks
 from shelfcast.features.tables import history_features
+from shelfcast.forecasts.trend import trend_predictions
 from shelfcast.reports.sales import top_items_per_shop
 
 
@@ -23,11 +24,11 @@ def plan_of(capsys):
 
 def test_the_history_reads_the_log_once_and_aggregates_before_shuffling_lines(spark, small_dir, plan_of):
     steps = plan_of(open_data(spark, small_dir).history).splitlines()
-    by_pair, by_month, by_line = [number for number, step in enumerate(steps) if "Exchange hashpartitioning" in step]
+    by_item, by_month, by_line = [number for number, step in enumerate(steps) if "Exchange hashpartitioning" in step]
     assert sum("FileScan" in step for step in steps) == 1
     assert "item_price" in steps[by_line] and "HashAggregate" in steps[by_line + 1]
     assert "month_num" in steps[by_month] and "partial_sum" in steps[by_month + 1]
-    assert "hashpartitioning(shop_id, item_id," in steps[by_pair]
+    assert "hashpartitioning(item_id," in steps[by_item]
 
 
 def test_null_keys_stop_at_the_scan_and_outliers_before_the_shuffle(spark, small_dir, plan_of):
@@ -50,6 +51,33 @@ def test_only_the_calendar_is_broadcast_regardless_of_size(spark, small_dir, pla
     assert "item_name" not in plan and "Python" not in plan
 
 
+def test_wide_rows_meet_a_large_catalog_without_another_shuffle(spark, small_dir, plan_of):
+    cramped = spark.newSession()
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data = open_data(cramped, small_dir)
+    history_side = plan_of(data.history.join(data.items, "item_id", "left")).split("FileScan")[0]
+    assert history_side.count("Exchange hashpartitioning") == 3
+
+
+def test_a_pair_that_is_requested_very_often_is_split_among_tasks(spark, small_dir, plan_of):
+    touchy = spark.newSession()
+    touchy.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    touchy.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    touchy.conf.set("spark.sql.shuffle.partitions", "64")
+    requests = touchy.range(60_000).selectExpr("id AS request_id", "1L AS shop_id", "if(id % 3 = 0, 0, id) AS item_id")
+    predictions = trend_predictions(open_data(touchy, small_dir).with_tables(forecast_requests=requests))
+    assert predictions.toArrow().num_rows == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(predictions)
+
+
+def test_options_that_the_session_has_chosen_are_kept(spark, small_dir):
+    own = spark.newSession()
+    own.conf.set("spark.sql.codegen.maxFields", "7")
+    open_data(own, small_dir)
+    assert own.conf.get("spark.sql.codegen.maxFields") == "7"
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(top_items_per_shop(spark, small_dir)))
 
