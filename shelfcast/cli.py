@@ -3,22 +3,47 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS, QUICK, Settings
-from shelfcast.dataset import RetailData, csv_paths, with_csv_tables
-from shelfcast.plans.end_to_end import STAGES, run
+from shelfcast.dataset import RetailData, csv_paths, with_csv_tables, with_starter_lists
+from shelfcast.models.cold_start import forecast_cold_pairs
+from shelfcast.models.experiments import tune_settings
+from shelfcast.models.uncertainty import store_demand_quantiles, store_sale_chances
+from shelfcast.plans import end_to_end, upkeep, uploads
+from shelfcast.plans.clean import store_clean_sales
+from shelfcast.plans.request_grid import store_request_grid
 from shelfcast.plans.validate import validate
 from shelfcast.session import get_session
 from shelfcast.sources import filesystem
+from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.streaming import monitors, tables
 from shelfcast.streaming.feed import Feed
 
+# Each takes the input tables and its own folder, and returns a frame of which the first rows are shown.
+BATCH_JOBS = {
+    "rescore": end_to_end.take_in_late_sales,
+    "explain": end_to_end.explain_run,
+    "validate": validate,
+    "clean": store_clean_sales,
+    "load-sales": uploads.load_uploaded_sales,
+    "load-catalog": uploads.load_uploaded_items,
+    "merge-late": upkeep.merge_feed,
+    "close-month": upkeep.close_last_month,
+    "request-grid": store_request_grid,
+    "tune": tune_settings,
+    "cold-start": forecast_cold_pairs,
+    "sale-chances": store_sale_chances,
+    "quantiles": store_demand_quantiles,
+}
+
 FEED_JOBS = {
     "clean-sales": tables.follow_clean_sales,
     "monthly-sales": tables.follow_monthly_sales,
@@ -30,24 +55,27 @@ FEED_JOBS = {
 }
 
 
-def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
-    settings = QUICK if options.quick else DEFAULTS
+def _settings(spark: SparkSession, options: argparse.Namespace, start: Settings = DEFAULTS) -> Settings:
+    settings = QUICK if options.quick else start
     for path in options.settings:
         settings = settings.updated(json.loads(filesystem.read_text(spark, path)))
     return settings
 
 
 def _data(spark: SparkSession, options: argparse.Namespace) -> RetailData:
+    if unknown := dict(options.csv).keys() - SCHEMAS.keys():
+        raise SystemExit(f"unknown tables {sorted(unknown)}; choose from {', '.join(SCHEMAS)}")
     paths = (csv_paths(spark, options.data) if options.data else {}) | dict(options.csv)
-    return with_csv_tables(RetailData(spark, options.data, _settings(spark, options)), paths)
+    data = with_csv_tables(RetailData(spark, options.data, _settings(spark, options)), paths)
+    return with_starter_lists(data) if options.starter_lists else data
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(run(_data(spark, options), options.out, options.until).path)
+    print(end_to_end.run(_data(spark, options), options.out, options.until).path)
 
 
-def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
-    validate(_data(spark, options), options.out).show(truncate=False)
+def _batch(job: Callable[[RetailData, str], DataFrame], spark: SparkSession, options: argparse.Namespace) -> None:
+    job(_data(spark, options), options.out).show(truncate=60)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -55,12 +83,13 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    chosen = [_settings(spark, options)] if options.quick or options.settings else []
-    result = resolve_name(f"shelfcast.{options.name}")(spark, options.data, *chosen)
+    query = resolve_name(f"shelfcast.{options.name}")
+    own = inspect.signature(query).parameters.get("settings")
+    result = query(spark, options.data, *([_settings(spark, options, own.default)] if own else []))
     if options.out:
         result.write.parquet(options.out)
     else:
-        result.show(truncate=False)
+        result.show(truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -72,24 +101,26 @@ def build_parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[session])
     job.add_argument("--data", help="folder with the inputs, each as <table>.csv or <table>.parquet")
     job.add_argument("--csv", action="append", default=[], nargs=2, metavar=("TABLE", "PATH"), help="one table's file")
+    job.add_argument("--starter-lists", action="store_true", help="use the built-in list for each missing one")
     job.add_argument("--out", required=True, help="folder for the job's outputs")
 
     parser = argparse.ArgumentParser(prog="shelfcast", description="Monthly retail demand forecasting on Spark.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    command = commands.add_parser("run", parents=[job], help="prepare, train and forecast, reusing finished stages")
-    command.add_argument("--until", choices=STAGES, default=STAGES[-1], help="stop after this stage")
+    command = commands.add_parser("run", parents=[job], help="Prepare, train and forecast, reusing finished stages.")
+    command.add_argument("--until", choices=end_to_end.STAGES, default="forecast", help="stop after this stage")
     command.set_defaults(action=_run)
 
-    command = commands.add_parser("validate", parents=[job], help="count the input rows that break an assumption")
-    command.set_defaults(action=_validate)
+    for name, function in BATCH_JOBS.items():
+        command = commands.add_parser(name, parents=[job], help=function.__doc__.splitlines()[0].replace("``", ""))
+        command.set_defaults(action=partial(_batch, function))
 
-    command = commands.add_parser("follow", parents=[job], help="keep a table current from the sales feed")
+    command = commands.add_parser("follow", parents=[job], help="Keep a table current from the sales feed.")
     command.add_argument("job", choices=FEED_JOBS)
     command.add_argument("--interval", help="keep running with this trigger, such as '5 minutes'")
     command.set_defaults(action=_follow)
 
-    command = commands.add_parser("query", parents=[session], help="show or save the result of one query")
+    command = commands.add_parser("query", parents=[session], help="Show or save the result of one query.")
     command.add_argument("name", help="its path in the package, such as reports.sales.top_items_per_shop")
     command.add_argument("--data", required=True, help="folder with the inputs as <table>.parquet")
     command.add_argument("--out", help="new folder to write the result to, as Parquet")

@@ -18,6 +18,7 @@ from shelfcast.session import PLAN_DEFAULTS, fill_in_options
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.schemas import HAND_KEPT, RAW_INPUTS, SCHEMAS, check_schema
+from shelfcast.sources.starter_lists import STARTER_LISTS
 
 
 def derived(plan: Callable[[RetailData], DataFrame]) -> cached_property:
@@ -164,6 +165,12 @@ def with_csv_tables(data: RetailData, paths: Mapping[str, str], split_files: boo
     return replace(data, given={**data.given, **tables}, csv_sources={**data.csv_sources, **paths})
 
 
+def with_starter_lists(data: RetailData) -> RetailData:
+    """``data`` with the starter list in the place of each hand-kept list that it lacks."""
+    lacking = [name for name in HAND_KEPT if name not in data.given and not data.stored_at(name)]
+    return data.with_tables(**{name: small_frame(data.spark, STARTER_LISTS[name], SCHEMAS[name]) for name in lacking})
+
+
 def export_csv(data: RetailData, folder: str, names: Sequence[str] = RAW_INPUTS) -> dict[str, str]:
     """Write tables as CSV folders and return their paths."""
     paths = {name: f"{folder}/{name}.csv" for name in names}

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from shelfcast.sources import filesystem
 
 MAX_CONCURRENT_JOBS = 8
+TASKS_PER_CORE = 3
 
 Result = TypeVar("Result")
 
@@ -72,7 +73,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def over_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread few but costly rows by ``keys``. Judging by their bytes, Spark would give them all to one task."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    return frame.repartition(TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

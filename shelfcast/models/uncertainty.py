@@ -108,15 +108,22 @@ def learn_and_look_ahead(data: RetailData, fit: Callable[[DataFrame], Scorer], o
     return score(frame)
 
 
+def store_sale_chances(data: RetailData, out_dir: str) -> DataFrame:
+    """Store every pair's chance of a sale in the coming month."""
+    scored = learn_and_look_ahead(data, fit_sale_chance, out_dir)
+    return scored.selectExpr(*PAIR, "label > 0 AS sold", "split_name", "probability")
+
+
+def store_demand_quantiles(data: RetailData, out_dir: str) -> DataFrame:
+    """Store every pair's demand quantiles for the coming month."""
+    return learn_and_look_ahead(data, fit_quantiles, out_dir).select(*PAIR, "label", "split_name", *QUANTILES)
+
+
 def sale_probability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair's chance of a sale in the last month beside what happened; the coming month's is stored."""
-    data = open_data(spark, data_dir, settings)
-    scored = learn_and_look_ahead(data, fit_sale_chance, scratch_folder(spark, "sale-probabilities"))
-    return scored.selectExpr(*PAIR, "label > 0 AS sold", "split_name", "probability")
+    return store_sale_chances(open_data(spark, data_dir, settings), scratch_folder(spark, "sale-probabilities"))
 
 
 def forecast_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair's demand quantiles for the last month beside what happened; the coming month's are stored."""
-    data = open_data(spark, data_dir, settings)
-    scored = learn_and_look_ahead(data, fit_quantiles, scratch_folder(spark, "demand-quantiles"))
-    return scored.select(*PAIR, "label", "split_name", *QUANTILES)
+    return store_demand_quantiles(open_data(spark, data_dir, settings), scratch_folder(spark, "demand-quantiles"))

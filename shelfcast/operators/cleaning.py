@@ -14,12 +14,14 @@ from shelfcast.config import Calendar, Limits, Settings
 from shelfcast.functions.dates import parse_sale_date
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.calendar import date_spellings, label_months
+from shelfcast.operators.skew import join_summary, thin_copies
 from shelfcast.sources.schemas import SALES
 
 
 def nan_as_null(sales: DataFrame) -> DataFrame:
-    """The six sale columns, with null for NaN."""
-    return sales.select(SALES.names).withColumns({name: nan_to_null(name) for name in ("item_price", "item_cnt_day")})
+    """The six sale columns, with null for NaN. Adding 0 turns -0 into 0, which a stream's state would tell apart."""
+    measures = {name: nan_to_null(name) + 0.0 for name in ("item_price", "item_cnt_day")}
+    return sales.select(SALES.names).withColumns(measures)
 
 
 def drop_price_outliers(sales: DataFrame, limits: Limits) -> DataFrame:
@@ -62,7 +64,7 @@ def drop_copies(lines: DataFrame) -> DataFrame:
     The shuffle is keyed by the whole line and copies collapse before it, so neither a hot pair nor a
     flood of copies piles up in one task.
     """
-    return lines.dropDuplicates()
+    return (thin_copies(lines) if lines.isStreaming else lines).dropDuplicates()
 
 
 def count_copies(sales: DataFrame) -> DataFrame:
@@ -117,6 +119,6 @@ def rejected_lines(sales: DataFrame, settings: Settings) -> DataFrame:
 
 def merge_arrivals(known: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataFrame:
     """All distinct accepted lines of the ``keys`` that arrivals touch; ``is_new`` marks those not known before."""
-    touched = known.join(arrivals.select(keys).distinct(), keys, "semi")
+    touched = join_summary(known, arrivals.select(keys).distinct(), keys, "semi")
     lines = touched.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
     return lines.groupBy(arrivals.columns).agg(F.bool_and("is_new").alias("is_new"))

@@ -12,6 +12,7 @@ from shelfcast.columns import PAIR, PAIR_MONTH, price_column, units_column
 from shelfcast.config import Calendar
 from shelfcast.functions.numbers import log_price, total
 from shelfcast.operators.calendar import label_months
+from shelfcast.operators.skew import join_summary
 
 
 def monthly_totals(clean: DataFrame, *more: Column) -> DataFrame:
@@ -90,11 +91,8 @@ def attach_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Every request with its pair's row of ``history``. Pairs without one are ``is_cold`` and get nulls.
 
     The history is never broadcast: being mostly zeros, its files are tiny compared with its size in memory.
-    Joining on the pair's hash as well makes the sort cheap and gives the history a shuffle of its own, without
-    which Spark could not split the partition of a pair that is requested very often.
     """
-    asked, known = (frame.withColumn("pair_hash", F.xxhash64(*PAIR)) for frame in (requests, history))
-    joined = asked.join(known.withColumn("has_history", F.lit(True)).hint("merge"), ["pair_hash", *PAIR], "left")
+    joined = join_summary(requests, history.withColumn("has_history", F.lit(True)).hint("merge"), PAIR)
     values = [name for name in history.columns if name not in PAIR]
     return joined.selectExpr(*requests.columns, "has_history IS NULL AS is_cold", *values)
 

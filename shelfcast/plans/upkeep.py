@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, PAIR_MONTH, price_column, units_column
 from shelfcast.config import DEFAULTS, Calendar, Settings
-from shelfcast.dataset import open_data
+from shelfcast.dataset import RetailData, open_data
 from shelfcast.execution import materialize, scratch_folder
 from shelfcast.functions.dates import in_months
 from shelfcast.operators import cleaning
@@ -90,18 +90,31 @@ class RollingHistory:
         self.table.replace(history.selectExpr(*PAIR, "is_new", *columns), ends_on=calendar.label(calendar.last))
 
 
+def merge_feed(data: RetailData, out_dir: str) -> DataFrame:
+    """Merge the feed into the stored monthly table, which the first call builds from the sales log."""
+    store = MonthlyStore(data.spark, out_dir, data.settings)
+    if not store.monthly.exists():
+        store.start(data.table("daily_sales"))
+    return store.merge(data.table("sales_feed"))
+
+
+def close_last_month(data: RetailData, out_dir: str) -> DataFrame:
+    """Roll the stored twelve-month history on to the calendar's last month.
+
+    The first call builds the table as it stood a month earlier.
+    """
+    history, calendar = RollingHistory(data.spark, out_dir), data.calendar
+    if not history.table.exists():
+        history.start(data.clean, calendar.before(calendar.last))
+    history.close_month(data.clean, calendar)
+    return history.table.read()
+
+
 def merge_late_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the monthly table of the sales log, merge the feed into it and return the rows that changed."""
-    data = open_data(spark, data_dir, settings)
-    store = MonthlyStore(spark, scratch_folder(spark, "monthly-sales"), settings)
-    store.start(data.table("daily_sales"))
-    return store.merge(data.table("sales_feed"))
+    return merge_feed(open_data(spark, data_dir, settings), scratch_folder(spark, "monthly-sales"))
 
 
 def roll_feature_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the twelve-month history as of the month before the last, close the last month and return the table."""
-    data, calendar = open_data(spark, data_dir, settings), settings.calendar
-    history = RollingHistory(spark, scratch_folder(spark, "rolling-history"))
-    history.start(data.clean, calendar.before(calendar.last))
-    history.close_month(data.clean, calendar)
-    return history.table.read()
+    return close_last_month(open_data(spark, data_dir, settings), scratch_folder(spark, "rolling-history"))

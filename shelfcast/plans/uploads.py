@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.dataset import open_data
+from shelfcast.dataset import RetailData, open_data
 from shelfcast.execution import materialize, scratch_folder, side_by_side, union_all
 from shelfcast.functions.csv_lines import split_line, strip_line, typed_fields
 from shelfcast.sources.csv_files import header_name
@@ -72,13 +72,24 @@ class CatalogStore:
         return after.select("item_id", "item_name", "item_category_id", change.alias("change_kind"))
 
 
+def load_uploaded_sales(data: RetailData, out_dir: str) -> DataFrame:
+    """Load the uploaded sales lines that are not loaded yet, and set the malformed ones aside."""
+    return load_sales(data.table("upload_lines"), out_dir)
+
+
+def load_uploaded_items(data: RetailData, out_dir: str) -> DataFrame:
+    """Apply the uploaded item files to the stored catalog, which the first call copies from the input."""
+    store = CatalogStore(data.spark, out_dir)
+    if not store.items.exists():
+        store.start(data.items)
+    return store.apply(data.table("upload_lines"))
+
+
 def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded sales line as ``ok`` with its typed values, or as ``malformed``."""
-    return load_sales(open_data(spark, data_dir).table("upload_lines"), scratch_folder(spark, "uploaded-sales"))
+    return load_uploaded_sales(open_data(spark, data_dir), scratch_folder(spark, "uploaded-sales"))
 
 
 def upsert_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the catalog after the uploaded item files were applied to it."""
-    data, store = open_data(spark, data_dir), CatalogStore(spark, scratch_folder(spark, "catalog"))
-    store.start(data.items)
-    return store.apply(data.table("upload_lines"))
+    return load_uploaded_items(open_data(spark, data_dir), scratch_folder(spark, "catalog"))

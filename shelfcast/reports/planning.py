@@ -14,6 +14,7 @@ from shelfcast.functions.numbers import total
 from shelfcast.operators.cleaning import settle
 from shelfcast.operators.frames import flag_listed
 from shelfcast.operators.history import attach_history, unit_series
+from shelfcast.operators.skew import join_summary
 
 REVIEW_MONTHS = 6
 
@@ -24,7 +25,7 @@ def explain_cold_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     items = pairs.select("item_id").distinct().withColumn("known_item", F.lit(True))
     known_shop, known_item = F.col("known_shop"), F.col("known_item")
     reason = F.when(known_shop & known_item, "new_pair").when(known_shop, "new_item").when(known_item, "new_shop")
-    cold = requests.join(pairs, PAIR, "anti").join(shops, "shop_id", "left").join(items, "item_id", "left")
+    cold = join_summary(join_summary(requests.join(pairs, PAIR, "anti"), shops, ["shop_id"]), items, ["item_id"])
     return cold.select("request_id", *PAIR, reason.otherwise("new_shop_and_item").alias("reason"))
 
 

@@ -12,13 +12,15 @@ from shelfcast.sources import filesystem
 from shelfcast.sources.versions import VersionedFolder
 
 MIN_CHANGES_TO_COMPACT = 8
+MAX_CHANGES = 64
 
 
 class StoredTable:
     """A table made of base versions and of later versions that change rows by ``keys``.
 
     A write costs as much as the rows it brings and takes effect whole or not at all. Once the changes
-    outweigh the base they are folded into a new one, which keeps reads cheap at constant amortised cost.
+    outweigh the base they are folded into a new one. Until then, many small changes are folded into
+    one another, so that a read never has to list more than ``MAX_CHANGES`` of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
@@ -35,21 +37,19 @@ class StoredTable:
         return self.folder.current().facts["properties"]
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
+        """The rows as of now. Later writes do not change the returned frame. A reader need not know the keys."""
         state = self.folder.current().facts
         base = self._scan(state, "base").drop("version")
         if not state["changes"]:
             return base
-        changes = self._scan(state, "changes")
-        changed_keys = changes.select(*[F.col(key).alias(f"changed_{key}") for key in self.keys])
-        kept = base.join(changed_keys, [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self.keys], "anti")
-        newest = changes.withColumn("newest", F.max("version").over(Window.partitionBy(*self.keys)))
-        return kept.unionByName(newest.where("version = newest").drop("version", "newest"))
+        changed = self._scan(state, "changes").select(*[F.col(key).alias(f"changed_{key}") for key in state["keys"]])
+        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in state["keys"]]
+        return base.join(changed, same_key, "anti").unionByName(self._newest_changes(state))
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make ``rows`` the whole table."""
-        state = {"schema": rows.schema.jsonValue(), "properties": properties, "base": {}, "changes": {}}
-        self._write(rows, state, "base")
+        state = {"schema": rows.schema.jsonValue(), "keys": self.keys, "properties": properties}
+        self._write(rows, state | {"base": {}, "changes": {}}, "base")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that the table does not hold yet."""
@@ -66,6 +66,13 @@ class StoredTable:
         changes, base = state["changes"].values(), state["base"].values()
         if len(changes) >= MIN_CHANGES_TO_COMPACT and sum(changes) > sum(base):
             self.replace(self.read(), **state["properties"])
+        elif len(changes) >= MAX_CHANGES:
+            self._write(self._newest_changes(state), state | {"changes": {}}, "changes")
+
+    def _newest_changes(self, state: dict) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(*state["keys"]))
+        changes = self._scan(state, "changes").withColumn("newest", newest)
+        return changes.where("version = newest").drop("version", "newest")
 
     def _extend(self, rows: DataFrame, part: str) -> None:
         if latest := self.folder.latest():

@@ -42,14 +42,16 @@ class VersionedFolder:
     def path_of(self, number: int) -> str:
         return f"{self.path}/version={number}"
 
+    def finished(self, number: int) -> Version | None:
+        """The version of that number, if it was finished."""
+        marker = f"{self.path_of(number)}/{MARKER}"
+        if not filesystem.exists(self.spark, marker):
+            return None
+        return Version(self.spark, number, self.path_of(number), json.loads(filesystem.read_text(self.spark, marker)))
+
     def latest(self) -> Version | None:
         """The newest finished version, if any."""
-        for number in sorted(self._numbers(), reverse=True):
-            marker = f"{self.path_of(number)}/{MARKER}"
-            if filesystem.exists(self.spark, marker):
-                facts = json.loads(filesystem.read_text(self.spark, marker))
-                return Version(self.spark, number, self.path_of(number), facts)
-        return None
+        return next(filter(None, map(self.finished, sorted(self._numbers(), reverse=True))), None)
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""

@@ -12,11 +12,11 @@ PACKAGE = Path(__file__).parent
 SHARED_SUBQUERIES = PACKAGE / "operators" / "sql" / "cleaned_history.sql"
 
 
-def statements() -> dict[str, str]:
-    """Every statement by query name, each complete with the subqueries that they all share."""
+def statements(root: Path = PACKAGE) -> dict[str, str]:
+    """Every statement under ``root`` by query name, each complete with the subqueries that they all share."""
     shared = SHARED_SUBQUERIES.read_text(encoding="utf-8")
     return {
         path.stem: f"{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(PACKAGE.glob("*/sql/*.sql"))
+        for path in sorted(root.glob("*/sql/*.sql"))
         if path != SHARED_SUBQUERIES
     }

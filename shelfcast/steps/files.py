@@ -1,11 +1,11 @@
-"""Tables after a trip through each file format that the jobs read or write."""
+"""Tables after a trip through each file format that the jobs write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS, Settings
-from shelfcast.dataset import export_csv, open_data, with_csv_tables
+from shelfcast.dataset import open_data
 from shelfcast.execution import save_table, scratch_folder
 from shelfcast.features.tables import history_features, request_features
 from shelfcast.forecasts.trend import trend_predictions
@@ -14,13 +14,6 @@ from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.forecast_store import ForecastStore, read_forecast_file
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales log as it is read from its CSV export."""
-    data = open_data(spark, data_dir)
-    paths = export_csv(data, scratch_folder(spark, "export"), ["daily_sales"])
-    return with_csv_tables(data, paths, split_files=False).table("daily_sales")
-
-
 def feature_csv_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The request feature table as it is read back from CSV, the nulls of cold pairs included."""
     data, path = open_data(spark, data_dir, settings), scratch_folder(spark, "features")

@@ -37,9 +37,9 @@ def in_canonical_order(table: pa.Table) -> pd.DataFrame:
     return table.sort_by([(name, "ascending") for name in names]).to_pandas(integer_object_nulls=True)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal column names, types, nulls and values, in any row order."""
-    found, wanted = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
     assert found.num_rows == wanted.num_rows
     assert [column.null_count for column in found.columns] == [column.null_count for column in wanted.columns]

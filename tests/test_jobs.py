@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 
 from shelfcast import DEFAULTS, Boosting, Settings, cli, open_data
-from shelfcast.dataset import export_csv
+from shelfcast.dataset import export_csv, with_starter_lists
 from shelfcast.features.tables import monthly_sales
 from shelfcast.plans.clean import store_clean_sales
-from shelfcast.plans.end_to_end import run
+from shelfcast.plans.end_to_end import explain_run, run, take_in_late_sales
 from shelfcast.plans.prepare import prepare, prepare_from_csv
 from shelfcast.plans.request_grid import store_request_grid
+from shelfcast.plans.train import load_models
 from shelfcast.plans.upkeep import MonthlyStore, RollingHistory
 from shelfcast.plans.uploads import CatalogStore, load_sales
 from shelfcast.plans.validate import validate_inputs
@@ -108,6 +109,36 @@ def test_a_run_redoes_exactly_the_unfinished_and_outdated_stages(spark, tmp_path
     assert finished() == [2, 3, 2]
 
 
+@pytest.fixture(scope="class")
+def finished_run(spark, odd_dir, tmp_path_factory) -> str:
+    """The folder of a run with merged shops and an optional feature."""
+    out = str(tmp_path_factory.mktemp("run"))
+    run(open_data(spark, odd_dir, TINY.updated({"merge_shops": True, "optional_features": ["peak_price"]})), out)
+    return out
+
+
+class TestFollowUps:
+    def test_late_sales_give_the_forecast_of_the_same_models_on_all_sales(self, spark, odd_dir, finished_run, tmp_path):
+        ensemble, tables = load_models(VersionedFolder(spark, f"{finished_run}/models").current()), odd_tables()
+        tables["daily_sales"] += [line[2:] for line in tables["sales_feed"]]
+        together = open_data(spark, write_tables(tmp_path / "all", **tables), ensemble.settings)
+        expected = ensemble.forecast(prepare(together, f"{tmp_path}/features").table("requests"), together.overrides)
+
+        changes = take_in_late_sales(open_data(spark, odd_dir), finished_run)
+        assert not changes.where("old_forecast <> new_forecast").isEmpty()
+        standing = run(open_data(spark, odd_dir, ensemble.settings), finished_run)
+        assert_same_rows(read_forecast_file(spark, standing.path), expected.select("request_id", "item_cnt_month"))
+
+    def test_every_request_of_a_run_is_explained(self, spark, odd_dir, finished_run):
+        data = open_data(spark, odd_dir)
+        factors = explain_run(data, finished_run).toPandas().sort_values("factor_rank").groupby("request_id")
+        assert [(request,) for request in factors.groups] == rows_of(data.requests, "request_id")
+        for _, request in factors:
+            assert list(request.factor_rank) == list(range(1, len(request) + 1))
+            assert request.contribution.abs().is_monotonic_decreasing
+            assert request.contribution.sum() == pytest.approx(request.forecast.max(), abs=1e-9)
+
+
 def test_command_line_takes_csv_files_to_a_forecast(spark, small_dir, tmp_path, capsys):
     data = open_data(spark, small_dir)
     export_csv(data, f"{tmp_path}/in", [*RAW_INPUTS[1:], *HAND_KEPT])
@@ -122,6 +153,25 @@ def test_command_line_takes_csv_files_to_a_forecast(spark, small_dir, tmp_path,
     assert "block_mismatch" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [("load-sales", "sales"), ("load-catalog", "items"), ("merge-late", "monthly"), ("close-month", ".")],
+)
+def test_repeating_an_upkeep_command_changes_nothing(spark, odd_dir, tmp_path, command, table):
+    def stored_after_command():
+        cli.main([command, "--data", odd_dir, "--out", str(tmp_path)])
+        return StoredTable(spark, str(tmp_path / table)).read()
+
+    first = stored_after_command()
+    assert not first.isEmpty()
+    assert_same_rows(stored_after_command(), first)
+
+
+def test_command_line_names_the_tables_it_knows(spark, tmp_path):
+    with pytest.raises(SystemExit, match="unknown tables .'sales'.; choose from daily_sales"):
+        cli.main(["run", "--csv", "sales", "sales.csv", "--out", str(tmp_path)])
+
+
 def test_command_line_saves_a_query(spark, small_dir, tmp_path):
     cli.main(["query", "reports.quality.month_coverage", "--data", small_dir, "--out", f"{tmp_path}/months"])
     assert spark.read.parquet(f"{tmp_path}/months").count() == 34
@@ -190,3 +240,11 @@ def test_the_stored_request_grid_is_numbered_without_gaps(spark, odd_dir, tmp_pa
 
 def test_hand_kept_lists_may_be_absent(spark, tmp_path):
     assert open_data(spark, str(tmp_path)).overrides.isEmpty()
+
+
+def test_starter_lists_stand_in_only_for_missing_lists(spark, odd_dir, tmp_path):
+    shops = frame_of(spark, "shops", [(0, "!Якутск Центр"), (57, "Якутск Центр")])
+    bare = with_starter_lists(open_data(spark, str(tmp_path)).with_tables(shops=shops))
+    assert rows_of(bare.shop_codes) == [(0, "якутск", 0), (57, "якутск", 0)]
+    assert rows_of(bare.overrides, "override_cnt") == [(430.0,), (450.0,)]
+    assert not with_starter_lists(open_data(spark, odd_dir)).given

@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast import QUICK
 from shelfcast.columns import PAIR
+from shelfcast.dataset import export_csv, open_data, with_csv_tables
 from shelfcast.features.windows import train_validation_split
 from shelfcast.forecasts import smoothing
 from shelfcast.models import (
@@ -21,13 +22,42 @@ from shelfcast.models import (
     uncertainty,
 )
 from shelfcast.operators.frames import feature_names
-from shelfcast.plans.end_to_end import run_forecast_end_to_end
+from shelfcast.plans.end_to_end import run
 from shelfcast.plans.forecast import forecast_next_month, rescore_with_saved_models
 from shelfcast.plans.train import train_and_evaluate
+from shelfcast.sources.forecast_store import read_forecast_file
 from shelfcast.steps import fitting
 from tests.building import read_tables, write_tables
 from tests.comparing import run_sql, select
-
+from tests.prefetching import prefetched
+
+QUERIES = [
+    evaluation.ensemble_residuals,
+    forecast_next_month,
+    backtests.rolling_backtest,
+    train_validation_split,
+    train_and_evaluate,
+    evaluation.learning_curves,
+    evaluation.large_errors,
+    evaluation.residual_histogram,
+    evaluation.error_by_segment,
+    blending.learn_ensemble_weights,
+    importance.top_feature_importance,
+    importance.permutation_importance,
+    rescore_with_saved_models,
+    explanation.explain_forecasts,
+    experiments.tune_boosted_trees,
+    experiments.optional_feature_trial,
+    backtests.compare_forecast_methods,
+    backtests.label_choice_trial,
+    uncertainty.sale_probability,
+    uncertainty.forecast_quantiles,
+    cold_start.cold_start_forecast,
+    fitting.early_stopping,
+    fitting.learning_curve,
+    fitting.fit_boosted_trees,
+    fitting.predict,
+]
 PREDICTIONS = ["pred_34", "pred_12", "pred_6"]
 KNOWN_BEFORE_LAST_MONTH = """
     SELECT shop_id, item_id, arg_max(units, month_num) AS label
@@ -35,8 +65,8 @@ KNOWN_BEFORE_LAST_MONTH = """
 """
 
 
-def in_order(frame, keys) -> pd.DataFrame:
-    return frame.toPandas().sort_values(keys, ignore_index=True)
+def in_order(frame: pd.DataFrame, keys) -> pd.DataFrame:
+    return frame.sort_values(keys, ignore_index=True)
 
 
 def mse(predicted, actual) -> float:
@@ -44,8 +74,14 @@ def mse(predicted, actual) -> float:
 
 
 @pytest.fixture(scope="module")
-def residuals(spark, medium_dir) -> pd.DataFrame:
-    return in_order(evaluation.ensemble_residuals(spark, medium_dir), PAIR)
+def result_of(spark, medium_dir, odd_dir):
+    with prefetched(spark, [(query, path) for path in (medium_dir, odd_dir) for query in QUERIES]) as rows:
+        yield lambda query, data_dir=medium_dir: rows(query, data_dir).to_pandas()
+
+
+@pytest.fixture(scope="module")
+def residuals(result_of) -> pd.DataFrame:
+    return in_order(result_of(evaluation.ensemble_residuals), PAIR)
 
 
 @pytest.fixture(scope="module")
@@ -54,13 +90,13 @@ def held_out(residuals) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def forecast(spark, medium_dir) -> pd.DataFrame:
-    return in_order(forecast_next_month(spark, medium_dir), "request_id")
+def forecast(result_of) -> pd.DataFrame:
+    return in_order(result_of(forecast_next_month), "request_id")
 
 
 @pytest.fixture(scope="module")
-def backtest(spark, medium_dir) -> pd.DataFrame:
-    return in_order(backtests.rolling_backtest(spark, medium_dir), ["target_month", *PAIR])
+def backtest(result_of) -> pd.DataFrame:
+    return in_order(result_of(backtests.rolling_backtest), ["target_month", *PAIR])
 
 
 @pytest.fixture(scope="module")
@@ -69,15 +105,15 @@ def without_last_month(medium_dir, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("earlier"), **read_tables(medium_dir) | {"daily_sales": earlier})
 
 
-def test_residuals_cover_every_pair_that_is_not_excluded(spark, medium_dir, residuals):
+def test_residuals_cover_every_pair_that_is_not_excluded(result_of, medium_dir, residuals):
     labels = select(medium_dir, "SELECT shop_id, item_id, units AS label FROM learnable WHERE month_num = 33")
-    splits = in_order(train_validation_split(spark, medium_dir), PAIR)
+    splits = in_order(result_of(train_validation_split), PAIR)
     pd.testing.assert_frame_equal(residuals.iloc[:, :4], splits.merge(labels))
     np.testing.assert_allclose(residuals.residual, residuals[PREDICTIONS].mean(axis=1) - residuals.label, atol=1e-12)
 
 
-def test_every_model_beats_the_mean_on_both_splits(spark, medium_dir, residuals):
-    report = train_and_evaluate(spark, medium_dir).collect()
+def test_every_model_beats_the_mean_on_both_splits(result_of, residuals):
+    report = list(result_of(train_and_evaluate).itertuples(index=False))
     mean_label = residuals[residuals.split_name == "train"].label.mean()
     assert len({(row.model_name, row.split_name) for row in report}) == 8
     for row in report:
@@ -87,8 +123,8 @@ def test_every_model_beats_the_mean_on_both_splits(spark, medium_dir, residuals)
         assert row.mse < 0.6 * row.baseline_mse
 
 
-def test_curves_mark_the_round_of_the_kept_model(spark, medium_dir, held_out):
-    curves = in_order(evaluation.learning_curves(spark, medium_dir), "round_num").groupby("window_months")
+def test_curves_mark_the_round_of_the_kept_model(result_of, held_out):
+    curves = in_order(result_of(evaluation.learning_curves), "round_num").groupby("window_months")
     assert set(curves.groups) == {34, 12, 6}
     for window, curve in curves:
         assert list(curve.round_num) == list(range(1, QUICK.boosting.max_rounds + 1))
@@ -97,23 +133,23 @@ def test_curves_mark_the_round_of_the_kept_model(spark, medium_dir, held_out):
         assert curve.train_rmse.iloc[-1] < curve.train_rmse.iloc[0]
 
 
-def test_large_errors_are_the_large_residuals(spark, medium_dir, residuals):
-    found = in_order(evaluation.large_errors(spark, medium_dir), PAIR)
+def test_large_errors_are_the_large_residuals(result_of, residuals):
+    found = in_order(result_of(evaluation.large_errors), PAIR)
     expected = residuals[np.trunc(residuals.residual).abs() > 50].reset_index()
     assert len(found)
     pd.testing.assert_frame_equal(found, expected[found.columns])
 
 
-def test_the_histogram_counts_every_residual(spark, medium_dir, residuals):
-    found = in_order(evaluation.residual_histogram(spark, medium_dir), ["split_name", "residual_units"])
+def test_the_histogram_counts_every_residual(result_of, residuals):
+    found = in_order(result_of(evaluation.residual_histogram), ["split_name", "residual_units"])
     bins = (residuals.residual**2).groupby([residuals.split_name, residuals.residual.round()])
     np.testing.assert_allclose(found[["n_pairs", "squared_error"]], bins.agg(["size", "sum"]))
 
 
-def test_segments_break_the_validation_error_down(spark, medium_dir, residuals):
+def test_segments_break_the_validation_error_down(result_of, medium_dir, residuals):
     codes = "SELECT shop_id, item_id, city_code AS city, item_category_common AS category_group FROM history_features"
     coded = residuals.merge(select(medium_dir, codes).fillna(-1))
-    report = evaluation.error_by_segment(spark, medium_dir).collect()
+    report = list(result_of(evaluation.error_by_segment).itertuples(index=False))
     assert sum(row.n_pairs for row in report) == 2 * len(residuals)
     for row in report:
         segment = coded[coded[row.segment_kind] == row.segment_code]
@@ -122,8 +158,8 @@ def test_segments_break_the_validation_error_down(spark, medium_dir, residuals):
         assert row[2:] == pytest.approx((len(segment), segment.label.sum(), len(misses), *errors))
 
 
-def test_learned_weights_do_at_least_as_well_as_any_single_model_or_the_mean(spark, medium_dir, held_out):
-    report = blending.learn_ensemble_weights(spark, medium_dir).toPandas()
+def test_learned_weights_do_at_least_as_well_as_any_single_model_or_the_mean(result_of, held_out):
+    report = result_of(blending.learn_ensemble_weights)
     blend = held_out[[f"pred_{window}" for window in report.window_months]].to_numpy() @ report.weight
     assert report.weight.min() >= 0 and report.weight.sum() == pytest.approx(1)
     assert list(report.equal_mse) == pytest.approx([mse(held_out.prediction, held_out.label)] * 3)
@@ -131,8 +167,8 @@ def test_learned_weights_do_at_least_as_well_as_any_single_model_or_the_mean(spa
     assert report.blended_mse[0] <= min(report.equal_mse[0], *report.model_mse)
 
 
-def test_a_quantity_lag_gains_the_most_in_every_window(spark, medium_dir):
-    windows = in_order(importance.top_feature_importance(spark, medium_dir), "feature_rank").groupby("window_months")
+def test_a_quantity_lag_gains_the_most_in_every_window(result_of):
+    windows = in_order(result_of(importance.top_feature_importance), "feature_rank").groupby("window_months")
     assert set(windows.groups) == {34, 12, 6}
     for window, features in windows:
         assert features.feature_name.iloc[0].startswith("cnt_lag")
@@ -142,8 +178,8 @@ def test_a_quantity_lag_gains_the_most_in_every_window(spark, medium_dir):
         assert features.gain_share.sum() == pytest.approx(1) or len(features) == 30
 
 
-def test_shuffling_a_quantity_lag_costs_the_most(spark, medium_dir, held_out):
-    report = in_order(importance.permutation_importance(spark, medium_dir), "mse_increase")
+def test_shuffling_a_quantity_lag_costs_the_most(result_of, held_out):
+    report = in_order(result_of(importance.permutation_importance), "mse_increase")
     assert sorted(report.feature_name) == sorted(feature_names(6))
     assert list(report.base_mse) == pytest.approx([mse(held_out.pred_6, held_out.label)] * 15)
     assert report.feature_name.iloc[-1].startswith("cnt_lag") and report.mse_increase.iloc[-1] > 0
@@ -166,12 +202,15 @@ def test_the_forecast_follows_from_its_predictions(medium_dir, forecast):
     assert (busy > 5 * quiet).all()
 
 
-def test_a_resumed_run_from_csv_gives_the_same_forecast(spark, medium_dir, forecast):
-    found = in_order(run_forecast_end_to_end(spark, medium_dir), "request_id")
+def test_a_resumed_run_from_csv_gives_the_same_forecast(spark, medium_dir, forecast, tmp_path):
+    tables = open_data(spark, medium_dir, QUICK)
+    data = with_csv_tables(tables, export_csv(tables, f"{tmp_path}/in"))
+    run(data, f"{tmp_path}/out", until="features")
+    found = in_order(read_forecast_file(spark, run(data, f"{tmp_path}/out").path).toPandas(), "request_id")
     pd.testing.assert_frame_equal(found, forecast[["request_id", "item_cnt_month"]])
 
 
-def test_rescoring_touches_exactly_the_pairs_that_gained_lines(spark, medium_dir, forecast):
+def test_rescoring_touches_exactly_the_pairs_that_gained_lines(result_of, medium_dir, forecast):
     gains = select(
         medium_dir,
         """
@@ -179,14 +218,14 @@ def test_rescoring_touches_exactly_the_pairs_that_gained_lines(spark, medium_dir
         FROM requests JOIN valid_lines USING (shop_id, item_id) GROUP BY ALL HAVING added_rows > 0 ORDER BY ALL
         """,
     )
-    found = in_order(rescore_with_saved_models(spark, medium_dir), "request_id")
+    found = in_order(result_of(rescore_with_saved_models), "request_id")
     pd.testing.assert_frame_equal(found.iloc[:, :3], gains)
     np.testing.assert_allclose(found.old_forecast, gains.merge(forecast).item_cnt_month)
     assert found.new_forecast[found.was_cold].mean() > 0
 
 
-def test_explanations_add_up_to_the_forecast(spark, medium_dir, forecast):
-    factors = explanation.explain_forecasts(spark, medium_dir).toPandas()
+def test_explanations_add_up_to_the_forecast(result_of, medium_dir, forecast):
+    factors = result_of(explanation.explain_forecasts)
     per_request = factors.groupby("request_id")
     expected = forecast[PREDICTIONS].clip(0, 20).mean(axis=1).mask(forecast.is_cold, 0)
     np.testing.assert_allclose(per_request.contribution.sum(), expected, atol=1e-9)
@@ -197,8 +236,8 @@ def test_explanations_add_up_to_the_forecast(spark, medium_dir, forecast):
     assert last_month.contribution[last_month.feature_value > 5].mean() > 0
 
 
-def test_tuning_picks_the_setting_with_the_least_error(spark, medium_dir, residuals):
-    trials = experiments.tune_boosted_trees(spark, medium_dir).toPandas()
+def test_tuning_picks_the_setting_with_the_least_error(result_of, residuals):
+    trials = result_of(experiments.tune_boosted_trees)
     per_setting = trials.groupby("setting_num")
     chosen = trials[trials.is_chosen]
     assert len(trials) == 12 and len(trials[["max_leaves", "learning_rate"]].drop_duplicates()) == 4
@@ -207,15 +246,15 @@ def test_tuning_picks_the_setting_with_the_least_error(spark, medium_dir, residu
     assert chosen.mse.mean() < chosen.baseline_mse.mean()
 
 
-def test_optional_features_are_tried_against_the_same_base_model(spark, medium_dir, held_out):
-    report = experiments.optional_feature_trial(spark, medium_dir).toPandas().set_index("variant_name")
+def test_optional_features_are_tried_against_the_same_base_model(result_of, held_out):
+    report = result_of(experiments.optional_feature_trial).set_index("variant_name")
     assert report.n_features.to_dict() == {"base": 15, "peak": 17, "newness": 16, "both": 18}
     assert report.validation_mse["base"] == pytest.approx(mse(held_out.pred_6, held_out.label))
     assert (report.validation_mse < report.baseline_mse).all()
 
 
 def test_backtests_beat_zero_and_never_see_their_month(spark, medium_dir, backtest, without_last_month):
-    blind = in_order(backtests.rolling_backtest(spark, without_last_month), ["target_month", *PAIR])
+    blind = in_order(backtests.rolling_backtest(spark, without_last_month).toPandas(), ["target_month", *PAIR])
     actuals = select(
         medium_dir,
         """
@@ -230,8 +269,8 @@ def test_backtests_beat_zero_and_never_see_their_month(spark, medium_dir, backte
         assert mse(month.forecast, month.actual.clip(0, 20)) < 0.8 * mse(0, month.actual.clip(0, 20))
 
 
-def test_methods_are_compared_on_their_own_forecasts(spark, medium_dir, backtest):
-    scores = backtests.compare_forecast_methods(spark, medium_dir).toPandas().set_index(["method_name", "pattern_name"])
+def test_methods_are_compared_on_their_own_forecasts(spark, result_of, medium_dir, backtest):
+    scores = result_of(backtests.compare_forecast_methods).set_index(["method_name", "pattern_name"])
     past = QUICK.updated({"calendar": {"n_months": 33}})
     last_month = backtest[backtest.target_month == "2015-10"]
     pairs = smoothing.demand_pattern_classes(spark, medium_dir, past).toPandas().merge(last_month[[*PAIR, "actual"]])
@@ -246,15 +285,15 @@ def test_methods_are_compared_on_their_own_forecasts(spark, medium_dir, backtest
     assert (scores.method_rank == scores.groupby("pattern_name").mse.rank()).all()
 
 
-def test_every_choice_of_labels_beats_a_constant_on_the_same_pairs(spark, medium_dir):
-    trial = backtests.label_choice_trial(spark, medium_dir).toPandas()
+def test_every_choice_of_labels_beats_a_constant_on_the_same_pairs(result_of, medium_dir):
+    trial = result_of(backtests.label_choice_trial)
     recent = select(medium_dir, "FROM learnable WHERE n_rows > 0 AND month_num BETWEEN 28 AND 32").drop_duplicates(PAIR)
     assert list(trial.n_pairs) == [len(recent)] * 4 and trial.mse.is_unique
     assert (trial.mse < trial.baseline_mse).all()
 
 
-def test_sale_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
-    found = in_order(uncertainty.sale_probability(spark, medium_dir), PAIR)
+def test_sale_probabilities_rank_well_and_are_calibrated(result_of, medium_dir):
+    found = in_order(result_of(uncertainty.sale_probability), PAIR)
     known = select(medium_dir, KNOWN_BEFORE_LAST_MONTH)
     pd.testing.assert_frame_equal(found.iloc[:, :3], known[PAIR].assign(sold=known.label > 0))
     pairs = found[found.split_name == "validation"]
@@ -264,8 +303,8 @@ def test_sale_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
     assert pairs.probability.mean() == pytest.approx(pairs.sold.mean(), abs=0.02)
 
 
-def test_quantiles_cover_their_share_and_beat_a_constant(spark, medium_dir):
-    found = in_order(uncertainty.forecast_quantiles(spark, medium_dir), PAIR)
+def test_quantiles_cover_their_share_and_beat_a_constant(result_of, medium_dir):
+    found = in_order(result_of(uncertainty.forecast_quantiles), PAIR)
     pd.testing.assert_frame_equal(found.iloc[:, :3], select(medium_dir, KNOWN_BEFORE_LAST_MONTH))
     pairs = found[found.split_name == "validation"]
 
@@ -277,9 +316,9 @@ def test_quantiles_cover_their_share_and_beat_a_constant(spark, medium_dir):
     assert pinball(pairs.q90) < 0.75 * min(map(pinball, pairs.label.unique()))
 
 
-def test_cold_start_forecast_tells_sellers_apart_without_seeing_their_month(spark, medium_dir, without_last_month):
-    found = in_order(cold_start.cold_start_forecast(spark, medium_dir), PAIR)
-    blind = in_order(cold_start.cold_start_forecast(spark, without_last_month), PAIR)
+def test_cold_start_tells_sellers_apart_without_seeing_their_month(spark, result_of, medium_dir, without_last_month):
+    found = in_order(result_of(cold_start.cold_start_forecast), PAIR)
+    blind = in_order(cold_start.cold_start_forecast(spark, without_last_month).toPandas(), PAIR)
     actuals = select(
         medium_dir,
         """
@@ -295,11 +334,19 @@ def test_cold_start_forecast_tells_sellers_apart_without_seeing_their_month(spar
     assert 1 / 2 < found.forecast.mean() / found.actual.mean() < 2
 
 
-def test_the_fitting_steps_show_the_shortest_windows_model(spark, medium_dir, held_out, forecast):
-    stop = fitting.early_stopping(spark, medium_dir).first()
-    curve = fitting.learning_curve(spark, medium_dir).where("split_name = 'validation'").orderBy("rmse", "round_num")
-    nodes = fitting.fit_boosted_trees(spark, medium_dir).toPandas()
+def test_the_fitting_steps_show_the_shortest_windows_model(result_of, held_out, forecast):
+    stop = result_of(fitting.early_stopping).iloc[0]
+    curve = result_of(fitting.learning_curve).query("split_name == 'validation'").sort_values(["rmse", "round_num"])
+    nodes = result_of(fitting.fit_boosted_trees)
     assert stop.validation_rmse**2 == pytest.approx(mse(held_out.pred_6, held_out.label))
-    assert curve.first().round_num == stop.best_round == nodes.tree.nunique()
+    assert curve.round_num.iloc[0] == stop.best_round == nodes.tree.nunique()
     assert nodes[nodes.feature_name.isna()].groupby("tree").size().max() <= QUICK.boosting.max_leaves
-    np.testing.assert_allclose(in_order(fitting.predict(spark, medium_dir), "request_id").prediction, forecast.pred_6)
+    np.testing.assert_allclose(in_order(result_of(fitting.predict), "request_id").prediction, forecast.pred_6)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_a_tiny_dirty_chain_gives_finite_numbers(result_of, odd_dir, query):
+    may_be_null = {evaluation.error_by_segment: ["mse", "bias"], explanation.explain_forecasts: ["feature_value"]}
+    found = result_of(query, odd_dir)
+    assert not found.duplicated().any()
+    assert np.isfinite(found.select_dtypes("number").drop(columns=may_be_null.get(query, []))).all(axis=None)

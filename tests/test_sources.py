@@ -74,6 +74,18 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path)
     assert table.properties() == {"owner": "planning"}
 
 
+def test_many_small_changes_are_folded_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.stored.MAX_CHANGES", 3)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100).selectExpr("id", "-1L AS step"))
+    for step in range(4):
+        table.upsert(small_frame(spark, [(step, step), (99, step)], "id long, step long"))
+    state = table.folder.current().facts
+    assert (list(state["base"]), len(state["changes"])) == (["1"], 2)
+    rows = StoredTable(spark, str(tmp_path)).read()
+    assert rows_of(rows) == sorted((dict.fromkeys(range(100), -1) | {0: 0, 1: 1, 2: 2, 3: 3, 99: 3}).items())
+
+
 def test_appends_to_a_partitioned_table_add_only_missing_keys(spark, tmp_path):
     table, schema = StoredTable(spark, str(tmp_path), ["key"], partition_by=["month"]), "month string, key int"
     table.insert_missing(small_frame(spark, [("2013-01", 1)], schema))
