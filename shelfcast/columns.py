@@ -3,7 +3,7 @@
 from shelfcast.config import Calendar
 
 PAIR = ["shop_id", "item_id"]
-# The same keys for joins and windows that sort. Spark sorts fastest when the first key has few ties.
+# The same keys for windows. Spark sorts fastest when the first key has few ties.
 ITEM_FIRST = ["item_id", "shop_id"]
 PAIR_MONTH = ["month_num", *PAIR]
 ITEM_CODES = ["item_category_common", "item_category_code"]

@@ -15,7 +15,7 @@ from shelfcast.functions.dates import in_months, month_label
 from shelfcast.functions.numbers import total
 from shelfcast.operators.dimensions import attach_category, attach_shop_codes
 from shelfcast.operators.history import attach_history, monthly_totals
-from shelfcast.operators.skew import join_summary
+from shelfcast.operators.skew import look_up
 
 DEMAND_SPANS = (3, 6, 12, 34)
 VOLATILITY_SPAN = 12
@@ -50,7 +50,7 @@ def group_means(requests: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def attach(frame: DataFrame, name: str) -> DataFrame:
         keys = DEMAND_GROUPS[name]
-        return join_summary(frame, pairs.groupBy(keys).agg(F.avg("units").alias(name)), keys)
+        return look_up(frame, pairs.groupBy(keys).agg(F.avg("units").alias(name)), keys)
 
     return reduce(attach, DEMAND_GROUPS, requests).select("request_id", *DEMAND_GROUPS)
 
@@ -72,8 +72,8 @@ def last_known_prices(requests: DataFrame, clean: DataFrame, calendar: Calendar)
     source = F.when(F.isnotnull("pair_price"), "pair").when(F.isnotnull("item_price"), "item").otherwise("none")
     price = F.coalesce("pair_price", "item_price")
     return (
-        join_summary(requests, of_pair, PAIR)
-        .transform(join_summary, of_item, ["item_id"])
+        look_up(requests, of_pair, PAIR)
+        .transform(look_up, of_item, ["item_id"])
         .withColumn("month_num", F.coalesce("pair_month", "item_month"))
         .select(
             "request_id",

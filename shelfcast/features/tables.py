@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CODES, ITEM_FIRST, PAIR, units_column
+from shelfcast.columns import CODES, PAIR, units_column
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import RetailData, open_data
 from shelfcast.features.optional import attach_optional_features
 from shelfcast.operators.calendar import label_months
 from shelfcast.operators.cleaning import settle
 from shelfcast.operators.history import attach_history, month_columns, monthly_totals, pivot_history
+from shelfcast.operators.skew import look_up
 
 PREVIEW_ROWS = 5
 
@@ -32,7 +33,7 @@ def request_features(data: RetailData, history: DataFrame | None = None) -> Data
     """
     calendar, months = data.calendar, month_columns(data.calendar, data.calendar.months)
     if history is None:
-        requested = data.monthly.join(data.requests.select(PAIR).distinct(), ITEM_FIRST, "semi")
+        requested = look_up(data.monthly, data.requests.select(PAIR).distinct(), PAIR, "semi")
         history = pivot_history(requested, calendar, calendar.months)
     joined = attach_history(data.with_codes(data.requests), history.selectExpr(*PAIR, *months))
     features = joined.selectExpr(*data.requests.columns, "is_cold", *months, *CODES)
@@ -57,6 +58,6 @@ def shop_city_codes(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def preview_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly quantities of the first five pairs, for a check by eye. Only their lines are shuffled."""
     data, calendar = open_data(spark, data_dir, settings), settings.calendar
-    lines = data.accepted.join(data.pairs.orderBy(PAIR).limit(PREVIEW_ROWS), PAIR, "semi")
+    lines = look_up(data.accepted, data.pairs.orderBy(PAIR).limit(PREVIEW_ROWS), PAIR, "semi")
     history = pivot_history(monthly_totals(settle(lines)), calendar, calendar.months)
     return history.selectExpr(*PAIR, *[units_column(calendar, month) for month in calendar.months]).orderBy(PAIR)

@@ -13,7 +13,7 @@ from shelfcast.functions.dates import in_months
 from shelfcast.functions.numbers import clip, or_zero, total
 from shelfcast.operators.dimensions import attach_category
 from shelfcast.operators.history import selling, units_by
-from shelfcast.operators.skew import join_summary
+from shelfcast.operators.skew import look_up
 
 RECENT_MONTHS = 3
 BASE_MONTHS = 12
@@ -34,10 +34,10 @@ def spread_over_shops(requests: DataFrame, pairs: DataFrame, n_months: int, cap:
     )
     share = F.coalesce(or_zero("shelf_units") / F.col("category_units"), or_zero("overall_share"))
     return (
-        join_summary(requests, item_rates, ["item_id"])
-        .transform(join_summary, categories, [category])
-        .transform(join_summary, shelves, ["shop_id", category])
-        .transform(join_summary, shops, ["shop_id"])
+        look_up(requests, item_rates, ["item_id"])
+        .transform(look_up, categories, [category])
+        .transform(look_up, shelves, ["shop_id", category])
+        .transform(look_up, shops, ["shop_id"])
         .select("request_id", or_zero("item_forecast").alias("item_forecast"), share.alias("shop_share"))
         .withColumn("item_cnt_month", clip(F.col("item_forecast") * F.col("shop_share"), cap))
     )

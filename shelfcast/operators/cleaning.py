@@ -14,7 +14,7 @@ from shelfcast.config import Calendar, Limits, Settings
 from shelfcast.functions.dates import parse_sale_date
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.calendar import date_spellings, label_months
-from shelfcast.operators.skew import join_summary, thin_copies
+from shelfcast.operators.skew import look_up, thin_copies
 from shelfcast.sources.schemas import SALES
 
 
@@ -44,7 +44,8 @@ def place_in_calendar(sales: DataFrame, calendar: Calendar) -> DataFrame:
     One lookup in the calendar's few thousand spellings validates, parses and filters the date. The style
     keeps ``7.3.2014`` and ``07.03.2014`` apart, since lines are copies only if they were written alike.
     """
-    return sales.join(F.broadcast(date_spellings(sales.sparkSession, calendar)), "sale_date").drop("sale_date")
+    spellings = F.broadcast(date_spellings(sales.sparkSession, calendar))
+    return look_up(sales, spellings, ["sale_date"], "inner").drop("sale_date")
 
 
 def accepted_lines(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -97,7 +98,7 @@ def read_dates(sales: DataFrame, calendar: Calendar) -> DataFrame:
     Only the few texts that are not among the calendar's spellings have to be parsed.
     """
     spellings = date_spellings(sales.sparkSession, calendar).drop("date_style")
-    dated = sales.join(F.broadcast(spellings), "sale_date", "left")
+    dated = look_up(sales, F.broadcast(spellings), ["sale_date"])
     return dated.withColumn("sale_day", F.coalesce("sale_day", parse_sale_date(F.col("sale_date"))))
 
 
@@ -119,6 +120,6 @@ def rejected_lines(sales: DataFrame, settings: Settings) -> DataFrame:
 
 def merge_arrivals(known: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataFrame:
     """All distinct accepted lines of the ``keys`` that arrivals touch; ``is_new`` marks those not known before."""
-    touched = join_summary(known, arrivals.select(keys).distinct(), keys, "semi")
+    touched = look_up(known, arrivals.select(keys).distinct(), keys, "semi")
     lines = touched.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
     return lines.groupBy(arrivals.columns).agg(F.bool_and("is_new").alias("is_new"))

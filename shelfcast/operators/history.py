@@ -12,7 +12,7 @@ from shelfcast.columns import PAIR, PAIR_MONTH, price_column, units_column
 from shelfcast.config import Calendar
 from shelfcast.functions.numbers import log_price, total
 from shelfcast.operators.calendar import label_months
-from shelfcast.operators.skew import join_summary
+from shelfcast.operators.skew import look_up
 
 
 def monthly_totals(clean: DataFrame, *more: Column) -> DataFrame:
@@ -92,7 +92,7 @@ def attach_history(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     The history is never broadcast: being mostly zeros, its files are tiny compared with its size in memory.
     """
-    joined = join_summary(requests, history.withColumn("has_history", F.lit(True)).hint("merge"), PAIR)
+    joined = look_up(requests, history.withColumn("has_history", F.lit(True)).hint("merge"), PAIR)
     values = [name for name in history.columns if name not in PAIR]
     return joined.selectExpr(*requests.columns, "has_history IS NULL AS is_cold", *values)
 

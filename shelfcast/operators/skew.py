@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, any share of which may have the same ``keys``, to a ``summary`` with one row per key.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, any share of which may have the same ``keys``, to a ``table`` with one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which a summary
-    that was just aggregated by these keys does not. Joining on the keys' hash as well gives it a shuffle of its
-    own, and makes both sorts cheap. A summary that turns out small is still broadcast.
+    The result is that of a plain equi-join, but the join key is one hash of the keys, for two reasons.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and a table that
+    was just aggregated by the keys would get none. And one integer is much quicker to sort by, or to find in
+    a broadcast table, than a text or two columns. ``between`` confirms a match without becoming a join key.
     """
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+    theirs = {f"table_{key}": F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+    match = F.xxhash64(*keys) == F.xxhash64(*theirs)
+    for key, other in zip(map(F.col, keys), map(F.col, theirs), strict=True):
+        match &= key.between(other, other)
+    return rows.join(table.withColumns(theirs).drop(*keys), match, how).drop(*theirs)
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:

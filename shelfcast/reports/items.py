@@ -11,7 +11,7 @@ from shelfcast.execution import materialize
 from shelfcast.functions.numbers import or_zero
 from shelfcast.functions.text import words
 from shelfcast.operators.history import selling, units_by
-from shelfcast.operators.skew import join_summary
+from shelfcast.operators.skew import look_up
 
 MIN_GAP_DAYS = 14
 LOOK_BACK_DAYS = 28
@@ -53,7 +53,7 @@ def name_families(items: DataFrame, clean: DataFrame) -> DataFrame:
     families = members.groupBy("name_key").agg(
         F.min("item_id").alias("family_id"), F.count("*").alias("family_size"), F.sum("own_units").alias("family_units")
     )
-    related = join_summary(members, families.where("family_size > 1"), ["name_key"], "inner")
+    related = look_up(members, families.where("family_size > 1"), ["name_key"], "inner")
     return related.select("item_id", "family_id", "family_size", "own_units", "family_units")
 
 

@@ -17,7 +17,7 @@ from shelfcast.functions.numbers import total
 from shelfcast.operators.cleaning import drop_copies, nan_as_null
 from shelfcast.operators.dimensions import attach_category_or_unknown
 from shelfcast.operators.ranking import median, quantile, rank_values
-from shelfcast.operators.skew import join_summary
+from shelfcast.operators.skew import look_up
 
 MIN_PRICES = 10
 PRICE_FACTOR = 5
@@ -31,7 +31,7 @@ def odd_prices(clean: DataFrame) -> DataFrame:
     medians = ranked.groupBy("item_id").agg(median("item_price").alias("median_price"))
     price, usual = F.col("item_price"), F.col("median_price")
     side = F.when(price > PRICE_FACTOR * usual, "high").when(PRICE_FACTOR * price < usual, "low")
-    prices = join_summary(ranked.select("item_id", "item_price"), medians, ["item_id"])
+    prices = look_up(ranked.select("item_id", "item_price"), medians, ["item_id"])
     return prices.withColumn("side", side).dropna()
 
 

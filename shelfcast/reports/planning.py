@@ -14,7 +14,7 @@ from shelfcast.functions.numbers import total
 from shelfcast.operators.cleaning import settle
 from shelfcast.operators.frames import flag_listed
 from shelfcast.operators.history import attach_history, unit_series
-from shelfcast.operators.skew import join_summary
+from shelfcast.operators.skew import look_up
 
 REVIEW_MONTHS = 6
 
@@ -25,17 +25,17 @@ def explain_cold_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     items = pairs.select("item_id").distinct().withColumn("known_item", F.lit(True))
     known_shop, known_item = F.col("known_shop"), F.col("known_item")
     reason = F.when(known_shop & known_item, "new_pair").when(known_shop, "new_item").when(known_item, "new_shop")
-    cold = join_summary(join_summary(requests.join(pairs, PAIR, "anti"), shops, ["shop_id"]), items, ["item_id"])
+    cold = look_up(look_up(requests.join(pairs, PAIR, "anti"), shops, ["shop_id"]), items, ["item_id"])
     return cold.select("request_id", *PAIR, reason.otherwise("new_shop_and_item").alias("reason"))
 
 
 def review_overrides(overrides: DataFrame, requests: DataFrame, accepted: DataFrame, calendar: Calendar) -> DataFrame:
     """What becomes of each override, next to its pair's recent sales. Only these pairs' lines are shuffled."""
-    recent = settle(accepted.join(overrides, PAIR, "semi")).groupBy(PAIR).agg(
+    recent = settle(look_up(accepted, overrides, PAIR, "semi")).groupBy(PAIR).agg(
         total("item_cnt_day", in_months(calendar.trailing(1))).alias("last_month_units"),
         (total("item_cnt_day", in_months(calendar.trailing(REVIEW_MONTHS))) / REVIEW_MONTHS).alias("mean_units_6"),
     )
-    requested = requests.join(overrides, PAIR, "semi").groupBy(PAIR).agg(F.count("*").alias("n_requests"))
+    requested = look_up(requests, overrides, PAIR, "semi").groupBy(PAIR).agg(F.count("*").alias("n_requests"))
     figures = ["n_requests", "last_month_units", "mean_units_6"]
     rows = attach_history(overrides, recent).join(requested, PAIR, "left").fillna(0, figures)
     value = F.col("override_cnt")

@@ -12,6 +12,8 @@ PLAN_DEFAULTS = {
     # and runs at a third of the speed. The pivot, a few columns narrower, still gains from being fused.
     "spark.sql.codegen.maxFields": "72",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lines and pairs are nearly all distinct, so the small first-level map of an aggregation would only miss.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Most plans begin with the same cleaning stages. Under one class name they are compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     # A sales line takes about four bytes in Parquet, so a file of a few megabytes is already worth several tasks.

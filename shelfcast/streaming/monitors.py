@@ -15,7 +15,7 @@ from shelfcast.operators.calendar import label_months
 from shelfcast.operators.cleaning import settle
 from shelfcast.operators.frames import exclude_pairs
 from shelfcast.operators.history import selling
-from shelfcast.operators.skew import join_summary
+from shelfcast.operators.skew import look_up
 from shelfcast.sources.stored import StoredTable
 from shelfcast.streaming.feed import Feed
 
@@ -53,7 +53,7 @@ def follow_cap_alerts(feed: Feed, folder: str) -> DataFrame:
 
 def follow_cold_requests(feed: Feed, folder: str) -> DataFrame:
     """Keep a list of the requests without history whose pair has begun to sell. Other pairs take up no state."""
-    cold = materialize(join_summary(feed.data.requests, feed.data.pairs, PAIR, "anti"))
+    cold = materialize(look_up(feed.data.requests, feed.data.pairs, PAIR, "anti"))
     sales = settle(selling(feed.accepted()).join(cold, PAIR, "semi")).groupBy(PAIR).agg(
         F.min("sale_day").alias("first_sale_day"), F.count("*").alias("n_lines"), F.sum("item_cnt_day").alias("units")
     )

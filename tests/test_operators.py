@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast import DEFAULTS, Calendar, Limits, Settings, open_data
 from shelfcast.execution import small_frame
 from shelfcast.features.tables import history_features, request_features
-from shelfcast.operators import cleaning, frames, ranking
+from shelfcast.operators import cleaning, frames, ranking, skew
 from shelfcast.operators.rules import apply_rules
 from shelfcast.operators.shop_merges import final_shop_ids
 from tests.building import data_of, frame_of, rows_of, sale
@@ -142,6 +142,22 @@ def test_shop_merges_follow_long_chains_and_ignore_loops(spark):
     assert rows_of(final_ids, "shop_id", "final_id") == [(shop, 29) for shop in range(29)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_look_up_equals_a_plain_join(spark, how):
+    # Spark's hash skips nulls, so (1, null) and (null, 1) collide.
+    keys = [(1, 1), (1, 2), (2, 1), (1, None), (None, 1), (None, None)]
+    rows = small_frame(spark, [*keys, (1, 1), (3, 3)], "a int, b long")
+    table = small_frame(spark, [(*key, n) for n, key in enumerate([*keys, (2**40, 3)])], "a long, b int, n int")
+    assert rows_of(skew.look_up(rows, table, ["a", "b"], how)) == rows_of(rows.join(table, ["a", "b"], how))
+
+
+def test_thinning_removes_a_flood_of_copies_and_nothing_else(spark):
+    lines = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS item", "'x' AS text")
+    thinned = rows_of(skew.thin_copies(lines))
+    assert set(thinned) == set(rows_of(lines))
+    assert len(thinned) < 20_010
+
+
 @pytest.fixture(scope="class")
 def many_slices(spark):
     """Keep Spark from merging the few rows of a test into one slice."""

@@ -47,7 +47,7 @@ def test_only_the_calendar_is_broadcast_regardless_of_size(spark, small_dir, pla
     cramped = spark.newSession()
     cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(history_features(open_data(cramped, small_dir)))
-    assert re.findall(r"Broadcast\w*Join \[(\w*)", plan) == ["sale_date"]
+    assert re.findall(r"Broadcast\w*Join \[(.*?)\]", plan) == ["xxhash64(sale_date, 42)"]
     assert "item_name" not in plan and "Python" not in plan
 
 

@@ -48,6 +48,20 @@ def test_forecast_parts_are_in_id_order(spark, tmp_path):
     assert [int(line.split(",")[0]) for lines in parts for line in lines[1:]] == list(range(n_rows))
 
 
+def test_a_table_of_numbers_is_plain_csv(spark, tmp_path):
+    rows = [(7, True, None, None), (8, False, 0.0, -1 / 3), (9, None, 1e21, float("-inf"))]
+    table = small_frame(spark, rows, "request_id long, is_cold boolean, units double, price double")
+    write_csv(table.coalesce(1), f"{tmp_path}/numbers")
+    (part,) = tmp_path.glob("numbers/*.csv")
+    assert part.read_text().splitlines() == [
+        "ID,is_cold,units,price",
+        "7,true,,",
+        "8,false,0.0,-0.3333333333333333",
+        "9,,1.0E21,-Infinity",
+    ]
+    assert rows_of(read_csv(spark, str(part), table.schema)) == rows
+
+
 def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     assert folder.latest() is None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from shelfcast.sources.stored import StoredTable
 from shelfcast.sql_text import statements
 from shelfcast.streaming import monitors, tables
 from shelfcast.streaming.feed import STATE_DEFAULTS, Feed
-from tests.building import arrow_table
+from tests.building import arrow_table, sale
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_chain import odd_tables
 
@@ -81,6 +82,12 @@ def test_rejected_lines_reach_the_quarantine_once(spark, courier, odd_dir, tmp_p
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), expected)
 
 
+def test_negative_zero_is_zero_on_the_feed_too(courier, tmp_path):
+    lines = [(number, datetime(2015, 10, 6), *sale(33, 1, 1, units)) for number, units in enumerate([0.0, -0.0])]
+    pq.write_table(arrow_table("sales_feed", lines), courier.inbox / "zeros.parquet")
+    assert tables.follow_clean_sales(courier.feed, f"{tmp_path}/out").count() == 1
+
+
 def test_a_job_leaves_the_session_as_it_found_it(spark, courier, tmp_path):
     assert monitors.follow_lateness(courier.feed, f"{tmp_path}/out").isEmpty()
     assert not spark.streams.active
