@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
 from shelfcast.config import DEFAULTS, Calendar, Settings
-from shelfcast.execution import side_by_side, small_frame
+from shelfcast.execution import side_by_side, small_frame, union_all
 from shelfcast.functions.dates import in_months
 from shelfcast.operators import cleaning, dimensions
 from shelfcast.operators.history import monthly_totals, pivot_history
@@ -116,7 +117,22 @@ class RetailData:
     @derived
     def history(self) -> DataFrame:
         """One row per pair, with a quantity and a log price column per month."""
-        return pivot_history(self.monthly, self.calendar, self.calendar.months)
+        return self.recent_history(self.calendar.n_months)
+
+    def recent_monthly(self, n_months: int) -> DataFrame:
+        """The monthly rows of the last ``n_months`` months, and one empty row in the first month of each older pair.
+
+        That is all a short window needs of the earlier lines, and it spares them the removal of copies.
+        """
+        if n_months >= self.calendar.n_months:
+            return self.monthly
+        is_recent = in_months(self.calendar.trailing(n_months))
+        beginnings = self.accepted.where(~is_recent).groupBy(PAIR).agg(F.min("month_num").alias("month_num"))
+        return union_all([self.monthly.where(is_recent), beginnings])
+
+    def recent_history(self, n_months: int, *more: Column) -> DataFrame:
+        """Every pair of :attr:`history` with only the last ``n_months`` months, and any ``more`` aggregates."""
+        return pivot_history(self.recent_monthly(n_months), self.calendar, self.calendar.months[-n_months:], *more)
 
     @derived
     def item_codes(self) -> DataFrame:

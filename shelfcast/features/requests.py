@@ -99,8 +99,8 @@ def group_demand_features(spark: SparkSession, data_dir: str, settings: Settings
     def placed(frame: DataFrame) -> DataFrame:
         return attach_shop_codes(attach_category(frame, data.items), data.shop_codes)
 
-    last_month = total("item_cnt_day", in_months(data.calendar.trailing(1))).alias("units")
-    return group_means(placed(data.requests), materialize(placed(data.clean.groupBy(PAIR).agg(last_month))))
+    last_month = data.recent_monthly(1).groupBy(PAIR).agg(total("item_cnt_month").alias("units"))
+    return group_means(placed(data.requests), materialize(placed(last_month)))
 
 
 def request_price_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

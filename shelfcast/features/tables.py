@@ -16,12 +16,13 @@ from shelfcast.operators.skew import look_up
 PREVIEW_ROWS = 5
 
 
-def history_features(data: RetailData) -> DataFrame:
-    """What the models learn from: each pair with history, its months and its codes.
+def history_features(data: RetailData, n_months: int | None = None) -> DataFrame:
+    """What the models learn from: each pair with history, its months, all or the last ``n_months``, and its codes.
 
     Optional features are taken as of the month before the last, so that they do not give the label away.
     """
-    coded, calendar = data.with_codes(data.history), data.calendar.before(data.calendar.last)
+    history = data.recent_history(n_months) if n_months else data.history
+    coded, calendar = data.with_codes(history), data.calendar.before(data.calendar.last)
     return attach_optional_features(coded, data.clean, calendar, data.settings.optional_features)
 
 

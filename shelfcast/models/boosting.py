@@ -99,6 +99,7 @@ def fit_best_round(
     validation = train if validation.isEmpty() else pick_features(validation, features, INPUTS)
     budget = min(4 * boosting.patience, boosting.max_rounds)
     while True:
+        log.debug("%d features: growing %d trees", len(features), budget)
         trees = _grow(train, boosting, budget)
         validation_errors = _errors_by_round(trees, validation)
         best, stop = stopping_point(validation_errors, boosting.patience)

@@ -13,7 +13,8 @@ from shelfcast.execution import materialize, scratch_folder
 from shelfcast.functions.numbers import clip, total, weighted_sum
 from shelfcast.models.inputs import assemble, fitting_rows
 from shelfcast.operators.dimensions import attach_category_or_unknown
-from shelfcast.operators.history import unit_series
+from shelfcast.operators.history import as_series
+from shelfcast.operators.skew import look_up
 from shelfcast.sources.stored import StoredTable
 
 LEARNING_MONTHS = 2
@@ -23,18 +24,23 @@ NEIGHBOURS = {"item": ["item_id"], "shop": ["shop_id"], "shelf": ["shop_id", "it
 MEASURES = ("has_history", "units", "selling_pairs", "starting_pairs", "age")
 FEATURES = [f"{group}_{measure}" for group in NEIGHBOURS for measure in MEASURES]
 
+# Features are logs rounded to this step. Pairs then fall into classes, which grow ever fuller with the data.
+LOG_STEP = 0.5
+
 
 def neighbour_activity(known: DataFrame, group: str) -> DataFrame:
     """How a group's pairs sold in the month before ``month_num``, and how old the group is, as logs."""
     before, age = F.col("units_before"), F.col("month_num") - F.col("first_month")
     values = [F.lit(1), total(before), F.count_if(before > 0), F.count_if(age == 1), F.max(age)]
-    named = [F.log1p(value).alias(f"{group}_{measure}") for measure, value in zip(MEASURES, values, strict=True)]
+    logs = [F.rint(F.log1p(value) / LOG_STEP) * LOG_STEP for value in values]
+    named = [log.alias(f"{group}_{measure}") for measure, log in zip(MEASURES, logs, strict=True)]
     return known.groupBy("month_num", *NEIGHBOURS[group]).agg(*named)
 
 
 def cold_pairs(data: RetailData, months: range) -> DataFrame:
     """For each of ``months``, the requested pairs with no line before it, their features and their capped units."""
-    series = materialize(unit_series(data.clean, PAIR, range(months.start - 1, months.stop)))
+    seen = range(months.start - 1, months.stop)
+    series = materialize(as_series(data.recent_monthly(data.calendar.n_months - seen.start), PAIR, seen))
 
     def in_each_month(pairs: DataFrame) -> DataFrame:
         month = F.posexplode(F.lit(list(months))).alias("position", "month_num")
@@ -44,19 +50,23 @@ def cold_pairs(data: RetailData, months: range) -> DataFrame:
         })
 
     known = in_each_month(series).where("first_month < month_num")
-    requested = in_each_month(data.requests.select(PAIR).distinct().join(series, PAIR, "left"))
+    requested = in_each_month(look_up(data.requests.select(PAIR).distinct(), series, PAIR))
     cold = requested.where("first_month IS NULL OR first_month >= month_num")
     for group, keys in NEIGHBOURS.items():
-        cold = cold.join(neighbour_activity(known, group), ["month_num", *keys], "left")
+        cold = look_up(cold, neighbour_activity(known, group), ["month_num", *keys])
     return cold.select(*PAIR_MONTH, "actual", *FEATURES).fillna(0)
 
 
 def expected_units(earlier: DataFrame) -> Column:
-    """A Poisson regression fitted on stored cold pairs. Its effects multiply, as a busy shop and a popular item do."""
+    """A Poisson regression fitted on stored cold pairs. Its effects multiply, as a busy shop and a popular item do.
+
+    The fit reads one weighted row per class of pairs with equal features, which has the same likelihood.
+    """
     if earlier.where("actual > 0").isEmpty():
         return F.lit(0.0)
-    estimator = GeneralizedLinearRegression(family="poisson", labelCol="actual", regParam=1e-3, tol=1e-3)
-    with fitting_rows(earlier, PAIR_MONTH) as rows:
+    classes = earlier.groupBy(FEATURES).agg(F.avg("actual").alias("label"), F.count("*").alias("n_pairs"))
+    estimator = GeneralizedLinearRegression(family="poisson", weightCol="n_pairs", regParam=1e-3, tol=1e-3)
+    with fitting_rows(classes, FEATURES) as rows:
         model = estimator.fit(assemble(rows, FEATURES))
     return F.exp(weighted_sum(FEATURES, model.coefficients.toArray(), model.intercept))
 
@@ -67,7 +77,7 @@ def forecast_cold_pairs(data: RetailData, out_dir: str) -> DataFrame:
     cold = materialize(cold_pairs(data, range(calendar.last - LEARNING_MONTHS, calendar.n_months + 1)))
     scored = cold.withColumn("forecast", clip(expected_units(cold.where(F.col("month_num") < calendar.last)), cap))
 
-    coming = data.requests.join(scored.where(F.col("month_num") == calendar.n_months), PAIR)
+    coming = look_up(data.requests, scored.where(F.col("month_num") == calendar.n_months), PAIR, "inner")
     StoredTable(data.spark, out_dir).replace(
         coming.select("request_id", *PAIR, "forecast"), month=calendar.label(calendar.n_months)
     )

@@ -85,7 +85,7 @@ def learning_frame(history: DataFrame, excluded: DataFrame, settings: Settings)
 
 def learning_frame_of(data: RetailData) -> DataFrame:
     """The :func:`learning_frame` of raw tables."""
-    return learning_frame(history_features(data), data.excluded, data.settings)
+    return learning_frame(history_features(data, max(data.settings.windows)), data.excluded, data.settings)
 
 
 def learning_rows(

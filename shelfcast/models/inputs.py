@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
@@ -61,13 +61,16 @@ def pick_features(assembled: DataFrame, features: Sequence[str], output: str) ->
 
 
 @contextmanager
-def fitting_rows(frame: DataFrame, keys: Sequence[str] = PAIR) -> Iterator[DataFrame]:
-    """Compute ``frame`` once and cache it in an even layout that follows from its ``keys``, so seeded fits repeat."""
+def fitting_rows(frame: DataFrame, keys: Sequence[str] = PAIR, is_stored: bool = False) -> Iterator[DataFrame]:
+    """Cache ``frame`` in an even layout that follows from its ``keys`` and its size, so that seeded fits repeat.
+
+    Unless it ``is_stored``, it is held while its rows are counted, and so is computed only once.
+    """
     # Long fits cut their lineage with checkpoints, which Spark takes only once it knows the shared folder.
     shared_root(frame.sparkSession)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     with ExitStack() as stack:
-        with cached(frame):
+        with nullcontext() if is_stored else cached(frame):
             n_rows = frame.count()
             if not n_rows:
                 raise ValueError("there are no rows to fit a model on")

@@ -45,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int, out_dir: str) -> Data
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        with fitting_rows(profiles, ["item_id"]) as rows:
+        with fitting_rows(profiles, ["item_id"], is_stored=True) as rows:
             model = KMeans(k=n_clusters, predictionCol="cluster_id", maxIter=50, tol=1e-3, seed=1).fit(
                 assemble(rows, SHARES)
             )

@@ -1,6 +1,6 @@
 """Least-squares models: readable benchmarks for the trees, and price elasticities.
 
-An ordinary aggregation reduces each group to its means and covariances, and the model is solved from that
+An ordinary aggregation reduces each group to its sums of products, and the model is solved from that
 one row. A group may therefore hold any share of the data.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, Settings
-from shelfcast.dataset import open_data
+from shelfcast.dataset import RetailData, open_data
 from shelfcast.operators.dimensions import attach_category
 from shelfcast.operators.frames import lag_names, training_frame
 from shelfcast.operators.history import selling
@@ -21,8 +21,8 @@ CATEGORY_LAGS = 3
 CATEGORY_PENALTY = 1.0
 NEGLIGIBLE = 1e-9
 
-# A feature counts as a combination of others once they explain all but this share of its variance.
-COLLINEAR_BELOW = 1e-11
+# A feature counts as a combination of others once they explain all but this share of its sum of squares.
+COLLINEAR_BELOW = 1e-12
 
 
 def _eliminate(matrix: Column, k: Column) -> Column:
@@ -39,26 +39,24 @@ def _eliminate(matrix: Column, k: Column) -> Column:
 def fit_least_squares(frame: DataFrame, features: list[str], by: Sequence[str] = (), penalty: float = 0) -> DataFrame:
     """Regress ``label`` on ``features`` in each group: ``n_rows``, ``intercept``, ``weights`` and ``mse``.
 
-    ``penalty`` times the squared weights is added to the sum of squared errors. Eliminating the features from
-    the covariance matrix leaves the weights in the label's column, and below them the penalised mean error.
+    ``penalty`` times the squared weights is added to the sum of squared errors. Eliminating the terms from
+    the matrix of sums leaves their values in the label's column, and below them the penalised squared error.
     """
-    names, n = [*features, "label"], len(features)
+    factors, n_terms = ["1D", *features, "label"], len(features) + 1
 
     def cell(a: str, b: str) -> str:
-        ridge = f" + {float(penalty)}D / greatest(count(*), 1)" if a == b != "label" else ""
-        return f"covar_pop({min(a, b)}, {max(a, b)}){ridge}"
-
-    matrix = ", ".join(f"array({', '.join(cell(a, b) for b in names)})" for a in names)
-    moments = frame.groupBy(*by).agg(
-        F.count("*").alias("n_rows"), *[F.avg(name).alias(name) for name in names], F.expr(f"array({matrix}) AS system")
-    )
-    solved = F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), "system", _eliminate)
-    weights = [F.col("solution")[k] for k in range(n)]
-    mse = F.col("solution")[n] - penalty * sum(w * w for w in weights) / F.col("n_rows")
-    return moments.where("n_rows > 0").withColumn("solution", F.transform(solved, lambda row: row[n])).select(
+        ridge = f" + {float(penalty)}D" if a == b and a in features else ""
+        return f"sum({min(a, b)} * {max(a, b)}){ridge}"
+
+    matrix = ", ".join(f"array({', '.join(cell(a, b) for b in factors)})" for a in factors)
+    sums = frame.groupBy(*by).agg(F.count("*").alias("n_rows"), F.expr(f"array({matrix}) AS system"))
+    solved = F.aggregate(F.sequence(F.lit(0), F.lit(n_terms - 1)), "system", _eliminate)
+    intercept, *weights, penalised_error = (F.col("solution")[k] for k in range(n_terms + 1))
+    mse = (penalised_error - penalty * sum(w * w for w in weights)) / F.col("n_rows")
+    return sums.where("n_rows > 0").withColumn("solution", F.transform(solved, lambda row: row[n_terms])).select(
         *by,
         "n_rows",
-        (F.col("label") - sum(w * F.col(name) for w, name in zip(weights, features, strict=True))).alias("intercept"),
+        intercept.alias("intercept"),
         F.array(*weights).alias("weights"),
         F.greatest(mse, F.lit(0.0)).alias("mse"),
     )
@@ -80,10 +78,15 @@ def within_item_elasticities(clean: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def lag_frame(data: RetailData, window: int) -> DataFrame:
+    """The window's lags and label for every pair that is not excluded."""
+    return training_frame(data.recent_history(window), data.excluded, data.calendar, window)
+
+
 def linear_lag_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The coefficients of a plain linear model on the shortest window's lags, over all pairs not excluded."""
     data, window = open_data(spark, data_dir, settings), min(settings.windows)
-    fit = fit_least_squares(training_frame(data.history, data.excluded, data.calendar, window), lag_names(window))
+    fit = fit_least_squares(lag_frame(data, window), lag_names(window))
     terms = F.map_from_arrays(F.lit(["intercept", *lag_names(window)]), F.concat(F.array("intercept"), "weights"))
     return fit.select(F.explode(terms).alias("term", "coefficient"))
 
@@ -91,9 +94,8 @@ def linear_lag_model(spark: SparkSession, data_dir: str, settings: Settings = DE
 def category_lag_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One ridge autoregression on three months per category, since demand fades at different speeds."""
     data, lags = open_data(spark, data_dir, settings), range(1, CATEGORY_LAGS + 1)
-    frame = training_frame(data.history, data.excluded, data.calendar, CATEGORY_LAGS + 1)
     fits = fit_least_squares(
-        attach_category(frame, data.items, "inner"),
+        attach_category(lag_frame(data, CATEGORY_LAGS + 1), data.items, "inner"),
         [f"cnt_lag_{lag}" for lag in lags],
         ["item_category_id"],
         CATEGORY_PENALTY,

@@ -17,10 +17,10 @@ from shelfcast.columns import PAIR
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import RetailData, open_data
 from shelfcast.execution import materialize, scratch_folder
-from shelfcast.functions.numbers import or_zero, weighted_sum
+from shelfcast.functions.numbers import weighted_sum
 from shelfcast.models.inputs import assemble, fitting_rows
 from shelfcast.operators.frames import TRAIN, assign_split, exclude_pairs, split_rows
-from shelfcast.operators.history import unit_series
+from shelfcast.operators.history import as_series
 from shelfcast.sources.stored import StoredTable
 
 SIGNALS = [
@@ -35,6 +35,8 @@ SIGNALS = [
     "shop_activity",
 ]
 
+LOOK_BACK_MONTHS = 12
+
 QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
 
 # A group needs a few hundred pairs before its 0.99 quantile means anything.
@@ -44,16 +46,18 @@ PEER_TREE_DEPTH = 8
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def demand_signals(series: DataFrame, month: int) -> DataFrame:
+def demand_signals(series: DataFrame, months: range, month: int) -> DataFrame:
     """What was known of each pair before ``month``, with its units in that month as ``label``.
 
-    An item's or shop's activity is the log share of its pairs that sold in the month before.
+    The ``series`` run over ``months``. An item's or shop's activity is the log share of its pairs that sold in
+    the month before.
     """
-    lags = [or_zero(F.get("units", month - lag)) for lag in range(1, 13)]
+    position = month - months.start
+    lags = [F.col("units")[position - lag] for lag in range(1, LOOK_BACK_MONTHS + 1)]
     sold = [(units > 0).cast("double") for units in lags]
     signals = series.where(F.col("first_month") < month).select(
         *PAIR,
-        F.get("units", month).alias("label"),
+        F.get("units", position).alias("label"),
         (1 + (2 * lags[0] + lags[1] + lags[2]) / 4).alias("level"),
         F.log1p(lags[0]).alias("log_units_1"),
         *[F.log1p(sum(lags[:span]) / span).alias(f"log_mean_{span}") for span in (3, 12)],
@@ -89,7 +93,7 @@ def fit_quantiles(train: DataFrame) -> Scorer:
 
     def score(rows: DataFrame) -> DataFrame:
         # Rounding undoes the error of dividing and multiplying by the level, which would turn 1 into 0.999...
-        values = [F.round(F.col("multiples")[i] * F.col("level"), 9).alias(name) for i, name in enumerate(QUANTILES)]
+        values = [F.expr(f"rint(multiples[{i}] * level * 1e9) / 1e9 AS {name}") for i, name in enumerate(QUANTILES)]
         return tree.transform(assemble(rows, SIGNALS)).join(groups, "peers").select(*rows.columns, *values)
 
     return score
@@ -97,13 +101,13 @@ def fit_quantiles(train: DataFrame) -> Scorer:
 
 def learn_and_look_ahead(data: RetailData, fit: Callable[[DataFrame], Scorer], out_dir: str) -> DataFrame:
     """Fit on the last month's training pairs, store the coming month's scores and return the last month's."""
-    calendar = data.calendar
-    series = materialize(unit_series(data.clean, PAIR, calendar.months))
-    last_month = exclude_pairs(demand_signals(series, calendar.last), data.excluded)
+    calendar, months = data.calendar, data.calendar.trailing(LOOK_BACK_MONTHS + 1)
+    series = materialize(as_series(data.recent_monthly(len(months)), PAIR, months))
+    last_month = exclude_pairs(demand_signals(series, months, calendar.last), data.excluded)
     frame = materialize(assign_split(last_month, data.settings.split))
-    with fitting_rows(split_rows(frame, TRAIN)) as train:
+    with fitting_rows(split_rows(frame, TRAIN), is_stored=True) as train:
         score = fit(train)
-    coming = score(demand_signals(series, calendar.n_months)).drop("label", "level", *SIGNALS)
+    coming = score(demand_signals(series, months, calendar.n_months)).drop("label", "level", *SIGNALS)
     StoredTable(data.spark, out_dir).replace(coming, month=calendar.label(calendar.n_months))
     return score(frame)
 

@@ -14,6 +14,7 @@ from shelfcast.columns import CODES, PAIR, price_column, units_column
 from shelfcast.config import Calendar, Split
 from shelfcast.functions.numbers import stable_draw
 from shelfcast.operators.history import month_columns, unpivot_series
+from shelfcast.operators.skew import look_up
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -29,12 +30,12 @@ def feature_names(window: int, optional: tuple[str, ...] = ()) -> list[str]:
 
 
 def exclude_pairs(frame: DataFrame, excluded: DataFrame) -> DataFrame:
-    return frame.join(excluded.select(PAIR), PAIR, "anti")
+    return look_up(frame, excluded.select(PAIR), PAIR, "anti")
 
 
 def flag_listed(frame: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
     """Add whether each row's pair is in ``listed``, however often."""
-    return frame.join(listed.select(PAIR).distinct().withColumn(flag, F.lit(True)), PAIR, "left").fillna({flag: False})
+    return look_up(frame, listed.select(PAIR).distinct().withColumn(flag, F.lit(True)), PAIR).fillna({flag: False})
 
 
 def trailing_months(wide: DataFrame, calendar: Calendar, window: int) -> DataFrame:

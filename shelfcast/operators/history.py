@@ -36,9 +36,9 @@ def selling(lines: DataFrame) -> DataFrame:
     return lines.where("item_cnt_day > 0")
 
 
-def _month_value(measure: str, month: int) -> str:
-    """SQL for the aggregate that picks one month's ``measure``, 0 if the month has none."""
-    return f"coalesce(max({measure}) FILTER (WHERE month_num = {month}), 0D)"
+def _month_value(measure: str, month: int, gap: str = "0D") -> str:
+    """SQL for the aggregate that picks one month's ``measure``, or ``gap`` if the month has none."""
+    return f"coalesce(max({measure}) FILTER (WHERE month_num = {month}), {gap})"
 
 
 def month_cells(measure: str, months: range, name: Callable[[int], str]) -> list[Column]:
@@ -46,9 +46,9 @@ def month_cells(measure: str, months: range, name: Callable[[int], str]) -> list
     return [F.expr(f"{_month_value(measure, month)} AS {name(month)}") for month in months]
 
 
-def month_array(measure: str, months: range) -> Column:
-    """Aggregate: the ``measure`` of each of ``months`` as an array, with 0 for gaps."""
-    return F.expr(f"array({', '.join(_month_value(measure, month) for month in months)})")
+def month_array(measure: str, months: range, gap: str = "0D") -> Column:
+    """Aggregate: the ``measure`` of each of ``months`` as an array, with the SQL value ``gap`` for months without."""
+    return F.expr(f"array({', '.join(_month_value(measure, month, gap) for month in months)})")
 
 
 def across_months(monthly: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -61,14 +61,15 @@ def across_months(monthly: DataFrame, keys: Sequence[str], *aggregates: Column)
     return monthly.repartition(*(["item_id"] if list(keys) == PAIR else keys)).groupBy(*keys).agg(*aggregates)
 
 
+def as_series(monthly: DataFrame, keys: Sequence[str], months: range) -> DataFrame:
+    """Per ``keys``: the ``first_month`` with a row, and ``item_cnt_month`` as the array ``units`` over ``months``."""
+    first_month, units = F.min("month_num"), month_array("item_cnt_month", months)
+    return across_months(monthly, keys, first_month.alias("first_month"), units.alias("units"))
+
+
 def unit_series(clean: DataFrame, keys: Sequence[str], months: range) -> DataFrame:
-    """Per ``keys``: the ``first_month`` with a line, and ``units`` as an array over ``months``."""
-    return across_months(
-        units_by(clean, "month_num", *keys),
-        keys,
-        F.min("month_num").alias("first_month"),
-        month_array("units", months).alias("units"),
-    )
+    """Lines summed per month and ``keys``, :func:`as_series`."""
+    return as_series(units_by(clean, "month_num", *keys).withColumnRenamed("units", "item_cnt_month"), keys, months)
 
 
 def month_columns(calendar: Calendar, months: range) -> list[str]:

@@ -64,9 +64,9 @@ class RollingHistory:
         self.table = StoredTable(spark, folder)
         self.n_months = n_months
 
-    def start(self, clean: DataFrame, calendar: Calendar) -> None:
-        """Build the table as it stands at the end of ``calendar``."""
-        monthly = monthly_totals(clean.where(in_months(calendar.months)))
+    def start(self, monthly: DataFrame, calendar: Calendar) -> None:
+        """Build the table from monthly rows, as it stands at the end of ``calendar``."""
+        monthly = monthly.where(in_months(calendar.months))
         is_new = (F.min("month_num") == calendar.last).alias("is_new")
         self._save(pivot_history(monthly, calendar, calendar.trailing(self.n_months), is_new), calendar)
 
@@ -105,7 +105,7 @@ def close_last_month(data: RetailData, out_dir: str) -> DataFrame:
     """
     history, calendar = RollingHistory(data.spark, out_dir), data.calendar
     if not history.table.exists():
-        history.start(data.clean, calendar.before(calendar.last))
+        history.start(data.recent_monthly(history.n_months + 1), calendar.before(calendar.last))
     history.close_month(data.clean, calendar)
     return history.table.read()
 

@@ -53,7 +53,7 @@ def value_tails(sales: DataFrame, items: DataFrame, limits: Limits) -> DataFrame
 def item_price_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned lines whose price passes the fixed limit but looks mistyped for its item."""
     data = open_data(spark, data_dir, settings)
-    suspects = data.accepted.join(materialize(odd_prices(data.clean)), ["item_id", "item_price"])
+    suspects = look_up(data.accepted, materialize(odd_prices(data.clean)), ["item_id", "item_price"], "inner")
     return drop_copies(suspects).select("sale_day", *PAIR, "item_price", "median_price", "side")
 
 

@@ -10,6 +10,7 @@ import pytest
 from shelfcast import DEFAULTS, Boosting, Settings, cli, open_data
 from shelfcast.dataset import export_csv, with_starter_lists
 from shelfcast.features.tables import monthly_sales
+from shelfcast.operators.history import monthly_totals
 from shelfcast.plans.clean import store_clean_sales
 from shelfcast.plans.end_to_end import explain_run, run, take_in_late_sales
 from shelfcast.plans.prepare import prepare, prepare_from_csv
@@ -220,13 +221,13 @@ def test_late_sales_merge_alike_in_portions_repeats_and_after_a_crash(spark, odd
 def test_months_are_closed_once_and_in_order(spark, odd_dir, tmp_path):
     clean, calendar = open_data(spark, odd_dir).clean, DEFAULTS.calendar
     rolled, direct = RollingHistory(spark, f"{tmp_path}/rolled"), RollingHistory(spark, f"{tmp_path}/direct")
-    rolled.start(clean, calendar.before(32))
+    rolled.start(monthly_totals(clean), calendar.before(32))
     with pytest.raises(ValueError, match="ends on 2015-08"):
         rolled.close_month(clean, calendar)
     rolled.close_month(clean.where("month_num = 32"), calendar.before(33))
     rolled.close_month(clean.where("month_num = 33"), calendar)
     rolled.close_month(clean.where("false"), calendar)
-    direct.start(clean, calendar)
+    direct.start(monthly_totals(clean), calendar)
     assert rolled.table.properties() == {"ends_on": "2015-10"}
     assert_same_rows(rolled.table.read(), direct.table.read())
 

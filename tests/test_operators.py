@@ -16,9 +16,11 @@ from shelfcast import DEFAULTS, Calendar, Limits, Settings, open_data
 from shelfcast.execution import small_frame
 from shelfcast.features.tables import history_features, request_features
 from shelfcast.operators import cleaning, frames, ranking, skew
+from shelfcast.operators.history import pivot_history
 from shelfcast.operators.rules import apply_rules
 from shelfcast.operators.shop_merges import final_shop_ids
 from tests.building import data_of, frame_of, rows_of, sale
+from tests.comparing import assert_same_rows
 
 NAN = float("nan")
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -107,6 +109,13 @@ def test_scoring_slides_the_window_one_month_forward(spark):
     ]
 
 
+@pytest.mark.parametrize("n_months", [1, 6, 33, 40])
+def test_a_recent_history_is_the_whole_one_without_its_older_columns(spark, odd_dir, n_months):
+    data, first_month = open_data(spark, odd_dir), F.min("month_num").alias("first_month")
+    whole = pivot_history(data.monthly, data.calendar, data.calendar.months, first_month)
+    assert_same_rows(data.recent_history(n_months, first_month), frames.trailing_months(whole, data.calendar, n_months))
+
+
 def test_a_window_cannot_be_longer_than_the_calendar(spark):
     data = data_of(spark)
     with pytest.raises(ValueError, match="reaches back"):
