@@ -37,6 +37,7 @@ class RetailData:
     """Tables stored as ``<folder>/<name>.parquet``. Everything here is a lazy plan.
 
     Frames ``given`` by name take the place of an input table or of a derived one, such as saved codes.
+    Tuning options that the session leaves unset are given the ``PLAN_DEFAULTS``.
     """
 
     spark: SparkSession
@@ -45,6 +46,9 @@ class RetailData:
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     csv_sources: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        fill_in_options(self.spark, PLAN_DEFAULTS)
+
     def path(self, name: str) -> str:
         """Where the folder keeps a table."""
         if self.folder is None:
@@ -148,8 +152,7 @@ class RetailData:
 
 
 def open_data(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> RetailData:
-    """The Parquet tables in ``folder``. Tuning options that the session leaves unset get ``PLAN_DEFAULTS``."""
-    fill_in_options(spark, PLAN_DEFAULTS)
+    """The Parquet tables in ``folder``."""
     return RetailData(spark, str(folder).rstrip("/"), settings)
 
 

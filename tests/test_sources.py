@@ -48,6 +48,13 @@ def test_forecast_parts_are_in_id_order(spark, tmp_path):
     assert [int(line.split(",")[0]) for lines in parts for line in lines[1:]] == list(range(n_rows))
 
 
+def test_special_numbers_are_read_in_both_spellings(spark, tmp_path):
+    lines = [f"1,{item},{text}" for item, text in enumerate(["nan", "NaN", "inf", "Infinity", "-inf", ""])]
+    (tmp_path / "overrides.csv").write_text("\n".join(["shop_id,item_id,override_cnt", *lines]))
+    rows = rows_of(read_csv(spark, f"{tmp_path}/overrides.csv", SCHEMAS["forecast_overrides"]))
+    assert [str(row[2]) for row in rows] == ["nan", "nan", "inf", "inf", "-inf", "None"]
+
+
 def test_a_table_of_numbers_is_plain_csv(spark, tmp_path):
     rows = [(7, True, None, None), (8, False, 0.0, -1 / 3), (9, None, 1e21, float("-inf"))]
     table = small_frame(spark, rows, "request_id long, is_cold boolean, units double, price double")
