@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR
 from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import RetailData, open_data
-from shelfcast.execution import union_all
-from shelfcast.functions.numbers import total
+from shelfcast.execution import materialize, side_by_side
+from shelfcast.functions.numbers import or_zero, total
 from shelfcast.operators.calendar import month_axis
 from shelfcast.operators.frames import exclude_pairs, feature_names
-from shelfcast.operators.history import across_months, month_array, unit_series
+from shelfcast.operators.history import unit_series
+from shelfcast.operators.skew import look_up
 
 # Edges of the bins of monthly units that drift is measured over; a bin includes its upper edge.
 DRIFT_EDGES = (float("-inf"), 0, 1, 2, 5, 20, float("inf"))
@@ -49,10 +51,25 @@ def stability_index(units: Column) -> Column:
     return sum((new - old) * F.log(new / old) for old, new in zip(shares("training"), shares("scoring"), strict=True))
 
 
-def correlation(left: str, right: str) -> Column:
-    """Aggregate: Pearson's correlation, null where either side is constant."""
-    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
-    return F.when(both_vary, F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right)))
+def month_correlations(monthly: DataFrame, labels: DataFrame, n_pairs: int) -> DataFrame:
+    """Per month, how ``cnt`` and ``price`` correlate with the stored ``labels``; null where a side is constant.
+
+    Of the ``n_pairs`` pairs, those without a row count as 0. Their part in the sums follows from their
+    number, so only the rows that exist are read.
+    """
+    n_rows, n_pairs = F.count("*"), max(n_pairs, 1)
+
+    def squared_deviations(value: str) -> Column:
+        return n_rows * (F.var_pop(value) + F.avg(value) ** 2 * (1 - n_rows / n_pairs))
+
+    label_mean, label_deviations = labels.agg(total("label") / n_pairs, or_zero(squared_deviations("label"))).first()
+
+    def correlation(value: str) -> Column:
+        products = n_rows * (F.covar_pop(value, "label") + F.avg(value) * (F.avg("label") - label_mean))
+        return F.try_divide(products, F.sqrt(squared_deviations(value) * label_deviations))
+
+    by_month = look_up(monthly, labels, PAIR).fillna({"label": 0}).groupBy("month_num")
+    return by_month.agg(correlation("item_cnt_month").alias("cnt"), correlation("log_price").alias("price"))
 
 
 def frame_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,15 +122,10 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def lag_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How closely each quantity and price lag follows the label, as a guide to the window lengths."""
     data, calendar = open_data(spark, data_dir, settings), settings.calendar
-    backwards = calendar.months[::-1]
-    series = across_months(
-        exclude_pairs(data.monthly, data.excluded),
-        PAIR,
-        month_array("item_cnt_month", backwards).alias("units"),
-        month_array("log_price", backwards).alias("prices"),
-    )
-    lags = series.selectExpr("units[0] AS label", "prices", "posexplode(units) AS (lag_months, cnt)")
-    values = lags.where("lag_months > 0").selectExpr("lag_months", "label", "cnt", "prices[lag_months] AS price")
-    by_lag = union_all([values, lag_axis(spark, calendar)]).groupBy("lag_months")
-    wide = by_lag.agg(*[correlation(measure, "label").alias(measure) for measure in ("cnt", "price")])
+    monthly = exclude_pairs(data.monthly, data.excluded)
+    last_month = monthly.where(F.col("month_num") == calendar.last).selectExpr(*PAIR, "item_cnt_month AS label")
+    pairs = exclude_pairs(data.pairs, data.excluded)
+    labels, n_pairs = side_by_side(spark, [partial(materialize, last_month), pairs.count])
+    lags = month_correlations(monthly, labels, n_pairs).withColumn("lag_months", calendar.last - F.col("month_num"))
+    wide = lag_axis(spark, calendar).join(lags.drop("month_num"), "lag_months", "left")
     return wide.unpivot("lag_months", None, "measure", "correlation").select("measure", "lag_months", "correlation")

@@ -1,4 +1,4 @@
-"""From raw sales lines to cleaned ones. Every step works on batches and on streams.
+"""From raw sales lines to cleaned ones. The rules work on batches and on streams alike.
 
 Cleaning has two halves. :func:`accepted_lines` applies the rules that judge one line at a time and needs
 no shuffle. :func:`settle` then removes copies and zeroes returns. Work that only asks whether something
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import Calendar, Limits, Settings
+from shelfcast.execution import materialize
 from shelfcast.functions.dates import parse_sale_date
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.calendar import date_spellings, label_months
@@ -119,7 +120,10 @@ def rejected_lines(sales: DataFrame, settings: Settings) -> DataFrame:
 
 
 def merge_arrivals(known: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataFrame:
-    """All distinct accepted lines of the ``keys`` that arrivals touch; ``is_new`` marks those not known before."""
-    touched = look_up(known, arrivals.select(keys).distinct(), keys, "semi")
+    """All distinct accepted lines of the ``keys`` that arrivals touch; ``is_new`` marks those not known before.
+
+    The touched keys are stored first. While they are few, Spark then filters the known lines without a shuffle.
+    """
+    touched = look_up(known, materialize(arrivals.select(keys).distinct()), keys, "semi")
     lines = touched.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
     return lines.groupBy(arrivals.columns).agg(F.bool_and("is_new").alias("is_new"))

@@ -27,6 +27,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -70,19 +72,23 @@ class Feed:
             for query in queries:
                 query.stop()
 
-    def follow(self, totals: DataFrame, apply: Callable[[DataFrame], None], folder: str) -> None:
-        """Hand the rows of a running aggregate that each batch changes to ``apply``.
+    def follow(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str) -> None:
+        """Hand the rows that each batch adds or changes to ``apply``, with the batch's number.
 
-        The rows hold totals so far, not increments, so upserting them again after a restart does no harm.
-        They are computed once and in full beforehand, since Spark saves the state only as they are read.
+        After a restart the last batch may come again, so ``apply`` must be safe to repeat. The rows are
+        computed once and in full beforehand, since Spark saves the state only as they are read.
         """
 
-        def each_batch(rows: DataFrame, _batch_id: int) -> None:
+        def each_batch(rows: DataFrame, batch_id: int) -> None:
             with cached(rows) as changed:
                 if changed.count():
-                    apply(changed)
+                    apply(changed, batch_id)
 
-        self.run({f"{folder}/checkpoint": totals.writeStream.outputMode("update").foreachBatch(each_batch)})
+        self.run({f"{folder}/checkpoint": stream.writeStream.outputMode("update").foreachBatch(each_batch)})
+
+    def no_rows(self, stream: DataFrame) -> DataFrame:
+        """An empty batch of ``stream``, from which a table that nothing has arrived for takes its columns."""
+        return small_frame(self.data.spark, [], stream.schema)
 
     def maintain(
         self,
@@ -93,11 +99,12 @@ class Feed:
     ) -> DataFrame:
         """Keep a running aggregate in the stored table ``<folder>/table``, and return that table.
 
-        ``present`` turns changed rows into the table's rows, and may use any batch operation.
+        ``present`` turns changed rows into the table's rows, and may use any batch operation. The rows hold
+        totals so far, not increments, so upserting them again does no harm.
         """
         table = StoredTable(self.data.spark, f"{folder}/table", keys)
-        self.follow(totals, lambda changed: table.upsert(present(changed)), folder)
-        return table.read() if table.exists() else present(small_frame(self.data.spark, [], totals.schema))
+        self.follow(totals, lambda changed, _: table.upsert(present(changed)), folder)
+        return table.read() if table.exists() else present(self.no_rows(totals))
 
 
 @contextmanager

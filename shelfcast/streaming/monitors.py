@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR, PAIR_MONTH
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import open_data
-from shelfcast.execution import materialize, scratch_folder, union_all
+from shelfcast.execution import cached, materialize, scratch_folder, union_all
 from shelfcast.functions.dates import in_months, parse_sale_date
 from shelfcast.functions.numbers import clip, total
 from shelfcast.operators.calendar import label_months
-from shelfcast.operators.cleaning import settle
+from shelfcast.operators.cleaning import drop_copies, settle
 from shelfcast.operators.frames import exclude_pairs
 from shelfcast.operators.history import selling
 from shelfcast.operators.skew import look_up
@@ -51,17 +51,33 @@ def follow_cap_alerts(feed: Feed, folder: str) -> DataFrame:
     return feed.maintain(months.where(F.col("item_cnt_month") > cap), ["sale_month", *PAIR], folder, alerts)
 
 
-def follow_cold_requests(feed: Feed, folder: str) -> DataFrame:
-    """Keep a list of the requests without history whose pair has begun to sell. Other pairs take up no state."""
-    cold = materialize(look_up(feed.data.requests, feed.data.pairs, PAIR, "anti"))
-    sales = settle(selling(feed.accepted()).join(cold, PAIR, "semi")).groupBy(PAIR).agg(
+def sales_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """The requests whose pair has any of the distinct ``lines``, with their first day, number and units."""
+    sales = lines.groupBy(PAIR).agg(
         F.min("sale_day").alias("first_sale_day"), F.count("*").alias("n_lines"), F.sum("item_cnt_day").alias("units")
     )
+    return look_up(requests, sales, PAIR, "inner")
+
+
+def follow_cold_requests(feed: Feed, folder: str) -> DataFrame:
+    """Keep a list of the requests without history whose pair has begun to sell.
+
+    Only these pairs' lines are remembered, in a table whose key is the whole line, so that a line sent again
+    or a batch repeated changes nothing. They are picked out by batch joins, in which a hot pair can be split.
+    """
+    data, stream = feed.data, selling(feed.accepted())
+    cold = materialize(look_up(data.requests, data.pairs, PAIR, "anti"))
+    seen = StoredTable(data.spark, f"{folder}/lines", stream.columns)
+    watched = StoredTable(data.spark, f"{folder}/table", ["request_id"])
 
-    def per_request(changed: DataFrame) -> DataFrame:
-        return changed.join(cold, PAIR).select("request_id", *changed.columns)
+    def apply(lines: DataFrame, _batch_id: int) -> None:
+        with cached(drop_copies(look_up(lines, cold.select(PAIR).distinct(), PAIR, "semi"))) as arrived:
+            seen.upsert(arrived)
+            touched = look_up(seen.read(), arrived.select(PAIR).distinct(), PAIR, "semi")
+            watched.upsert(sales_per_request(cold, touched))
 
-    return feed.maintain(sales, ["request_id"], folder, per_request)
+    feed.follow(stream, apply, folder)
+    return watched.read() if watched.exists() else sales_per_request(cold, feed.no_rows(stream))
 
 
 def shop_errors(*parts: DataFrame) -> DataFrame:
@@ -86,7 +102,7 @@ def follow_forecast_error(feed: Feed, forecast: DataFrame, month: int, folder: s
     if not errors.exists():
         errors.replace(shop_errors(standing))
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _batch_id: int) -> None:
         actuals.upsert(changed)
         shops = changed.select("shop_id").distinct()
         errors.upsert(shop_errors(*[part.join(shops, "shop_id", "semi") for part in (standing, actuals.read())]))

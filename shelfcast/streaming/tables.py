@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR, UNKNOWN
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import open_data
-from shelfcast.execution import scratch_folder
+from shelfcast.execution import scratch_folder, union_all
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import label_months
 from shelfcast.operators.cleaning import daily_table, rejected_lines, settle
@@ -37,19 +37,39 @@ def follow_monthly_sales(feed: Feed, folder: str) -> DataFrame:
     return feed.maintain(monthly, ["sale_month", *PAIR], folder)
 
 
+def add_to_weeks(lines: DataFrame, codes: DataFrame, *so_far: DataFrame) -> DataFrame:
+    """Lines and units per sliding week and category group, on top of any totals ``so_far``.
+
+    Lines are summed per item and day before the codes are joined, so a hot item brings one row per day.
+    """
+    days = lines.groupBy("item_id", "sale_day").agg(F.count("*").alias("n_lines"), total("item_cnt_day").alias("units"))
+    coded = days.join(codes, "item_id", "left").fillna({"item_category_common": UNKNOWN})
+    week_ends = F.array(*[F.date_add("sale_day", offset) for offset in range(WEEK_DAYS)])
+    weeks = union_all([coded.withColumn("week_end", F.explode(week_ends)), *so_far])
+    return weeks.groupBy("week_end", "item_category_common").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units")
+    )
+
+
 def follow_weekly_demand(feed: Feed, folder: str) -> DataFrame:
     """Keep lines and units per category group and sliding week, which is named by its last day.
 
+    The table is small, and is replaced together with the number of the last batch in it, so none is added twice.
     The group codes are saved at the first start: numbering them afresh later would mix groups up in the totals.
     """
-    codes = StoredTable(feed.data.spark, f"{folder}/item_codes")
+    codes, weeks = (StoredTable(feed.data.spark, f"{folder}/{name}") for name in ("item_codes", "table"))
     if not codes.exists():
         codes.replace(feed.data.item_codes.select("item_id", "item_category_common"))
-    lines = settle(feed.accepted()).join(codes.read(), "item_id", "left").fillna({"item_category_common": UNKNOWN})
-    week_ends = F.array(*[F.date_add("sale_day", days) for days in range(WEEK_DAYS)])
-    keys = ["week_end", "item_category_common"]
-    weeks = lines.withColumn("week_end", F.explode(week_ends)).groupBy(keys)
-    return feed.maintain(weeks.agg(F.count("*").alias("n_lines"), total("item_cnt_day").alias("units")), keys, folder)
+
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        if not weeks.exists():
+            weeks.replace(add_to_weeks(lines, codes.read()), last_batch=batch_id)
+        elif weeks.properties()["last_batch"] < batch_id:
+            weeks.replace(add_to_weeks(lines, codes.read(), weeks.read()), last_batch=batch_id)
+
+    new_lines = settle(feed.accepted())
+    feed.follow(new_lines, apply, folder)
+    return weeks.read() if weeks.exists() else add_to_weeks(feed.no_rows(new_lines), codes.read())
 
 
 def stream_clean_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

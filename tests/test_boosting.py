@@ -147,6 +147,20 @@ def test_large_errors_count_whole_units(spark):
     assert rows_of(large_error_report(small_frame(spark, rows, schema), 50), "residual") == [(-51.2,), (51.0,)]
 
 
+def test_the_layout_for_fitting_survives_other_partitions_and_a_lost_cache(train, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.inputs.MIN_TASK_ROWS", 400)
+
+    def layout(rows) -> list:
+        return rows.select(F.spark_partition_id(), "item_id").collect()
+
+    with fitting_rows(train) as rows:
+        first = layout(rows)
+    with fitting_rows(train.repartition(7)) as rows:
+        assert layout(rows) == first
+        assert layout(rows.unpersist(blocking=True)) == first
+    assert len({task for task, _ in first}) == 4
+
+
 def test_fitting_on_nothing_is_refused(train):
     with pytest.raises(ValueError, match="no rows"), fitting_rows(train.where("false")):
         pass

@@ -12,6 +12,7 @@ from hypothesis.extra.numpy import arrays
 from shelfcast import Calendar
 from shelfcast.columns import PAIR
 from shelfcast.execution import small_frame
+from shelfcast.features.diagnostics import lag_correlations
 from shelfcast.features.windows import train_validation_split
 from shelfcast.forecasts.hierarchy import reconcile_forecasts
 from shelfcast.models.blending import best_blend
@@ -28,7 +29,7 @@ from shelfcast.reports.assortment import (
 )
 from shelfcast.sql_text import statements
 from shelfcast.steps.scoring import mean_squared_error
-from tests.building import write_tables
+from tests.building import rows_of, sale, write_tables
 from tests.comparing import run_sql, select
 
 LAST_YEAR = """
@@ -63,6 +64,14 @@ def test_trend_errors_are_those_of_its_residuals(spark, odd_dir):
         assert (row.n_pairs, row.mse, row.baseline_mse) == pytest.approx(expected)
 
 
+def test_correlations_count_missing_months_as_zero_and_skip_constants(spark, tmp_path):
+    labels = [sale(33, 1, item, units) for item, units in [(1, 4.0), (2, 1.0)]]
+    constant = [sale(32, 1, item, 0.1, price=7.0) for item in (1, 2, 3)]
+    found = lag_correlations(spark, write_tables(tmp_path, daily_sales=[*labels, *constant, sale(31, 1, 2, 5.0)]))
+    expected = pytest.approx(np.corrcoef([4, 1, 0], [0, 5, 0])[0, 1])
+    assert rows_of(found.dropna()) == [("cnt", 2, expected), ("price", 2, expected)]
+
+
 def test_linear_model_is_the_least_squares_solution(spark, data_dir):
     frame = run_sql(data_dir, statements()["training_frame"]).to_pandas().assign(intercept=1.0)
     terms = ["intercept", *lag_names(6)]

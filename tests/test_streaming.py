@@ -16,7 +16,7 @@ from shelfcast.sources.stored import StoredTable
 from shelfcast.sql_text import statements
 from shelfcast.streaming import monitors, tables
 from shelfcast.streaming.feed import STATE_DEFAULTS, Feed
-from tests.building import arrow_table, sale
+from tests.building import arrow_table, sale, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_chain import odd_tables
 
@@ -60,21 +60,42 @@ def test_a_restarted_job_reaches_the_result_of_the_whole_feed(courier, odd_dir,
     assert_same_rows(JOBS[name](courier.feed, f"{tmp_path}/out"), run_sql(odd_dir, statements()[name]))
 
 
-@pytest.mark.parametrize("name", ["stream_monthly_sales", "stream_forecast_error"])
-def test_a_batch_that_dies_after_writing_is_not_counted_twice(courier, odd_dir, tmp_path, monkeypatch, name):
-    upsert = StoredTable.upsert
+@pytest.mark.parametrize(
+    ("name", "method"),
+    [
+        ("stream_monthly_sales", "upsert"),
+        ("stream_forecast_error", "upsert"),
+        ("stream_cold_start_watch", "upsert"),
+        ("stream_weekly_group_demand", "replace"),
+    ],
+)
+@pytest.mark.parametrize("is_first_batch", [True, False])
+def test_a_batch_that_dies_after_writing_is_not_counted_twice(
+    courier, odd_dir, tmp_path, monkeypatch, name, method, is_first_batch
+):
+    write = getattr(StoredTable, method)
+
+    def write_and_die(table, rows, **properties):
+        write(table, rows, **properties)
+        if not table.folder.path.endswith("item_codes"):
+            raise RuntimeError("lost before the batch was committed")
 
-    def write_and_die(table, rows):
-        upsert(table, rows)
-        raise RuntimeError("lost before the batch was committed")
-
-    courier.deliver(0, 1, 2, 3)
+    courier.deliver(0)
+    if not is_first_batch:
+        JOBS[name](courier.feed, f"{tmp_path}/out")
+    courier.deliver(1, 2, 3)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "upsert", write_and_die)
+        patch.setattr(StoredTable, method, write_and_die)
         JOBS[name](courier.feed, f"{tmp_path}/out")
     assert_same_rows(JOBS[name](courier.feed, f"{tmp_path}/out"), run_sql(odd_dir, statements()[name]))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_can_start_before_the_first_delivery(courier, tmp_path, name):
+    silent = write_tables(tmp_path / "silent", **odd_tables() | {"sales_feed": []})
+    assert_same_rows(JOBS[name](courier.feed, f"{tmp_path}/out"), run_sql(silent, statements()[name]))
+
+
 def test_rejected_lines_reach_the_quarantine_once(spark, courier, odd_dir, tmp_path):
     courier.deliver(0, 1, 2, 3)
     tables.follow_clean_sales(courier.feed, f"{tmp_path}/out")
