@@ -81,10 +81,13 @@ def croston(pair_demands: DataFrame, alpha: float) -> DataFrame:
 
 def classify_demand(pair_demands: DataFrame, calendar: Calendar) -> DataFrame:
     """Class each pair by how often it has sold since its first sale and by how much the sizes vary."""
+    # Sums of whole units are exact. A running variance is not, and could tip a value on a rounding boundary.
+    units = F.col("units")
+    excess = F.greatest(F.count("*") * F.sum(units * units) - F.sum(units) ** 2, F.lit(0.0))
     measures = pair_demands.groupBy(PAIR).agg(
         F.count("*").cast("int").alias("selling_months"),
         F.round((calendar.n_months - F.min("month_num")) / F.count("*"), 9).alias("mean_interval"),
-        F.round(F.var_pop("units") / F.avg("units") ** 2, 9).alias("cv2"),
+        F.round(excess / F.sum(units) ** 2, 9).alias("cv2"),
     )
     frequent, steady = F.col("mean_interval") < FREQUENT_BELOW, F.col("cv2") < STEADY_BELOW
     pattern = F.when(frequent & steady, "smooth").when(frequent, "erratic").when(steady, "intermittent")

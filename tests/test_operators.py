@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import statistics
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate, product
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast import DEFAULTS, Calendar, Limits, Settings, open_data
 from shelfcast.execution import small_frame
 from shelfcast.features.tables import history_features, request_features
+from shelfcast.forecasts.smoothing import classify_demand
 from shelfcast.operators import cleaning, frames, ranking, skew
 from shelfcast.operators.history import pivot_history
 from shelfcast.operators.rules import apply_rules
@@ -145,6 +147,15 @@ def test_forecast_rules_apply_in_order(spark):
     assert [value for _, value in forecast] == pytest.approx([20 / 3, 3, 430, 0, 0, 0])
 
 
+def test_variation_exactly_on_a_rounding_boundary_is_rounded_up(spark):
+    sizes = [4, 5, 13, 20, 15, 12, 8, 4, 3, 2, 4, 2, 2, 4, 4, 6, 5, 2, 3, 2, 3, 1, 4]
+    demands = small_frame(
+        spark, [(1, 1, *demand) for demand in enumerate(sizes)], "shop_id int, item_id int, month_num int, units double"
+    )
+    assert statistics.pvariance(map(Fraction, sizes)) / Fraction(sum(sizes), len(sizes)) ** 2 == 0.7294921875
+    assert classify_demand(demands, DEFAULTS.calendar).first().cv2 == 0.729492188
+
+
 def test_shop_merges_follow_long_chains_and_ignore_loops(spark):
     chain = [(shop, shop + 1) for shop in range(29)]
     final_ids = final_shop_ids(frame_of(spark, "shop_merges", [*chain, (50, 51), (51, 52), (52, 51)]))
