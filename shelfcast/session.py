@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 PLAN_DEFAULTS = {
     # Split the partition of a hot shop, item or pair in a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Fused into one method, a join or projection as wide as a feature table is too large for the JVM to compile,
-    # and runs at a third of the speed. The pivot, a few columns narrower, still gains from being fused.
-    "spark.sql.codegen.maxFields": "72",
+    # Fused into one method, a join or projection as wide as a feature table runs several times as slowly as it
+    # does operator by operator. The pivot itself, with two keys and 68 months, is the widest step worth fusing.
+    "spark.sql.codegen.maxFields": "70",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lines and pairs are nearly all distinct, so the small first-level map of an aggregation would only miss.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
