@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.session import fill_in_options
 from shelfcast.sources import filesystem
 
 MAX_CONCURRENT_JOBS = 8
@@ -23,6 +25,8 @@ TASKS_PER_CORE = 3
 
 Result = TypeVar("Result")
 
+_interim_folders: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, as ``spark.checkpoint.dir`` names it. Checkpoints go there too.
@@ -52,13 +56,45 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a shared scratch table, which is removed when the application ends.
+    """Compute ``frame`` once into a shared scratch table, which lasts until :func:`release` or the application's end.
 
     This cuts the lineage in a way that survives lost executors. Later joins also learn the table's true
     size, so Spark broadcasts it while it is small and shuffles it once it is not.
     """
-    spark = frame.sparkSession
-    return save_table(frame, f"{filesystem.temporary_folder(spark, shared_root(spark))}/rows")
+    folder = filesystem.TemporaryFolder(frame.sparkSession, shared_root(frame.sparkSession))
+    stored = save_table(frame, f"{folder.path}/rows")
+    _interim_folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the scratch tables that :func:`materialize` returned, once no plan needs them. Other frames are left."""
+    for frame in frames:
+        if frame in _interim_folders:
+            _interim_folders.pop(frame).remove()
+
+
+def supersede(stored: DataFrame, successor: DataFrame) -> DataFrame:
+    """One step of a loop: materialize ``successor``, then release the table that it replaces."""
+    result = materialize(successor)
+    release(stored)
+    return result
+
+
+@contextmanager
+def options_while(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Inside the block, give ``defaults`` to the options that the session leaves unset."""
+    filled = fill_in_options(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a query's shuffle files go when it ends, not at some later garbage collection."""
+    return options_while(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 @contextmanager

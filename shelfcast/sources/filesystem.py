@@ -56,10 +56,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name inside ``parent``. That folder alone is removed when the application ends."""
-    path = f"{parent}/interim-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made under a new name inside ``parent``. That folder alone is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/interim-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
