@@ -49,10 +49,6 @@ def with_computed(
     return frame.withColumn(holder, results).withColumns({name: F.col(holder)[name] for name in fields.names})
 
 
-def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` in a row, and the offsets between which each text lies."""
     wide = texts.cast(pa.large_binary())

@@ -21,7 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Columns, as_numpy, bytes_of, offsets_of, text_or_empty, texts_from, with_computed
+from shelfcast.llm.batches import Columns, as_numpy, bytes_of, offsets_of, texts_from, with_computed
+from shelfcast.llm.expressions import text_or_empty
 
 # Splits a text into contractions, words, numbers, punctuation and white space. No token crosses such a piece.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Columns, as_numpy, offsets_of, portions, text_or_empty, with_computed
+from shelfcast.llm.batches import Columns, as_numpy, offsets_of, portions, with_computed
+from shelfcast.llm.expressions import text_or_empty
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4

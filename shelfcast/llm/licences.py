@@ -18,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.batches import Columns, bytes_of, offsets_of, runs, text_or_empty, texts_from, with_computed
+from shelfcast.llm.batches import Columns, bytes_of, offsets_of, runs, texts_from, with_computed
+from shelfcast.llm.expressions import text_or_empty
 from shelfcast.llm.licence_texts import NAMES, TEMPLATES
 from shelfcast.llm.words import Parts, words_of
 

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.batches import Columns, as_numpy, count_characters, text_or_empty, with_computed
+from shelfcast.llm.batches import Columns, as_numpy, count_characters, with_computed
+from shelfcast.llm.expressions import text_or_empty
 from shelfcast.llm.words import Parts, lines_of, words_of
 
 SYMBOLS = "#*$%&|<>"

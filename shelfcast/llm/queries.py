@@ -7,14 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.execution import materialize
 from shelfcast.llm.bpe import Vocabulary, encode_texts
+from shelfcast.llm.embedding_dedup import find_near_vectors
 from shelfcast.llm.language import fit_language_model, identify_languages
 from shelfcast.llm.licences import scan_licences
 from shelfcast.llm.line_rules import clean_lines
+from shelfcast.llm.minhash import MinHash, find_near_duplicates
+from shelfcast.llm.mixing import cyclic_weights, mix_sources
+from shelfcast.llm.pii import ENTITY_KINDS, sanitise
+from shelfcast.llm.quality_model import fit_rule_ensemble, with_statistics
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 BARE_NAME_SCORE = 0.5
+GOOD_QUALITY_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +47,23 @@ def token_digests() -> list[Column]:
     ]
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's entities per kind, a digest of their spans, and all ``spans`` with those of revealing terms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in ENTITY_KINDS],
+        F.sha2(listed(of_kinds(*ENTITY_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter of them marked ``held_out``."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
@@ -47,6 +71,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group, where vectors of one label link at a cosine of 0.98."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of good quality, by rules learned without the labels of the fifth marked ``held_out``."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    measured = materialize(with_statistics(texts).drop("text")).withColumn("held_out", in_fold(0, 5))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label")).distinct()
+    model = fit_rule_ensemble(measured.where(~F.col("held_out")).join(labels, "doc_id"))
+    scored = measured.select("doc_id", "held_out", model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY_SCORE).cast("int"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded with the multilingual vocabulary and decoded again."""
     docs = read_table(spark, data_dir, "documents")
@@ -60,6 +99,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the corpus's size takes, if its sources weigh 1, 2, 3 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, cyclic_weights(docs)).words_taken()
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents survive line-first cleaning, with the counts behind each verdict."""
     return clean_lines(read_table(spark, data_dir, "documents")).select(
@@ -89,3 +134,8 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.concat(named, quoted)).alias("labels"),
         F.coalesce(F.array_max("notices.coverage"), name_score).alias("score"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if their sets of 3-word shingles have a similarity of 0.85."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=3, similarity=0.85))

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import as_numpy, bytes_of, offsets_of, run_bounds, runs, text_or_empty
+from shelfcast.llm.batches import as_numpy, bytes_of, offsets_of, run_bounds, runs
+from shelfcast.llm.expressions import text_or_empty
 from shelfcast.llm.words import Parts, combine, window_hashes, words_of
 
 BLOCK_BYTES = 4 << 20

@@ -11,8 +11,6 @@ from xxhash import xxh3_64_intdigest
 
 from shelfcast.llm.batches import as_numpy, offsets_of
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # The odd multipliers of the SplitMix64 generator.
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -102,7 +100,7 @@ def _parts(lists: pa.ListArray, keep_empty: bool) -> Parts:
 
 
 def words_of(texts: pa.Array) -> Parts:
-    """The matches of ``WORD``: whatever stands between ASCII white space. A null text has none."""
+    """Whatever stands between ASCII white space. A null text has none."""
     return _parts(pc.ascii_split_whitespace(texts), keep_empty=False)
 
 
