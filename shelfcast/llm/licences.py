@@ -53,12 +53,13 @@ class SuffixAutomaton:
     def __init__(self, sequences: Sequence[Sequence[int]]):
         self.moves: list[dict[int, int]] = [{}]
         self.links, self.lengths = [-1], [0]
-        prefixes = []
+        self.finals, prefixes = [], []
         for number, sequence in enumerate(sequences):
             state = 0
             for end, symbol in enumerate(sequence, 1):
                 state = self._extend(state, symbol)
                 prefixes.append((state, number, end))
+            self.finals.append(state)
 
         self.ends: list[list[tuple[int, int]]] = [[] for _ in self.moves]
         for state, number, end in prefixes:
@@ -95,6 +96,12 @@ class SuffixAutomaton:
             self.links[new] = self._successor(state, symbol)
         return new
 
+    def whole_sequences(self, state: int) -> Iterator[int]:
+        """The sequences that, from start to end, are a suffix of the longest string of ``state``."""
+        while state > 0:
+            yield from (number for number, final in enumerate(self.finals) if final == state)
+            state = self.links[state]
+
     def matching_statistics(self, places: list[int], symbols: list[int]) -> Iterator[tuple[int, int, int]]:
         """The end, length and state of the longest match up to each place. Places left out hold unknown symbols."""
         moves, links, lengths = self.moves, self.links, self.lengths
@@ -129,8 +136,8 @@ class _Scanner:
         self.labels, self.sizes, self.alphabet = [label for label, _ in entries], words.total().tolist(), words.distinct
         self.automaton = SuffixAutomaton([words.codes[words.owners == n].tolist() for n in range(len(entries))])
 
-        n_names, ends = len(settings.names), self.automaton.ends
-        self.names_at = [[n for n, end in state if n < n_names and end == self.sizes[n]] for state in ends]
+        n_names, ends, whole = len(settings.names), self.automaton.ends, self.automaton.whole_sequences
+        self.names_at = [[n for n in whole(state) if n < n_names] for state in range(len(ends))]
         self.templates_at = [[(n, end) for n, end in state if n >= n_names] for state in ends]
         self.shortest = min([settings.min_match, *self.sizes[:n_names]])
 
