@@ -95,11 +95,13 @@ def spanning_links(members: DataFrame, matcher: Matcher, slice_weight: int) -> D
     within = materialize(_connect_tiles(sliced.withColumns(alone), matcher))
 
     unled = within.where("NOT is_led").select("group", F.col("node").alias("id"), "root")
-    of_several = members.join(groups.where("n_slices > 1"), "group").join(unled, ["group", "id"], "left")
-    marked = of_several.withColumns({"node": F.coalesce("root", "leader"), "is_probe": F.col("root").isNotNull()})
-    parts = materialize(marked.where("is_probe").groupBy("group").agg(n_slices.alias("n_parts")))
+    marked = members.join(groups.where("n_slices > 1"), "group").join(unled, ["group", "id"], "left")
+    parts = materialize(marked.where("root IS NOT NULL").groupBy("group").agg(n_slices.alias("n_parts")))
+    # Every member waits in its own slice for all parts of the strays, and a stray also visits every slice as a probe.
     tiled = (
         marked.join(parts, "group")
+        .withColumn("node", F.coalesce("root", "leader"))
+        .withColumn("is_probe", F.explode(F.expr("if(root IS NULL, array(false), array(false, true))")))
         .withColumn("slice", _one_or_all("n_slices", F.col("is_probe"), "slice"))
         .withColumn("part", _one_or_all("n_parts", ~F.col("is_probe"), "part"))
     )
