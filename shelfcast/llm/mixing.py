@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import materialize, release
 from shelfcast.llm.expressions import let, text_or_empty
-from shelfcast.operators.ranking import number_rows, running_totals
+from shelfcast.operators.ranking import running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 SHUFFLE_ROUNDS = 48
 TICKETS_PER_ROW = 10_000
 
+# The table with one row per source is sorted by one task and broadcast, so its size is checked.
+MAX_SOURCES = 1_000_000
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -64,11 +67,18 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), fingerprint.alias("fingerprint"))
 
 
+def _per_source(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    if stored.count() > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources cannot each be given a weight; group them first")
+    return stored
+
+
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """Each ``source`` with a ``weight`` taken in turn from ``cycle``, in code point order with null last."""
-    sources = materialize(docs.select(F.col("source").cast("string")).distinct())
-    ranked = number_rows(sources, [F.col("source").asc_nulls_last()], "rank")
-    return ranked.select("source", F.lit(list(cycle))[F.col("rank") % len(cycle)].cast("double").alias("weight"))
+    sources = _per_source(docs.select(F.col("source").cast("string")).distinct())
+    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    return sources.select("source", F.lit(list(cycle))[rank % len(cycle)].cast("double").alias("weight"))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
@@ -77,18 +87,19 @@ def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     Sources reach their caps in the order of cap per weight. Assuming that just the first few do gives a level
     that is never too high and is right for one such assumption, so the true level is the highest of them.
     """
-    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
-    shares = usable.groupBy(_stream().alias("stream")).agg(F.sum("weight").cast("double").alias("weight"))
+    cap, weight = F.col("source_size") * settings.max_epochs, F.col("weight")
+    usable = weights.where((weight > 0) & (weight < math.inf))
+    shares = usable.groupBy(_stream().alias("stream")).agg(F.sum(weight).cast("double").alias("weight"))
     sizes = sized.groupBy("stream").agg(F.sum("size").alias("source_size"))
-    sources = materialize(sizes.join(shares, "stream", "left"))
-    total = settings.total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    sources = _per_source(sizes.join(shares, "stream", "left").fillna({"weight": 0.0}))
 
-    cap, weight = F.col("source_size") * settings.max_epochs, F.col("weight")
-    filling = running_totals(sources.where("weight > 0"), [cap / weight, "stream"], {"caps": cap, "weights": weight})
-    words_left, weight_left = total - (F.col("caps_upto") - cap), F.expr("weights_total - weights_upto + weight")
-    level = filling.agg(F.max(words_left / F.greatest(weight_left, weight))).first()[0] or 0.0
-    target = F.least(cap.cast("double"), level * F.coalesce(weight, F.lit(0.0)))
-    return sources.select("stream", "source_size", target.alias("target"))
+    fill_order = F.struct(F.try_divide(cap, weight), "stream")
+    capped_before = F.when(weight > 0, F.sum(F.when(weight > 0, cap)).over(Window.orderBy(fill_order)) - cap)
+    words_left = settings.total_share * F.sum("source_size").over(Window.partitionBy()) - capped_before
+    weight_left = F.sum(weight).over(Window.orderBy(fill_order.desc()))
+    levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
+    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
+    return levels.select("stream", "source_size", F.least(cap.cast("double"), level * weight).alias("target"))
 
 
 def _shard_counts(targets: DataFrame, settings: MixSettings) -> DataFrame:
@@ -102,7 +113,10 @@ def _shard_counts(targets: DataFrame, settings: MixSettings) -> DataFrame:
     owed = quotas.withColumn("n_blocks", F.expr(f"(source_size + {length - 1}) div {length}")).withColumn(
         "n_tickets", F.expr(f"quota div source_size * n_blocks + (quota % source_size + {length - 1}) div {length}")
     )
-    ranges = running_totals(owed, ["stream"], {"tickets": F.col("n_tickets")})
+    ranges = owed.withColumns({
+        "tickets_upto": F.sum("n_tickets").over(Window.orderBy("stream")),
+        "tickets_total": F.sum("n_tickets").over(Window.partitionBy()),
+    })
     firsts = F.expr(f"explode(sequence(tickets_upto - n_tickets, tickets_upto - 1, {TICKETS_PER_ROW}))")
     n_tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tickets = ranges.withColumn("first", firsts).repartition(n_tasks, "first").withColumn(
@@ -153,7 +167,7 @@ class Mixture:
         """Each input row's ``size``, its source's size and ``target``, and the words ``taken``, repeats counted."""
         place = ["stream", "start", "size"]
         taken = self.pieces.groupBy(place).agg(F.sum("n_words").alias("taken"))
-        joined = self.packed.join(self.targets, "stream").join(taken, place, "left")
+        joined = self.packed.join(F.broadcast(self.targets), "stream").join(taken, place, "left")
         return joined.selectExpr("identity.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken")
 
     def blocks(self) -> DataFrame:
