@@ -53,13 +53,12 @@ class SuffixAutomaton:
     def __init__(self, sequences: Sequence[Sequence[int]]):
         self.moves: list[dict[int, int]] = [{}]
         self.links, self.lengths = [-1], [0]
-        self.finals, prefixes = [], []
+        prefixes = []
         for number, sequence in enumerate(sequences):
             state = 0
             for end, symbol in enumerate(sequence, 1):
                 state = self._extend(state, symbol)
                 prefixes.append((state, number, end))
-            self.finals.append(state)
 
         self.ends: list[list[tuple[int, int]]] = [[] for _ in self.moves]
         for state, number, end in prefixes:
@@ -96,11 +95,14 @@ class SuffixAutomaton:
             self.links[new] = self._successor(state, symbol)
         return new
 
-    def whole_sequences(self, state: int) -> Iterator[int]:
-        """The sequences that, from start to end, are a suffix of the longest string of ``state``."""
-        while state > 0:
-            yield from (number for number, final in enumerate(self.finals) if final == state)
+    def alignments(self, state: int, shortest: int) -> list[tuple[int, int, int]]:
+        """Where the sequences hold a long enough suffix of the strings of ``state``: sequence, end and most length."""
+        lengths: dict[tuple[int, int], int] = {}
+        while state > 0 and self.lengths[state] >= shortest:
+            for place in self.ends[state]:
+                lengths.setdefault(place, self.lengths[state])
             state = self.links[state]
+        return [(*place, length) for place, length in lengths.items()]
 
     def matching_statistics(self, places: list[int], symbols: list[int]) -> Iterator[tuple[int, int, int]]:
         """The end, length and state of the longest match up to each place. Places left out hold unknown symbols."""
@@ -116,6 +118,13 @@ class SuffixAutomaton:
             yield end, length, state
 
 
+class _Match(NamedTuple):
+    end: int
+    start: int
+    entry: int
+    entry_end: int
+
+
 class _Chain(NamedTuple):
     n_matched: int
     start: int
@@ -135,11 +144,9 @@ class _Scanner:
         words = _licence_words(pa.array([text for _, text in entries], pa.string()))
         self.labels, self.sizes, self.alphabet = [label for label, _ in entries], words.total().tolist(), words.distinct
         self.automaton = SuffixAutomaton([words.codes[words.owners == n].tolist() for n in range(len(entries))])
-
-        n_names, ends, whole = len(settings.names), self.automaton.ends, self.automaton.whole_sequences
-        self.names_at = [[n for n in whole(state) if n < n_names] for state in range(len(ends))]
-        self.templates_at = [[(n, end) for n, end in state if n >= n_names] for state in ends]
-        self.shortest = min([settings.min_match, *self.sizes[:n_names]])
+        self.n_names = len(settings.names)
+        self.shortest = min([settings.min_match, *self.sizes[: self.n_names]])
+        self.alignments = [self.automaton.alignments(state, self.shortest) for state in range(len(self.automaton.ends))]
 
     def __call__(self, texts: pa.Array) -> Columns:
         words = _licence_words(texts)
@@ -151,38 +158,43 @@ class _Scanner:
         mentions, notices = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
         for run in runs(owners):
             statistics = self.automaton.matching_statistics(places[run].tolist(), symbols[run].tolist())
-            matches = [match for match in statistics if match[1] >= self.shortest]
+            matches = self._matches(statistics)
             mentions[owners[run.start]], notices[owners[run.start]] = self._mentions(matches), self._notices(matches)
         return {"n_words": words.total(), "mentions": mentions, "notices": notices}
 
-    def _mentions(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int]]:
-        found = [
-            (self.labels[name], end - self.sizes[name])
-            for end, length, state in matches
-            for name in self.names_at[state]
-            if self.sizes[name] <= length
-        ]
-        return sorted(found, key=lambda mention: mention[1])
-
-    def _chains(self, matches: list[tuple[int, int, int]]) -> dict[int, list[_Chain]]:
-        """Per template, the best chain that ends with each long match which the next word does not prolong."""
-        longest = {end - length: (end, state) for end, length, state in matches if length >= self.settings.min_match}
+    def _matches(self, statistics: Iterator[tuple[int, int, int]]) -> list[_Match]:
+        """The matches with each licence text that no word on either side prolongs, in the order of their ends."""
+        latest = {}
+        for end, longest, state in statistics:
+            if longest >= self.shortest:
+                for entry, entry_end, most in self.alignments[state]:
+                    start = end - min(longest, most)
+                    latest[entry, start, entry_end - end] = _Match(end, start, entry, entry_end)
+        return sorted(latest.values())
+
+    def _mentions(self, matches: list[_Match]) -> list[tuple[str, int]]:
+        whole = [(start, entry) for end, start, entry, _ in matches if end - start == self.sizes[entry]]
+        return [(self.labels[entry], start) for start, entry in sorted(whole) if entry < self.n_names]
+
+    def _chains(self, matches: list[_Match]) -> dict[int, list[_Chain]]:
+        """Per template, the best chain that ends with each of its long matches."""
         chains: dict[int, list[_Chain]] = defaultdict(list)
-        for start, (end, state) in longest.items():
+        for end, start, template, template_end in matches:
             length = end - start
-            for template, template_end in self.templates_at[state]:
-                best = _Chain(length, start, end, template_end)
-                for earlier in reversed(chains[template]):
-                    if start - earlier.end > self.settings.max_gap:
-                        break
-                    advance = template_end - earlier.template_end
-                    gain = min(length, end - earlier.end, advance)
-                    if gain > 0 and advance - length <= self.settings.max_gap:
-                        best = max(best, _Chain(earlier.n_matched + gain, earlier.start, end, template_end))
-                chains[template].append(best)
+            if template < self.n_names or length < self.settings.min_match:
+                continue
+            best = _Chain(length, start, end, template_end)
+            for earlier in reversed(chains[template]):
+                if start - earlier.end > self.settings.max_gap:
+                    break
+                advance = template_end - earlier.template_end
+                gain = min(length, end - earlier.end, advance)
+                if gain > 0 and advance - length <= self.settings.max_gap:
+                    best = max(best, _Chain(earlier.n_matched + gain, earlier.start, end, template_end))
+            chains[template].append(best)
         return chains
 
-    def _notices(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+    def _notices(self, matches: list[_Match]) -> list[tuple[str, int, int, float]]:
         """The chains that cover enough. Where they overlap, the one with most matched less missed words stands."""
         spans = []
         for template, chains in self._chains(matches).items():

@@ -50,6 +50,12 @@ def test_every_template_is_told_from_its_relatives(spark):
         assert found[number]["notices"] == [whole]
 
 
+def test_a_template_is_found_inside_a_longer_match_with_another(spark):
+    text = 'Licensed under the Apache License, Version 2.0 (the "License").'
+    (row,) = records(scan_licences(docs_of(spark, [(1, text)])))
+    assert row["notices"] == [{"label": "apache-2.0", "start": 3, "end": 8, "coverage": 1.0}]
+
+
 def test_matches_are_chained_across_edits_but_only_in_order(spark):
     tokens = dict(TEMPLATES)["mit"].split()
     edited = tokens[:20] + ["for", "Example", "Widgets"] + tokens[22:50] + tokens[53:]
