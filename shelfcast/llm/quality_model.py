@@ -50,6 +50,7 @@ def _measure(texts: pa.Array) -> Columns:
     words, lines = words_of(texts), lines_of(texts)
     lengths = words.each(pc.utf8_length(words.distinct))
     has_word = lines.each(pc.not_equal(pc.ascii_trim_whitespace(lines.distinct), ""))
+    has_sentence = lines.each(pc.match_substring_regex(lines.distinct, SENTENCE_END))
     n_words, n_characters, n_lines = (
         np.maximum(total, 1) for total in (words.total(), words.total(lengths), lines.total(has_word))
     )
@@ -65,7 +66,7 @@ def _measure(texts: pa.Array) -> Columns:
         "symbol_share": count_characters(texts, SYMBOLS) / n_characters,
         "digit_share": count_characters(texts, string.digits) / n_characters,
         "exclamation_share": count_characters(texts, "!?") / n_characters,
-        "sentence_line_share": lines.total(lines.each(pc.match_substring_regex(lines.distinct, SENTENCE_END))) / n_lines,
+        "sentence_line_share": lines.total(has_sentence) / n_lines,
         "duplicate_line_share": lines.total(lines.seen_before() & has_word) / n_lines,
     }
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.execution import small_frame
 
 # Null, empty, blank and letterless texts, white space within and beyond ASCII, and characters of four bytes.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "12345 !?", "one", "a\xa0b c\x1cd\x85e \x00f", "﻿😀 İß 𝒜𝒷 ΣΑΣ\r\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "12345 !?", "one", "a\xa0b c\x1cd\x85e \x00f", "\ufeff😀 İß 𝒜𝒷 ΣΑΣ\r\n"]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """

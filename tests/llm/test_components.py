@@ -15,7 +15,8 @@ def test_components_equal_union_find(spark):
     links = chain + hub + scattered + hub[:5] + [(700, 700)]
     found = records(connected_components(docs_of(spark, [*links, (None, 800), (801, None)], "x long, y long")))
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert sorted(tuple(row.values()) for row in found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    followers = [(node, root) for node, root in sorted(expected.items()) if node != root]
+    assert sorted(tuple(row.values()) for row in found) == followers
 
 
 def test_no_links(spark):

@@ -51,9 +51,9 @@ def replaced(text: str, spans: list[dict]) -> str:
 
 def test_entities_equal_plain_patterns_on_odd_rows(spark, assert_no_python):
     draw = random.Random(1)
-    atoms = ["a@b.c", "_", "@", ".", " ", "-", "+1", "(", "255", "256", "0007", "1.2.3.4", "4111 1111 1111 1111", "😀", "\n"]
+    atoms = [*"_@. -(😀\n", "a@b.c", "+1", "255", "256", "0007", "1.2.3.4", "4111 1111 1111 1111"]
     texts = [
-        *ODD_TEXTS, "a@b.c_d@e.f", "😀﻿a@b.c﻿é +4222222222222", "1.2.3.256 1.2.3.4.5 00000000000255.0.0.0",
+        *ODD_TEXTS, "a@b.c_d@e.f", "😀\ufeffa@b.c\ufeffé +4222222222222", "1.2.3.256 1.2.3.4.5 00000000000255.0.0.0",
         "99999999999999999999.1.1.1", "4111-1111-1111-1112", "+1 234 5678", "+1 234 56789",
         prose(1, 150_000) + " late@example.org" * 3000, "1 " * 50_000 + "x 10.0.0.1",
         *("".join(draw.choices(atoms, k=draw.randint(1, 12))) for _ in range(600)),
