@@ -17,8 +17,10 @@ from shelfcast.dataset import RetailData, csv_paths, with_csv_tables, with_start
 from shelfcast.models.cold_start import forecast_cold_pairs
 from shelfcast.models.experiments import tune_settings
 from shelfcast.models.uncertainty import store_demand_quantiles, store_sale_chances
-from shelfcast.plans import end_to_end, upkeep, uploads
-from shelfcast.plans.clean import store_clean_sales
+from shelfcast.plans import end_to_end, release, upkeep, uploads
+from shelfcast.plans.category_codes import update_category_codes
+from shelfcast.plans.clean import store_clean_sales, with_clean_table
+from shelfcast.plans.forecast_review import score_forecast_file
 from shelfcast.plans.request_grid import store_request_grid
 from shelfcast.plans.validate import validate
 from shelfcast.session import get_session
@@ -31,10 +33,13 @@ from shelfcast.streaming.feed import Feed
 BATCH_JOBS = {
     "rescore": end_to_end.take_in_late_sales,
     "explain": end_to_end.explain_run,
+    "release": release.train_and_release,
+    "forecast": release.forecast_with_release,
     "validate": validate,
     "clean": store_clean_sales,
     "load-sales": uploads.load_uploaded_sales,
     "load-catalog": uploads.load_uploaded_items,
+    "extend-codes": update_category_codes,
     "merge-late": upkeep.merge_feed,
     "close-month": upkeep.close_last_month,
     "request-grid": store_request_grid,
@@ -67,6 +72,8 @@ def _data(spark: SparkSession, options: argparse.Namespace) -> RetailData:
         raise SystemExit(f"unknown tables {sorted(unknown)}; choose from {', '.join(SCHEMAS)}")
     paths = (csv_paths(spark, options.data) if options.data else {}) | dict(options.csv)
     data = with_csv_tables(RetailData(spark, options.data, _settings(spark, options)), paths)
+    if options.clean:
+        data = with_clean_table(data, options.clean)
     return with_starter_lists(data) if options.starter_lists else data
 
 
@@ -78,6 +85,12 @@ def _batch(job: Callable[[RetailData, str], DataFrame], spark: SparkSession, opt
     job(_data(spark, options), options.out).show(truncate=60)
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    data = _data(spark, options)
+    month = data.calendar.number(options.month) if options.month else data.calendar.last
+    score_forecast_file(data, options.file, month, options.out).show(truncate=60)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     FEED_JOBS[options.job](Feed(_data(spark, options), options.interval), options.out)
 
@@ -101,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[session])
     job.add_argument("--data", help="folder with the inputs, each as <table>.csv or <table>.parquet")
     job.add_argument("--csv", action="append", default=[], nargs=2, metavar=("TABLE", "PATH"), help="one table's file")
+    job.add_argument("--clean", metavar="FOLDER", help="read cleaned lines from this output of the clean command")
     job.add_argument("--starter-lists", action="store_true", help="use the built-in list for each missing one")
     job.add_argument("--out", required=True, help="folder for the job's outputs")
 
@@ -115,6 +129,11 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[job], help=function.__doc__.splitlines()[0].replace("``", ""))
         command.set_defaults(action=partial(_batch, function))
 
+    command = commands.add_parser("score", parents=[job], help="Score a forecast file against its month's sales.")
+    command.add_argument("file", help="the forecast, as a CSV file or a folder of parts")
+    command.add_argument("--month", metavar="YYYY-MM", help="the month it was made for; by default the calendar's last")
+    command.set_defaults(action=_score)
+
     command = commands.add_parser("follow", parents=[job], help="Keep a table current from the sales feed.")
     command.add_argument("job", choices=FEED_JOBS)
     command.add_argument("--interval", help="keep running with this trigger, such as '5 minutes'")

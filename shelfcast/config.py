@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, is_dataclass, replace
 from datetime import date
 
 OPTIONAL_FEATURES = ("peak_price", "peak_log_price", "newness")
+TASK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,11 @@ class Calendar:
         """The month as ``yyyy-MM``."""
         return f"{self.first_day(month):%Y-%m}"
 
+    def number(self, label: str) -> int:
+        """The reverse of :meth:`label`."""
+        start, day = self.first_day(), date.fromisoformat(f"{label}-01")
+        return (day.year - start.year) * 12 + day.month - start.month
+
     def trailing(self, n_months: int) -> range:
         """The last ``n_months`` months. Numbers are negative where they reach back before the start."""
         return range(self.n_months - n_months, self.n_months)
@@ -71,7 +77,11 @@ class Split:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Size, sampling and stopping rule of one boosted tree model."""
+    """Size, sampling and stopping rule of one boosted tree model.
+
+    Spark samples rows task by task, so ``task_rows`` shapes the model just as ``seed`` does. A fit runs thousands of
+    short jobs: choose it so that the pairs make a few tasks per core.
+    """
 
     max_leaves: int = 127
     learning_rate: float = 0.005
@@ -82,12 +92,13 @@ class Boosting:
     min_leaf_rows: int = 20
     max_bins: int = 255
     seed: int = 1
+    task_rows: int = TASK_ROWS
     log_every: int = 50
 
     @property
     def max_depth(self) -> int:
-        """Spark grows trees level by level, so the leaf budget becomes the nearest whole depth."""
-        return max(1, round(math.log2(self.max_leaves)))
+        """Spark grows trees level by level. This many levels fit the budget, with 2^n - 1 leaves taken as 2^n."""
+        return max(1, math.floor(math.log2(self.max_leaves + 1)))
 
 
 @dataclass(frozen=True)
@@ -134,5 +145,5 @@ class Settings:
 
 DEFAULTS = Settings()
 
-# Few small trees at a high rate: the budget of the model reports, which should answer in seconds.
+# Few small trees at a high rate: the budget of trial runs and model reports, which should answer in seconds.
 QUICK = Settings(boosting=Boosting(max_leaves=16, learning_rate=0.3, max_rounds=12))

@@ -15,6 +15,7 @@ from shelfcast.execution import side_by_side, small_frame, union_all
 from shelfcast.functions.dates import in_months
 from shelfcast.operators import cleaning, dimensions
 from shelfcast.operators.history import monthly_totals, pivot_history
+from shelfcast.operators.shop_merges import final_shop_ids, merge_overrides, replace_shop_ids
 from shelfcast.session import PLAN_DEFAULTS, fill_in_options
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import read_csv, write_csv
@@ -62,7 +63,21 @@ class RetailData:
         return self.path(name) if self.folder and filesystem.exists(self.spark, self.path(name)) else None
 
     def table(self, name: str) -> DataFrame:
-        """An input table in its declared schema. A hand-kept list that does not exist is empty."""
+        """An input table as the jobs see it. With ``merge_shops``, every table of pairs has the shops' final ids."""
+        rows = self.raw(name)
+        if self.settings.merge_shops and name == "forecast_overrides":
+            return merge_overrides(rows, self.final_ids)
+        return self.under_final_ids(rows) if set(PAIR) <= set(SCHEMAS[name].names) else rows
+
+    def under_final_ids(self, rows: DataFrame) -> DataFrame:
+        return replace_shop_ids(rows, self.final_ids) if self.settings.merge_shops else rows
+
+    @cached_property
+    def final_ids(self) -> DataFrame:
+        return final_shop_ids(self.raw("shop_merges"))
+
+    def raw(self, name: str) -> DataFrame:
+        """An input table as it came, in its declared schema. A hand-kept list that does not exist is empty."""
         if name in self.given:
             return self.given[name]
         if name in HAND_KEPT and not self.stored_at(name):
@@ -193,5 +208,5 @@ def with_starter_lists(data: RetailData) -> RetailData:
 def export_csv(data: RetailData, folder: str, names: Sequence[str] = RAW_INPUTS) -> dict[str, str]:
     """Write tables as CSV folders and return their paths."""
     paths = {name: f"{folder}/{name}.csv" for name in names}
-    side_by_side(data.spark, [partial(write_csv, data.table(name), path) for name, path in paths.items()])
+    side_by_side(data.spark, [partial(write_csv, data.raw(name), path) for name, path in paths.items()])
     return paths

@@ -10,7 +10,14 @@ from shelfcast.dataset import RetailData, open_data
 from shelfcast.features.optional import attach_optional_features
 from shelfcast.operators.calendar import label_months
 from shelfcast.operators.cleaning import settle
-from shelfcast.operators.history import attach_history, month_columns, monthly_totals, pivot_history
+from shelfcast.operators.history import (
+    attach_months,
+    compact_history,
+    compact_months,
+    month_columns,
+    monthly_totals,
+    pivot_history,
+)
 from shelfcast.operators.skew import look_up
 
 PREVIEW_ROWS = 5
@@ -29,14 +36,15 @@ def history_features(data: RetailData, n_months: int | None = None) -> DataFrame
 def request_features(data: RetailData, history: DataFrame | None = None) -> DataFrame:
     """What the models score: each request, its pair's months and its codes, cold or not.
 
-    The months come from a stored ``history`` if there is one. Otherwise only the requested pairs are pivoted.
+    The months come from a stored ``history`` if there is one. Else only those of requested pairs are gathered.
     The codes are looked up first, while the rows are narrow.
     """
     calendar, months = data.calendar, month_columns(data.calendar, data.calendar.months)
     if history is None:
-        requested = look_up(data.monthly, data.requests.select(PAIR).distinct(), PAIR, "semi")
-        history = pivot_history(requested, calendar, calendar.months)
-    joined = attach_history(data.with_codes(data.requests), history.selectExpr(*PAIR, *months))
+        compact = compact_months(look_up(data.monthly, data.requests.select(PAIR).distinct(), PAIR, "semi"))
+    else:
+        compact = compact_history(history, calendar)
+    joined = attach_months(data.with_codes(data.requests), compact, calendar)
     features = joined.selectExpr(*data.requests.columns, "is_cold", *months, *CODES)
     return attach_optional_features(features, data.clean, calendar, data.settings.optional_features)
 

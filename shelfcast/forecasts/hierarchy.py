@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import open_data
-from shelfcast.execution import cached, materialize
+from shelfcast.execution import cached, materialize, release
 from shelfcast.functions.dates import in_months
 from shelfcast.functions.numbers import clip, or_zero, total
 from shelfcast.operators.dimensions import attach_category
@@ -58,9 +58,10 @@ def fit_proportionally(pairs: DataFrame, n_passes: int) -> DataFrame:
         factor = ratio(F.sum("target").over(item), F.sum(base * F.col("shop_factor")).over(item))
         return rows.join(shop_factors, "shop_id").withColumn("scaled", base * factor).drop("shop_factor")
 
-    latest = materialize(pairs.select("shop_id").distinct().withColumn("shop_factor", F.lit(1.0)))
+    latest = previous = pairs.select("shop_id").distinct().withColumn("shop_factor", F.lit(1.0))
     with cached(pairs.repartition("item_id").sortWithinPartitions("item_id")) as by_item:
         for _ in range(n_passes):
+            release(previous)
             previous = latest
             shops = scaled_to_items(by_item, previous).groupBy("shop_id")
             latest = materialize(shops.agg(ratio(F.sum("target"), F.sum("scaled")).alias("shop_factor")))

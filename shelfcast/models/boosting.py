@@ -7,7 +7,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 INPUTS = "model_inputs"
 
 CHECKPOINT_EVERY = 25
+PROBE_PATIENCES = 4
+
+# Spark fits every tree but the first to this multiple of the residual.
+GRADIENT_SCALE = 2
 
 
 class RoundError(NamedTuple):
@@ -76,9 +80,10 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | N
     return best, None
 
 
-def later_tree_weight(boosting: Boosting) -> float:
-    """The weight of every tree but the first. Spark fits them to twice the residual, hence the half."""
-    return boosting.learning_rate / 2
+def round_budgets(boosting: Boosting) -> list[int]:
+    """The lengths of the fits to try in turn: a probe, if it is at most a quarter of the limit, and the limit."""
+    probe = PROBE_PATIENCES * boosting.patience
+    return [probe, boosting.max_rounds] if 4 * probe <= boosting.max_rounds else [boosting.max_rounds]
 
 
 def fit_all_rounds(train: DataFrame, features: Sequence[str], boosting: Boosting) -> BoostedModel:
@@ -92,20 +97,19 @@ def fit_best_round(
 ) -> BoostedModel:
     """Fit ``label`` on assembled ``features`` until validation stops improving, and keep the best round's model.
 
-    Spark's own early stopping gives up at the first setback, and a fit cannot be resumed. So the number of
-    rounds is doubled until patience runs out within it. Without validation rows the training error decides.
+    Spark's own early stopping gives up at the first setback, and a fit cannot be resumed. So a short probe
+    is fitted first, and one to the limit only if patience outlasts it. Without validation rows the training error
+    decides.
     """
     train = pick_features(train, features, INPUTS)
     validation = train if validation.isEmpty() else pick_features(validation, features, INPUTS)
-    budget = min(4 * boosting.patience, boosting.max_rounds)
-    while True:
+    for budget in round_budgets(boosting):
         log.debug("%d features: growing %d trees", len(features), budget)
         trees = _grow(train, boosting, budget)
         validation_errors = _errors_by_round(trees, validation)
         best, stop = stopping_point(validation_errors, boosting.patience)
-        if stop or budget == boosting.max_rounds:
+        if stop:
             break
-        budget = min(2 * budget, boosting.max_rounds)
 
     curve = list(map(RoundError, _errors_by_round(trees, train), validation_errors))[:stop]
     for number in range(boosting.log_every, len(curve) + 1, boosting.log_every):
@@ -121,7 +125,7 @@ def _grow(train: DataFrame, boosting: Boosting, n_rounds: int) -> GBTRegressionM
         maxDepth=boosting.max_depth,
         maxBins=boosting.max_bins,
         minInstancesPerNode=boosting.min_leaf_rows,
-        stepSize=later_tree_weight(boosting),
+        stepSize=boosting.learning_rate / GRADIENT_SCALE,
         subsamplingRate=boosting.row_fraction,
         featureSubsetStrategy=str(float(boosting.feature_fraction)),
         checkpointInterval=CHECKPOINT_EVERY,
@@ -141,13 +145,24 @@ def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) ->
 
 
 def saved_nodes(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
-    """The nodes of the model saved at ``path``, numbered within each tree in pre-order. Leaves have no feature."""
-    return spark.read.parquet(f"{path}/trees/data").select(
+    """The nodes of the model saved at ``path``, numbered within each tree in pre-order.
+
+    A row goes ``left`` if its feature is at most ``threshold``, and its prediction is the sum of ``tree_weight`` times
+    the ``value`` of its leaves. A value is a mean residual, and ``gain`` is how much a split lowers the summed squared
+    residuals of the rows that its tree has sampled. Leaves have no children, feature, threshold or gain.
+    """
+    nodes = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData.*")
+    weights = spark.read.parquet(f"{path}/trees/treesMetadata").toDF("treeID", "metadata", "weight")
+    scale = F.when(F.col("treeID") == 0, 1).otherwise(GRADIENT_SCALE)
+    of_split = partial(F.when, F.col("leftChild") >= 0)
+    return nodes.join(weights, "treeID").select(
         F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.prediction").alias("value"),
-        F.get(F.lit(list(features)), "nodeData.split.featureIndex").alias("feature_name"),
-        F.expr("nodeData.gain * nodeData.impurityStats[0]").alias("gain"),
+        (F.col("weight") * scale).alias("tree_weight"),
+        F.col("id").alias("node"),
+        of_split(F.col("leftChild")).alias("left"),
+        of_split(F.col("rightChild")).alias("right"),
+        (F.col("prediction") / scale).alias("value"),
+        F.get(F.lit(list(features)), "split.featureIndex").alias("feature_name"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        of_split(F.expr("gain * impurityStats[0]") / scale**2).alias("gain"),
     )

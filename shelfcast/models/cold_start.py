@@ -17,7 +17,8 @@ from shelfcast.operators.history import as_series
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.stored import StoredTable
 
-LEARNING_MONTHS = 2
+# The request list fits the present assortment best, so a month counts half as much for each such span back.
+HALF_LIFE_MONTHS = 6.0
 
 # The groups whose sales speak for a pair that has none of its own.
 NEIGHBOURS = {"item": ["item_id"], "shop": ["shop_id"], "shelf": ["shop_id", "item_category_id"]}
@@ -57,25 +58,27 @@ def cold_pairs(data: RetailData, months: range) -> DataFrame:
     return cold.select(*PAIR_MONTH, "actual", *FEATURES).fillna(0)
 
 
-def expected_units(earlier: DataFrame) -> Column:
+def expected_units(earlier: DataFrame, weight: Column) -> Column:
     """A Poisson regression fitted on stored cold pairs. Its effects multiply, as a busy shop and a popular item do.
 
     The fit reads one weighted row per class of pairs with equal features, which has the same likelihood.
     """
     if earlier.where("actual > 0").isEmpty():
         return F.lit(0.0)
-    classes = earlier.groupBy(FEATURES).agg(F.avg("actual").alias("label"), F.count("*").alias("n_pairs"))
-    estimator = GeneralizedLinearRegression(family="poisson", weightCol="n_pairs", regParam=1e-3, tol=1e-3)
+    mean = F.sum(weight * F.col("actual")) / F.sum(weight)
+    classes = earlier.groupBy(FEATURES).agg(mean.alias("label"), F.sum(weight).alias("weight"))
+    estimator = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, tol=1e-3)
     with fitting_rows(classes, FEATURES) as rows:
         model = estimator.fit(assemble(rows, FEATURES))
     return F.exp(weighted_sum(FEATURES, model.coefficients.toArray(), model.intercept))
 
 
-def forecast_cold_pairs(data: RetailData, out_dir: str) -> DataFrame:
-    """Learn from the months just before the last, store the coming month's forecast and return the last month's."""
-    calendar, cap = data.calendar, data.settings.cap
-    cold = materialize(cold_pairs(data, range(calendar.last - LEARNING_MONTHS, calendar.n_months + 1)))
-    scored = cold.withColumn("forecast", clip(expected_units(cold.where(F.col("month_num") < calendar.last)), cap))
+def forecast_cold_pairs(data: RetailData, out_dir: str, half_life_months: float = HALF_LIFE_MONTHS) -> DataFrame:
+    """Learn from all months between the first and the last, store the coming month's forecast and return the last's."""
+    calendar, month = data.calendar, F.col("month_num")
+    cold = materialize(cold_pairs(data, range(1, calendar.n_months + 1)))
+    expected = expected_units(cold.where(month < calendar.last), 0.5 ** ((calendar.last - month) / half_life_months))
+    scored = cold.withColumn("forecast", clip(expected, data.settings.cap))
 
     coming = look_up(data.requests, scored.where(F.col("month_num") == calendar.n_months), PAIR, "inner")
     StoredTable(data.spark, out_dir).replace(

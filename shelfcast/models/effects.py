@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import open_data
-from shelfcast.execution import cached, materialize
+from shelfcast.execution import cached, materialize, supersede
 from shelfcast.operators.history import selling, units_by
 
 EFFECT_MONTHS = 12
@@ -35,7 +35,8 @@ def solve_shop_effects(observations: DataFrame, penalty: float) -> DataFrame:
     start = remainders.groupBy("shop_id").agg(F.count("*").alias("n_pairs"), F.sum("remainder").alias("residual"))
     effect, residual, direction, response = map(F.col, ("effect", "residual", "direction", "response"))
     scale = F.col("n_pairs") + penalty
-    shops = materialize(start).withColumns({"effect": F.lit(0.0), "direction": residual / scale})
+    stored = materialize(start)
+    shops = stored.withColumns({"effect": F.lit(0.0), "direction": residual / scale})
 
     def sizes(state: DataFrame) -> tuple[float, float]:
         return state.agg(F.sum(residual**2), F.sum(residual**2 / scale)).fillna(0).first()
@@ -48,10 +49,11 @@ def solve_shop_effects(observations: DataFrame, penalty: float) -> DataFrame:
         pushed = observations.join(shops.select("shop_id", "direction"), "shop_id")
         remainders = pushed.withColumn("remainder", _unexplained_by_item(direction, penalty))
         responses = remainders.groupBy("shop_id").agg(F.sum("remainder").alias("response"))
-        shops = materialize(shops.join(responses, "shop_id").withColumn("response", response + penalty * direction))
+        penalised = shops.join(responses, "shop_id").withColumn("response", response + penalty * direction)
+        stored = supersede(stored, penalised)
 
-        stride = progress / shops.agg(F.sum(direction * response)).first()[0]
-        shops = shops.withColumns({"effect": effect + stride * direction, "residual": residual - stride * response})
+        stride = progress / stored.agg(F.sum(direction * response)).first()[0]
+        shops = stored.withColumns({"effect": effect + stride * direction, "residual": residual - stride * response})
         previous = progress
         squared_residual, progress = sizes(shops)
         shops = shops.withColumn("direction", residual / scale + progress / previous * direction).drop("response")

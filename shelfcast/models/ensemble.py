@@ -89,11 +89,11 @@ def learning_frame_of(data: RetailData) -> DataFrame:
 
 
 def learning_rows(
-    frame: DataFrame, features: Sequence[str], keys: Sequence[str] = PAIR
+    frame: DataFrame, features: Sequence[str], boosting: Boosting, keys: Sequence[str] = PAIR
 ) -> AbstractContextManager[DataFrame]:
     """Cache a split frame's keys, codes, labels and assembled ``features`` for the many passes of a fit."""
     rows = assemble_sparse(frame, features).select(*keys, *CODES, "split_name", "label", "features")
-    return fitting_rows(rows, keys)
+    return fitting_rows(rows, keys, boosting.task_rows)
 
 
 def fit_models(rows: DataFrame, feature_sets: Sequence[Sequence[str]], boosting: Boosting) -> list[BoostedModel]:
@@ -107,7 +107,7 @@ def fit_model(
     frame: DataFrame, features: Sequence[str], boosting: Boosting, keys: Sequence[str] = PAIR
 ) -> BoostedModel:
     """A single model, fitted on the training rows of a split frame."""
-    with learning_rows(frame, features, keys) as rows:
+    with learning_rows(frame, features, boosting, keys) as rows:
         return fit_models(rows, [features], boosting)[0]
 
 
@@ -119,7 +119,7 @@ def fitted_ensemble(frame: DataFrame, settings: Settings) -> Iterator[tuple[Ense
     ``residual``. Inside the block they come from the rows that the fit has cached.
     """
     feature_sets = [frames.feature_names(window, settings.optional_features) for window in settings.windows]
-    with learning_rows(frame, max(feature_sets, key=len)) as rows:
+    with learning_rows(frame, max(feature_sets, key=len), settings.boosting) as rows:
         models = fit_models(rows, feature_sets, settings.boosting)
         ensemble = Ensemble(dict(zip(settings.windows, models, strict=True)), settings)
         yield ensemble, add_residuals(ensemble.score(rows), settings.windows)

@@ -11,16 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR
+from shelfcast.columns import CODES, PAIR, UNKNOWN
+from shelfcast.config import TASK_ROWS
 from shelfcast.execution import cached, shared_root
 
-# A fit runs hundreds of short Spark jobs, so tasks should be neither tiny nor too large to cache.
-MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 1_000_000
-
 
 def _as_number(feature: str) -> str:
-    """SQL for a feature as a double. A missing code is 0, in training just as in the scoring frames.
+    """SQL for a feature as a double. A missing code is -1, which no real one equals; any other gap is 0.
 
     Prices are cut to single precision: their last bits depend on the order in which a mean was summed,
     and would otherwise move the trees' split points from one run to the next. A garbled month number can
@@ -30,7 +27,7 @@ def _as_number(feature: str) -> str:
         feature = f"float({feature})"
     elif feature == "newness":
         feature = "least(newness, 1e300)"
-    return f"coalesce(double({feature}), 0D)"
+    return f"coalesce(double({feature}), {UNKNOWN if feature in CODES else 0}D)"
 
 
 def assemble(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -61,20 +58,22 @@ def pick_features(assembled: DataFrame, features: Sequence[str], output: str) ->
 
 
 @contextmanager
-def fitting_rows(frame: DataFrame, keys: Sequence[str] = PAIR, is_stored: bool = False) -> Iterator[DataFrame]:
-    """Cache ``frame`` in an even layout that follows from its ``keys`` and its size, so that seeded fits repeat.
+def fitting_rows(
+    frame: DataFrame, keys: Sequence[str] = PAIR, task_rows: int = TASK_ROWS, is_stored: bool = False
+) -> Iterator[DataFrame]:
+    """Cache ``frame`` in tasks of about ``task_rows`` rows, dealt and ordered by ``keys``.
 
-    Unless it ``is_stored``, it is held while its rows are counted, and so is computed only once.
+    Nothing about the cluster enters this layout, so a seeded fit gives the same model on any number of cores.
+    Unless the frame ``is_stored``, it is held while its rows are counted, and so is computed only once.
     """
     # Long fits cut their lineage with checkpoints, which Spark takes only once it knows the shared folder.
     shared_root(frame.sparkSession)
-    cores = frame.sparkSession.sparkContext.defaultParallelism
     with ExitStack() as stack:
         with nullcontext() if is_stored else cached(frame):
             n_rows = frame.count()
             if not n_rows:
                 raise ValueError("there are no rows to fit a model on")
-            n_tasks = max(min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS))
+            n_tasks = math.ceil(n_rows / task_rows)
             rows = stack.enter_context(cached(frame.repartition(n_tasks, *keys).sortWithinPartitions(*keys)))
             rows.count()
         yield rows

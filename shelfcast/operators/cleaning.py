@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import Calendar, Limits, Settings
 from shelfcast.execution import materialize
-from shelfcast.functions.dates import parse_sale_date
+from shelfcast.functions.dates import in_months, month_number, parse_sale_date
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.calendar import date_spellings, label_months
 from shelfcast.operators.skew import look_up, thin_copies
 from shelfcast.sources.schemas import SALES
 
+PROVENANCE = ("date_style", "returned_units")
+
 
 def nan_as_null(sales: DataFrame) -> DataFrame:
     """The six sale columns, with null for NaN. Adding 0 turns -0 into 0, which a stream's state would tell apart."""
@@ -89,28 +91,43 @@ def settle(accepted: DataFrame) -> DataFrame:
 
 
 def daily_table(clean: DataFrame, calendar: Calendar) -> DataFrame:
-    """Cleaned lines in the layout in which they are published."""
-    return label_months(clean.select("sale_day", "month_num", *SALES.names[1:]), calendar)
+    """Cleaned lines in the layout in which they are stored. The ``PROVENANCE`` tells lines apart that look alike."""
+    return label_months(clean.select("sale_day", "month_num", *SALES.names[1:], *PROVENANCE), calendar)
+
+
+def from_daily_table(stored: DataFrame, calendar: Calendar) -> DataFrame:
+    """The reverse of :func:`daily_table`. A filter on ``month_num`` becomes one on the partitions of ``sale_month``."""
+    month = month_number(F.col("sale_month").cast("date"), calendar)
+    return stored.withColumn("month_num", month).where(in_months(calendar.months)).drop("sale_month")
+
+
+def restore_returns(clean: DataFrame) -> DataFrame:
+    """The reverse of :func:`zero_returns`."""
+    return clean.withColumn("item_cnt_day", F.col("item_cnt_day") - F.col("returned_units")).drop("returned_units")
 
 
 def read_dates(sales: DataFrame, calendar: Calendar) -> DataFrame:
-    """Keep every line and add ``sale_day``, null for a bad date, and ``month_num``, null outside the calendar.
+    """Keep every line and add ``sale_day``, null for a bad date, and ``month_num`` and ``date_style``.
 
-    Only the few texts that are not among the calendar's spellings have to be parsed.
+    The last two are null outside the calendar. Only the few texts that are not among its spellings are parsed.
     """
-    spellings = date_spellings(sales.sparkSession, calendar).drop("date_style")
-    dated = look_up(sales, F.broadcast(spellings), ["sale_date"])
+    dated = look_up(sales, F.broadcast(date_spellings(sales.sparkSession, calendar)), ["sale_date"])
     return dated.withColumn("sale_day", F.coalesce("sale_day", parse_sale_date(F.col("sale_date"))))
 
 
-def judge_lines(sales: DataFrame, settings: Settings) -> DataFrame:
-    """Add the first rule that each NaN-free raw line breaks as ``reason``; null for the lines that are accepted."""
-    reason = (
+def rejection_reason(limits: Limits) -> Column:
+    """The first rule that a NaN-free line of :func:`read_dates` breaks; null if it is accepted."""
+    return (
         F.when(F.isnull("shop_id") | F.isnull("item_id"), "null_key")
         .when(F.isnull("month_num"), F.when(F.isnull("sale_day"), "bad_date").otherwise("outside_calendar"))
-        .when(~_within("item_price", settings.limits.max_price), "price_outlier")
-        .when(~_within("item_cnt_day", settings.limits.max_quantity), "quantity_outlier")
+        .when(~_within("item_price", limits.max_price), "price_outlier")
+        .when(~_within("item_cnt_day", limits.max_quantity), "quantity_outlier")
     )
+
+
+def judge_lines(sales: DataFrame, settings: Settings) -> DataFrame:
+    """Add each NaN-free raw line's :func:`rejection_reason` as ``reason``."""
+    reason = rejection_reason(settings.limits)
     return read_dates(sales, settings.calendar).select(*sales.columns, reason.alias("reason"))
 
 

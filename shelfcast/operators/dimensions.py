@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CODES, ITEM_CODES, UNKNOWN
 from shelfcast.functions.text import category_prefix, first_word
 
+# The text that each code of an item stands for.
+CATEGORY_LABELS = {"item_category_common": "category_group", "item_category_code": "item_category_name"}
+
 
 def apply_aliases(frame: DataFrame, column: str, aliases: DataFrame, kind: str) -> DataFrame:
     """Replace the values of ``column`` that exactly match an alias of ``kind``, once."""
@@ -39,13 +42,13 @@ def join_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
     return items.join(categories, "item_category_id")
 
 
+def categories_in_use(items: DataFrame, categories: DataFrame) -> DataFrame:
+    return categories.join(items.select("item_category_id").distinct(), "item_category_id", "semi")
+
+
 def item_codes(items: DataFrame, categories: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each item's category group and the codes of group and category. Only categories in use are numbered."""
-    in_use = categories.join(items.select("item_category_id").distinct(), "item_category_id", "semi")
-    coded = encode_labels(
-        category_groups(in_use, aliases),
-        {"item_category_common": "category_group", "item_category_code": "item_category_name"},
-    )
+    coded = encode_labels(category_groups(categories_in_use(items, categories), aliases), CATEGORY_LABELS)
     return join_categories(items, coded).select("item_id", "category_group", *ITEM_CODES)
 
 

@@ -88,6 +88,32 @@ def pivot_history(monthly: DataFrame, calendar: Calendar, months: range, *more:
     return across_months(monthly, PAIR, *units, *prices, *more)
 
 
+def compact_months(monthly: DataFrame) -> DataFrame:
+    """One row per pair with the map ``months``, which holds quantity and log price of just its months with a row."""
+    entry = F.struct("month_num", F.struct("item_cnt_month", "log_price"))
+    return across_months(monthly, PAIR, F.map_from_entries(F.collect_list(entry)).alias("months"))
+
+
+def compact_history(wide: DataFrame, calendar: Calendar) -> DataFrame:
+    """A wide history in the form of :func:`compact_months`."""
+    cells = [(month, units_column(calendar, month), price_column(calendar, month)) for month in calendar.months]
+    entries = ", ".join(
+        f"if({units} = 0 AND {price} = 0, NULL, ({month}, ({units} AS item_cnt_month, {price} AS log_price)))"
+        for month, units, price in cells
+    )
+    return wide.selectExpr(*PAIR, f"map_from_entries(array_compact(array({entries}))) AS months")
+
+
+def attach_months(requests: DataFrame, compact: DataFrame, calendar: Calendar) -> DataFrame:
+    """:func:`attach_history` with all month columns. Most cells are 0, so they are spread out only after the join."""
+    cells = [
+        f"if(is_cold, NULL, coalesce(months[{month}].{measure}, 0D)) AS {name(calendar, month)}"
+        for measure, name in (("item_cnt_month", units_column), ("log_price", price_column))
+        for month in calendar.months
+    ]
+    return attach_history(requests, compact).selectExpr(*requests.columns, "is_cold", *cells)
+
+
 def attach_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Every request with its pair's row of ``history``. Pairs without one are ``is_cold`` and get nulls.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.execution import materialize
+from shelfcast.columns import PAIR
+from shelfcast.execution import supersede
 
 
 def final_shop_ids(merges: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def final_shop_ids(merges: DataFrame) -> DataFrame:
     for _ in range(max(merges.count() - 1, 0).bit_length()):
         onward = links.select(F.col("shop_id").alias("final_id"), F.col("final_id").alias("next_id"))
         jumped = links.join(onward, "final_id", "left")
-        links = materialize(jumped.select("shop_id", F.coalesce("next_id", "final_id").alias("final_id")))
+        links = supersede(links, jumped.select("shop_id", F.coalesce("next_id", "final_id").alias("final_id")))
     return links.join(merges.select(F.col("shop_id").alias("final_id")), "final_id", "anti")
 
 
@@ -26,3 +27,10 @@ def replace_shop_ids(frame: DataFrame, final_ids: DataFrame) -> DataFrame:
     """Give every row its shop's final id. Sales need this before cleaning, which then sees their copies."""
     joined = frame.join(final_ids, "shop_id", "left")
     return joined.withColumn("shop_id", F.coalesce("final_id", "shop_id")).select(frame.columns)
+
+
+def merge_overrides(overrides: DataFrame, final_ids: DataFrame) -> DataFrame:
+    """One override per pair under the final ids. The one set for the final id wins, else that of the smallest id."""
+    moved = replace_shop_ids(overrides.withColumn("old_id", F.col("shop_id")), final_ids)
+    precedence = F.struct(F.col("old_id") != F.col("shop_id"), "old_id")
+    return moved.groupBy(PAIR).agg(F.min_by("override_cnt", precedence).alias("override_cnt"))

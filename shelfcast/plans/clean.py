@@ -9,19 +9,42 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import RetailData, open_data
 from shelfcast.execution import scratch_folder, side_by_side
-from shelfcast.operators.cleaning import daily_table, rejected_lines
+from shelfcast.operators.cleaning import PROVENANCE, daily_table, from_daily_table, rejected_lines, restore_returns
 from shelfcast.sources.stored import StoredTable
 
 
+def _clean_table(data: RetailData, folder: str) -> StoredTable:
+    return StoredTable(data.spark, f"{folder}/clean", partition_by=["sale_month"])
+
+
+def _cleaning_settings(data: RetailData) -> dict:
+    return {name: data.settings.to_dict()[name] for name in ("calendar", "limits", "merge_shops")}
+
+
+def store_clean_table(data: RetailData, out_dir: str) -> None:
+    _clean_table(data, out_dir).replace(daily_table(data.clean, data.calendar), **_cleaning_settings(data))
+
+
 def store_clean_sales(data: RetailData, out_dir: str) -> DataFrame:
     """Replace the tables ``clean``, partitioned by month, and ``quarantine`` in ``out_dir``; return the first."""
-    clean = StoredTable(data.spark, f"{out_dir}/clean", partition_by=["sale_month"])
     quarantine = StoredTable(data.spark, f"{out_dir}/quarantine")
     side_by_side(data.spark, [
-        partial(clean.replace, daily_table(data.clean, data.calendar)),
+        partial(store_clean_table, data, out_dir),
         partial(quarantine.replace, rejected_lines(data.table("daily_sales"), data.settings)),
     ])
-    return clean.read()
+    return _clean_table(data, out_dir).read().drop(*PROVENANCE)
+
+
+def with_clean_table(data: RetailData, folder: str) -> RetailData:
+    """``data`` with its cleaned lines read from the cleaning job's ``folder`` instead of made from the raw log.
+
+    Work on recent months then reads only their partitions, and removes no copies again.
+    """
+    table = _clean_table(data, folder)
+    if table.properties() != _cleaning_settings(data):
+        raise ValueError(f"the table in {folder} was cleaned under other settings: {table.properties()}")
+    clean = from_daily_table(table.read(), data.calendar)
+    return data.with_tables(clean=clean, accepted=restore_returns(clean))
 
 
 def clean_daily_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import RetailData, open_data
-from shelfcast.execution import save_table, scratch_folder
+from shelfcast.execution import scratch_folder
 from shelfcast.operators.calendar import label_months
-from shelfcast.operators.shop_merges import final_shop_ids, replace_shop_ids
+from shelfcast.sources.stored import StoredTable
 
 
-def with_merged_shops(data: RetailData) -> RetailData:
-    """``data`` with every shop of the raw sales and the requests under its final id."""
-    final_ids = final_shop_ids(data.table("shop_merges"))
-    return data.with_tables(
-        daily_sales=replace_shop_ids(data.table("daily_sales"), final_ids),
-        forecast_requests=replace_shop_ids(data.requests, final_ids),
-    )
+def store_merged_requests(data: RetailData, out_dir: str) -> DataFrame:
+    """Store the requests under the shops' final ids, and return the monthly sales under them."""
+    merged = replace(data, settings=replace(data.settings, merge_shops=True))
+    StoredTable(data.spark, out_dir).replace(merged.requests)
+    return label_months(merged.monthly, data.calendar).drop("log_price")
 
 
 def merge_duplicate_shops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the requests under the shops' final ids, and return the monthly sales under them."""
-    data = with_merged_shops(open_data(spark, data_dir, settings))
-    save_table(data.requests, scratch_folder(spark, "merged-requests"))
-    return label_months(data.monthly, settings.calendar).drop("log_price")
+    """The monthly sales once each shop's histories are united; the rewritten requests are stored."""
+    return store_merged_requests(open_data(spark, data_dir, settings), scratch_folder(spark, "merged-requests"))

@@ -13,6 +13,7 @@ from shelfcast.functions.dates import in_months
 from shelfcast.operators import cleaning
 from shelfcast.operators.calendar import label_months
 from shelfcast.operators.history import month_columns, monthly_totals, pivot_history
+from shelfcast.plans.clean import store_clean_table, with_clean_table
 from shelfcast.sources.stored import StoredTable
 
 ROLLING_MONTHS = 12
@@ -116,5 +117,10 @@ def merge_late_sales(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def roll_feature_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the twelve-month history as of the month before the last, close the last month and return the table."""
-    return close_last_month(open_data(spark, data_dir, settings), scratch_folder(spark, "rolling-history"))
+    """Store the twelve-month history as of the month before the last, close the last month and return the table.
+
+    The log is cleaned once into a table by month, of which the close reads a single partition.
+    """
+    data, folder = open_data(spark, data_dir, settings), scratch_folder(spark, "rolling-history")
+    store_clean_table(data, folder)
+    return close_last_month(with_clean_table(data, folder), f"{folder}/history")

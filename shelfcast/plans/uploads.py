@@ -19,13 +19,15 @@ from shelfcast.sources.stored import StoredTable
 CATALOG_FILE = StructType([SCHEMAS["item_catalog"][name] for name in ("item_name", "item_id", "item_category_id")])
 
 
-def parse_uploads(uploads: DataFrame, kind: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The good lines of one kind of file, typed, and its malformed ones as sent, without headers and empty lines."""
+def parse_uploads(
+    uploads: DataFrame, kind: str, schema: StructType, skipped: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The good lines of one kind of file, typed, and its malformed ones as sent, without headers and ``skipped``."""
     header = ",".join(map(header_name, schema.names))
     parsed = materialize(
         uploads.where(F.col("file_kind") == kind)
         .withColumn("line", strip_line(F.col("line_text")))
-        .where(~F.col("line").isin("", header))
+        .where(~F.col("line").isin(header, *skipped))
         .withColumn("fields", split_line(F.col("line"), schema))
         .withColumn("record", typed_fields(F.col("fields"), schema))
         .selectExpr("line_id", "file_name", "record", "if(record IS NULL, line_text, NULL) AS line_text")
@@ -37,7 +39,7 @@ def load_sales(uploads: DataFrame, out_dir: str) -> DataFrame:
     """Add new sales lines to the tables ``sales`` and ``quarantine``; return all loaded lines with their status."""
     spark = uploads.sparkSession
     sales, quarantine = (StoredTable(spark, f"{out_dir}/{name}", ["line_id"]) for name in ("sales", "quarantine"))
-    good, malformed = parse_uploads(uploads, "sales", SALES)
+    good, malformed = parse_uploads(uploads, "sales", SALES, skipped=("",))
     side_by_side(spark, [partial(sales.insert_missing, good), partial(quarantine.insert_missing, malformed)])
     return union_all([
         sales.read().selectExpr("line_id", "'ok' AS status", *SALES.names),

@@ -66,8 +66,8 @@ def validate(data: RetailData, out_dir: str) -> DataFrame:
     check_schemas(data)
     shops, report = data.table("shops"), StoredTable(data.spark, out_dir)
     report.replace(union_all([
-        sales_checks(data.table("daily_sales"), shops, data.items, data.calendar),
-        request_checks(data.requests, shops, data.items),
+        sales_checks(data.raw("daily_sales"), shops, data.items, data.calendar),
+        request_checks(data.raw("forecast_requests"), shops, data.items),
         catalog_checks(data.items, data.table("item_categories")),
     ]))
     return report.read()

@@ -16,7 +16,6 @@ from shelfcast.dataset import open_data
 from shelfcast.execution import materialize, over_all_cores, save_table, scratch_folder
 from shelfcast.operators.calendar import label_months
 from shelfcast.operators.history import selling
-from shelfcast.operators.ranking import grid
 
 # 2^13 HyperLogLog registers and 2^12 theta entries give standard errors of about 1.2% and 1.6%.
 HLL_BITS = 13
@@ -46,10 +45,8 @@ def assortment_overlaps(lines: DataFrame) -> DataFrame:
     """The Jaccard overlap of every two shops. After one pass over the lines, the work depends on the shops alone."""
     sketch = F.theta_sketch_agg("item_id", THETA_BITS).alias("items")
     sketches = materialize(selling(lines).groupBy("shop_id").agg(sketch))
-    shops = sketches.select("shop_id")
-    both = over_all_cores(grid(shops.toDF("shop_a"), shops.toDF("shop_b"), "cell").where("shop_a < shop_b"), "cell")
-    for side in "ab":
-        both = both.join(sketches.toDF(f"shop_{side}", f"items_{side}"), f"shop_{side}", "left")
+    first, second = sketches.toDF("shop_a", "items_a"), sketches.toDF("shop_b", "items_b")
+    both = over_all_cores(first, "shop_a").join(second, F.col("shop_a") < F.col("shop_b"))
     shared = F.theta_sketch_estimate(F.theta_intersection("items_a", "items_b"))
     either = F.theta_sketch_estimate(F.theta_union("items_a", "items_b", THETA_BITS))
     return both.select("shop_a", "shop_b", F.least(shared / either, F.lit(1.0)).alias("overlap"))

@@ -8,14 +8,19 @@ from pyspark.sql import SparkSession
 PLAN_DEFAULTS = {
     # Split the partition of a hot shop, item or pair in a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Fused into one method, a join or projection as wide as a feature table runs several times as slowly as it
-    # does operator by operator. The pivot itself, with two keys and 68 months, is the widest step worth fusing.
-    "spark.sql.codegen.maxFields": "70",
+    # The JVM does not compile longer methods, so a step that needs one runs faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lines and pairs are nearly all distinct, so the small first-level map of an aggregation would only miss.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Most plans begin with the same cleaning stages. Under one class name they are compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# Options that suit the default calendar and files of a few megabytes. A caller's own session is never given these.
+OWN_SESSION_DEFAULTS = {
+    # Fused into one method, a join or projection as wide as a feature table runs several times as slowly as it
+    # does operator by operator. The pivot itself, with two keys and 68 months, is the widest step worth fusing.
+    "spark.sql.codegen.maxFields": "70",
     # A sales line takes about four bytes in Parquet, so a file of a few megabytes is already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
 }
@@ -51,5 +56,5 @@ def get_session(local_cores: int | None = None, config: dict[str, str] | None =
             "spark.driver.memory": "6g",
         }
     spark = SparkSession.builder.appName("shelfcast").config(map=values | (config or {})).getOrCreate()
-    fill_in_options(spark, PLAN_DEFAULTS)
+    fill_in_options(spark, PLAN_DEFAULTS | OWN_SESSION_DEFAULTS)
     return spark

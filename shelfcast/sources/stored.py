@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,12 +15,23 @@ MIN_CHANGES_TO_COMPACT = 8
 MAX_CHANGES = 64
 
 
+def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys equal each other."""
+    theirs = others.select(*[F.col(key).alias(f"other_{key}") for key in keys])
+    return rows.join(theirs, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    dated = changes.withColumn("newest", F.max("version").over(Window.partitionBy(*keys)))
+    return dated.where("version = newest").drop("version", "newest")
+
+
 class StoredTable:
     """A table made of base versions and of later versions that change rows by ``keys``.
 
     A write costs as much as the rows it brings and takes effect whole or not at all. Once the changes
     outweigh the base they are folded into a new one. Until then, many small changes are folded into
-    one another, so that a read never has to list more than ``MAX_CHANGES`` of them.
+    one another, and so are small appends, so that a read never lists more than ``MAX_CHANGES`` of either.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
@@ -36,15 +47,22 @@ class StoredTable:
         """What the last :meth:`replace` recorded about the table."""
         return self.folder.current().facts["properties"]
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame. A reader need not know the keys."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned frame. A reader need not know the keys.
+
+        With ``matching``, only the rows with one of its keys. While it is small, the others are never shuffled.
+        """
         state = self.folder.current().facts
-        base = self._scan(state, "base").drop("version")
+
+        def scan(part: str) -> DataFrame:
+            rows = self._scan(state, state[part])
+            return rows if matching is None else _by_keys(rows, matching, state["keys"], "semi")
+
+        base = scan("base").drop("version")
         if not state["changes"]:
             return base
-        changed = self._scan(state, "changes").select(*[F.col(key).alias(f"changed_{key}") for key in state["keys"]])
-        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in state["keys"]]
-        return base.join(changed, same_key, "anti").unionByName(self._newest_changes(state))
+        changes = scan("changes")
+        return _by_keys(base, changes, state["keys"], "anti").unionByName(_newest(changes, state["keys"]))
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make ``rows`` the whole table."""
@@ -52,12 +70,20 @@ class StoredTable:
         self._write(rows, state | {"base": {}, "changes": {}}, "base")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that the table does not hold yet."""
+        """Add rows that the table does not hold yet. Once there are too many parts, the smaller half becomes one."""
         self._extend(rows, "base")
+        state = self.folder.current().facts
+        if len(state["base"]) >= MAX_CHANGES:
+            small = sorted(state["base"], key=state["base"].get)[: MAX_CHANGES // 2 + 1]
+            large = {number: size for number, size in state["base"].items() if number not in small}
+            self._write(self._scan(state, small).drop("version"), state | {"base": large}, "base")
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not in the table, so that a repeated load adds nothing."""
-        self.append(rows.join(self.read(), self.keys, "anti") if self.exists() else rows)
+    def insert_missing(self, rows: DataFrame, within: Column | str = "true") -> None:
+        """Add the rows whose key is not in the table, so that a repeated load adds nothing.
+
+        ``within`` is a condition that any stored row with one of these keys meets. It spares reading the others.
+        """
+        self.append(_by_keys(rows, self.read(rows).where(within), self.keys, "anti") if self.exists() else rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, and keep all others. Null keys equal each other."""
@@ -67,12 +93,8 @@ class StoredTable:
         if len(changes) >= MIN_CHANGES_TO_COMPACT and sum(changes) > sum(base):
             self.replace(self.read(), **state["properties"])
         elif len(changes) >= MAX_CHANGES:
-            self._write(self._newest_changes(state), state | {"changes": {}}, "changes")
-
-    def _newest_changes(self, state: dict) -> DataFrame:
-        newest = F.max("version").over(Window.partitionBy(*state["keys"]))
-        changes = self._scan(state, "changes").withColumn("newest", newest)
-        return changes.where("version = newest").drop("version", "newest")
+            folded = _newest(self._scan(state, state["changes"]), state["keys"])
+            self._write(folded, state | {"changes": {}}, "changes")
 
     def _extend(self, rows: DataFrame, part: str) -> None:
         if latest := self.folder.latest():
@@ -87,7 +109,7 @@ class StoredTable:
             rows.write.partitionBy(*self.partition_by).parquet(version.path)
             version.facts[part][str(version.number)] = filesystem.size(self.spark, version.path)
 
-    def _scan(self, state: dict, part: str) -> DataFrame:
+    def _scan(self, state: dict, versions: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add("version", "integer")
-        paths = [self.folder.path_of(int(number)) for number in state[part]]
+        paths = [self.folder.path_of(int(number)) for number in versions]
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(schema.names)

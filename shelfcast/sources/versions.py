@@ -67,6 +67,11 @@ class VersionedFolder:
         yield version
         filesystem.write_text(self.spark, f"{version.path}/{MARKER}", json.dumps(version.facts))
 
+    def record(self, **facts) -> Version:
+        """Publish a version that holds nothing but ``facts``."""
+        with self.publish(**facts) as version:
+            return version
+
     def _numbers(self) -> list[int]:
         names = filesystem.child_names(self.spark, self.path)
         return [int(match[1]) for name in names if (match := re.fullmatch(r"version=(\d+)", name))]

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, PAIR_MONTH, price_column, units_column
-from shelfcast.config import DEFAULTS, Settings
-from shelfcast.dataset import open_data
+from shelfcast.config import DEFAULTS, Calendar, Settings
+from shelfcast.dataset import RetailData, open_data
 from shelfcast.features.optional import attach_optional_features, first_blocks
 from shelfcast.features.tables import PREVIEW_ROWS, history_features, request_features
 from shelfcast.operators import calendar, frames
 from shelfcast.operators.history import across_months, attach_history, month_cells
+from shelfcast.operators.skew import look_up
 
 
 def month_axis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,14 +54,19 @@ def rename_price_columns(spark: SparkSession, data_dir: str, settings: Settings
     return open_data(spark, data_dir, settings).history.selectExpr(*PAIR, *names)
 
 
+def _requested_months(data: RetailData, name: Callable[[Calendar, int], str]) -> DataFrame:
+    months = [name(data.calendar, month) for month in data.calendar.months]
+    return request_features(data).selectExpr(*data.requests.columns, "is_cold", *months)
+
+
 def join_request_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request with its pair's monthly quantities; nulls if it has no history."""
-    return attach_history(open_data(spark, data_dir).requests, pivot_monthly_sales(spark, data_dir, settings))
+    return _requested_months(open_data(spark, data_dir, settings), units_column)
 
 
 def join_price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request with its pair's monthly log prices; nulls if it has no history."""
-    return attach_history(open_data(spark, data_dir).requests, rename_price_columns(spark, data_dir, settings))
+    return _requested_months(open_data(spark, data_dir, settings), price_column)
 
 
 def cold_start_flag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,6 +99,8 @@ def fill_missing(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def preview_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first five rows of the request feature table."""
+    """The first five rows of the request feature table. Only the lines of their pairs are shuffled."""
     data = open_data(spark, data_dir, settings)
-    return request_features(data).orderBy("request_id").limit(PREVIEW_ROWS)
+    first = data.requests.orderBy("request_id").limit(PREVIEW_ROWS)
+    narrowed = data.with_tables(forecast_requests=first, accepted=look_up(data.accepted, first, PAIR, "semi"))
+    return request_features(narrowed).orderBy("request_id")

@@ -1,22 +1,21 @@
 """Reading the sales feed as a stream, and running the queries that follow it.
 
 No job uses a watermark: a line may arrive years late, or be sent again at any time, and must still count
-exactly once. State is bounded by the calendar instead, because lines dated outside it are dropped first.
+exactly once. A job that remembers lines drops those dated outside the calendar first, so its state grows with the
+calendar's distinct lines. The lateness report keeps a row per day of receipt and shop for as long as it runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.dataset import RetailData
-from shelfcast.execution import cached, small_frame
+from shelfcast.execution import cached, options_while, small_frame
 from shelfcast.operators.cleaning import accepted_lines
-from shelfcast.session import fill_in_options
 from shelfcast.sources import filesystem
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.stored import StoredTable
@@ -55,14 +54,14 @@ class Feed:
 
     def accepted(self) -> DataFrame:
         """The valid lines, repeats included. Jobs narrow them down before ``settle`` remembers each one."""
-        return accepted_lines(self.deliveries(), self.data.settings)
+        return accepted_lines(self.data.under_final_ids(self.deliveries()), self.data.settings)
 
     def run(self, writers: dict[str, DataStreamWriter]) -> None:
         """Run writers, given by checkpoint folder, until all have ended. If one fails, the others are stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         queries = []
         try:
-            with _session_defaults(self.data.spark, STATE_DEFAULTS):
+            with options_while(self.data.spark, STATE_DEFAULTS):
                 for checkpoint, writer in writers.items():
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
             running = queries
@@ -105,14 +104,3 @@ class Feed:
         table = StoredTable(self.data.spark, f"{folder}/table", keys)
         self.follow(totals, lambda changed, _: table.upsert(present(changed)), folder)
         return table.read() if table.exists() else present(self.no_rows(totals))
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset options for a moment. A streaming query keeps a copy of those it was started with."""
-    unset = fill_in_options(spark, defaults)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -12,7 +12,7 @@ from shelfcast.execution import cached, materialize, scratch_folder, union_all
 from shelfcast.functions.dates import in_months, parse_sale_date
 from shelfcast.functions.numbers import clip, total
 from shelfcast.operators.calendar import label_months
-from shelfcast.operators.cleaning import drop_copies, settle
+from shelfcast.operators.cleaning import settle
 from shelfcast.operators.frames import exclude_pairs
 from shelfcast.operators.history import selling
 from shelfcast.operators.skew import look_up
@@ -51,65 +51,62 @@ def follow_cap_alerts(feed: Feed, folder: str) -> DataFrame:
     return feed.maintain(months.where(F.col("item_cnt_month") > cap), ["sale_month", *PAIR], folder, alerts)
 
 
-def sales_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """The requests whose pair has any of the distinct ``lines``, with their first day, number and units."""
-    sales = lines.groupBy(PAIR).agg(
-        F.min("sale_day").alias("first_sale_day"), F.count("*").alias("n_lines"), F.sum("item_cnt_day").alias("units")
-    )
-    return look_up(requests, sales, PAIR, "inner")
-
-
 def follow_cold_requests(feed: Feed, folder: str) -> DataFrame:
     """Keep a list of the requests without history whose pair has begun to sell.
 
-    Only these pairs' lines are remembered, in a table whose key is the whole line, so that a line sent again
-    or a batch repeated changes nothing. They are picked out by batch joins, in which a hot pair can be split.
+    The state holds every pair's totals. A batch looks up the requests of the pairs that it changes, and no others.
     """
-    data, stream = feed.data, selling(feed.accepted())
+    data = feed.data
     cold = materialize(look_up(data.requests, data.pairs, PAIR, "anti"))
-    seen = StoredTable(data.spark, f"{folder}/lines", stream.columns)
-    watched = StoredTable(data.spark, f"{folder}/table", ["request_id"])
-
-    def apply(lines: DataFrame, _batch_id: int) -> None:
-        with cached(drop_copies(look_up(lines, cold.select(PAIR).distinct(), PAIR, "semi"))) as arrived:
-            seen.upsert(arrived)
-            touched = look_up(seen.read(), arrived.select(PAIR).distinct(), PAIR, "semi")
-            watched.upsert(sales_per_request(cold, touched))
-
-    feed.follow(stream, apply, folder)
-    return watched.read() if watched.exists() else sales_per_request(cold, feed.no_rows(stream))
-
-
-def shop_errors(*parts: DataFrame) -> DataFrame:
-    """Per shop, how the pairs' ``forecast`` compares with their ``actual``; a value that no part holds is 0."""
-    pairs = union_all(parts).groupBy(PAIR).agg(total("forecast").alias("forecast"), total("actual").alias("actual"))
-    return pairs.groupBy("shop_id").agg(
-        F.count("*").alias("n_pairs"),
-        F.sum("forecast").alias("forecast_units"),
-        F.sum("actual").alias("actual_units"),
-        F.avg((F.col("forecast") - F.col("actual")) ** 2).alias("mse"),
+    totals = settle(selling(feed.accepted())).groupBy(PAIR).agg(
+        F.min("sale_day").alias("first_sale_day"), F.count("*").alias("n_lines"), F.sum("item_cnt_day").alias("units")
     )
+    return feed.maintain(totals, ["request_id"], folder, lambda changed: look_up(cold, changed, PAIR, "inner"))
+
+
+def _error_terms(pairs: DataFrame, actual: str, sign: int = 1) -> DataFrame:
+    """What each pair adds to the sums of its shop, or with a negative ``sign`` takes out of them."""
+    terms = {
+        "n_pairs": "1L",
+        "forecast_units": "forecast",
+        "actual_units": actual,
+        "squared_error": f"pow(forecast - {actual}, 2)",
+    }
+    counted = pairs.where(f"forecast > 0 OR {actual} > 0")
+    return counted.selectExpr("shop_id", *[f"{sign} * {term} AS {name}" for name, term in terms.items()])
+
+
+def _shop_sums(*terms: DataFrame) -> DataFrame:
+    return union_all(terms).groupBy("shop_id").agg(*[F.sum(name).alias(name) for name in terms[0].columns[1:]])
 
 
 def follow_forecast_error(feed: Feed, forecast: DataFrame, month: int, folder: str) -> DataFrame:
     """Keep each shop's error of a ``forecast`` per pair for ``month``, as that month's sales arrive.
 
-    A batch upserts its pairs' units so far, and recomputes only the shops that these pairs belong to.
+    The forecast is stored at the first start. A batch takes the old terms of just its own pairs out of their shops'
+    sums and puts the new ones in. The sums are stored with the batch's number, so none is applied twice.
     """
     spark = feed.data.spark
-    standing = materialize(forecast.where("forecast > 0").withColumn("actual", F.lit(0.0)))
-    actuals, errors = StoredTable(spark, f"{folder}/actuals", PAIR), StoredTable(spark, f"{folder}/table", ["shop_id"])
+    pairs, errors = StoredTable(spark, f"{folder}/pairs", PAIR), StoredTable(spark, f"{folder}/table")
+
+    def store_errors(last_batch: int, *terms: DataFrame) -> None:
+        sums = _shop_sums(*terms)
+        errors.replace(sums.withColumn("mse", F.expr("greatest(squared_error, 0) / n_pairs")), last_batch=last_batch)
+
     if not errors.exists():
-        errors.replace(shop_errors(standing))
+        pairs.replace(forecast.where("forecast > 0").selectExpr(*PAIR, "forecast", "0D AS actual"))
+        store_errors(-1, _error_terms(pairs.read(), "actual"))
 
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        actuals.upsert(changed)
-        shops = changed.select("shop_id").distinct()
-        errors.upsert(shop_errors(*[part.join(shops, "shop_id", "semi") for part in (standing, actuals.read())]))
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed.join(pairs.read(changed), PAIR, "left").fillna(0)) as touched:
+            if errors.properties()["last_batch"] < batch_id:
+                new, old = _error_terms(touched, "units"), _error_terms(touched, "actual", sign=-1)
+                store_errors(batch_id, new, old, errors.read())
+            pairs.upsert(touched.withColumn("actual", F.col("units")))
 
     lines = settle(selling(feed.accepted()).where(F.col("month_num") == month))
-    feed.follow(lines.groupBy(PAIR).agg(F.sum("item_cnt_day").alias("actual")), apply, folder)
-    return errors.read()
+    feed.follow(lines.groupBy(PAIR).agg(F.sum("item_cnt_day").alias("units")), apply, folder)
+    return errors.read().drop("squared_error")
 
 
 def follow_standing_error(feed: Feed, folder: str) -> DataFrame:

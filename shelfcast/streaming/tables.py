@@ -11,8 +11,17 @@ from shelfcast.dataset import open_data
 from shelfcast.execution import scratch_folder, union_all
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import label_months
-from shelfcast.operators.cleaning import daily_table, rejected_lines, settle
+from shelfcast.operators.cleaning import (
+    PROVENANCE,
+    daily_table,
+    drop_copies,
+    nan_as_null,
+    read_dates,
+    rejection_reason,
+    settle,
+)
 from shelfcast.operators.history import monthly_totals
+from shelfcast.sources.schemas import SALES
 from shelfcast.sources.stored import StoredTable
 from shelfcast.streaming.feed import Feed
 
@@ -20,15 +29,30 @@ WEEK_DAYS = 7
 
 
 def follow_clean_sales(feed: Feed, folder: str) -> DataFrame:
-    """Append each line exactly once to the Parquet table ``clean``, or with its reason to ``quarantine``."""
-    data = feed.data
-    clean = daily_table(settle(feed.accepted()), data.calendar)
-    outputs = {"clean": clean, "quarantine": rejected_lines(feed.deliveries(), data.settings)}
-    feed.run({
-        f"{folder}/checkpoint/{name}": lines.writeStream.format("parquet").option("path", f"{folder}/{name}")
-        for name, lines in outputs.items()
-    })
-    return data.spark.read.schema(clean.schema).parquet(f"{folder}/clean")
+    """Append each line exactly once to the stored table ``clean``, or with its reason to ``quarantine``.
+
+    Every delivery is read and judged once, and the stream keeps no state: the tables themselves, keyed by the whole
+    line, tell what has come before. Of ``clean``, a batch reads only the days that its lines are dated.
+    """
+    data, calendar = feed.data, feed.data.calendar
+    dated = read_dates(nan_as_null(data.under_final_ids(feed.deliveries())), calendar)
+    judged = dated.withColumn("reason", rejection_reason(data.settings.limits))
+
+    def cleaned(lines: DataFrame) -> DataFrame:
+        return daily_table(settle(lines.where("reason IS NULL")), calendar)
+
+    nothing = cleaned(feed.no_rows(judged))
+    clean = StoredTable(data.spark, f"{folder}/clean", nothing.columns, partition_by=["sale_month"])
+    quarantine = StoredTable(data.spark, f"{folder}/quarantine", SALES.names)
+
+    def apply(lines: DataFrame, _batch_id: int) -> None:
+        days = lines.where("reason IS NULL").agg(F.collect_set("sale_day")).first()[0]
+        same_days = F.col("sale_month").isin({f"{day:%Y-%m}" for day in days}) & F.col("sale_day").isin(days)
+        clean.insert_missing(cleaned(lines), same_days)
+        quarantine.insert_missing(drop_copies(lines.where("reason IS NOT NULL").select(*SALES.names, "reason")))
+
+    feed.follow(judged, apply, folder)
+    return (clean.read() if clean.exists() else nothing).drop(*PROVENANCE)
 
 
 def follow_monthly_sales(feed: Feed, folder: str) -> DataFrame:

@@ -7,16 +7,18 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfcast import Boosting, Settings
 from shelfcast.execution import small_frame
 from shelfcast.models import boosting
-from shelfcast.models.ensemble import Ensemble
+from shelfcast.models.ensemble import Ensemble, fit_model
 from shelfcast.models.evaluation import large_error_report
+from shelfcast.models.experiments import nearby_settings
 from shelfcast.models.explanation import explain
 from shelfcast.models.importance import gain_report, permutation_report, with_donors
-from shelfcast.models.inputs import assemble_sparse, fitting_rows
+from shelfcast.models.inputs import assemble, assemble_sparse, fitting_rows
 from tests.building import rows_of
 
 FEATURES = ["strong", "weak", "constant"]
@@ -111,25 +113,62 @@ def test_the_model_is_kept_as_of_its_best_round(train, validation):
     assert rmse(stopped, contrary) == pytest.approx(min(errors.validation_rmse for errors in stopped.curve))
 
 
-def test_the_budget_grows_while_validation_improves(model, train, validation, caplog):
-    with caplog.at_level(logging.INFO, boosting.__name__):
-        longer = boosting.fit_best_round(train, validation, FEATURES, replace(UNSAMPLED, max_rounds=9, patience=1))
-    assert longer.n_rounds == 9
+def test_a_fit_goes_to_its_limit_if_validation_outlasts_the_probe(model, train, validation, caplog):
+    with caplog.at_level(logging.DEBUG, boosting.__name__):
+        longer = boosting.fit_best_round(train, validation, FEATURES, replace(UNSAMPLED, max_rounds=17, patience=1))
+    assert longer.n_rounds == 17
     assert longer.curve[7] == pytest.approx(model.curve[7])
-    assert [record.args[1] for record in caplog.records if record.name == boosting.__name__] == [4, 8]
+    logged = [(record.levelname, record.args[1]) for record in caplog.records if record.name == boosting.__name__]
+    assert logged == [("DEBUG", 4), ("DEBUG", 17), ("INFO", 4), ("INFO", 8), ("INFO", 12), ("INFO", 16)]
+
+
+def test_the_full_settings_cost_one_probe_and_short_tuning_fits():
+    assert boosting.round_budgets(Boosting()) == [400, 3000]
+    assert boosting.round_budgets(Boosting(max_rounds=500)) == [500]
+    first, *_ = candidates = nearby_settings(Boosting())
+    assert {candidate.max_rounds for candidate in candidates} == {100} and first.learning_rate == pytest.approx(0.15)
 
 
 def test_gain_shares_follow_the_planted_variances(spark, model, validation, tmp_path):
     model.save(spark, str(tmp_path))
     assert rmse(boosting.BoostedModel.load(spark, str(tmp_path)), validation) == rmse(model, validation)
-    report = gain_report({6: boosting.saved_nodes(spark, str(tmp_path), FEATURES)}, Settings(boosting=UNSAMPLED))
+    report = gain_report({6: boosting.saved_nodes(spark, str(tmp_path), FEATURES)})
     strong, weak = (21**2 - 1) / 12, (5**2 - 1) / 12
-    assert rows_of(report) == [
+    assert rows_of(report.drop("split_gain")) == [
         (6, "strong", 1, pytest.approx(strong / (strong + weak), abs=0.01)),
         (6, "weak", 2, pytest.approx(weak / (strong + weak), abs=0.01)),
     ]
 
 
+def test_split_gains_account_for_the_fall_of_the_training_error(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    nodes = boosting.saved_nodes(spark, str(tmp_path), FEATURES)
+    gains, rate = nodes.toPandas().groupby("tree").gain.sum(), UNSAMPLED.learning_rate
+    squared_errors = pd.Series([1600 * errors.train_rmse**2 for errors in model.curve])
+    assert list(gains[1:] * rate * (2 - rate)) == pytest.approx(list(-squared_errors.diff()[1:]))
+    assert gain_report({6: nodes}).agg(F.sum("split_gain")).first()[0] == pytest.approx(gains.sum())
+
+
+def test_a_missing_code_equals_no_real_one(spark):
+    rows = small_frame(spark, [(None, None)], "city_code int, cnt_lag_1 double")
+    assert list(assemble(rows, rows.columns).first().features) == [-1, 0]
+
+
+def test_a_fit_over_several_tasks_ignores_the_number_of_cores(train, monkeypatch):
+    frame = train.drop("features").selectExpr(
+        "*", "0 AS item_category_common", "0 AS item_category_code", "0 AS city_code", "'train' AS split_name"
+    )
+    sampled = Boosting(max_leaves=4, learning_rate=0.4, max_rounds=3, task_rows=400)
+
+    def curve(n_cores: int, settings: Boosting = sampled) -> list[float]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        return [errors.train_rmse for errors in fit_model(frame.repartition(n_cores), FEATURES, settings).curve]
+
+    on_two_cores = curve(2)
+    assert curve(16) == pytest.approx(on_two_cores, rel=1e-12)
+    assert curve(2, replace(sampled, task_rows=800)) != pytest.approx(on_two_cores, rel=1e-6)
+
+
 def test_donors_are_a_permutation(validation):
     takers, donors = zip(*rows_of(with_donors(validation, ["item_id"], 1), "item_id", "donor.item_id"), strict=True)
     assert sorted(donors) == list(takers) == list(range(1600, 2000))
@@ -147,15 +186,13 @@ def test_large_errors_count_whole_units(spark):
     assert rows_of(large_error_report(small_frame(spark, rows, schema), 50), "residual") == [(-51.2,), (51.0,)]
 
 
-def test_the_layout_for_fitting_survives_other_partitions_and_a_lost_cache(train, monkeypatch):
-    monkeypatch.setattr("shelfcast.models.inputs.MIN_TASK_ROWS", 400)
-
+def test_the_layout_for_fitting_survives_other_partitions_and_a_lost_cache(train):
     def layout(rows) -> list:
         return rows.select(F.spark_partition_id(), "item_id").collect()
 
-    with fitting_rows(train) as rows:
+    with fitting_rows(train, task_rows=400) as rows:
         first = layout(rows)
-    with fitting_rows(train.repartition(7)) as rows:
+    with fitting_rows(train.repartition(7), task_rows=400) as rows:
         assert layout(rows) == first
         assert layout(rows.unpersist(blocking=True)) == first
     assert len({task for task, _ in first}) == 4

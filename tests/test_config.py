@@ -13,10 +13,10 @@ def test_calendar_counts_months_across_years():
     assert calendar.end == date(2020, 3, 1)
     assert calendar.trailing(2) == range(2, 4)
     assert calendar.before(3).end == date(2020, 2, 1)
-    assert calendar.label(-11) == "2018-12"
+    assert calendar.label(-11) == "2018-12" and calendar.number("2018-12") == -11
 
 
-@pytest.mark.parametrize(("leaves", "depth"), [(2, 1), (16, 4), (31, 5), (127, 7)])
+@pytest.mark.parametrize(("leaves", "depth"), [(2, 1), (16, 4), (24, 4), (31, 5), (50, 5), (100, 6), (127, 7)])
 def test_leaf_budget_becomes_a_depth(leaves, depth):
     assert Boosting(max_leaves=leaves).max_depth == depth
 

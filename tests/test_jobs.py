@@ -11,11 +11,15 @@ from shelfcast import DEFAULTS, Boosting, Settings, cli, open_data
 from shelfcast.dataset import export_csv, with_starter_lists
 from shelfcast.features.tables import monthly_sales
 from shelfcast.operators.history import monthly_totals
-from shelfcast.plans.clean import store_clean_sales
+from shelfcast.plans.category_codes import CodeLists, update_category_codes
+from shelfcast.plans.clean import store_clean_sales, with_clean_table
 from shelfcast.plans.end_to_end import explain_run, run, take_in_late_sales
+from shelfcast.plans.forecast import forecast_next_month
+from shelfcast.plans.forecast_review import score_forecast_file
 from shelfcast.plans.prepare import prepare, prepare_from_csv
+from shelfcast.plans.release import forecast_with_release, latest_release, train_and_release
 from shelfcast.plans.request_grid import store_request_grid
-from shelfcast.plans.train import load_models
+from shelfcast.plans.train import load_models, train_and_evaluate
 from shelfcast.plans.upkeep import MonthlyStore, RollingHistory
 from shelfcast.plans.uploads import CatalogStore, load_sales
 from shelfcast.plans.validate import validate_inputs
@@ -78,6 +82,98 @@ def test_preparation_can_merge_shops(spark, tmp_path):
     assert rows_of(version.table("requests"), "request_id", "shop_id", "cnt_2013_01", "cnt_2013_02") == [(0, 2, 1, 1)]
 
 
+def test_overrides_and_exclusions_follow_their_shop_to_its_final_id(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        daily_sales=[sale(month, shop, item, float(item)) for month, shop in ((32, 1), (33, 3)) for item in range(20)],
+        forecast_requests=[(0, 3, 7), (1, 1, 8), (2, 3, 9), (3, 2, 10)],
+        shop_merges=[(1, 2), (2, 3)],
+        excluded_pairs=[(1, 5)],
+        forecast_overrides=[(1, 7, 71.0), (1, 8, 81.0), (3, 8, 83.0), (2, 9, 92.0), (1, 9, 91.0)],
+    )
+    settings = TINY.updated({"merge_shops": True})
+    published = read_forecast_file(spark, run(open_data(spark, data_dir, settings), f"{tmp_path}/out").path)
+    models = VersionedFolder(spark, f"{tmp_path}/out/models").current()
+    assert rows_of(published) == [(0, 71.0), (1, 83.0), (2, 91.0), (3, pytest.approx(10, abs=4))]
+    assert rows_of(models.table("residuals"), "shop_id", "item_id") == [(3, item) for item in range(20) if item != 5]
+
+    assert_same_rows(train_and_evaluate(spark, data_dir, settings), models.table("errors"))
+    assert_same_rows(forecast_next_month(spark, data_dir, settings).select(published.columns), published)
+
+
+def test_only_a_finished_candidate_that_passes_is_released(spark, tmp_path, monkeypatch):
+    def chain(units, city: str = "Omsk"):
+        lines = [sale(month, 1, item, units(item)) for month in (32, 33) for item in range(60)]
+        return data_of(spark, TINY, daily_sales=lines, forecast_requests=[(0, 1, 7)], shops=[(1, "Kursk"), (2, city)])
+
+    learnable, out = chain(lambda item: item % 2 * 10.0), str(tmp_path)
+    report = train_and_release(learnable, out).toPandas().set_index("window_months")
+    _, candidate = latest_release(spark, out)
+    gains = candidate.table("importance").toPandas().groupby("window_months").split_gain.sum()
+    assert report.is_released.all() and list(report.n_pairs) == list(report.n_missing_codes) == [60, 60]
+    assert gains.to_dict() == pytest.approx(report.total_gain.to_dict())
+
+    assert rows_of(train_and_release(chain(lambda _: 1.0), out), "is_released") == [(False,), (False,)]
+    monkeypatch.setattr("shelfcast.plans.train.fitted_ensemble", interrupt)
+    with pytest.raises(Interrupted):
+        train_and_release(learnable, out)
+    assert latest_release(spark, out)[1] == candidate
+    assert rows_of(forecast_with_release(chain(lambda _: 10.0, "Aha"), out), "item_cnt_month") == [(10.0,)]
+
+
+class TestForecastReview:
+    TABLES = {
+        "daily_sales": [sale(31, 1, 1), sale(31, 1, 2), sale(32, 1, 1, 30.0), sale(32, 1, 3, 2.0), sale(33, 1, 1)],
+        "forecast_requests": [(0, 1, 1), (1, 1, 1), (2, 1, 2), (3, 1, 3)],
+        "forecast_overrides": [(1, 2, 5.0), (1, 3, 5.0)],
+    }
+
+    def test_a_file_is_scored_by_the_rule_behind_each_value(self, spark, tmp_path):
+        (tmp_path / "file.csv").write_text("ID,item_cnt_month\n0,20\n1,10\n2,5\n3,0\n")
+        options = ["--data", write_tables(tmp_path / "data", **self.TABLES), "--out", f"{tmp_path}/report"]
+        cli.main(["score", f"{tmp_path}/file.csv", "--month", "2015-09", *options])
+        assert rows_of(StoredTable(spark, f"{tmp_path}/report").read()) == [
+            (1, "cold", 1, 2.0, 0.0, 4.0, 4.0),
+            (1, "model", 2, 60.0, 30.0, 250.0, 900.0),
+            (1, "override", 1, 0.0, 5.0, 25.0, 0.0),
+        ]
+
+    def test_a_file_that_does_not_fit_the_requests_is_refused(self, spark, tmp_path):
+        (tmp_path / "file.csv").write_text("ID,item_cnt_month\n0,1\n0,1\n1,\n2,nan\n9,1\n")
+        with pytest.raises(ValueError, match="missing IDs: 1, repeated IDs: 1, unknown IDs: 1, IDs without a value: 2"):
+            score_forecast_file(data_of(spark, **self.TABLES), f"{tmp_path}/file.csv", 32, f"{tmp_path}/report")
+
+
+def test_categories_keep_their_codes_through_an_update(spark, tmp_path):
+    data = data_of(
+        spark,
+        item_categories=[(1, "Games - PC"), (2, "Music - CD"), (3, "Books - Art"), (4, "Games - Board")],
+        item_catalog=[(10, "a", 1), (20, "b", 2), (30, "c", None)],
+        upload_lines=[(1, "catalog", "new.csv", "b,20,4"), (2, "catalog", "new.csv", "d,40,3")],
+    )
+    assert rows_of(update_category_codes(data, str(tmp_path))) == [
+        (10, 0, 0, "unchanged"),
+        (20, 0, 3, "recoded"),
+        (30, None, None, "unchanged"),
+        (40, 2, 2, "inserted"),
+    ]
+    groups = CodeLists(spark, f"{tmp_path}/codes").tables["item_category_common"]
+    version = groups.folder.current()
+    assert set(rows_of(update_category_codes(data, str(tmp_path)), "change_kind")) == {("unchanged",)}
+    assert rows_of(groups.read()) == [("Books ", 2), ("Games ", 0), ("Music ", 1)]
+    assert groups.folder.current() == version
+
+
+def test_the_stored_clean_table_stands_in_for_the_raw_log(spark, odd_dir, tmp_path):
+    data = open_data(spark, odd_dir)
+    store_clean_sales(data, str(tmp_path))
+    stored = with_clean_table(data, str(tmp_path))
+    assert_same_rows(stored.clean.select(data.clean.columns), data.clean)
+    assert_same_rows(stored.accepted.select(data.accepted.columns), data.accepted.distinct())
+    with pytest.raises(ValueError, match="other settings"):
+        with_clean_table(open_data(spark, odd_dir, DEFAULTS.updated({"limits": {"max_price": 5}})), str(tmp_path))
+
+
 def test_a_run_redoes_exactly_the_unfinished_and_outdated_stages(spark, tmp_path, monkeypatch):
     data_dir, out = write_tables(tmp_path / "raw data", **odd_tables()), f"{tmp_path}/out"
 
@@ -203,6 +299,15 @@ def test_an_older_catalog_file_cannot_undo_a_newer(spark, tmp_path):
     assert rows_of(store.quarantine.read()) == [(2, "a", "no id,,2")]
 
 
+def test_an_empty_line_is_quarantined_in_a_catalog_file_but_skipped_in_a_sales_file(spark, tmp_path):
+    lines = [(1, "catalog", "a", ""), (2, "catalog", "a", "x,y"), (3, "sales", "b", "")]
+    store, uploads = CatalogStore(spark, f"{tmp_path}/catalog"), frame_of(spark, "upload_lines", lines)
+    store.start(frame_of(spark, "item_catalog", []))
+    store.apply(uploads)
+    assert rows_of(store.quarantine.read()) == [(1, "a", ""), (2, "a", "x,y")]
+    assert load_sales(uploads, f"{tmp_path}/sales").isEmpty()
+
+
 def test_late_sales_merge_alike_in_portions_repeats_and_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
     data, tables = open_data(spark, odd_dir), odd_tables()
     store, feed = MonthlyStore(spark, f"{tmp_path}/store"), data.table("sales_feed")

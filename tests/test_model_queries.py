@@ -23,8 +23,9 @@ from shelfcast.models import (
 )
 from shelfcast.operators.frames import feature_names
 from shelfcast.plans.end_to_end import run
-from shelfcast.plans.forecast import forecast_next_month, rescore_with_saved_models
-from shelfcast.plans.train import train_and_evaluate
+from shelfcast.plans.forecast import trial_forecast, trial_rescoring
+from shelfcast.plans.forecast_review import score_published_forecast
+from shelfcast.plans.train import trial_training
 from shelfcast.sources.forecast_store import read_forecast_file
 from shelfcast.steps import fitting
 from tests.building import read_tables, write_tables
@@ -33,10 +34,10 @@ from tests.prefetching import prefetched
 
 QUERIES = [
     evaluation.ensemble_residuals,
-    forecast_next_month,
+    trial_forecast,
     backtests.rolling_backtest,
     train_validation_split,
-    train_and_evaluate,
+    trial_training,
     evaluation.learning_curves,
     evaluation.large_errors,
     evaluation.residual_histogram,
@@ -44,7 +45,7 @@ QUERIES = [
     blending.learn_ensemble_weights,
     importance.top_feature_importance,
     importance.permutation_importance,
-    rescore_with_saved_models,
+    trial_rescoring,
     explanation.explain_forecasts,
     experiments.tune_boosted_trees,
     experiments.optional_feature_trial,
@@ -57,6 +58,7 @@ QUERIES = [
     fitting.learning_curve,
     fitting.fit_boosted_trees,
     fitting.predict,
+    score_published_forecast,
 ]
 PREDICTIONS = ["pred_34", "pred_12", "pred_6"]
 KNOWN_BEFORE_LAST_MONTH = """
@@ -91,7 +93,7 @@ def held_out(residuals) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def forecast(result_of) -> pd.DataFrame:
-    return in_order(result_of(forecast_next_month), "request_id")
+    return in_order(result_of(trial_forecast), "request_id")
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +115,7 @@ def test_residuals_cover_every_pair_that_is_not_excluded(result_of, medium_dir,
 
 
 def test_every_model_beats_the_mean_on_both_splits(result_of, residuals):
-    report = list(result_of(train_and_evaluate).itertuples(index=False))
+    report = list(result_of(trial_training).itertuples(index=False))
     mean_label = residuals[residuals.split_name == "train"].label.mean()
     assert len({(row.model_name, row.split_name) for row in report}) == 8
     for row in report:
@@ -218,7 +220,7 @@ def test_rescoring_touches_exactly_the_pairs_that_gained_lines(result_of, medium
         FROM requests JOIN valid_lines USING (shop_id, item_id) GROUP BY ALL HAVING added_rows > 0 ORDER BY ALL
         """,
     )
-    found = in_order(result_of(rescore_with_saved_models), "request_id")
+    found = in_order(result_of(trial_rescoring), "request_id")
     pd.testing.assert_frame_equal(found.iloc[:, :3], gains)
     np.testing.assert_allclose(found.old_forecast, gains.merge(forecast).item_cnt_month)
     assert found.new_forecast[found.was_cold].mean() > 0
@@ -334,19 +336,79 @@ def test_cold_start_tells_sellers_apart_without_seeing_their_month(spark, result
     assert 1 / 2 < found.forecast.mean() / found.actual.mean() < 2
 
 
-def test_the_fitting_steps_show_the_shortest_windows_model(result_of, held_out, forecast):
-    stop = result_of(fitting.early_stopping).iloc[0]
-    curve = result_of(fitting.learning_curve).query("split_name == 'validation'").sort_values(["rmse", "round_num"])
+def test_the_fitting_steps_show_the_models_that_forecast(result_of, held_out, forecast):
+    curves = result_of(fitting.learning_curve).query("split_name == 'validation'").sort_values(["rmse", "round_num"])
     nodes = result_of(fitting.fit_boosted_trees)
-    assert stop.validation_rmse**2 == pytest.approx(mse(held_out.pred_6, held_out.label))
-    assert curve.round_num.iloc[0] == stop.best_round == nodes.tree.nunique()
-    assert nodes[nodes.feature_name.isna()].groupby("tree").size().max() <= QUICK.boosting.max_leaves
-    np.testing.assert_allclose(in_order(result_of(fitting.predict), "request_id").prediction, forecast.pred_6)
+    for window in QUICK.windows:
+        best = curves[curves.window_months == window].iloc[0]
+        assert best.rmse**2 == pytest.approx(mse(held_out[f"pred_{window}"], held_out.label))
+        assert best.round_num == nodes[nodes.window_months == window].tree.nunique()
+    predictions = in_order(result_of(fitting.predict), "request_id")
+    pd.testing.assert_frame_equal(predictions, forecast.drop(columns="item_cnt_month"))
+
+
+def test_predictions_can_be_rebuilt_from_the_node_table_alone(spark, result_of, medium_dir, forecast):
+    nodes = result_of(fitting.fit_boosted_trees)
+    requests = fitting.scoring_frame(spark, medium_dir).toArrow().to_pandas()
+    leaves = nodes[nodes.feature_name.isna()]
+    assert leaves[["left", "right", "threshold", "gain"]].isna().all(axis=None) and nodes.gain.min() > 0
+    assert leaves.groupby(["window_months", "tree"]).size().max() <= QUICK.boosting.max_leaves
+
+    def value_at(tree: pd.DataFrame, number: float, rows: pd.DataFrame):
+        node = tree.loc[int(number)]
+        if node.feature_name is None:
+            return node.tree_weight * node.value
+        as_assembled = rows[node.feature_name].astype("f4" if "price" in node.feature_name else "f8").astype("f8")
+        left, right = value_at(tree, node.left, rows), value_at(tree, node.right, rows)
+        return np.where(as_assembled <= node.threshold, left, right)
+
+    for window in QUICK.windows:
+        rows = in_order(requests[requests.window_months == window], "request_id")
+        trees = nodes[nodes.window_months == window].set_index("node").groupby("tree")
+        np.testing.assert_allclose(sum(value_at(tree, 0, rows) for _, tree in trees), forecast[f"pred_{window}"])
+
+
+def test_patience_ends_every_fit_before_the_limit(result_of):
+    stops, boosting = result_of(fitting.early_stopping), fitting.IMPATIENT.boosting
+    assert sorted(stops.window_months) == sorted(QUICK.windows)
+    assert (stops.last_round == stops.best_round + boosting.patience).all()
+    assert (stops.last_round < boosting.max_rounds).all()
+
+
+def test_last_months_forecast_is_scored_without_having_seen_it(spark, result_of, medium_dir, without_last_month):
+    keys = ["shop_id", "rule_name"]
+    found = in_order(result_of(score_published_forecast), keys)
+    blind = in_order(score_published_forecast(spark, without_last_month).toPandas(), keys)
+    expected = select(
+        medium_dir,
+        """
+        SELECT shop_id, CASE WHEN NOT coalesce(has_history, false) THEN 'cold'
+                             WHEN override_cnt IS NULL THEN 'model' ELSE 'override' END AS rule_name,
+               count(*) AS n_requests, sum(coalesce(actual, 0)) AS actual_units,
+               avg(pow(coalesce(actual, 0), 2)) AS zero_mse
+        FROM requests
+        LEFT JOIN forecast_overrides USING (shop_id, item_id)
+        LEFT JOIN (
+            SELECT shop_id, item_id, min(month_num) < 33 AS has_history, sum(units) FILTER (month_num = 33) AS actual
+            FROM monthly GROUP BY ALL
+        ) USING (shop_id, item_id)
+        GROUP BY ALL ORDER BY ALL
+        """,
+    )
+    pd.testing.assert_frame_equal(found[expected.columns], expected)
+    np.testing.assert_allclose(found.forecast_units, blind.forecast_units)
+    modelled = found[found.rule_name == "model"]
+    assert modelled.mse @ modelled.n_requests < modelled.zero_mse @ modelled.n_requests
+    assert (found.forecast_units[found.rule_name == "cold"] == 0).all()
 
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_a_tiny_dirty_chain_gives_finite_numbers(result_of, odd_dir, query):
-    may_be_null = {evaluation.error_by_segment: ["mse", "bias"], explanation.explain_forecasts: ["feature_value"]}
+    may_be_null = {
+        evaluation.error_by_segment: ["mse", "bias"],
+        explanation.explain_forecasts: ["feature_value"],
+        fitting.fit_boosted_trees: ["left", "right", "threshold", "gain"],
+    }
     found = result_of(query, odd_dir)
     assert not found.duplicated().any()
     assert np.isfinite(found.select_dtypes("number").drop(columns=may_be_null.get(query, []))).all(axis=None)

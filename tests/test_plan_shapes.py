@@ -8,9 +8,14 @@ import pytest
 
 from shelfcast import DEFAULTS, RetailData, open_data
 from shelfcast.features.optional import first_blocks
-from shelfcast.features.tables import history_features
+from shelfcast.features.tables import history_features, request_features
 from shelfcast.forecasts.trend import trend_predictions
+from shelfcast.operators.frames import scoring_frame
+from shelfcast.plans.clean import store_clean_table, with_clean_table
+from shelfcast.plans.upkeep import RollingHistory, roll_feature_window
 from shelfcast.reports.sales import top_items_per_shop
+from shelfcast.session import OWN_SESSION_DEFAULTS
+from shelfcast.steps.months import preview_rows
 
 
 @pytest.fixture
@@ -72,10 +77,45 @@ def test_a_pair_that_is_requested_very_often_is_split_among_tasks(spark, small_d
 
 def test_options_that_the_session_has_chosen_are_kept(spark, small_dir):
     own = spark.newSession()
-    own.conf.set("spark.sql.codegen.maxFields", "7")
+    own.conf.set("spark.sql.codegen.hugeMethodLimit", "7000")
     open_data(own, small_dir)
-    assert own.conf.get("spark.sql.codegen.maxFields") == "7"
+    assert own.conf.get("spark.sql.codegen.hugeMethodLimit") == "7000"
     assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert all(own.conf.get(key, None) is None for key in OWN_SESSION_DEFAULTS)
+
+
+def partitions_read(frame) -> list[int]:
+    """For each scan of a table that is partitioned by month, the number of months that it reads."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return [scan.selectedPartitions().partitionCount() for scan in scans if "sale_month" in scan.toString()]
+
+
+def test_the_month_close_reads_one_partition(spark, small_dir, monkeypatch):
+    saved, save = [], RollingHistory._save
+    monkeypatch.setattr(RollingHistory, "_save", lambda self, rows, end: saved.append(rows) or save(self, rows, end))
+    roll_feature_window(spark, small_dir)
+    assert partitions_read(saved[-1]) == [1]
+
+
+def test_recent_lines_come_from_their_partitions_without_a_shuffle(spark, small_dir, tmp_path, plan_of):
+    data = open_data(spark, small_dir)
+    store_clean_table(data, str(tmp_path))
+    recent = with_clean_table(data, str(tmp_path)).recent(3)
+    assert partitions_read(recent) == [3] and "Exchange" not in plan_of(recent)
+
+
+def test_month_columns_are_spread_out_only_after_the_last_shuffle(spark, small_dir, plan_of):
+    data = open_data(spark, small_dir)
+    for history in (None, data.history):
+        plan = plan_of(scoring_frame(request_features(data, history), data.calendar, 34), "formatted")
+        assert 0 < max(map(int, re.findall(r"Exchange\nInput \[(\d+)\]", plan))) < 10
+
+
+def test_the_preview_takes_its_requests_before_any_shuffle_of_lines(spark, small_dir, plan_of):
+    plan = plan_of(preview_rows(spark, small_dir))
+    below_shuffle = re.split(r"Exchange hashpartitioning\([^\n]*item_price", plan)[1]
+    assert re.search(r"LeftSemi.*FileScan parquet \[sale_date.*TakeOrderedAndProject\(limit=5", below_shuffle, re.S)
 
 
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from shelfcast.execution import materialize, shared_root, small_frame
+from shelfcast.execution import materialize, release, save_table, shared_root, small_frame
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.forecast_store import write_forecast_file
 from shelfcast.sources.schemas import SCHEMAS, SchemaError
@@ -116,6 +117,25 @@ def test_appends_to_a_partitioned_table_add_only_missing_keys(spark, tmp_path):
     assert rows_of(earlier) == [("2013-01", 1)]
 
 
+def test_many_small_appends_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.stored.MAX_CHANGES", 3)
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(5, 5000))
+    for number in range(5):
+        table.append(small_frame(spark, [(number,)], "id long"))
+    assert "1" in table.folder.current().facts["base"] and len(table.folder.current().facts["base"]) == 2
+    assert rows_of(table.read()) == [(number,) for number in range(5000)]
+
+
+def test_only_interim_tables_can_be_released(spark, tmp_path):
+    own, interim = save_table(spark.range(3), f"{tmp_path}/own"), materialize(spark.range(3))
+    files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (own, interim)]
+    release(own, interim.select("id"))
+    assert [file.exists() for file in files] == [True, True]
+    release(interim, interim)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_interim_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -16,7 +16,7 @@ from shelfcast.sources.stored import StoredTable
 from shelfcast.sql_text import statements
 from shelfcast.streaming import monitors, tables
 from shelfcast.streaming.feed import STATE_DEFAULTS, Feed
-from tests.building import arrow_table, sale, write_tables
+from tests.building import arrow_table, data_of, sale, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_chain import odd_tables
 
@@ -63,6 +63,7 @@ def test_a_restarted_job_reaches_the_result_of_the_whole_feed(courier, odd_dir,
 @pytest.mark.parametrize(
     ("name", "method"),
     [
+        ("stream_clean_sales", "append"),
         ("stream_monthly_sales", "upsert"),
         ("stream_forecast_error", "upsert"),
         ("stream_cold_start_watch", "upsert"),
@@ -96,11 +97,43 @@ def test_a_job_can_start_before_the_first_delivery(courier, tmp_path, name):
     assert_same_rows(JOBS[name](courier.feed, f"{tmp_path}/out"), run_sql(silent, statements()[name]))
 
 
+def shuffled_rows(spark, action) -> int:
+    """The rows that all stages of ``action`` write to shuffles, as the scheduler has counted them."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["stream_clean_sales", "stream_cold_start_watch", "stream_forecast_error"])
+def test_shuffled_rows_follow_the_batch_and_not_the_history(spark, tmp_path, name):
+    items, inbox = range(3000), tmp_path / "sales_feed.parquet"
+    given = data_of(
+        spark,
+        daily_sales=[sale(32, 1, item) for item in items],
+        forecast_requests=[(item, 2, item) for item in items],
+    ).given
+    feed = Feed(RetailData(spark, str(tmp_path), given=given))
+    inbox.mkdir()
+
+    def cost_of_batch(day: int, sold: range) -> int:
+        lines = [sale(month, shop, item, day=day) for item in sold for month, shop in ((33, 1), (33, 2), (40, 1))]
+        deliveries = [(number, datetime(2015, 10, day), *line) for number, line in enumerate(lines)]
+        pq.write_table(arrow_table("sales_feed", deliveries), inbox / f"{day}.parquet")
+        return shuffled_rows(spark, lambda: JOBS[name](feed, f"{tmp_path}/out"))
+
+    assert min(cost_of_batch(day, items) for day in (1, 2)) >= len(items)
+    assert max(cost_of_batch(day, items[day :: 600]) for day in range(3, 7)) < 100
+
+
 def test_rejected_lines_reach_the_quarantine_once(spark, courier, odd_dir, tmp_path):
     courier.deliver(0, 1, 2, 3)
     tables.follow_clean_sales(courier.feed, f"{tmp_path}/out")
     expected = rejected_lines(open_data(spark, odd_dir).table("sales_feed"), DEFAULTS)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), expected)
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/out/quarantine").read(), expected)
 
 
 def test_negative_zero_is_zero_on_the_feed_too(courier, tmp_path):
