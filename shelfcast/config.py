@@ -9,6 +9,7 @@ from datetime import date
 
 OPTIONAL_FEATURES = ("peak_price", "peak_log_price", "newness")
 TASK_ROWS = 50_000
+MIN_STRIDE_TREES = 10
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,9 @@ class Boosting:
 
     Spark samples rows task by task, so ``task_rows`` shapes the model just as ``seed`` does. A fit runs thousands of
     short jobs: choose it so that the pairs make a few tasks per core.
+
+    At a small rate one tree hardly changes the residuals. Trees whose rates add up to ``max_stride`` are then grown
+    in the same passes, each on its own sample of the same residuals. With 0, every tree sees those of the one before.
     """
 
     max_leaves: int = 127
@@ -93,6 +97,7 @@ class Boosting:
     max_bins: int = 255
     seed: int = 1
     task_rows: int = TASK_ROWS
+    max_stride: float = 0.25
     log_every: int = 50
 
     @property
@@ -100,6 +105,12 @@ class Boosting:
         """Spark grows trees level by level. This many levels fit the budget, with 2^n - 1 leaves taken as 2^n."""
         return max(1, math.floor(math.log2(self.max_leaves + 1)))
 
+    @property
+    def trees_at_once(self) -> int:
+        """The trees of a stride. A stride of only a few would cost more passes than it saves."""
+        n_trees = math.floor(round(self.max_stride / self.learning_rate, 6))
+        return n_trees if n_trees >= MIN_STRIDE_TREES else 1
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ INPUTS = "model_inputs"
 
 CHECKPOINT_EVERY = 25
 PROBE_PATIENCES = 4
+HISTOGRAM_MB_PER_TASK = 64
 
 # Spark fits every tree but the first to this multiple of the residual.
 GRADIENT_SCALE = 2
@@ -88,8 +89,11 @@ def round_budgets(boosting: Boosting) -> list[int]:
 
 def fit_all_rounds(train: DataFrame, features: Sequence[str], boosting: Boosting) -> BoostedModel:
     """Fit ``label`` on assembled ``features`` for the full number of rounds, without looking at other rows."""
-    trees = _grow(pick_features(train, features, INPUTS), boosting, boosting.max_rounds)
-    return BoostedModel(trees, list(features), [])
+    train = pick_features(train, features, INPUTS)
+    if boosting.trees_at_once == 1:
+        return BoostedModel(_grow(train, boosting, boosting.max_rounds), list(features), [])
+    *_, (parts, _) = _fits_in_strides(train, train, boosting)
+    return BoostedModel(_first_trees(train.sparkSession, parts, boosting.max_rounds), list(features), [])
 
 
 def fit_best_round(
@@ -97,51 +101,104 @@ def fit_best_round(
 ) -> BoostedModel:
     """Fit ``label`` on assembled ``features`` until validation stops improving, and keep the best round's model.
 
-    Spark's own early stopping gives up at the first setback, and a fit cannot be resumed. So a short probe
-    is fitted first, and one to the limit only if patience outlasts it. Without validation rows the training error
-    decides.
+    Spark's own early stopping gives up at the first setback, so patience is applied to the curves of ever longer
+    fits. Without validation rows the training error decides.
     """
     train = pick_features(train, features, INPUTS)
     validation = train if validation.isEmpty() else pick_features(validation, features, INPUTS)
-    for budget in round_budgets(boosting):
-        log.debug("%d features: growing %d trees", len(features), budget)
-        trees = _grow(train, boosting, budget)
-        validation_errors = _errors_by_round(trees, validation)
-        best, stop = stopping_point(validation_errors, boosting.patience)
+    longer_fits = _fits_in_strides if boosting.trees_at_once > 1 else _fits_tree_by_tree
+    due = boosting.log_every
+    for parts, curve in longer_fits(train, validation, boosting):
+        best, stop = stopping_point([errors.validation_rmse for errors in curve], boosting.patience)
+        while due <= (stop or len(curve)):
+            log.info("%d features, %d trees: train rmse %.6f, validation %.6f", len(features), due, *curve[due - 1])
+            due += boosting.log_every
         if stop:
             break
+    return BoostedModel(_first_trees(train.sparkSession, parts, best), list(features), curve[:stop])
+
+
+# The trees grown so far, as models to be laid end to end, and the errors after each tree.
+Progress = tuple[list[GBTRegressionModel], list[RoundError]]
+
+
+def _fits_tree_by_tree(train: DataFrame, validation: DataFrame, boosting: Boosting) -> Iterator[Progress]:
+    """Spark's boosting takes a job per tree level and cannot be resumed, so each budget starts from nothing."""
+    for budget in round_budgets(boosting):
+        log.debug("growing %d trees", budget)
+        trees = _grow(train, boosting, budget)
+        yield [trees], _curve(trees, train, validation)
 
-    curve = list(map(RoundError, _errors_by_round(trees, train), validation_errors))[:stop]
-    for number in range(boosting.log_every, len(curve) + 1, boosting.log_every):
-        log.info("%d features, %d trees: train rmse %.6f, validation %.6f", len(features), number, *curve[number - 1])
-    return BoostedModel(_first_trees(train.sparkSession, trees, best), list(features), curve)
 
+def _fits_in_strides(train: DataFrame, validation: DataFrame, boosting: Boosting) -> Iterator[Progress]:
+    """Start from the mean label, as a tree of one leaf, and add a forest on the residuals at a time.
 
-def _grow(train: DataFrame, boosting: Boosting, n_rounds: int) -> GBTRegressionModel:
+    Spark grows a level of all trees of a forest in the same job. Checkpoints keep the rows where and as they lie.
+    """
+    parts, curve, newest = [], [], _grow(train, boosting, 1, maxDepth=0)
+    while True:
+        parts, curve = [*parts, newest], curve + _curve(newest, train, validation)
+        yield parts, curve
+        n_trees = min(boosting.trees_at_once, boosting.max_rounds - len(curve))
+        if not n_trees:
+            return
+        train, validation = (_residuals(newest, rows).checkpoint() for rows in (train, validation))
+        options = _tree_options(boosting) | {"seed": boosting.seed * boosting.max_rounds + len(curve)}
+        forest = RandomForestRegressor(numTrees=n_trees, bootstrap=False, **options)
+        fitted = forest.fit(train.withColumn("label", GRADIENT_SCALE * F.col("label")))
+        weights = [boosting.learning_rate / GRADIENT_SCALE] * n_trees
+        newest = _model_of(train.sparkSession, list(fitted._java_obj.trees()), weights, fitted.numFeatures)
+
+
+def _tree_options(boosting: Boosting) -> dict:
+    return {
+        "featuresCol": INPUTS,
+        "maxDepth": boosting.max_depth,
+        "maxBins": boosting.max_bins,
+        "maxMemoryInMB": HISTOGRAM_MB_PER_TASK,
+        "minInstancesPerNode": boosting.min_leaf_rows,
+        "subsamplingRate": boosting.row_fraction,
+        "featureSubsetStrategy": str(float(boosting.feature_fraction)),
+        "seed": boosting.seed,
+    }
+
+
+def _grow(train: DataFrame, boosting: Boosting, n_rounds: int, **changed) -> GBTRegressionModel:
     return GBTRegressor(
-        featuresCol=INPUTS,
         lossType="squared",
         maxIter=n_rounds,
-        maxDepth=boosting.max_depth,
-        maxBins=boosting.max_bins,
-        minInstancesPerNode=boosting.min_leaf_rows,
         stepSize=boosting.learning_rate / GRADIENT_SCALE,
-        subsamplingRate=boosting.row_fraction,
-        featureSubsetStrategy=str(float(boosting.feature_fraction)),
         checkpointInterval=CHECKPOINT_EVERY,
-        seed=boosting.seed,
+        **_tree_options(boosting) | changed,
     ).fit(train)
 
 
-def _errors_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    return [math.sqrt(mse) for mse in trees.evaluateEachIteration(rows, "squared")]
+def _residuals(trees: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+    scored = trees.transform(rows.select(INPUTS, "label"))
+    return scored.select(INPUTS, (F.col("label") - F.col("prediction")).alias("label"))
+
+
+def _curve(trees: GBTRegressionModel, train: DataFrame, validation: DataFrame) -> list[RoundError]:
+    errors = (map(math.sqrt, trees.evaluateEachIteration(rows, "squared")) for rows in (train, validation))
+    return list(map(RoundError, *errors))
+
+
+def _model_of(spark: SparkSession, trees: list, weights: list[float], n_features: int) -> GBTRegressionModel:
+    """A model made of given JVM trees. Only the JVM class has a constructor for that."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    tree_array = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weight_array = gateway.new_array(spark._jvm.double, len(trees))
+    tree_array[:], weight_array[:] = trees, weights
+    model = GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", tree_array, weight_array, n_features))
+    model._java_obj.setFeaturesCol(INPUTS)
+    return model.setFeaturesCol(INPUTS)
 
 
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model cut off after ``count`` trees. Only the JVM class has a constructor for that."""
-    fitted, regression = model._java_obj, spark._jvm.org.apache.spark.ml.regression
-    trees, weights = fitted.trees()[:count], fitted.treeWeights()[:count]
-    return GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
+def _first_trees(spark: SparkSession, parts: Sequence[GBTRegressionModel], count: int) -> GBTRegressionModel:
+    """The ``parts`` as one model, cut off after ``count`` trees."""
+    trees = [tree for part in parts for tree in part._java_obj.trees()]
+    weights = [weight for part in parts for weight in part.treeWeights]
+    return _model_of(spark, trees[:count], weights[:count], parts[0].numFeatures)
 
 
 def saved_nodes(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:

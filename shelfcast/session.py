@@ -31,6 +31,7 @@ APPLICATION_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression takes longer than many of the plans run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

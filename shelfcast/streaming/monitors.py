@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR, PAIR_MONTH
 from shelfcast.config import DEFAULTS, Settings
 from shelfcast.dataset import open_data
-from shelfcast.execution import cached, materialize, scratch_folder, union_all
+from shelfcast.execution import cached, scratch_folder, union_all
 from shelfcast.functions.dates import in_months, parse_sale_date
 from shelfcast.functions.numbers import clip, total
 from shelfcast.operators.calendar import label_months
@@ -54,14 +54,16 @@ def follow_cap_alerts(feed: Feed, folder: str) -> DataFrame:
 def follow_cold_requests(feed: Feed, folder: str) -> DataFrame:
     """Keep a list of the requests without history whose pair has begun to sell.
 
-    The state holds every pair's totals. A batch looks up the requests of the pairs that it changes, and no others.
+    These requests are stored at the first start, as they stood for the forecast. The state holds every pair's
+    totals, and a batch looks up the requests of just the pairs that it changes.
     """
-    data = feed.data
-    cold = materialize(look_up(data.requests, data.pairs, PAIR, "anti"))
+    data, cold = feed.data, StoredTable(feed.data.spark, f"{folder}/requests")
+    if not cold.exists():
+        cold.replace(look_up(data.requests, data.pairs, PAIR, "anti"))
     totals = settle(selling(feed.accepted())).groupBy(PAIR).agg(
         F.min("sale_day").alias("first_sale_day"), F.count("*").alias("n_lines"), F.sum("item_cnt_day").alias("units")
     )
-    return feed.maintain(totals, ["request_id"], folder, lambda changed: look_up(cold, changed, PAIR, "inner"))
+    return feed.maintain(totals, ["request_id"], folder, lambda changed: look_up(cold.read(), changed, PAIR, "inner"))
 
 
 def _error_terms(pairs: DataFrame, actual: str, sign: int = 1) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import replace
 
 import pandas as pd
@@ -118,11 +119,33 @@ def test_a_fit_goes_to_its_limit_if_validation_outlasts_the_probe(model, train,
         longer = boosting.fit_best_round(train, validation, FEATURES, replace(UNSAMPLED, max_rounds=17, patience=1))
     assert longer.n_rounds == 17
     assert longer.curve[7] == pytest.approx(model.curve[7])
-    logged = [(record.levelname, record.args[1]) for record in caplog.records if record.name == boosting.__name__]
-    assert logged == [("DEBUG", 4), ("DEBUG", 17), ("INFO", 4), ("INFO", 8), ("INFO", 12), ("INFO", 16)]
+    assert re.findall(r"growing (\d+) trees", caplog.text) == ["4", "17"]
+    assert re.findall(r"(\d+) trees: train rmse", caplog.text) == ["4", "8", "12", "16"]
 
 
-def test_the_full_settings_cost_one_probe_and_short_tuning_fits():
+def test_a_small_rate_is_fitted_in_strides_that_follow_boosting_tree_by_tree(train, validation):
+    slow = replace(UNSAMPLED, max_leaves=128, min_leaf_rows=1, learning_rate=0.01, max_stride=0.1, max_rounds=26)
+    strided = boosting.fit_best_round(train, validation, FEATURES, slow)
+    assert (slow.trees_at_once, strided.n_rounds) == (10, 26)
+    assert (rmse(strided, train), rmse(strided, validation)) == pytest.approx(strided.curve[-1])
+
+    # These trees fit the residuals all but exactly, so one at a time each would take away the rate's share of them.
+    spread = train.agg(F.stddev_pop("label")).first()[0]
+    expected = [spread * (1 - slow.learning_rate) ** number for number in range(26)]
+    assert [errors.train_rmse for errors in strided.curve] == pytest.approx(expected, rel=0.02)
+    assert rmse(boosting.fit_all_rounds(train, FEATURES, slow), train) == pytest.approx(strided.curve[-1].train_rmse)
+
+
+def test_patience_ends_a_fit_in_the_middle_of_a_stride(train, validation):
+    nearly_flat = validation.withColumn("label", F.expr("12 + (label - 12) / 5"))
+    slow = replace(UNSAMPLED, learning_rate=0.02, max_rounds=3000, patience=7)
+    stopped = boosting.fit_best_round(train, nearly_flat, FEATURES, slow)
+    assert 1 < stopped.n_rounds == len(stopped.curve) - 7 < 20
+    assert rmse(stopped, nearly_flat) == pytest.approx(min(errors.validation_rmse for errors in stopped.curve))
+
+
+def test_the_full_settings_cost_few_strides_or_one_probe_and_short_tuning_fits():
+    assert (Boosting().trees_at_once, Boosting(max_stride=0).trees_at_once, UNSAMPLED.trees_at_once) == (50, 1, 1)
     assert boosting.round_budgets(Boosting()) == [400, 3000]
     assert boosting.round_budgets(Boosting(max_rounds=500)) == [500]
     first, *_ = candidates = nearby_settings(Boosting())

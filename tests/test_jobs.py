@@ -17,7 +17,7 @@ from shelfcast.plans.end_to_end import explain_run, run, take_in_late_sales
 from shelfcast.plans.forecast import forecast_next_month
 from shelfcast.plans.forecast_review import score_forecast_file
 from shelfcast.plans.prepare import prepare, prepare_from_csv
-from shelfcast.plans.release import forecast_with_release, latest_release, train_and_release
+from shelfcast.plans.release import forecast_with_release, latest_release, release_models, train_and_release
 from shelfcast.plans.request_grid import store_request_grid
 from shelfcast.plans.train import load_models, train_and_evaluate
 from shelfcast.plans.upkeep import MonthlyStore, RollingHistory
@@ -121,6 +121,12 @@ def test_only_a_finished_candidate_that_passes_is_released(spark, tmp_path, monk
     assert rows_of(forecast_with_release(chain(lambda _: 10.0, "Aha"), out), "item_cnt_month") == [(10.0,)]
 
 
+def test_at_the_full_settings_patience_ends_a_fit_that_cannot_learn(spark, tmp_path):
+    data_dir = write_tables(tmp_path, daily_sales=[sale(33, 1, item) for item in range(30)])
+    report = rows_of(release_models(spark, data_dir), "window_months", "best_round", "last_round", "is_released")
+    assert report == [(window, 1, 101, False) for window in (6, 12, 34)]
+
+
 class TestForecastReview:
     TABLES = {
         "daily_sales": [sale(31, 1, 1), sale(31, 1, 2), sale(32, 1, 1, 30.0), sale(32, 1, 3, 2.0), sale(33, 1, 1)],
