@@ -20,7 +20,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node around it."""
     around = look_up(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
-    return around.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return around.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_all_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other."""
+    """Whether every node with an edge to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
     nodes = ends.groupBy("node").agg((F.bool_or("points_down") & (F.count("*") > 1)).alias("is_unsettled"))
     return nodes.where("is_unsettled").count() == 0
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     The direction of a link does not matter. Repeated links, loops and links with a null end are ignored.
     """
     pairs = links.toDF("a", "b").where("a != b")
-    edges = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    edges = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
     while not _is_all_stars(edges):
         edges = supersede(edges, _small_star(_large_star(edges)))
     return edges.toDF("id", "component_id")

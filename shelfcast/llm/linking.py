@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.execution import materialize, release
+from shelfcast.execution import materialize, release, supersede
 from shelfcast.llm.batches import as_numpy, runs
+from shelfcast.operators.skew import look_up
 
 # Takes the payloads of a tile, and returns a function that tells which of them are similar to the one at an index.
 Matcher = Callable[[np.ndarray], Callable[[int], np.ndarray]]
@@ -58,7 +59,7 @@ def _connect_tile(
 
 
 def _connect_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
-    """One row per tile and node, with its ``root`` in that tile."""
+    """One row per tile and node, with its ``root`` in that tile and whether it ``is_stray``."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _cut_between_tiles(batches):
@@ -68,11 +69,12 @@ def _connect_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
                 similar_to = matcher(as_numpy(batch["payload"][tile]))
                 roots[tile], is_led[tile] = _connect_tile(nodes[tile], is_probe[tile], leaders[tile.start], similar_to)
                 is_first[tile.start + np.unique(nodes[tile], return_index=True)[1]] = True
-            found = {"group": batch["group"], "node": nodes, "root": roots, "is_led": is_led}
+            is_stray = ~is_led & (as_numpy(batch["n_slices"]) > 1)
+            found = {"group": batch["group"], "node": nodes, "root": roots, "is_stray": is_stray}
             yield pa.record_batch(found).filter(is_first)
 
-    tiled = rows.select(*TILE, "node", "is_probe", "leader", "payload").repartition(*TILE).sortWithinPartitions(*TILE)
-    return tiled.mapInArrow(connect, "group long, node long, root long, is_led boolean")
+    tiled = rows.select(*TILE, "node", "is_probe", "leader", "n_slices", "payload").repartition(*TILE)
+    return tiled.sortWithinPartitions(*TILE).mapInArrow(connect, "group long, node long, root long, is_stray boolean")
 
 
 def _one_or_all(n_places: str, goes_to_all: Column, salt: str) -> Column:
@@ -81,31 +83,37 @@ def _one_or_all(n_places: str, goes_to_all: Column, salt: str) -> Column:
     return F.explode(F.when(goes_to_all, F.sequence(F.lit(0), F.col(n_places) - 1)).otherwise(own))
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, slice_weight: int) -> DataFrame:
-    """A stored table of links between ids, connecting exactly those that a chain of similar members of a group does.
-
-    ``members`` is read several times. It has ``group`` and ``id``, the ``payload`` that ``matcher`` compares, its
-    ``weight``, of which a slice takes about ``slice_weight``, and a ``centrality`` by which the leader is chosen.
-    """
-    n_slices = F.ceil(F.sum("weight") / slice_weight)
-    leader = F.max_by("id", "centrality")
-    groups = materialize(members.groupBy("group").agg(n_slices.alias("n_slices"), leader.alias("leader")))
-    sliced = members.join(groups, "group").withColumn("slice", _one_or_all("n_slices", F.expr("id = leader"), "slice"))
-    alone = {"part": F.lit(0), "node": F.col("id"), "is_probe": F.lit(True)}
-    within = materialize(_connect_tiles(sliced.withColumns(alone), matcher))
-
-    unled = within.where("NOT is_led").select("group", F.col("node").alias("id"), "root")
-    marked = members.join(groups.where("n_slices > 1"), "group").join(unled, ["group", "id"], "left")
-    parts = materialize(marked.where("root IS NOT NULL").groupBy("group").agg(n_slices.alias("n_parts")))
-    # Every member waits in its own slice for all parts of the strays, and a stray also visits every slice as a probe.
-    tiled = (
-        marked.join(parts, "group")
+def _stray_tiles(members: DataFrame, strays: DataFrame, slice_weight: int) -> DataFrame:
+    """Every member waits in its own slice for all parts of the strays, and a stray also probes every slice."""
+    marked = members.join(strays.select("group", F.col("node").alias("id"), "root"), ["group", "id"], "left")
+    n_parts = F.ceil(F.sum("weight") / slice_weight).alias("n_parts")
+    parts = marked.where("root IS NOT NULL").groupBy("group").agg(n_parts)
+    return (
+        look_up(marked, parts, ["group"], "inner")
         .withColumn("node", F.coalesce("root", "leader"))
         .withColumn("is_probe", F.explode(F.expr("if(root IS NULL, array(false), array(false, true))")))
         .withColumn("slice", _one_or_all("n_slices", F.col("is_probe"), "slice"))
         .withColumn("part", _one_or_all("n_parts", ~F.col("is_probe"), "part"))
     )
-    found = within if parts.isEmpty() else within.union(_connect_tiles(tiled, matcher))
-    links = materialize(found.where("node != root").select("node", "root"))
-    release(groups, within, parts)
-    return links
+
+
+def spanning_links(members: DataFrame, matcher: Matcher, slice_weight: int) -> DataFrame:
+    """Links (``node``, ``root``) that connect exactly the ids which a chain of similar members of a group does.
+
+    ``members`` is read several times, and no more once this returns. It has ``group`` and ``id``, the ``payload``
+    that ``matcher`` compares, its ``weight``, of which a slice takes about ``slice_weight``, and a ``centrality`` by
+    which the leader is chosen.
+    """
+    n_slices, leader = F.ceil(F.sum("weight") / slice_weight), F.max_by("id", "centrality")
+    groups = materialize(members.groupBy("group").agg(n_slices.alias("n_slices"), leader.alias("leader")))
+    grouped = members.join(groups, "group")
+    sliced = grouped.withColumn("slice", _one_or_all("n_slices", F.expr("id = leader"), "slice"))
+    alone = {"part": F.lit(0), "node": F.col("id"), "is_probe": F.lit(True)}
+    found = materialize(_connect_tiles(sliced.withColumns(alone), matcher))
+
+    strays = found.where("is_stray")
+    if not strays.isEmpty():
+        across = _connect_tiles(_stray_tiles(grouped.where("n_slices > 1"), strays, slice_weight), matcher)
+        found = supersede(found, found.union(across).where("node != root"))
+    release(groups)
+    return found.where("node != root").select("node", "root")

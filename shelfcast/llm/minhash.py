@@ -31,6 +31,7 @@ from shelfcast.llm.components import connected_components, with_components
 from shelfcast.llm.expressions import text_or_empty
 from shelfcast.llm.linking import spanning_links
 from shelfcast.llm.words import combine, window_hashes, words_of
+from shelfcast.operators.skew import look_up
 
 SHINGLES_AT_ONCE = 512
 VERIFICATION_SIGMAS = 5
@@ -120,12 +121,9 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     entries = originals.select("id", F.explode("bands").alias("bucket"))
     same_members = F.xxhash64(F.min("id"), F.bit_xor(F.xxhash64("id")))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), same_members.alias("group"))
-    shared = materialize(buckets.where("n > 1"))
-    placed = entries.join(shared, "bucket").groupBy("id")
+    placed = look_up(entries, buckets.where("n > 1"), ["bucket"], "inner").groupBy("id")
     grouped = placed.agg(F.collect_set("group").alias("groups"), F.sum("n").alias("centrality"))
-    members = materialize(grouped.join(originals.select("id", "signature"), "id"))
-    release(shared)
-    return members
+    return grouped.join(originals.select("id", "signature"), "id")
 
 
 def _confirmed_links(texts: DataFrame, bucketed: DataFrame, minhash: MinHash) -> DataFrame:
@@ -140,10 +138,27 @@ def _confirmed_links(texts: DataFrame, bucketed: DataFrame, minhash: MinHash) ->
     members = materialize(texts.toDF("id", "payload").join(ranked, "id"))
     weighed = members.withColumn("weight", F.octet_length("payload").cast("long") + ROW_OVERHEAD_BYTES)
     confirmed = spanning_links(weighed, minhash.by_full_set, minhash.slice_bytes)
-    release(verified, ranked, members)
+    release(ranked, members)
     return confirmed
 
 
+def _sizes_and_links(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and ``n_shingles``, and the links between ids."""
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    schema = "n_shingles long, digest binary, bands array<long>, signature binary"
+    signed = materialize(with_computed(texts, "text", schema, lambda: minhash.sign).drop("text"))
+    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    shared = [F.first(name).alias(name) for name in ("bands", "signature")]
+    originals = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("id"), *shared))
+    bucketed = materialize(_bucket_members(originals))
+    confirmed = _confirmed_links(texts, bucketed, minhash).toDF("id", "root")
+    release(bucketed)
+
+    # A copy is tied straight to its original's root, which spares the components a round.
+    copies = linkable.join(originals, "digest").where("doc_id != id").join(confirmed, "id", "left")
+    return signed.select("doc_id", "n_shingles"), confirmed.union(copies.select("doc_id", F.coalesce("root", "id")))
+
+
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Each row's ``doc_id``, its ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept``.
 
@@ -152,21 +167,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     linked. Rows with the same ``doc_id`` each get a row and share a component. A row with a null ``doc_id`` links
     with nothing, has a null component and is kept. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    schema = "n_shingles long, digest binary, bands array<long>, signature binary"
     with freeing_shuffles(docs.sparkSession):
-        signed = materialize(with_computed(texts, "text", schema, lambda: minhash.sign).drop("text"))
-        linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        shared = [F.first(name).alias(name) for name in ("bands", "signature")]
-        originals = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("id"), *shared))
-        copies = materialize(linkable.join(originals, "digest").where("doc_id != id").select("doc_id", "id"))
-        bucketed, sizes = _bucket_members(originals), materialize(signed.select("doc_id", "n_shingles"))
-        release(signed, originals)
-
-        confirmed = _confirmed_links(texts, bucketed, minhash)
-        result = with_components(sizes, "doc_id", copies.union(confirmed))
-        release(bucketed, copies, confirmed)
-    return result
+        sizes, links = _sizes_and_links(docs, minhash)
+        return with_components(sizes, "doc_id", links)
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -174,5 +177,6 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Of rows with the same ``doc_id`` and ``text`` one stays.
     """
-    surplus = materialize(find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id"))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    with freeing_shuffles(docs.sparkSession):
+        surplus = connected_components(_sizes_and_links(docs, minhash)[1])
+    return docs.join(surplus, docs["doc_id"] == surplus["id"], "left_anti").dropDuplicates(["doc_id", "text"])
