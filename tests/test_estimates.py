@@ -72,8 +72,12 @@ def test_correlations_count_missing_months_as_zero_and_skip_constants(spark, tmp
     assert rows_of(found.dropna()) == [("cnt", 2, expected), ("price", 2, expected)]
 
 
+def shortest_training_frame(data_dir: str) -> pd.DataFrame:
+    return run_sql(data_dir, f"{statements()['training_frame']} WHERE window_months = 6").to_pandas()
+
+
 def test_linear_model_is_the_least_squares_solution(spark, data_dir):
-    frame = run_sql(data_dir, statements()["training_frame"]).to_pandas().assign(intercept=1.0)
+    frame = shortest_training_frame(data_dir).assign(intercept=1.0)
     terms = ["intercept", *lag_names(6)]
     expected = dict(zip(terms, np.linalg.lstsq(frame[terms], frame.label)[0], strict=True))
     assert dict(linear_lag_model(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-8)
@@ -88,7 +92,7 @@ def test_least_squares_copes_with_constant_and_repeated_features(spark):
 
 def test_category_models_are_ridge_solutions(spark, data_dir):
     categories = select(data_dir, "SELECT item_id, item_category_id FROM item_catalog").dropna()
-    groups = run_sql(data_dir, statements()["training_frame"]).to_pandas().merge(categories).groupby("item_category_id")
+    groups = shortest_training_frame(data_dir).merge(categories).groupby("item_category_id")
     found = {row[0]: row[1:] for row in category_lag_models(spark, data_dir).collect()}
     assert found.keys() == groups.groups.keys()
     for category, pairs in groups:
