@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.execution import materialize, release, supersede
+from shelfcast.execution import materialize, release
 from shelfcast.llm.batches import as_numpy, runs
 from shelfcast.operators.skew import look_up
 
@@ -59,61 +60,67 @@ def _connect_tile(
 
 
 def _connect_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
-    """One row per tile and node, with its ``root`` in that tile and whether it ``is_stray``."""
+    """Add each row's ``root`` in its tile, and whether it ``is_stray``. A payload is kept only if it ``may_stray``."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _cut_between_tiles(batches):
             nodes, is_probe, leaders = (as_numpy(batch[name]) for name in ("node", "is_probe", "leader"))
-            roots, is_led, is_first = np.zeros_like(nodes), np.zeros_like(is_probe), np.zeros_like(is_probe)
+            roots, is_led = np.zeros_like(nodes), np.zeros_like(is_probe)
             for tile in _tiles(batch):
                 similar_to = matcher(as_numpy(batch["payload"][tile]))
                 roots[tile], is_led[tile] = _connect_tile(nodes[tile], is_probe[tile], leaders[tile.start], similar_to)
-                is_first[tile.start + np.unique(nodes[tile], return_index=True)[1]] = True
-            is_stray = ~is_led & (as_numpy(batch["n_slices"]) > 1)
-            found = {"group": batch["group"], "node": nodes, "root": roots, "is_stray": is_stray}
-            yield pa.record_batch(found).filter(is_first)
+            may_stray = as_numpy(batch["may_stray"])
+            yield pa.record_batch({name: batch[name] for name in batch.column_names} | {
+                "payload": batch["payload"].take(pa.array(np.arange(len(batch)), mask=~may_stray)),
+                "root": roots,
+                "is_stray": may_stray & ~is_led,
+            })
 
-    tiled = rows.select(*TILE, "node", "is_probe", "leader", "n_slices", "payload").repartition(*TILE)
-    return tiled.sortWithinPartitions(*TILE).mapInArrow(connect, "group long, node long, root long, is_stray boolean")
+    tiled = rows.select(*TILE, "node", "is_probe", "may_stray", "leader", "n_slices", "weight", "payload")
+    schema = StructType(list(tiled.schema)).add("root", "long").add("is_stray", "boolean").toNullable()
+    return tiled.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(connect, schema)
 
 
-def _one_or_all(n_places: str, goes_to_all: Column, salt: str) -> Column:
-    """A member's own place among ``n_places``, or one row for each place."""
-    own = F.array(F.pmod(F.xxhash64(F.lit(salt), "id"), F.col(n_places)))
-    return F.explode(F.when(goes_to_all, F.sequence(F.lit(0), F.col(n_places) - 1)).otherwise(own))
+def _one_or_all(own: Column, n_places: str, goes_to_all: Column) -> Column:
+    """A member's ``own`` place among ``n_places``, or one row for each place."""
+    every_place = F.sequence(F.lit(0), F.col(n_places) - 1)
+    return F.explode(F.when(goes_to_all, every_place).otherwise(F.array(F.pmod(own, F.col(n_places)))))
 
 
-def _stray_tiles(members: DataFrame, strays: DataFrame, slice_weight: int) -> DataFrame:
-    """Every member waits in its own slice for all parts of the strays, and a stray also probes every slice."""
-    marked = members.join(strays.select("group", F.col("node").alias("id"), "root"), ["group", "id"], "left")
-    n_parts = F.ceil(F.sum("weight") / slice_weight).alias("n_parts")
-    parts = marked.where("root IS NOT NULL").groupBy("group").agg(n_parts)
+def _slices(members: DataFrame) -> DataFrame:
+    """Every member probes its own slice, and the leader all of them."""
+    return members.withColumn("slice", _one_or_all(F.xxhash64("id"), "n_slices", F.expr("id = leader"))).selectExpr(
+        "*", "0 AS part", "id AS node", "true AS is_probe", "n_slices > 1 AS may_stray"
+    )
+
+
+def _stray_tiles(sliced: DataFrame, slice_weight: int) -> DataFrame:
+    """Every member waits in its slice for all parts of the strays, and a stray also probes every slice."""
+    parts = sliced.where("is_stray").groupBy("group").agg(F.ceil(F.sum("weight") / slice_weight).alias("n_parts"))
     return (
-        look_up(marked, parts, ["group"], "inner")
-        .withColumn("node", F.coalesce("root", "leader"))
-        .withColumn("is_probe", F.explode(F.expr("if(root IS NULL, array(false), array(false, true))")))
-        .withColumn("slice", _one_or_all("n_slices", F.col("is_probe"), "slice"))
-        .withColumn("part", _one_or_all("n_parts", ~F.col("is_probe"), "part"))
+        look_up(sliced.where("may_stray"), parts, ["group"], "inner")
+        .withColumn("is_probe", F.explode(F.expr("if(is_stray, array(false, true), array(false))")))
+        .withColumn("slice", _one_or_all(F.col("slice"), "n_slices", F.col("is_probe")))
+        .withColumn("part", _one_or_all(F.xxhash64("node"), "n_parts", ~F.col("is_probe")))
+        .withColumns({"node": F.expr("if(is_stray, root, leader)"), "may_stray": F.lit(False)})
     )
 
 
+def _links(connected: DataFrame) -> DataFrame:
+    return connected.where("node != root").select("node", "root")
+
+
 def spanning_links(members: DataFrame, matcher: Matcher, slice_weight: int) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly the ids which a chain of similar members of a group does.
 
-    ``members`` is read several times, and no more once this returns. It has ``group`` and ``id``, the ``payload``
-    that ``matcher`` compares, its ``weight``, of which a slice takes about ``slice_weight``, and a ``centrality`` by
-    which the leader is chosen.
+    ``members`` is read twice, and no more once this returns. It has ``group`` and ``id``, the ``payload`` that
+    ``matcher`` compares, its ``weight``, of which a slice takes about ``slice_weight``, and a ``centrality`` by which
+    the leader is chosen.
     """
     n_slices, leader = F.ceil(F.sum("weight") / slice_weight), F.max_by("id", "centrality")
     groups = materialize(members.groupBy("group").agg(n_slices.alias("n_slices"), leader.alias("leader")))
-    grouped = members.join(groups, "group")
-    sliced = grouped.withColumn("slice", _one_or_all("n_slices", F.expr("id = leader"), "slice"))
-    alone = {"part": F.lit(0), "node": F.col("id"), "is_probe": F.lit(True)}
-    found = materialize(_connect_tiles(sliced.withColumns(alone), matcher))
-
-    strays = found.where("is_stray")
-    if not strays.isEmpty():
-        across = _connect_tiles(_stray_tiles(grouped.where("n_slices > 1"), strays, slice_weight), matcher)
-        found = supersede(found, found.union(across).where("node != root"))
+    sliced = materialize(_connect_tiles(_slices(members.join(groups, "group")), matcher))
     release(groups)
-    return found.where("node != root").select("node", "root")
+    if sliced.where("is_stray").isEmpty():
+        return _links(sliced)
+    return _links(sliced).union(_links(_connect_tiles(_stray_tiles(sliced, slice_weight), matcher)).distinct())
