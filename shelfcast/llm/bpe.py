@@ -12,23 +12,21 @@ import math
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Columns, as_numpy, bytes_of, offsets_of, texts_from, with_computed
 from shelfcast.llm.expressions import text_or_empty
-
-# Splits a text into contractions, words, numbers, punctuation and white space. No token crosses such a piece.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from shelfcast.llm.pieces import SPLIT_PATTERN, splitter
 
 MAX_TOKENS = 1 << 20
-CACHED_PIECES = 400_000
+CACHED_PIECES = 650_000
 LONGEST_CACHED_PIECE = 64
 
 
@@ -73,21 +71,6 @@ def _merge_to_halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-class _PieceCache(dict):
-    """The packed ids of recently seen short pieces."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) <= LONGEST_CACHED_PIECE:
-            self[piece] = ids
-        return ids
-
-
 class PrefixCoder:
     """Builds and reads the tables of last tokens. Entry ``i`` of a piece's table ends with its byte ``i``."""
 
@@ -98,7 +81,8 @@ class PrefixCoder:
         self.sizes = [len(token or b"") for token in tokens]
         self.longest = max(self.sizes)
         self.byte_tokens = [self.ranks[bytes([byte])] for byte in range(256)]
-        self.split = regex.compile(vocabulary.pattern)
+        self.split = splitter(vocabulary.pattern)
+        self.known_pieces: dict[bytes, bytes] = {}
 
         # merges[right][left] is the token that the two make. edges[token] lists the tokens that stood at its right
         # edge while it was merged, from its last byte to itself, each with the rank of the merge that used it up.
@@ -138,12 +122,23 @@ class PrefixCoder:
             end -= self.sizes[ids[-1]]
         return ids[::-1]
 
-    def pieces(self, text: str) -> list[str]:
-        return [match[0] for match in self.split.finditer(text)] if self.split.groups else self.split.findall(text)
-
-    def packed_ids(self, piece: str) -> bytes:
-        data = piece.encode()
-        return array("i", self.ids(data, self.append([], data))).tobytes()
+    def _learn(self, piece: bytes) -> bytes:
+        """The packed ids of a piece that is not known yet. Short pieces are remembered, up to a fixed number."""
+        packed = array("i", self.ids(piece, self.append([], piece))).tobytes()
+        if len(self.known_pieces) >= CACHED_PIECES:
+            self.known_pieces.clear()
+        if len(piece) <= LONGEST_CACHED_PIECE:
+            self.known_pieces[piece] = packed
+        return packed
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A piece is worked out once, however often it occurs."""
+        pieces = self.split(texts)
+        coded, known = pieces.flatten().dictionary_encode(), self.known_pieces.get
+        packed = pa.array([known(piece) or self._learn(piece) for piece in as_numpy(coded.dictionary)], pa.binary())
+        data, offsets = bytes_of(packed.take(coded.indices))
+        ids = data.view(np.int32)
+        return pa.ListArray.from_arrays((offsets[as_numpy(pieces.offsets)] // ids.itemsize).astype(np.int32), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but known ids."""
@@ -161,7 +156,7 @@ class PrefixCoder:
         They hold in the common head and tail for every piece that starts where one did before. In a piece that
         the edit cuts through, they hold again once a longest token's worth of new entries has matched the old ones.
         """
-        old_pieces, pieces = ([piece.encode() for piece in self.pieces(each)] for each in (old_text, text))
+        old_pieces, pieces = self.split(pa.array([old_text, text])).to_pylist()
         old, new = (np.frombuffer(b"".join(each), np.uint8) for each in (old_pieces, pieces))
         head = _common_length(old, new)
         tail, shift = len(new) - _common_length(old[head:][::-1], new[head:][::-1]), len(new) - len(old)
@@ -190,10 +185,20 @@ def _common_length(first: np.ndarray, second: np.ndarray) -> int:
 
 
 def _with_coder(
-    frame: DataFrame, source: Column, schema: str, vocabulary: Vocabulary, bind: Callable[[PrefixCoder], Callable]
+    frame: DataFrame, source: Column, schema: str, vocabulary: Vocabulary, apply: Callable[..., Columns]
 ) -> DataFrame:
-    shared = frame.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    return with_computed(frame, source, schema, lambda: bind(PrefixCoder(Vocabulary(**shared.value))))
+    """Add the columns that ``apply`` makes of a coder and a portion of ``source``.
+
+    The broadcast is bounded by ``MAX_TOKENS``. A worker keeps its copy from task to task, and its coder with it.
+    """
+    shared = frame.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+
+    def start_task() -> Callable[[pa.Array], Columns]:
+        if "coder" not in shared.value:
+            shared.value["coder"] = PrefixCoder(Vocabulary(**shared.value["vocabulary"]))
+        return partial(apply, shared.value["coder"])
+
+    return with_computed(frame, source, schema, start_task)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
@@ -204,29 +209,21 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fal
     replaced.
     """
 
-    def bind(coder: PrefixCoder) -> Callable[[pa.Array], Columns]:
-        packed_ids = _PieceCache(coder.packed_ids).__getitem__
-
-        def encode(texts: pa.Array) -> Columns:
-            packed = [b"".join(map(packed_ids, coder.pieces(text))) for text in as_numpy(texts)]
-            flat = np.frombuffer(b"".join(packed), np.int32)
-            offsets = offsets_of([len(row) for row in packed]) // flat.itemsize
-            ids = pa.ListArray.from_arrays(offsets.astype(np.int32), flat)
-            return {"token_ids": ids, "decoded": coder.decode(ids)} if round_trip else {"token_ids": ids}
-
-        return encode
+    def encode(coder: PrefixCoder, texts: pa.Array) -> Columns:
+        ids = coder.encode(texts)
+        return {"token_ids": ids, "decoded": coder.decode(ids)} if round_trip else {"token_ids": ids}
 
     schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-    return _with_coder(docs, text_or_empty(), schema, vocabulary, bind)
+    return _with_coder(docs, text_or_empty(), schema, vocabulary, encode)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. It is null where the list is null or has a null or unknown id."""
 
-    def bind(coder: PrefixCoder) -> Callable[[pa.Array], Columns]:
-        return lambda ids: {"decoded": coder.decode(ids)}
+    def decode(coder: PrefixCoder, ids: pa.ListArray) -> Columns:
+        return {"decoded": coder.decode(ids)}
 
-    return _with_coder(encoded, F.col("token_ids"), "decoded binary", vocabulary, bind)
+    return _with_coder(encoded, F.col("token_ids"), "decoded binary", vocabulary, decode)
 
 
 def encode_revisions(revisions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -237,15 +234,12 @@ def encode_revisions(revisions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A first version, whose old columns are null, is encoded in full. A null text counts as empty.
     """
 
-    def bind(coder: PrefixCoder) -> Callable[[pa.Array], Columns]:
-        def revise(rows: pa.StructArray) -> Columns:
-            revised = [list(coder.revise(**row)) for row in rows.to_pylist()]
-            return {
-                "token_ids": [[token for piece, table in row for token in coder.ids(piece, table)] for row in revised],
-                "last_tokens": [[token for _, table in row for token in table] for row in revised],
-            }
-
-        return revise
+    def revise(coder: PrefixCoder, rows: pa.StructArray) -> Columns:
+        revised = [list(coder.revise(**row)) for row in rows.to_pylist()]
+        return {
+            "token_ids": [[token for piece, table in row for token in coder.ids(piece, table)] for row in revised],
+            "last_tokens": [[token for _, table in row for token in table] for row in revised],
+        }
 
     old_tables = F.col("old_last_tokens").cast("array<int>")
     versions = F.struct(
@@ -253,4 +247,4 @@ def encode_revisions(revisions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.coalesce(old_tables, F.array()).alias("old_tables"),
         text_or_empty().alias("text"),
     )
-    return _with_coder(revisions, versions, "token_ids array<int>, last_tokens array<int>", vocabulary, bind)
+    return _with_coder(revisions, versions, "token_ids array<int>, last_tokens array<int>", vocabulary, revise)

@@ -3,13 +3,15 @@ from __future__ import annotations
 import unicodedata
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bpe import SPLIT_PATTERN, PrefixCoder, Vocabulary, decode_tokens, encode_revisions, encode_texts
+from shelfcast.llm.bpe import PrefixCoder, Vocabulary, decode_tokens, encode_revisions, encode_texts
+from shelfcast.llm.pieces import SPLIT_PATTERN, splitter
 from shelfcast.llm.queries import multilingual_vocabulary, token_round_trip
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, records, stored, with_clashes
 
@@ -28,11 +30,19 @@ def coder(vocabulary):
 
 @pytest.fixture(scope="module")
 def expected_ids(coder):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def tables_of(coder: PrefixCoder, text: str) -> list[int]:
-    return [token for piece in coder.pieces(text) for token in coder.append([], piece.encode())]
+    return [token for piece in coder.split(pa.array([text]))[0].as_py() for token in coder.append([], piece)]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("''  \n\xa0\x1cstrevmlld1!é😀", max_size=12), max_size=6))
+def test_a_batch_is_split_as_the_pattern_splits_each_text(coder, texts):
+    batch = pa.array(texts, pa.string())
+    assert coder.split(batch).to_pylist() == splitter(f"(?:{SPLIT_PATTERN})")(batch).to_pylist()
 
 
 @settings(deadline=None)
