@@ -96,12 +96,11 @@ def compact_months(monthly: DataFrame) -> DataFrame:
 
 def compact_history(wide: DataFrame, calendar: Calendar) -> DataFrame:
     """A wide history in the form of :func:`compact_months`."""
-    cells = [(month, units_column(calendar, month), price_column(calendar, month)) for month in calendar.months]
-    entries = ", ".join(
-        f"if({units} = 0 AND {price} = 0, NULL, ({month}, ({units} AS item_cnt_month, {price} AS log_price)))"
-        for month, units, price in cells
-    )
-    return wide.selectExpr(*PAIR, f"map_from_entries(array_compact(array({entries}))) AS months")
+    units, prices = (", ".join(name(calendar, m) for m in calendar.months) for name in (units_column, price_column))
+    arrays = wide.selectExpr(*PAIR, f"array({units}) AS units", f"array({prices}) AS prices")
+    filled = F.expr(f"filter(sequence(0, {calendar.last}), m -> units[m] <> 0 OR prices[m] <> 0)")
+    cells = "transform(filled, m -> (units[m] AS item_cnt_month, prices[m] AS log_price))"
+    return arrays.withColumn("filled", filled).selectExpr(*PAIR, f"map_from_arrays(filled, {cells}) AS months")
 
 
 def attach_months(requests: DataFrame, compact: DataFrame, calendar: Calendar) -> DataFrame:
