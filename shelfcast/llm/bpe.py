@@ -26,7 +26,7 @@ from shelfcast.llm.expressions import text_or_empty
 from shelfcast.llm.pieces import SPLIT_PATTERN, splitter
 
 MAX_TOKENS = 1 << 20
-CACHED_PIECES = 650_000
+CACHED_PIECES = 340_000
 LONGEST_CACHED_PIECE = 64
 
 
