@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -26,6 +27,7 @@ TASKS_PER_CORE = 3
 Result = TypeVar("Result")
 
 _interim_folders: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,6 +66,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = filesystem.TemporaryFolder(frame.sparkSession, shared_root(frame.sparkSession))
     stored = save_table(frame, f"{folder.path}/rows")
     _interim_folders[stored] = folder
+    _made_on_the_way.get([]).append(stored)
     return stored
 
 
@@ -81,6 +84,17 @@ def supersede(stored: DataFrame, successor: DataFrame) -> DataFrame:
     return result
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns. The scratch tables that it made on the way are released, also if it fails."""
+    made: list[DataFrame] = []
+    scope = copy_context()
+    scope.run(_made_on_the_way.set, made)
+    try:
+        return materialize(scope.run(build))
+    finally:
+        release(*made)
+
+
 @contextmanager
 def options_while(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Inside the block, give ``defaults`` to the options that the session leaves unset."""
