@@ -2,6 +2,10 @@
 
 Fitting counts the n-grams of every labelled text; each task sends only its totals. Scoring broadcasts the
 matrix of log probabilities, whose size is bounded by ``N_BUCKETS`` and ``MAX_LANGUAGES``, and needs no shuffle.
+
+Naive Bayes is nearly always sure of one of its classes, even for a script that it has never seen. So the languages
+also compete with a background class in which all buckets are equally likely, and which takes the probability of any
+text that they explain no better than chance.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ LONGEST_NGRAM = 4
 BUCKET_BITS = 16
 N_BUCKETS = 1 << BUCKET_BITS
 MAX_LANGUAGES = 256
+BACKGROUND_ODDS = 0.01
 SPACE = ord(" ")
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -112,13 +117,17 @@ def fit_language_model(labelled: DataFrame, smoothing: float = 0.01) -> Language
 def _classify(
     texts: pa.Array, languages: list[str], log_priors: np.ndarray, matrix: np.ndarray, folding: np.ndarray
 ) -> Columns:
-    likelihoods = np.zeros((len(languages), len(texts)))
+    likelihoods, n_ngrams = np.zeros((len(languages), len(texts))), np.zeros(len(texts), np.int64)
     for buckets, starts in _ngram_rows(texts, folding):
+        n_ngrams += np.add.reduceat(buckets < N_BUCKETS, starts, dtype=np.int64)
         for likelihood, weights in zip(likelihoods, matrix, strict=True):
             likelihood += np.add.reduceat(weights[buckets], starts, dtype=np.float64)
     # N-grams of different lengths repeat each other's evidence, so it is averaged over the lengths.
     joint = likelihoods.T / LONGEST_NGRAM + log_priors
-    posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    background = np.log(BACKGROUND_ODDS) - n_ngrams * np.log(N_BUCKETS) / LONGEST_NGRAM
+    classes = np.column_stack((joint, background))
+    odds = np.exp(classes - classes.max(axis=1, keepdims=True))
+    posterior = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
     has_letter = np.array([any(map(str.isalpha, text)) for text in as_numpy(texts)])
     best = pa.array(languages).take(joint.argmax(axis=1))
     return {"lang_pred": pc.if_else(has_letter, best, UNDETERMINED), "score": posterior * has_letter}
@@ -128,8 +137,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and its posterior probability ``score``.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
-    Of equally likely languages the first by name wins. Every row is kept, repeated ones too, with its other
-    columns; those named like a result are replaced.
+    A text unlike all learned languages gets the nearest of them and a score near 0. Of equally likely languages the
+    first by name wins. Every row is kept, repeated ones too, with its other columns; those named like a result are
+    replaced.
     """
     languages, log_priors = model.languages, model.log_priors
     if not languages:

@@ -70,6 +70,12 @@ def test_a_run_equals_its_stages(spark, results, tmp_path):
     assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == len(odd_rows())
 
 
+def test_a_document_in_an_unlearned_language_goes(spark):
+    greek = (20, "Ο καιρός είναι καλός και τα παιδιά παίζουν στον κήπο.", None, "web", 53)
+    docs = docs_of(spark, [*(row for row in odd_rows() if row[0] in (10, 13, 14)), greek], SCHEMA)
+    assert ids_of(records(corpus_pipeline.keep_known_languages(spark, docs, ""))) == Counter([10, 13, 14])
+
+
 def test_without_any_label_only_letterless_documents_go(spark):
     docs = docs_of(spark, [(1, "text", None, "web", 4), (2, "42", None, "web", 2), (3, None, None, None, None)], SCHEMA)
     assert ids_of(records(corpus_pipeline.keep_known_languages(spark, docs, ""))) == Counter([1])
