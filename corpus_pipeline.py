@@ -7,10 +7,12 @@ any length, and lets further columns pass untouched whatever their names.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.execution import freeing_shuffles, supersede
+from shelfcast.execution import freeing_shuffles, materialize_alone, release
 from shelfcast.llm.bpe import encode_texts
 from shelfcast.llm.language import fit_language_model, identify_languages
 from shelfcast.llm.minhash import drop_near_duplicates
@@ -86,9 +88,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents. Each result is written as Parquet and read by the next."""
+    """Apply the ``STAGES`` to the folder's documents. Each result is written as Parquet and read by the next.
+
+    Once a result is written, the stage's scratch tables and the result before it are released.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with freeing_shuffles(spark):
         for _, stage in STAGES:
-            docs = supersede(docs, stage(spark, docs, sf_dir))
+            previous, docs = docs, materialize_alone(partial(stage, spark, docs, sf_dir))
+            release(previous)
     return docs

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfcast.execution import freeing_shuffles, materialize, release
+from shelfcast.execution import freeing_shuffles, materialize, materialize_alone, release
 from shelfcast.llm.batches import Columns, offsets_of, run_bounds, with_computed
 from shelfcast.llm.components import connected_components, with_components
 from shelfcast.llm.expressions import text_or_empty
@@ -175,8 +175,17 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Of each group of :func:`find_near_duplicates` the document with the smallest id, with all its columns.
 
-    Of rows with the same ``doc_id`` and ``text`` one stays.
+    Rows without words or without an id are in no group and stay. Of rows with the same ``doc_id`` and ``text`` one
+    stays. Finding those means grouping whole texts, which is spared where every id is unique.
     """
+
+    def surplus_and_repeated_ids() -> DataFrame:
+        sizes, links = _sizes_and_links(docs, minhash)
+        repeated = sizes.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id AS id", "false AS is_surplus")
+        return connected_components(links).selectExpr("id", "true AS is_surplus").union(repeated)
+
     with freeing_shuffles(docs.sparkSession):
-        surplus = connected_components(_sizes_and_links(docs, minhash)[1])
-    return docs.join(surplus, docs["doc_id"] == surplus["id"], "left_anti").dropDuplicates(["doc_id", "text"])
+        marked = materialize_alone(surplus_and_repeated_ids)
+    surplus = marked.where("is_surplus")
+    kept = docs.join(surplus, docs["doc_id"] == surplus["id"], "left_anti")
+    return kept if marked.where("NOT is_surplus").isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.llm.linking import spanning_links
-from shelfcast.llm.minhash import MinHash, find_near_duplicates
+from shelfcast.llm.minhash import MinHash, drop_near_duplicates, find_near_duplicates
 from shelfcast.llm.queries import near_duplicate_documents
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -68,6 +68,14 @@ def test_components_equal_brute_force_on_odd_rows(spark, slices):
     assert counted(found) == brute_force(rows, 3, 85)
 
 
+def test_dropping_keeps_one_of_each_group_without_grouping_texts(spark):
+    rows = [row for row in odd_rows() if row[0] not in (None, 500)]
+    kept = drop_near_duplicates(with_clashes(docs_of(spark, rows)))
+    expected = [doc_id for doc_id, _, _, is_kept in brute_force(rows, 5, 80) if is_kept]
+    assert Counter(row["doc_id"] for row in records(kept)) == Counter(expected)
+    assert "Aggregate" not in kept._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_signatures_estimate_the_similarity():
     tokens = random_words(1, 3000)
     texts = [" ".join(tokens[first : first + 2000]) for first in (0, 200, 1000)]
