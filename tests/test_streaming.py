@@ -99,13 +99,15 @@ def test_a_job_can_start_before_the_first_delivery(courier, tmp_path, name):
 
 def shuffled_rows(spark, action) -> int:
     """The rows that all stages of ``action`` write to shuffles, as the scheduler has counted them."""
-    context = spark.sparkContext._jsc.sc()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first = context.dagScheduler().nextJobId()
     action()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    stages = {stage for job in jobs if job for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = map(tracker.getStageInfo, {stage for job in jobs if job for stage in job.stageIds})
+    # A job also lists the stages that it skipped. They write nothing, and a long session forgets them first.
+    ran = [stage.stageId for stage in stages if stage and stage.numCompletedTasks]
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
 
 
 @pytest.mark.parametrize("name", ["stream_clean_sales", "stream_cold_start_watch", "stream_forecast_error"])
