@@ -53,7 +53,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, by five-word shingles at a similarity of 0.8, keep the smallest ``doc_id``.
 
-    Of repeated rows one stays. Documents without words or without an id are in no group and stay.
+    Of repeated rows with an id one stays. Documents without words or without an id are in no group and stay.
     """
     return drop_near_duplicates(docs)
 

@@ -175,17 +175,20 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Of each group of :func:`find_near_duplicates` the document with the smallest id, with all its columns.
 
-    Rows without words or without an id are in no group and stay. Of rows with the same ``doc_id`` and ``text`` one
-    stays. Finding those means grouping whole texts, which is spared where every id is unique.
+    Documents without words are in no group and stay, as does every row without an id. Of rows with the same id and
+    ``text`` one stays. Finding those means grouping whole texts, which is done only for the ids that repeat.
     """
 
     def surplus_and_repeated_ids() -> DataFrame:
         sizes, links = _sizes_and_links(docs, minhash)
-        repeated = sizes.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id AS id", "false AS is_surplus")
-        return connected_components(links).selectExpr("id", "true AS is_surplus").union(repeated)
+        surplus = connected_components(links).selectExpr("id AS doc_id", "true AS is_surplus")
+        repeated = sizes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+        return surplus.union(repeated.selectExpr("doc_id", "false AS is_surplus"))
 
     with freeing_shuffles(docs.sparkSession):
         marked = materialize_alone(surplus_and_repeated_ids)
-    surplus = marked.where("is_surplus")
-    kept = docs.join(surplus, docs["doc_id"] == surplus["id"], "left_anti")
-    return kept if marked.where("NOT is_surplus").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    kept, repeated_ids = docs.join(marked.where("is_surplus"), "doc_id", "anti"), marked.where("NOT is_surplus")
+    if not repeated_ids.isEmpty():
+        once = kept.join(repeated_ids, "doc_id", "semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated_ids, "doc_id", "anti").union(once)
+    return kept.to(docs.schema)

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm.linking import spanning_links
 from shelfcast.llm.minhash import MinHash, drop_near_duplicates, find_near_duplicates
@@ -76,6 +77,16 @@ def test_dropping_keeps_one_of_each_group_without_grouping_texts(spark):
     assert "Aggregate" not in kept._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_dropping_keeps_all_rows_without_an_id_and_one_of_each_repeated_row(spark):
+    staying = [("same", None), ("same", None), ("same", 1), ("other", 1), (None, 2), (None, 3), ("alone", 4)]
+    going = [("same", 1), (None, 2), ("same", 5), ("same", 5)]
+    docs = with_clashes(docs_of(spark, staying + going, "text string, doc_id int"))
+    docs = docs.withColumns({"is_surplus": F.lit(True), "with.dot": F.lit(1)})
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert Counter((row["text"], row["doc_id"]) for row in records(kept)) == Counter(staying)
+
+
 def test_signatures_estimate_the_similarity():
     tokens = random_words(1, 3000)
     texts = [" ".join(tokens[first : first + 2000]) for first in (0, 200, 1000)]
