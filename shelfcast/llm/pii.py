@@ -30,6 +30,7 @@ TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+SIEVE_BITS = 22
 
 
 def _digits(value: Column) -> Column:
@@ -88,13 +89,13 @@ class Disclosure:
 
     It must stand within ``context_terms`` terms of the entity in at least ``min_texts`` different texts, since every
     rare word of a single text would look revealing, and its disclosure must exceed ``threshold``. It is then hidden
-    throughout each text that holds personal data, or with ``everywhere`` in all texts.
+    in all texts, or with ``everywhere`` off only in those that hold personal data.
     """
 
     threshold: float = 0.9
     context_terms: int = 10
     min_texts: int = 2
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def _terms(text: Column) -> Column:
@@ -105,6 +106,24 @@ def _text_key() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    equal = docs.groupBy(_text_key().alias("text_key"))
+    return equal.agg(F.count("*").alias("copies"), F.first(text_or_empty()).alias("text"))
+
+
+def _sieved(rows: DataFrame, value: Column, table: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The ``rows`` whose ``value`` may be a ``key`` of ``table``, or with "anti" the rest, whose value surely is none.
+
+    Only the keys' hash buckets are broadcast, which have a fixed limit. So the rest need not be shuffled for a join.
+    """
+
+    def bucket(of: Column | str) -> Column:
+        return F.xxhash64(of).bitwiseAND(2**SIEVE_BITS - 1)
+
+    taken = table.select(bucket(key).alias("bucket")).distinct()
+    return rows.join(F.broadcast(taken), bucket(value) == taken["bucket"], how)
+
+
 def _matches(texts: DataFrame, pattern: Column) -> DataFrame:
     """One row per match: its ``number``, its ``value``, and the text ``before`` and ``after`` it up to the next."""
 
@@ -166,15 +185,24 @@ def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, n_docs: int, l
     return pairs.where(exceeds_threshold(mutual)).groupBy("term").agg(is_harmless.alias("keeps_initial"))
 
 
-def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Where the revealing terms stand. Only a text that has some is searched, and only for those."""
-    spellings = texts.select("text_key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("spelling"))
-    found = spellings.join(revealing, F.lower("spelling") == F.col("term")).groupBy("text_key", "keeps_initial")
-    alternatives = F.concat_ws("|", F.collect_list("spelling"))
+def _revealing_spellings(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Per text that has revealing terms, their ``spellings`` in it."""
+    keyed = docs.select(_text_key().alias("text_key"), text_or_empty().alias("text"))
+    spellings = keyed.select("text_key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("spelling"))
+    likely = _sieved(spellings.withColumn("term", F.lower("spelling")), F.col("term"), revealing, "term")
+    found = look_up(likely, revealing, ["term"], "inner")
+    return found.groupBy("text_key").agg(F.collect_set("spelling").alias("spellings"))
+
+
+def _term_spans(docs: DataFrame, hits: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Where the revealing terms stand. Only a text with ``hits`` is searched, and only for those."""
+    alternatives = F.concat_ws("|", "spellings")
     whole_term = F.concat(F.lit(f"(?<!{TERM_CHARACTER})(?:"), alternatives, F.lit(f")(?!{TERM_CHARACTER})"))
-    searched = texts.join(found.agg(whole_term.alias("pattern")), "text_key")
+    texts = _distinct_texts(_sieved(docs, _text_key(), hits, "text_key"))
+    searched = texts.join(hits.select("text_key", whole_term.alias("pattern")), "text_key")
+    terms = _placed(_matches(searched, F.col("pattern"))).withColumn("term", F.lower("value"))
     replacement = F.when(F.col("keeps_initial"), F.concat(F.substring("value", 1, 1), F.lit("."))).otherwise(REMOVED)
-    return _placed(_matches(searched, F.col("pattern")), "keeps_initial").select(
+    return look_up(terms, revealing, ["term"], "inner").select(
         "text_key", F.lit(TERM_KIND).alias("kind"), "start", "end", replacement.alias("replacement")
     )
 
@@ -215,32 +243,33 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 
     A text without spans, also a null or empty one, is returned as it is. Every row is kept with its other columns;
     those named like a result are replaced. Repeated rows each count as a document, but together as one text.
-    Only texts with personal data are shuffled, unless terms are hidden ``everywhere``.
+    Only texts with spans are shuffled, and those that share a hash bucket with one.
     """
     has_entity = reduce(operator.or_, (kind.occurs(text_or_empty()) for kind in ENTITY_KINDS.values()))
-    is_exposed = F.lit(limits.everywhere) | F.when(text_or_empty().rlike("[0-9@]"), has_entity).otherwise(False)
-    exposed = docs.where(is_exposed)
+    exposed = docs.where(F.when(text_or_empty().rlike("[0-9@]"), has_entity).otherwise(False))
 
     with freeing_shuffles(docs.sparkSession):
-        distinct = exposed.groupBy(_text_key().alias("text_key"))
-        texts = materialize(distinct.agg(F.count("*").alias("copies"), F.first(text_or_empty()).alias("text")))
+        texts = materialize(_distinct_texts(exposed))
         mentions = materialize(_entity_mentions(texts, limits.context_terms))
         held_terms = docs.select(F.explode(F.array_distinct(_terms(F.lower(text_or_empty())))).alias("term"))
         term_counts = materialize(held_terms.groupBy("term").agg(F.count("*").alias("n_term")))
         revealing = materialize(_revealing_terms(mentions, term_counts, docs.count(), limits))
+        searched = docs if limits.everywhere else texts
+        hits = materialize(_revealing_spellings(searched, revealing))
 
         tag = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
         entity_spans = mentions.select("text_key", "kind", "start", "end", tag.alias("replacement"))
-        lists = materialize(_span_lists(entity_spans.unionByName(_term_spans(texts, revealing))))
-        release(texts, mentions, term_counts, revealing)
+        lists = materialize(_span_lists(entity_spans.unionByName(_term_spans(searched, hits, revealing))))
+        release(texts, mentions, term_counts, revealing, hits)
 
     # The looked-up values travel in one column named like a result, so they cannot clash with the caller's.
     findings = lists.select(F.struct("text_key", "spans").alias("spans"))
-    joined = exposed.drop("spans", "sanitised_text").join(findings, _text_key() == F.col("spans.text_key"), "left")
+    rows = docs.drop("spans", "sanitised_text")
+    likely, clean = (_sieved(rows, _text_key(), lists, "text_key", how) for how in ("semi", "anti"))
+    joined = likely.join(findings, _text_key() == F.col("spans.text_key"), "left")
     found, no_spans, unchanged = F.col("spans.spans"), F.array().cast(SPANS_TYPE), F.col("text").cast("string")
     public = F.transform(found, lambda span: F.struct(span["kind"], span["start"], span["end"], span["replacement"]))
     rewritten = joined.withColumn("sanitised_text", F.when(found.isNull(), unchanged).otherwise(_replaced(found)))
-    clean = docs.where(~is_exposed).drop("spans", "sanitised_text")
     return clean.withColumns({"spans": no_spans, "sanitised_text": unchanged}).union(
         rewritten.withColumn("spans", F.coalesce(public.cast(SPANS_TYPE), no_spans))
     )

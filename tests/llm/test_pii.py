@@ -8,10 +8,12 @@ from hashlib import sha256
 
 import pytest
 
-from shelfcast.llm.pii import Disclosure, sanitise
+from corpus_pipeline import hide_personal_data
+from shelfcast.llm.pii import REMOVED, Disclosure, sanitise
 from shelfcast.llm.queries import personal_data
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, records, stored, with_clashes
 
+COMMON_TEXT = "the order was here with a card from example org"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -96,6 +98,34 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, everywher
     ]
 
 
+def among_others(spark, texts: list[str], n_docs: int = 1000):
+    return docs_of(spark, enumerate([*texts, *[COMMON_TEXT] * (n_docs - len(texts))]))
+
+
+def changed_texts(result) -> dict[int, str]:
+    return {number: row["sanitised_text"] for number, row in by_id(result).items() if row["spans"]}
+
+
+def test_a_revealing_term_is_hidden_in_texts_without_an_entity(spark):
+    texts = [*(f"Zelquist: tz@example.org{'!' * number}" for number in range(8)), *["😀 ZELQUIST was here"] * 2]
+    docs = among_others(spark, [*texts, "Zelquists was here"])
+    found = by_id(sanitise(docs))
+    assert found[8]["spans"] == found[9]["spans"] == [{"kind": "term", "start": 2, "end": 10, "replacement": REMOVED}]
+    hidden = by_id(hide_personal_data(spark, docs, ""))
+    assert [hidden[number]["text"] for number in range(8, 1000)] == [
+        *["😀 [REMOVED] was here"] * 2, "Zelquists was here", *[COMMON_TEXT] * 989
+    ]
+
+
+def test_sharing_a_hash_bucket_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.pii.SIEVE_BITS", 0)
+    docs = among_others(spark, ["Zelquist tz@example.org", "tz@example.org Zelquist", "Zelquist", None, ""])
+    found = sorted(records(sanitise(docs)), key=lambda row: row["doc_id"])
+    assert [row["sanitised_text"] for row in found] == [
+        "[REMOVED] [EMAIL]", "[EMAIL] [REMOVED]", "[REMOVED]", None, "", *[COMMON_TEXT] * 995
+    ]
+
+
 def test_empty_table(spark):
     assert records(sanitise(docs_of(spark, []))) == []
 
