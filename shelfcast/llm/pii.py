@@ -2,7 +2,7 @@
 
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers of the corpus. Hiding
 them is not enough if another term, such as the owner's name, gives one away. So the corpus is asked how much each
-term near an entity discloses: their pointwise mutual information as a share of the entity's information content,
+term in an entity's texts discloses: their pointwise mutual information as a share of the entity's information content,
 
     disclosure = log(P(entity, term) / (P(entity) P(term))) / -log P(entity),
 
@@ -31,6 +31,7 @@ REMOVED = "[REMOVED]"
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 SIEVE_BITS = 22
+FEW_SPELLINGS = 64
 
 
 def _digits(value: Column) -> Column:
@@ -87,13 +88,12 @@ ENTITY_KINDS = {
 class Disclosure:
     """When a term counts as giving an entity away.
 
-    It must stand within ``context_terms`` terms of the entity in at least ``min_texts`` different texts, since every
+    It must occur with the entity, at any distance, in at least ``min_texts`` different texts, since every
     rare word of a single text would look revealing, and its disclosure must exceed ``threshold``. It is then hidden
     in all texts, or with ``everywhere`` off only in those that hold personal data.
     """
 
     threshold: float = 0.9
-    context_terms: int = 10
     min_texts: int = 2
     everywhere: bool = True
 
@@ -102,6 +102,10 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{TERM_CHARACTER}+"), 0)
 
 
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(_terms(F.lower(text_or_empty())))).alias("term")
+
+
 def _text_key() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
@@ -142,37 +146,59 @@ def _placed(matches: DataFrame, *per_pattern: str) -> DataFrame:
     return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
 
 
-def _entity_mentions(texts: DataFrame, context_terms: int) -> DataFrame:
-    """Every valid match with its span, its canonical ``entity`` and the terms of its ``context``."""
-    sides = F.reverse(_terms(F.lower("before"))), _terms(F.lower("after"))
-    context = F.array_union(*(F.slice(side, 1, context_terms) for side in sides))
+def _entity_mentions(texts: DataFrame) -> DataFrame:
+    """Every valid match with its span and its canonical ``entity``."""
 
     def of_kind(name: str, kind: EntityKind) -> DataFrame:
-        entity = F.concat(F.lit(f"{name}:"), kind.canonical(F.col("value")))
-        mention = F.when(kind.is_valid(F.col("value")), F.struct(entity.alias("entity"), context.alias("context")))
+        entity = F.when(kind.is_valid(F.col("value")), F.concat(F.lit(f"{name}:"), kind.canonical(F.col("value"))))
         return _matches(texts.where(kind.occurs(F.col("text"))), F.lit(kind.pattern)).select(
-            "text_key", "copies", F.lit(name).alias("kind"), "number", "value", "advance", mention.alias("mention")
+            "text_key", "copies", F.lit(name).alias("kind"), "number", "value", "advance", entity.alias("entity")
         )
 
     matches = _placed(union_all(of_kind(name, kind) for name, kind in ENTITY_KINDS.items()), "kind")
-    return matches.where("mention IS NOT NULL").select("text_key", "copies", "kind", "start", "end", "mention.*")
+    return matches.where("entity IS NOT NULL").select("text_key", "copies", "kind", "start", "end", "entity")
 
 
-def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, n_docs: int, limits: Disclosure) -> DataFrame:
-    """The terms above the threshold, and whether their initial stays below it for every entity that they reveal.
+def _recurring_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """A row for each entity of at least ``min_texts`` texts and each of those, with its ``n_entity`` documents.
 
-    An initial discloses at most its own information content, and is at least as common as its commonest term.
+    Entities of the very same texts, as in a copied address list, have the same scores, so one stands for them all.
+    Sets of texts are compared by a 128-bit fingerprint.
     """
     holders = mentions.select("entity", "text_key", "copies").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    near = mentions.select("entity", "text_key", "copies", F.explode("context").alias("term")).distinct()
-    together = near.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2))).alias("fingerprint")
+    entities = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n"), fingerprint)
+    alike = entities.where(F.col("n") >= min_texts).groupBy("fingerprint", "n_entity")
+    chosen = alike.agg(F.min("entity").alias("entity"))
+    return look_up(holders, chosen, ["entity"], "inner").select("text_key", "entity", "n_entity")
+
+
+def _pair_counts(
+    texts: DataFrame, holders: DataFrame, term_counts: DataFrame, n_docs: int, limits: Disclosure
+) -> DataFrame:
+    """The ``n_both`` documents that hold an entity and a term, for every pair that can exceed the threshold.
+
+    That takes n_term < n_both * (n_docs / n_entity) ** (1 - threshold), and n_both is at most n_entity. So commoner
+    terms are left out before pairing. The bound is raised by one to be safe from rounding.
+    """
+    bound = F.col("n_entity") * F.pow(n_docs / F.col("n_entity"), 1 - limits.threshold) + 1
+    bounded = texts.join(holders.groupBy("text_key").agg(F.max(bound).alias("bound")), "text_key")
+    terms = bounded.select("text_key", "copies", "bound", _each_term())
+    counted = look_up(terms, term_counts.where(F.col("n_term") >= limits.min_texts), ["term"], "inner")
+    pairs = counted.where("n_term < bound").join(holders, "text_key").where(F.col("n_term") < bound)
+    together = pairs.groupBy("entity", "n_entity", "term", "n_term")
+    counts = together.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+    return counts.where(F.col("n_texts") >= limits.min_texts)
 
+
+def _revealing_terms(together: DataFrame, term_counts: DataFrame, n_docs: int, limits: Disclosure) -> DataFrame:
+    """The terms above the threshold, and whether their initial stays below it for every entity that they reveal.
+
+    An initial discloses at most its own information content, and is at least as common as its commonest term.
+    """
     initial = F.substring("term", 1, 1).alias("initial")
     initials = term_counts.groupBy(initial).agg(F.max("n_term").alias("n_initial"))
-    pairs = together.where(F.col("n_texts") >= limits.min_texts).select("*", initial)
-    for table, key in ((entities, "entity"), (term_counts, "term"), (initials, "initial")):
-        pairs = look_up(pairs, table, [key], "inner")
+    pairs = look_up(together.select("*", initial), initials, ["initial"], "inner")
 
     def information(n_holders: str) -> Column:
         return F.log(n_docs / F.col(n_holders))
@@ -195,11 +221,15 @@ def _revealing_spellings(docs: DataFrame, revealing: DataFrame) -> DataFrame:
 
 
 def _term_spans(docs: DataFrame, hits: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Where the revealing terms stand. Only a text with ``hits`` is searched, and only for those."""
+    """Where the revealing terms stand. Only a text with ``hits`` is searched.
+
+    A few spellings are searched for directly. Many would take quadratic time, so then every term is looked up.
+    """
     alternatives = F.concat_ws("|", "spellings")
     whole_term = F.concat(F.lit(f"(?<!{TERM_CHARACTER})(?:"), alternatives, F.lit(f")(?!{TERM_CHARACTER})"))
+    pattern = F.when(F.size("spellings") <= FEW_SPELLINGS, whole_term).otherwise(f"{TERM_CHARACTER}+")
     texts = _distinct_texts(_sieved(docs, _text_key(), hits, "text_key"))
-    searched = texts.join(hits.select("text_key", whole_term.alias("pattern")), "text_key")
+    searched = texts.join(hits.select("text_key", pattern.alias("pattern")), "text_key")
     terms = _placed(_matches(searched, F.col("pattern"))).withColumn("term", F.lower("value"))
     replacement = F.when(F.col("keeps_initial"), F.concat(F.substring("value", 1, 1), F.lit("."))).otherwise(REMOVED)
     return look_up(terms, revealing, ["term"], "inner").select(
@@ -250,17 +280,19 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 
     with freeing_shuffles(docs.sparkSession):
         texts = materialize(_distinct_texts(exposed))
-        mentions = materialize(_entity_mentions(texts, limits.context_terms))
-        held_terms = docs.select(F.explode(F.array_distinct(_terms(F.lower(text_or_empty())))).alias("term"))
-        term_counts = materialize(held_terms.groupBy("term").agg(F.count("*").alias("n_term")))
-        revealing = materialize(_revealing_terms(mentions, term_counts, docs.count(), limits))
+        mentions = materialize(_entity_mentions(texts))
+        holders = materialize(_recurring_entities(mentions, limits.min_texts))
+        term_counts = materialize(docs.select(_each_term()).groupBy("term").agg(F.count("*").alias("n_term")))
+        n_docs = docs.count()
+        together = _pair_counts(texts, holders, term_counts, n_docs, limits)
+        revealing = materialize(_revealing_terms(together, term_counts, n_docs, limits))
         searched = docs if limits.everywhere else texts
         hits = materialize(_revealing_spellings(searched, revealing))
 
         tag = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
         entity_spans = mentions.select("text_key", "kind", "start", "end", tag.alias("replacement"))
         lists = materialize(_span_lists(entity_spans.unionByName(_term_spans(searched, hits, revealing))))
-        release(texts, mentions, term_counts, revealing, hits)
+        release(texts, mentions, holders, term_counts, revealing, hits)
 
     # The looked-up values travel in one column named like a result, so they cannot clash with the caller's.
     findings = lists.select(F.struct("text_key", "spans").alias("spans"))

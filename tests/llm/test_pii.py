@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
+from math import log
 
 import pytest
 
 from corpus_pipeline import hide_personal_data
 from shelfcast.llm.pii import REMOVED, Disclosure, sanitise
 from shelfcast.llm.queries import personal_data
-from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, records, stored, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, random_words, records, stored, with_clashes
 
 COMMON_TEXT = "the order was here with a card from example org"
 PATTERNS = {
@@ -126,6 +128,48 @@ def test_sharing_a_hash_bucket_changes_no_result(spark, monkeypatch):
     ]
 
 
+def test_a_term_reveals_an_entity_at_any_distance(spark):
+    bodies = ["was here " * length for length in (6, 50, 5000)]
+    found = changed_texts(sanitise(among_others(spark, [f"Zelquist {body}tz@example.org" for body in bodies])))
+    assert found == {number: f"[REMOVED] {body}[EMAIL]" for number, body in enumerate(bodies)}
+
+
+def test_long_near_copies_lose_all_their_revealing_terms(spark):
+    names = " ".join(f"zq{number}x zq{number}x@example.org" for number in range(5000))
+    found = changed_texts(sanitise(among_others(spark, [names, f"{names} here"])))
+    hidden = " ".join(["[REMOVED] [EMAIL]"] * 5000)
+    assert found == {0: hidden, 1: f"{hidden} here"}
+
+
+@pytest.mark.parametrize("threshold", [0.75, 0.9])
+def test_term_spans_equal_the_formula_over_all_pairs(spark, threshold):
+    draw, texts = random.Random(2), []
+    for owner, name in enumerate(random_words(2, 40)):
+        for number in range(draw.randint(1, 9)):
+            parts = [name, "was here " * (6 + number), f"u{owner}@example.org", f"u{draw.randrange(60)}@example.org"]
+            texts += [" ".join(part for part in parts if draw.random() < 0.75)] * draw.randint(1, 2)
+    found = by_id(sanitise(among_others(spark, texts), Disclosure(threshold=threshold)))
+
+    def holders(pattern: str) -> dict[str, set[int]]:
+        held = defaultdict(set)
+        for number, row in found.items():
+            for match in re.finditer(pattern, row["text"]):
+                held[match[0]].add(number)
+        return held
+
+    def reveals(term: set[int], entity: set[int]) -> bool:
+        if len({found[number]["text"] for number in term & entity}) < 2:
+            return False
+        return log(len(term & entity) * len(found) / len(term) / len(entity), len(found) / len(entity)) > threshold
+
+    entities = holders(PATTERNS["email"]).values()
+    revealing = {term for term, held in holders(r"\w+").items() if any(reveals(held, each) for each in entities)}
+    assert 0 < len(revealing.intersection(random_words(2, 40))) < 40
+    for row in found.values():
+        expected = [match.span() for match in re.finditer(r"\w+", row["text"]) if match[0] in revealing]
+        assert [(span["start"], span["end"]) for span in row["spans"] if span["kind"] == "term"] == expected
+
+
 def test_empty_table(spark):
     assert records(sanitise(docs_of(spark, []))) == []
 
