@@ -129,13 +129,10 @@ def _sieved(rows: DataFrame, value: Column, table: DataFrame, key: str, how: str
 
 
 def _matches(texts: DataFrame, pattern: Column) -> DataFrame:
-    """One row per match: its ``number``, its ``value``, and the text ``before`` and ``after`` it up to the next."""
-
-    def with_neighbours(gaps: Column) -> Column:
-        values, later = F.regexp_extract_all("text", pattern, 0), F.slice(gaps, 2, F.size(gaps))
-        return F.arrays_zip(gaps, values, later).cast("array<struct<before: string, value: string, after: string>>")
-
-    numbered = texts.select("*", F.posexplode(let(F.split("text", pattern), with_neighbours)).alias("number", "match"))
+    """One row per match: its ``number``, its ``value``, and the text ``before`` it since the last match."""
+    gaps_and_values = F.arrays_zip(F.split("text", pattern), F.regexp_extract_all("text", pattern, 0))
+    found = gaps_and_values.cast("array<struct<before: string, value: string>>")
+    numbered = texts.select("*", F.posexplode(found).alias("number", "match"))
     matches = numbered.select("*", "match.*").where("value IS NOT NULL")
     return matches.withColumn("advance", F.length("before").cast("long") + F.length("value"))
 

@@ -170,6 +170,24 @@ def test_term_spans_equal_the_formula_over_all_pairs(spark, threshold):
         assert [(span["start"], span["end"]) for span in row["spans"] if span["kind"] == "term"] == expected
 
 
+def test_other_matches_do_not_part_a_term_from_its_entity(spark):
+    texts = [
+        "Zelquist, order 42, card 4111 1111 1111 1111",
+        "Zelquist, order 57, card 4111 1111 1111 1111",
+        "Quorvane: a@example.org, inner@example.org, b@example.org",
+        "Quorvane: c@example.org, inner@example.org, d@example.org",
+        "Yarbleck: 10.0.0.1, 10.0.0.9, 10.0.0.2",
+        "Yarbleck: 10.0.0.3, 10.0.0.9, 10.0.0.4",
+    ]
+    found = changed_texts(sanitise(among_others(spark, texts)))
+    assert [text for _, text in sorted(found.items())] == [
+        "[REMOVED], order 42, card [CARD]",
+        "[REMOVED], order 57, card [CARD]",
+        *["[REMOVED]: [EMAIL], [EMAIL], [EMAIL]"] * 2,
+        *["[REMOVED]: [IP], [IP], [IP]"] * 2,
+    ]
+
+
 def test_empty_table(spark):
     assert records(sanitise(docs_of(spark, []))) == []
 
