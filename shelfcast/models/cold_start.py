@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR, PAIR_MONTH
-from shelfcast.config import DEFAULTS, Settings
+from shelfcast.columns import ITEM_FIRST, PAIR, PAIR_MONTH
+from shelfcast.config import DEFAULTS, Calendar, Settings
 from shelfcast.dataset import RetailData, open_data
-from shelfcast.execution import materialize, scratch_folder
+from shelfcast.execution import freeing_shuffles, materialize, release, scratch_folder
 from shelfcast.functions.numbers import clip, total, weighted_sum
 from shelfcast.models.inputs import assemble, fitting_rows
 from shelfcast.operators.dimensions import attach_category_or_unknown
-from shelfcast.operators.history import as_series
+from shelfcast.operators.history import across_months, month_array
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.stored import StoredTable
 
@@ -28,57 +28,95 @@ FEATURES = [f"{group}_{measure}" for group in NEIGHBOURS for measure in MEASURES
 # Features are logs rounded to this step. Pairs then fall into classes, which grow ever fuller with the data.
 LOG_STEP = 0.5
 
+# A group's measures of one month travel as one integer. This many bits hold the steps of any finite number.
+STEP_BITS = 12
 
-def neighbour_activity(known: DataFrame, group: str) -> DataFrame:
-    """How a group's pairs sold in the month before ``month_num``, and how old the group is, as logs."""
-    before, age = F.col("units_before"), F.col("month_num") - F.col("first_month")
-    values = [F.lit(1), total(before), F.count_if(before > 0), F.count_if(age == 1), F.max(age)]
-    logs = [F.rint(F.log1p(value) / LOG_STEP) * LOG_STEP for value in values]
-    named = [log.alias(f"{group}_{measure}") for measure, log in zip(MEASURES, logs, strict=True)]
-    return known.groupBy("month_num", *NEIGHBOURS[group]).agg(*named)
 
+def _packed(**measures: Column) -> Column:
+    """The logs of some of the ``MEASURES`` in whole steps, each in its own bits."""
+    steps = {name: F.least(F.rint(F.log1p(x) / LOG_STEP), F.lit(2**STEP_BITS - 1)) for name, x in measures.items()}
+    return sum(F.shiftleft(count.cast("long"), STEP_BITS * MEASURES.index(name)) for name, count in steps.items())
 
-def cold_pairs(data: RetailData, months: range) -> DataFrame:
-    """For each of ``months``, the requested pairs with no line before it, their features and their capped units."""
-    seen = range(months.start - 1, months.stop)
-    series = materialize(as_series(data.recent_monthly(data.calendar.n_months - seen.start), PAIR, seen))
 
-    def in_each_month(pairs: DataFrame) -> DataFrame:
-        month = F.posexplode(F.lit(list(months))).alias("position", "month_num")
-        return attach_category_or_unknown(pairs, data.items).select("*", month).withColumns({
-            "units_before": F.expr("units[position]"),
-            "actual": clip(F.expr("units[position + 1]"), data.settings.cap),
-        })
+def with_features(rows: DataFrame) -> DataFrame:
+    """Swap each group's packed measures for the ``FEATURES``."""
+    return rows.withColumns({
+        f"{group}_{measure}": F.shiftright(group, STEP_BITS * place) % 2**STEP_BITS * LOG_STEP
+        for group in NEIGHBOURS
+        for place, measure in enumerate(MEASURES)
+    }).drop(*NEIGHBOURS)
 
-    known = in_each_month(series).where("first_month < month_num")
-    requested = in_each_month(look_up(data.requests.select(PAIR).distinct(), series, PAIR))
-    cold = requested.where("first_month IS NULL OR first_month >= month_num")
+
+def neighbour_activity(sold: DataFrame, group: str, calendar: Calendar) -> DataFrame:
+    """One row per group, with an array of how its pairs sold in each month and how old it was by the next."""
+    keys, units = NEIGHBOURS[group], F.col("item_cnt_month")
+    sales = _packed(units=total(units), selling_pairs=F.count_if(units > 0), starting_pairs=F.count_if("is_first"))
+    monthly = sold.groupBy("month_num", *keys).agg(sales.alias("sales"))
+    first_month, all_sales = F.min("month_num"), month_array("sales", calendar.months, gap="0L")
+    series = across_months(monthly, keys, first_month.alias("first_month"), all_sales.alias("sales"))
+
+    def with_age(of_month: Column, month: Column) -> Column:
+        age = month + 1 - F.col("first_month")
+        return F.when(age > 0, of_month + _packed(has_history=F.lit(1), age=age)).otherwise(0)
+
+    return series.select(*keys, F.transform("sales", with_age).alias(group))
+
+
+def pairs_and_neighbours(data: RetailData) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Store the requested pairs with their first month and its units, and every :func:`neighbour_activity`."""
+    is_first = F.col("month_num") == F.min("month_num").over(Window.partitionBy(ITEM_FIRST))
+    monthly = data.monthly.select(*PAIR_MONTH, "item_cnt_month", is_first.alias("is_first"))
+    sold = materialize(attach_category_or_unknown(monthly, data.items))
+    starts = sold.where("is_first").selectExpr(*PAIR, "month_num AS first_month", "item_cnt_month AS first_units")
+    pairs = look_up(data.requests.select(PAIR).distinct(), starts.distinct(), PAIR)
+    requested = materialize(attach_category_or_unknown(pairs, data.items))
+    activity = {group: materialize(neighbour_activity(sold, group, data.calendar)) for group in NEIGHBOURS}
+    release(sold)
+    return requested, activity
+
+
+def cold_pairs(requested: DataFrame, activity: dict[str, DataFrame], months: range, cap: float) -> DataFrame:
+    """For each of ``months``, the requested pairs with no line before it, their packed measures and capped units.
+
+    A pair is a single row while it is joined, and is spread over the months only after the last shuffle.
+    """
+    cold = requested.where(f"first_month IS NULL OR first_month >= {months.start}")
     for group, keys in NEIGHBOURS.items():
-        cold = look_up(cold, neighbour_activity(known, group), ["month_num", *keys])
-    return cold.select(*PAIR_MONTH, "actual", *FEATURES).fillna(0)
+        cold = look_up(cold, activity[group].withColumn(group, F.slice(group, months.start, len(months))), keys)
+    month = F.posexplode(F.lit(list(months)).cast("array<int>")).alias("position", "month_num")
+    return cold.select("*", month).where("first_month IS NULL OR first_month >= month_num").select(
+        *PAIR_MONTH,
+        clip(F.expr("if(month_num = first_month, first_units, 0D)"), cap).alias("actual"),
+        *[F.expr(f"coalesce({group}[position], 0L) AS {group}") for group in NEIGHBOURS],
+    )
 
 
 def expected_units(earlier: DataFrame, weight: Column) -> Column:
-    """A Poisson regression fitted on stored cold pairs. Its effects multiply, as a busy shop and a popular item do.
+    """A Poisson regression fitted on :func:`cold_pairs`. Its effects multiply, as a busy shop and a popular item do.
 
     The fit reads one weighted row per class of pairs with equal features, which has the same likelihood.
     """
-    if earlier.where("actual > 0").isEmpty():
-        return F.lit(0.0)
     mean = F.sum(weight * F.col("actual")) / F.sum(weight)
-    classes = earlier.groupBy(FEATURES).agg(mean.alias("label"), F.sum(weight).alias("weight"))
+    classes = materialize(earlier.groupBy(*NEIGHBOURS).agg(mean.alias("label"), F.sum(weight).alias("weight")))
+    if classes.where("label > 0").isEmpty():
+        return F.lit(0.0)
     estimator = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, tol=1e-3)
-    with fitting_rows(classes, FEATURES) as rows:
+    with fitting_rows(with_features(classes), FEATURES, is_stored=True) as rows:
         model = estimator.fit(assemble(rows, FEATURES))
     return F.exp(weighted_sum(FEATURES, model.coefficients.toArray(), model.intercept))
 
 
 def forecast_cold_pairs(data: RetailData, out_dir: str, half_life_months: float = HALF_LIFE_MONTHS) -> DataFrame:
     """Learn from all months between the first and the last, store the coming month's forecast and return the last's."""
-    calendar, month = data.calendar, F.col("month_num")
-    cold = materialize(cold_pairs(data, range(1, calendar.n_months + 1)))
-    expected = expected_units(cold.where(month < calendar.last), 0.5 ** ((calendar.last - month) / half_life_months))
-    scored = cold.withColumn("forecast", clip(expected, data.settings.cap))
+    calendar, cap, month = data.calendar, data.settings.cap, F.col("month_num")
+    months = range(1, calendar.n_months + 1)
+    with freeing_shuffles(data.spark):
+        requested, activity = pairs_and_neighbours(data)
+        latest = materialize(cold_pairs(requested, activity, months[-2:], cap))
+    earlier = cold_pairs(requested, activity, months[:-2], cap)
+    expected = expected_units(earlier, 0.5 ** ((calendar.last - month) / half_life_months))
+    release(requested, *activity.values())
+    scored = with_features(latest).withColumn("forecast", clip(expected, cap))
 
     coming = look_up(data.requests, scored.where(F.col("month_num") == calendar.n_months), PAIR, "inner")
     StoredTable(data.spark, out_dir).replace(
