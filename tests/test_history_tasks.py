@@ -1,14 +1,15 @@
-"""The pairs that one task widens stay few, however long the log."""
+"""The lines that one task cleans and the pairs that it widens stay few, however long the log."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shelfcast import open_data
 from shelfcast.operators import history
-from tests.building import sale, write_tables
+from tests.building import arrow_table, sale, write_tables
 
 
 def test_a_longer_log_is_widened_in_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
@@ -26,3 +27,47 @@ def test_a_longer_log_is_widened_in_more_tasks_rather_than_larger_ones(spark, tm
     few, many = task_sizes(short), task_sizes(long)
     assert (sum(few), sum(many)) == (4_000, 16_000)
     assert max(many) < 1.5 * max(few)
+
+
+def divisible_log(folder: Path, n_lines: int) -> str:
+    """A data folder whose log has row groups small enough for any number of tasks."""
+    lines = arrow_table("daily_sales", [sale(item % 34, 1, item) for item in range(n_lines)])
+    pq.write_table(lines, Path(write_tables(folder), "daily_sales.parquet"), row_group_size=100)
+    return str(folder)
+
+
+def test_a_longer_log_is_read_cleaned_and_summed_in_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    fine = spark.newSession()
+    fine.conf.set("spark.sql.files.openCostInBytes", "1")
+    fine.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+
+    def task_sizes(folder: str, step: str) -> list[int]:
+        rows = getattr(open_data(fine, folder), step).withColumn("task", F.spark_partition_id())
+        return list(rows.toPandas().task.value_counts())
+
+    short, long = divisible_log(tmp_path / "short", 4_000), divisible_log(tmp_path / "long", 16_000)
+    monkeypatch.setattr(history, "SOURCE_BYTES_PER_TASK", Path(short, "daily_sales.parquet").stat().st_size // 10)
+    monkeypatch.setattr(history, "SHUFFLE_BULK", 1, raising=False)
+    for step in ("accepted", "clean", "monthly"):
+        few, many = task_sizes(short, step), task_sizes(long, step)
+        assert (sum(few), sum(many)) == (4_000, 16_000)
+        assert max(many) < 1.5 * max(few), step
+
+
+def test_task_sizes_follow_the_latest_log_and_yield_to_the_session(spark, tmp_path, monkeypatch):
+    scans, shuffles = "spark.sql.files.minPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    short, long = divisible_log(tmp_path / "short", 10), divisible_log(tmp_path / "long", 4_000)
+    monkeypatch.setattr(history, "SOURCE_BYTES_PER_TASK", Path(short, "daily_sales.parquet").stat().st_size)
+    own = spark.newSession()
+    own.conf.set(shuffles, "5m")
+
+    def options_after(folder: str) -> list[str | None]:
+        open_data(own, folder).table("daily_sales")
+        return [own.conf.get(key, None) for key in (scans, shuffles)]
+
+    n_scans, shuffle_size = options_after(long)
+    assert int(n_scans or 0) > spark.sparkContext.defaultParallelism and shuffle_size == "5m"
+    assert options_after(short) == [None, "5m"]
+    assert options_after(long) == [n_scans, "5m"]
+    own.conf.set(scans, "3")
+    assert options_after(long) == options_after(short) == ["3", "5m"]
